@@ -1,7 +1,7 @@
 """Splitting and writing single CSV records.
 
 `from_csv` silently repairs stray quotes and pads short records, while a load has to report
-both. Three patterns state the format exactly.
+both, so the format is stated exactly as patterns.
 """
 
 from collections.abc import Iterable
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def csv_fields(record: Column) -> Column:
@@ -33,6 +34,16 @@ def csv_record(values: Iterable[Column]) -> Column:
     return F.array_join(F.array(*quoted), ",", "")
 
 
+def starts_long_record(line: Column) -> Column:
+    """True if the line reads as the start of a record that breaks off inside a quoted field."""
+    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
+
+
+def ends_long_record(line: Column) -> Column:
+    """True if the line closes a quoted field from an earlier line and completes the record."""
+    return line.contains('"') & F.concat(F.lit('"'), line).rlike(_RECORD)
+
+
 def _unquoted(token: Column) -> Column:
     inner = F.substring(token, 2, F.length(token) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

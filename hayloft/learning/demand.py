@@ -1,7 +1,9 @@
-"""Monthly demand per category, forecast as level times growth times season."""
+"""Monthly demand per category: the shop's trend, the category's share of it, and the season."""
 
+from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from hayloft.scratch import materialize
 # A category's seasonal shares start from the shop's, as if it had sold this many units that
 # way. Its own pattern takes over as its sales outgrow that number.
 SEASON_PRIOR_UNITS = 2000
-# The part of last year's growth that is expected to repeat, and the most that it may be.
-GROWTH_DAMPING = 0.8
-MAX_GROWTH = 0.5
+# In a category's share of the shop, each year counts this much of the following one.
+YEAR_DECAY = 0.8
+# The part of a year's trend step that is expected to come true.
+TREND_DAMPING = 0.5
 
 
 def forecast_demand(
@@ -24,6 +27,8 @@ def forecast_demand(
 
     One row per category with earlier sales and month. Next to `forecast_units` stand the
     `actual_units`, where known, and the flat `baseline_units`, a twelfth of the last year's.
+    The forecast pays off once categories sell dozens of lines a month; below that, chance
+    outweighs the season.
     """
     if not 1 <= months <= 12:
         raise ValueError("The forecast reaches from 1 to 12 months ahead.")
@@ -34,47 +39,57 @@ def forecast_demand(
         .groupBy("category_code", "offset")
         .agg(F.sum("units_sold").alias("units"))
     )
-    history = units.filter(F.col("offset") < 0)
-    full_years = -(history.agg(F.min("offset")).first()[0] or 0) // 12
+    history = units.filter(F.col("offset") < 0).withColumn("demand", F.greatest("units", F.lit(0)))
+    # One row per month of history.
+    shop = _ShopModel.fit(dict(history.groupBy("offset").sum("demand").collect()))
 
-    # A part of a year would favour its own months, so seasons are learned from full years.
-    in_full_years = F.col("offset") >= -12 * full_years
-    month_of_cycle = F.pmod("offset", F.lit(12))
-    profile = [
-        _units(F.col("offset") >= -12).alias("last_year"),
-        _units(in_full_years & F.col("offset").between(-24, -13)).alias("year_before"),
-        _units(in_full_years).alias("overall"),
-        F.array(*[_units(in_full_years & (month_of_cycle == m)) for m in range(months)]).alias(
-            "by_month"
-        ),
-    ]
-    shop = history.agg(*profile).first()
-    shop_shares = [sold / shop.overall if shop.overall > 0 else 1 / 12 for sold in shop.by_month]
-    prior = F.lit(shop_shares)[F.col("offset")] * SEASON_PRIOR_UNITS
-    share = (F.col("in_month") + prior) / (F.greatest("overall", F.lit(0)) + SEASON_PRIOR_UNITS)
-    forecast = F.col("last_year") * _growth(shop.year_before, shop.last_year) * share
+    def demand(counts: Column) -> Column:
+        in_full_years = F.col("offset") >= -12 * shop.full_years
+        return F.sum(F.when(in_full_years & counts, F.col("demand")).otherwise(0))
+
+    years_back = F.floor((-1 - F.col("offset")) / 12)
+    profiles = history.groupBy("category_code").agg(
+        F.sum(F.when(years_back == 0, F.col("units")).otherwise(0)).alias("last_year"),
+        F.sum(F.col("demand") * F.pow(YEAR_DECAY, years_back).cast("decimal(9,8)")).alias("level"),
+        demand(F.lit(True)).alias("overall"),
+        F.array(*[demand(F.pmod("offset", 12) == n) for n in range(months)]).alias("season"),
+    )
+    prior = F.lit(shop.month_shares)[F.col("offset")] * SEASON_PRIOR_UNITS
+    month_share = (F.col("in_month") + prior) / (F.col("overall") + SEASON_PRIOR_UNITS)
     return (
-        history.groupBy("category_code")
-        .agg(*profile)
-        .select("*", F.posexplode("by_month").alias("offset", "in_month"))
+        profiles.select("*", F.posexplode("season").alias("offset", "in_month"))
         .join(units, ["category_code", "offset"], "left")
         .select(
             "category_code",
             month_label(F.add_months(F.lit(start), F.col("offset"))).alias("month"),
             F.zeroifnull("units").alias("actual_units"),
             (F.col("last_year") / 12).alias("baseline_units"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+            (F.col("level") * shop.units_per_level * month_share).alias("forecast_units"),
         )
     )
 
 
-def _units(counts: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(counts, F.col("units"))))
+@dataclass(frozen=True)
+class _ShopModel:
+    """Trend and season of all categories together.
+
+    `units_per_level` turns a decayed sum of past demand into units for the coming year.
+    """
 
+    full_years: int
+    month_shares: list[float]
+    units_per_level: float
 
-def _growth(year_before: int, last_year: int) -> float:
-    """The factor by which the coming year exceeds the last if sales keep rising in a line."""
-    if year_before <= 0 or last_year <= 0:
-        return 1.0
-    step = GROWTH_DAMPING * (last_year - year_before) / last_year
-    return 1 + max(-MAX_GROWTH, min(MAX_GROWTH, step))
+    @classmethod
+    def fit(cls, demand_by_offset: dict[int, int]) -> "_ShopModel":
+        offsets = np.arange(min(demand_by_offset, default=-1), 0)
+        monthly = np.array([demand_by_offset.get(offset, 0) for offset in offsets], dtype=float)
+        # A part of a year would favour its own months, so only full years shape the model.
+        years = monthly[len(monthly) % 12 :].reshape(-1, 12)
+        shares = years.sum(axis=0) / years.sum() if years.any() else np.full(12, 1 / 12)
+        coming_year = 12 * monthly[-12:].mean()
+        if len(years) > 1:
+            trend = np.polynomial.Polynomial.fit(range(len(years)), years.sum(axis=1), deg=1)
+            coming_year = max(0.0, trend(len(years) - 1 + TREND_DAMPING))
+        level = monthly @ YEAR_DECAY ** ((-1 - offsets) // 12)
+        return cls(len(years), shares.tolist(), float(coming_year / level) if level else 0.0)

@@ -20,6 +20,7 @@ from hayloft.scratch import materialize
 
 CUSTOMER, PRODUCT = "customer_code", "product_code"
 PROPAGATION_STEPS = 3
+FULL_WEIGHT = 1_000_000
 # The community that all customers belong to; the others have labels from 0 up.
 EVERYONE = -1
 RANKS_PER_BLOCK = 1000
@@ -39,15 +40,23 @@ def recommend_products(
     )
     customers, products = _activity(purchases, CUSTOMER), _activity(purchases, PRODUCT)
     members = _find_communities(purchases, customers, products)
-    memberships = stack([members, customers.withColumn("community", F.lit(EVERYONE))])
+    entries = _chart_entries(purchases, members, products)
 
-    offers = _offers(memberships, _charts(purchases, members, products), places)
-    preference = F.min(F.struct(F.col("community") == EVERYONE, "rank"))
+    # The overall chart is needed only by those whose community has too little new to offer.
+    lengths = materialize(entries.groupBy("community").count())
+    underserved = members.join(lengths, "community").filter(
+        F.col("count") < F.col("partners") + places
+    )
+    memberships = stack([members, underserved.withColumn("community", F.lit(EVERYONE))])
+    charts = rank_by_counts(entries, "community", ["buyers", "partners"], PRODUCT, "rank")
+
+    is_fallback = F.col("community") == EVERYONE
+    preference = F.col("rank") + F.when(is_fallback, F.col("depth")).otherwise(0)
     best_first = Window.partitionBy(CUSTOMER).orderBy("preference")
     return (
-        unseen(offers, purchases, [CUSTOMER, PRODUCT])
+        unseen(_offers(memberships, charts, places), purchases, [CUSTOMER, PRODUCT])
         .groupBy(CUSTOMER, PRODUCT)
-        .agg(preference.alias("preference"))
+        .agg(F.min(preference).alias("preference"))
         .select(CUSTOMER, F.row_number().over(best_first).alias("place"), PRODUCT)
         .filter(F.col("place") <= places)
     )
@@ -56,9 +65,10 @@ def recommend_products(
 def _activity(purchases: DataFrame, side: str) -> DataFrame:
     """Each customer's or product's number of `partners`, and the `weight` of its vote.
 
-    A best seller or a counter account says little about taste, so its votes weigh less.
+    A best seller or a counter account says little about taste, so its votes weigh less. Weights
+    are whole numbers, which add up alike in any order, so a retry breaks ties the same way.
     """
-    weight = 1 / F.sqrt(F.sum("times"))
+    weight = F.ceil(FULL_WEIGHT / F.sqrt(F.sum("times")))
     totals = purchases.groupBy(side).agg(F.count("*").alias("partners"), weight.alias("weight"))
     return materialize(totals)
 
@@ -67,12 +77,10 @@ def _find_communities(purchases: DataFrame, customers: DataFrame, products: Data
     """Start with one community per product, then let each side follow the other in turn."""
 
     def follow(followers: DataFrame, key: str, voters: DataFrame, voter_key: str) -> DataFrame:
-        # Decimal votes add up to the same total in any order, so ties break alike on a retry.
-        vote = (F.col("times") * F.col("weight")).cast("decimal(18,6)")
         choices = (
             purchases.join(voters, voter_key)
             .groupBy(key, "community")
-            .agg(F.sum(vote).alias("votes"))
+            .agg(F.sum(F.col("times") * F.col("weight")).alias("votes"))
             .groupBy(key)
             .agg(F.max(F.struct("votes", "community"))["community"].alias("community"))
         )
@@ -86,8 +94,8 @@ def _find_communities(purchases: DataFrame, customers: DataFrame, products: Data
     return members
 
 
-def _charts(purchases: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
-    """Each community's products in order of its own `buyers`, then of all buyers."""
+def _chart_entries(purchases: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
+    """Each community's products, with their `buyers` in it and their `partners` overall."""
     own = (
         purchases.join(members, CUSTOMER)
         .groupBy("community", PRODUCT)
@@ -95,8 +103,7 @@ def _charts(purchases: DataFrame, members: DataFrame, products: DataFrame) -> Da
         .join(products, PRODUCT)
     )
     overall = products.withColumns({"community": F.lit(EVERYONE), "buyers": F.col("partners")})
-    entries = materialize(stack([own, overall]).drop("weight"))
-    return rank_by_counts(entries, "community", ["buyers", "partners"], PRODUCT, "rank")
+    return materialize(stack([own, overall]).drop("weight"))
 
 
 def _offers(memberships: DataFrame, charts: DataFrame, places: int) -> DataFrame:
@@ -111,6 +118,6 @@ def _offers(memberships: DataFrame, charts: DataFrame, places: int) -> DataFrame
     return (
         memberships.withColumn("first", F.explode(block_starts))
         .repartition(CUSTOMER, "first")
-        .select(CUSTOMER, "community", F.explode(ranks).alias("rank"))
+        .select(CUSTOMER, "community", depth.alias("depth"), F.explode(ranks).alias("rank"))
         .join(charts, ["community", "rank"])
     )

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
@@ -34,21 +34,26 @@ def segment_customers(
             money_sum("amount").alias("spend"),
         )
     )
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    count, *moments = customers.agg(
-        F.count("*"), *[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]
-    ).first()
-    if count == 0:
+    coordinates = _standardised_logarithms(customers)
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0))
-    scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
 
     models = run_together(points.sparkSession, [partial(fit, seed) for seed in SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    spending = [center[MEASURES.index("spend")] for center in best.clusterCenters()]
+    spending = [center[-1] for center in best.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1
     return best.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
+
+
+def _standardised_logarithms(customers: DataFrame) -> list[Column]:
+    """A coordinate with mean 0 and variance 1 for each measure in which customers differ."""
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    moments = customers.agg(
+        *[F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
+    ).first()
+    return [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, moments) if varies]

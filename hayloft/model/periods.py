@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ class Calendar:
         if self.last < self.first:
             raise ValueError(f"The calendar ends on {self.last}, before its start {self.first}.")
 
-    def covers(self, column: str) -> Column:
-        """A plain range test, which reaches the Parquet scan."""
-        return F.col(column).between(self.first, self.last)
+    def covers(self, *columns: str) -> Column:
+        """True if all these dates are in the calendar. The test reaches the Parquet scan."""
+        return reduce(and_, [F.col(name).between(self.first, self.last) for name in columns])
 
 
 CALENDAR = Calendar(date(2021, 1, 1), date(2026, 12, 31))

@@ -8,83 +8,51 @@ nothing.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.operators.constraints import invalid_rows, valid_rows
+from hayloft.operators.constraints import valid_rows
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import ORPHAN, trace_to_roots
-from hayloft.operators.incremental import insert_if_absent, mentioned_in, unseen
-from hayloft.scratch import materialize
+from hayloft.operators.incremental import insert_if_absent, unseen
 from hayloft.specs import Field, TableSpec
 
 
-@dataclass(frozen=True)
-class Admission:
-    """The decision on one batch: its candidates, and a `reason` for each refused `record_id`."""
+def nominate(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """The candidates of a validated batch: their `record_id` and the table's columns."""
+    columns = ["record_id", *[field.name for field in spec.fields if not field.bookkeeping]]
+    # Roots load ahead of children, so a root record beats an earlier child with the same key.
+    is_child = [F.col(f.name).isNotNull() for f in spec.foreign_keys if f.parent.table == spec.name]
+    valid = valid_rows(checked).select(columns)
+    return insert_if_absent(stored, valid, spec.key, [*is_child, "record_id"])
 
-    checked: DataFrame
-    candidates: DataFrame
-    refusals: DataFrame
 
-    @property
-    def accepted(self) -> DataFrame:
-        """The typed rows to append."""
-        return unseen(self.candidates, self.refusals, ["record_id"])
+def refusals(candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `record_id` and `reason` of each candidate that lacks a parent or repeats a value.
 
-    @property
-    def refused(self) -> DataFrame:
-        """The refused candidates, with their raw text and reason."""
-        return self.checked.drop("reason").join(self.refusals, "record_id")
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The invalid records and the refused candidates."""
-        return invalid_rows(self.checked).unionByName(self.refused)
-
-
-def admit(checked: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> Admission:
-    """Decide on a batch that `validate` produced and that is cheap to scan repeatedly.
-
-    `tables` holds the present contents of the target table and of its parents.
+    `tables` holds the present contents of the target table and of its parents. Each test moves
+    only two narrow columns, and yields at most one reason per candidate.
     """
-    valid = valid_rows(checked).select("record_id", *_held_columns(checked, spec))
-    order = ["record_id"]
-    for field in spec.foreign_keys:
-        if field.parent.table == spec.name:
-            # Roots load ahead of children, so a root record beats a child with the same key.
-            valid = valid.withColumn("_is_child", F.col(field.name).isNotNull())
-            order = ["_is_child", "record_id"]
-    candidates = materialize(
-        insert_if_absent(tables[spec.name], valid, spec.key, order).drop("_is_child")
-    )
     none = candidates.select("record_id", F.lit("").alias("reason")).limit(0)
     reasons = F.array_join(F.sort_array(F.collect_list("reason")), "; ")
-    refusals = stack([none, *_refusals(candidates, spec, tables)]).groupBy("record_id")
-    return Admission(checked, candidates, materialize(refusals.agg(reasons.alias("reason"))))
-
-
-def _held_columns(checked: DataFrame, spec: TableSpec) -> list[str]:
-    return [field.name for field in spec.fields if field.name in checked.columns]
+    failed = [
+        rows.select("record_id", F.lit(reason).alias("reason"))
+        for reason, rows in _failed_tests(candidates, spec, tables)
+    ]
+    return stack([none, *failed]).groupBy("record_id").agg(reasons.alias("reason"))
 
 
-def _refusals(
+def _failed_tests(
     candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]
-) -> Iterator[DataFrame]:
-    """At most one row per candidate and constraint. Each test moves only two narrow columns."""
-
-    def because(refused: DataFrame, reason: str) -> DataFrame:
-        return refused.select("record_id", F.lit(reason).alias("reason"))
-
+) -> Iterator[tuple[str, DataFrame]]:
     for field in spec.foreign_keys:
         orphans = _without_parent(candidates, field, tables[field.parent.table])
         if field.parent.table == spec.name:
-            orphans = _cut_off(orphans, candidates, spec.key, field.name)
-        yield because(orphans, f"{field.name}: unknown_parent")
+            orphans = _cut_off(orphans, candidates, field)
+        yield f"{field.name}: unknown_parent", orphans
     for column in spec.unique_columns:
-        yield because(_outbid(candidates, column, tables[spec.name]), f"{column}: taken")
+        yield f"{column}: taken", _outbid(candidates, column, tables[spec.name])
 
 
 def _without_parent(candidates: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
@@ -93,14 +61,18 @@ def _without_parent(candidates: DataFrame, field: Field, parents: DataFrame) ->
     return unseen(children, keys, [field.name])
 
 
-def _cut_off(unplaced: DataFrame, candidates: DataFrame, key: str, parent: str) -> DataFrame:
-    """Of the candidates whose parent is not stored, those that lead to no existing row.
+def _cut_off(unplaced: DataFrame, candidates: DataFrame, field: Field) -> DataFrame:
+    """Of the candidates whose parent is not stored, those that lead to no row at all.
 
-    Their parent may be another candidate, so a refusal passes down to all descendants.
+    A parent may be another candidate, so a refusal passes down to all descendants.
     """
-    links = candidates.select(key).join(unplaced.select(key, parent), key, "left")
-    traced = trace_to_roots(links, key, parent)
-    return candidates.join(traced.filter(F.col("state") == ORPHAN), key, "left_semi")
+    dead_ends = _without_parent(unplaced, field, candidates)
+    if dead_ends.isEmpty():
+        return dead_ends.limit(0)
+    key = field.parent.column
+    links = candidates.select(key).join(unplaced.select(key, field.name), key, "left")
+    orphans = trace_to_roots(links, key, field.name).filter(F.col("state") == ORPHAN)
+    return candidates.join(orphans, key, "left_semi")
 
 
 def _outbid(candidates: DataFrame, column: str, stored: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row that sorts first by `order` for each key.
 
     This is an aggregate, so each task reduces a much-repeated key to one row before the
@@ -15,16 +17,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row that sorts last by `order` for each key."""
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
 def _pick_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
@@ -46,9 +45,7 @@ def mentioned_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
-def insert_if_absent(
-    stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
+def insert_if_absent(stored: DataFrame, batch: DataFrame, key: str, order: Order) -> DataFrame:
     """The rows to append for an idempotent insert: the first row of each key not yet stored."""
     return unseen(first_per_key(batch, [key], order), mentioned_in(stored, batch, key), [key])
 

@@ -1,46 +1,32 @@
-"""Loading feeds into the operational tables. Stored rows never change; unseen keys are added.
+"""Loading feeds into the operational tables, setting bad records aside so that good ones load.
 
-There are two policies for bad records. `load_feeds` sets them aside and loads the rest.
-`load_deliveries_strictly` loads a feed's delivery whole or not at all.
+Stored rows never change; rows with unseen keys are added.
 """
 
-import logging
-from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
 from hayloft.model.operational import LOAD_STAGES, TABLES
-from hayloft.operators.admission import Admission, admit
+from hayloft.operators.admission import nominate, refusals
 from hayloft.operators.constraints import apply_defaults, invalid_rows, validate, with_generated
 from hayloft.operators.frames import stack
+from hayloft.operators.incremental import unseen
 from hayloft.scratch import materialize
 from hayloft.sources.quarantine import Quarantine
-from hayloft.sources.staging import split_records, stage_records
+from hayloft.sources.staging import stage_records
 from hayloft.sources.tables import Layer
 from hayloft.specs import TableSpec
 
-logger = logging.getLogger(__name__)
-
 LOAD_AUDIT = (
     "feed string, records bigint, inserted bigint, skipped bigint, rejected bigint, "
     "rows_after bigint, run_date date"
 )
-DELIVERY_AUDIT = (
-    "delivered_on date, feed string, records bigint, outcome string, inserted bigint, "
-    "rows_after bigint, cause string, run_date date"
-)
-MALFORMED_RECORDS = "record_id bigint, feed string, file_name string, raw_text string"
-
-
-def operational_layer(spark: SparkSession, root: str) -> Layer:
-    """The eight operational tables under `root`."""
-    return Layer(spark, root, TABLES)
 
 
 def quarantine_of(layer: Layer, spec: TableSpec) -> Quarantine:
@@ -61,153 +47,85 @@ def import_tables(
 
 
 @dataclass(frozen=True)
-class TableLoad:
-    """What one load did to one table."""
+class Batch:
+    """One table's validated records and their candidates, neither of which depends on parents."""
 
+    layer: Layer
     spec: TableSpec
-    admission: Admission
+    checked: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def of_checked(cls, layer: Layer, spec: TableSpec, checked: DataFrame) -> "Batch":
+        candidates = nominate(checked, spec, layer[spec.name].read())
+        return cls(layer, spec, checked, materialize(candidates))
+
+    @classmethod
+    def of_staged(cls, layer: Layer, spec: TableSpec, staged: DataFrame) -> "Batch":
+        return cls.of_checked(layer, spec, materialize(validate(staged, spec)))
+
+    def refusals(self, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Test the candidates against the layer, or against `parents` that are kept elsewhere."""
+        names = {field.parent.table for field in self.spec.foreign_keys}
+        tables = {name: parents[name] if parents else self.layer[name].read() for name in names}
+        tables[self.spec.name] = self.layer[self.spec.name].read()
+        return refusals(self.candidates, self.spec, tables)
+
+    def with_raw_text(self, refused: DataFrame) -> DataFrame:
+        """Refusals as whole records, fit for the quarantine."""
+        return self.checked.drop("reason").join(refused, "record_id")
+
+    def insert(self, rows: DataFrame, run_date: date) -> DataFrame:
+        return self.layer[self.spec.name].append(apply_defaults(rows, self.spec.fields, run_date))
+
+    def load(self, run_date: date, parents: Mapping[str, DataFrame] | None = None) -> "Outcome":
+        """Append the candidates that pass, and quarantine the rest with the invalid records."""
+        refused = materialize(self.refusals(parents))
+        rejected = stack([invalid_rows(self.checked), self.with_raw_text(refused)])
+        inserted, _ = run_together(
+            self.layer.spark,
+            [
+                partial(self.insert, unseen(self.candidates, refused, ["record_id"]), run_date),
+                partial(quarantine_of(self.layer, self.spec).add, rejected),
+            ],
+        )
+        return Outcome(self, inserted, refused, self.layer[self.spec.name].read())
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What loading a batch did to its table."""
+
+    batch: Batch
     inserted: DataFrame
+    refused: DataFrame
     table_after: DataFrame
 
     def audit(self) -> DataFrame:
         """One row that accounts for every record as inserted, skipped or rejected."""
-
-        def tagged(rows: DataFrame, kind: str) -> DataFrame:
-            return rows.select(F.lit(kind).alias("kind"))
-
-        kinds = stack(
-            [
-                tagged(self.admission.checked, "records"),
-                tagged(self.inserted, "inserted"),
-                tagged(invalid_rows(self.admission.checked), "rejected"),
-                tagged(self.admission.refusals, "rejected"),
-                tagged(self.table_after, "rows_after"),
-            ]
+        counted = (
+            ("records", self.batch.checked),
+            ("inserted", self.inserted),
+            ("rejected", invalid_rows(self.batch.checked)),
+            ("rejected", self.refused),
+            ("rows_after", self.table_after),
         )
-        names = ("records", "inserted", "rejected", "rows_after")
-        counts = kinds.agg(*[F.count_if(F.col("kind") == name).alias(name) for name in names])
+        kinds = stack(rows.select(F.lit(kind).alias("kind")) for kind, rows in counted)
+        counts = kinds.agg(*[F.count_if(F.col("kind") == k).alias(k) for k in dict(counted)])
         skipped = F.col("records") - F.col("inserted") - F.col("rejected")
-        return counts.withColumns({"feed": F.lit(self.spec.name), "skipped": skipped})
-
-
-def load_table(
-    layer: Layer,
-    spec: TableSpec,
-    staged: DataFrame,
-    run_date: date,
-    parents: Mapping[str, DataFrame] | None = None,
-) -> TableLoad:
-    """Validate staged rows, quarantine the bad ones and append those with unseen keys.
-
-    Parents are looked up in `layer`, unless they are kept elsewhere and passed as `parents`.
-    """
-    table = layer[spec.name]
-    tables = ChainMap({spec.name: table.read()}, parents or _stored_parents(layer, spec))
-    admission = admit(materialize(validate(staged, spec)), spec, tables)
-    inserted, _ = run_together(
-        layer.spark,
-        [
-            partial(table.append, apply_defaults(admission.accepted, spec.fields, run_date)),
-            partial(quarantine_of(layer, spec).add, admission.rejected),
-        ],
-    )
-    return TableLoad(spec, admission, inserted, table.read())
-
-
-def load_staged_feeds(layer: Layer, staged: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """Load the staged rows of several tables, parents first, and record and return the audit."""
-    loads = []
-    for stage in LOAD_STAGES:
-        specs = [spec for spec in stage if spec.name in staged]
-        steps = [partial(load_table, layer, spec, staged[spec.name], run_date) for spec in specs]
-        loads += run_together(layer.spark, steps)
-    audit = stack(load.audit() for load in loads).withColumn("run_date", F.lit(run_date))
-    return layer.side_table("audit/loads", LOAD_AUDIT).append(audit)
+        return counts.withColumns({"feed": F.lit(self.batch.spec.name), "skipped": skipped})
 
 
 def load_feeds(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:
-    """Load the delivered lines of all eight feeds as one batch; see `load_staged_feeds`."""
-    staged = {spec.name: stage_records(records, spec) for spec in TABLES}
-    return load_staged_feeds(layer, staged, run_date)
-
-
-def load_deliveries_strictly(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:
-    """Load delivery after delivery, each feed of it as one all-or-nothing insert.
-
-    One invalid record or refused candidate aborts its insert and leaves the table untouched.
-    The offenders go to quarantine and later inserts still run. Records and returns one audit
-    row per insert.
-    """
-
-    def check(spec: TableSpec) -> DataFrame:
-        checked = materialize(validate(stage_records(records, spec), spec))
-        quarantine_of(layer, spec).add(invalid_rows(checked))
-        return checked
-
-    feeds = dict(zip(TABLES, run_together(layer.spark, [partial(check, s) for s in TABLES])))
-    summary = (
-        stack(checked.select("delivered_on", "feed", "reason") for checked in feeds.values())
-        .groupBy("delivered_on", "feed")
-        .agg(F.count("*").alias("records"), F.min("reason").alias("cause"))
-    )
-    # One row per insert: deliveries times feeds, however many records they hold.
-    inserts = {(row.delivered_on, row.feed): row for row in summary.collect()}
-
-    def insert(day: date, spec: TableSpec) -> tuple:
-        planned = inserts[day, spec.name]
-        inserted, cause = 0, planned.cause
-        if cause is None:
-            batch = feeds[spec].filter(F.col("delivered_on") == day)
-            inserted, cause = _insert_all_or_nothing(layer, spec, batch, run_date)
-        if cause is not None:
-            logger.warning("Delivery %s of %s is not loaded: %s", day, spec.name, cause)
-        outcome = "loaded" if cause is None else "aborted"
-        rows_after = layer[spec.name].read().count()
-        return day, spec.name, planned.records, outcome, inserted, rows_after, cause, run_date
+    """Load the delivered lines of all eight feeds, parents first; record and return the audit."""
+
+    def prepare(spec: TableSpec) -> Batch:
+        return Batch.of_staged(layer, spec, stage_records(records, spec))
 
+    batches = run_together(layer.spark, [partial(prepare, spec) for spec in TABLES])
     outcomes = []
-    for day in sorted({day for day, _ in inserts}):
-        for stage in LOAD_STAGES:
-            steps = [partial(insert, day, spec) for spec in stage if (day, spec.name) in inserts]
-            outcomes += run_together(layer.spark, steps)
-    audit = layer.spark.createDataFrame(outcomes, DELIVERY_AUDIT)
-    return layer.side_table("audit/deliveries", DELIVERY_AUDIT).append(audit)
-
-
-def _insert_all_or_nothing(
-    layer: Layer, spec: TableSpec, checked: DataFrame, run_date: date
-) -> tuple[int, str | None]:
-    """Returns the number of rows inserted and, if the insert was aborted, one cause."""
-    table = layer[spec.name]
-    admission = admit(checked, spec, {**_stored_parents(layer, spec), spec.name: table.read()})
-    cause = admission.refusals.agg(F.min("reason")).first()[0]
-    if cause is not None:
-        quarantine_of(layer, spec).add(admission.refused)
-        return 0, cause
-    return table.append(apply_defaults(admission.candidates, spec.fields, run_date)).count(), None
-
-
-def _stored_parents(layer: Layer, spec: TableSpec) -> dict[str, DataFrame]:
-    return {field.parent.table: layer[field.parent.table].read() for field in spec.foreign_keys}
-
-
-def write_staging_tables(
-    layer: Layer, records: DataFrame
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Store each feed as an all-text table with named columns, for inspection before a load.
-
-    Returns these tables by feed, and the malformed records with their raw text.
-    """
-
-    def write_feed(spec: TableSpec) -> DataFrame:
-        schema = ", ".join(["record_id bigint", *[f"{name} string" for name in spec.feed_columns]])
-        table = layer.side_table(f"staging/{spec.name}", schema)
-        return table.replace(stage_records(records, spec).filter("well_formed"))
-
-    def write_malformed() -> DataFrame:
-        table = layer.side_table("staging/malformed", MALFORMED_RECORDS)
-        return table.replace(split_records(records, TABLES).filter(~F.col("well_formed")))
-
-    steps = [write_malformed, *[partial(write_feed, spec) for spec in TABLES]]
-    malformed, *feeds = run_together(layer.spark, steps)
-    return {spec.name: rows for spec, rows in zip(TABLES, feeds)}, malformed
+    for stage in LOAD_STAGES:
+        steps = [partial(batch.load, run_date) for batch in batches if batch.spec in stage]
+        outcomes += run_together(layer.spark, steps)
+    audit = stack(outcome.audit() for outcome in outcomes).withColumn("run_date", F.lit(run_date))
+    return layer.side_table("audit/loads", LOAD_AUDIT).append(audit)

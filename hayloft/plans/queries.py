@@ -17,11 +17,13 @@ from hayloft.model import operational as model
 from hayloft.model.periods import LOAD_DATE, REPORTING_DATE
 from hayloft.operators.frames import stack
 from hayloft.operators.skew import optional_lookup, sparse_lookup
-from hayloft.plans import load
 from hayloft.plans.audit import record_row_counts, verify
+from hayloft.plans.load import Batch, import_tables, load_feeds
 from hayloft.plans.order_updates import merge_orders
 from hayloft.plans.publish import publish
-from hayloft.plans.store import Store
+from hayloft.plans.staging_tables import write_staging_tables
+from hayloft.plans.store import Store, build_tables
+from hayloft.plans.strict_load import load_deliveries_strictly
 from hayloft.plans.warehouse import Refresh, backfill_goats
 from hayloft.reports.dimensional import monthly_fact_revenue
 from hayloft.sources.dataset import Dataset
@@ -35,8 +37,8 @@ def load_operational(
 ) -> DataFrame:
     """Load all CSV feeds on top of the stored tables, setting bad records aside; audit each."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    load.import_tables(layer, data)
-    return load.load_feeds(layer, data["csv_record"], run_date).drop("run_date")
+    import_tables(layer, data)
+    return load_feeds(layer, data["csv_record"], run_date).drop("run_date")
 
 
 def load_operational_strict(
@@ -44,15 +46,15 @@ def load_operational_strict(
 ) -> DataFrame:
     """Load each delivery of each feed whole or not at all, and list the outcomes."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    load.import_tables(layer, data)
-    audit = load.load_deliveries_strictly(layer, data["csv_record"], run_date)
+    import_tables(layer, data)
+    audit = load_deliveries_strictly(layer, data["csv_record"], run_date)
     return audit.drop("cause", "run_date")
 
 
 def stage_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the delivered lines into one text table per feed, and list each record's fields."""
     layer = Store(spark, output_dir).operational
-    feeds, malformed = load.write_staging_tables(layer, Dataset(spark, data_dir)["csv_record"])
+    feeds, malformed = write_staging_tables(layer, Dataset(spark, data_dir)["csv_record"])
     listed = [
         feeds[spec.name].select(
             "record_id",
@@ -102,9 +104,9 @@ def _load_one_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, spec: TableSpec
 ) -> DataFrame:
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    load.import_tables(layer, data, [spec])
-    staged = stage_records(data["csv_record"], spec)
-    return load.load_table(layer, spec, staged, LOAD_DATE, data).inserted.select(spec.feed_columns)
+    import_tables(layer, data, [spec])
+    batch = Batch.of_staged(layer, spec, stage_records(data["csv_record"], spec))
+    return batch.load(LOAD_DATE, parents=data).inserted.select(spec.feed_columns)
 
 
 def load_order_header(
@@ -112,29 +114,25 @@ def load_order_header(
 ) -> DataFrame:
     """The orders of stored customers that the order messages add; the first valid one wins."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    return _load_order_messages(data, layer).inserted.drop("loaded_on")
+    orders = _batch_of_messages(data, layer, model.ORDER_HEADER)
+    return orders.load(LOAD_DATE, parents=data).inserted.drop("loaded_on")
 
 
 def load_order_line(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines that the line messages add, with `line_total`, once their orders have loaded."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    orders, _ = run_together(
-        spark,
-        [
-            partial(_load_order_messages, data, layer),
-            partial(load.import_tables, layer, data, [model.ORDER_LINE]),
-        ],
+    prepare = partial(_batch_of_messages, data, layer)
+    orders, lines = run_together(
+        spark, [partial(prepare, model.ORDER_HEADER), partial(prepare, model.ORDER_LINE)]
     )
-    staged = stage_messages(data["stg_order_line"], model.ORDER_LINE)
-    parents = ChainMap({"order_header": orders.table_after}, data)
-    lines = load.load_table(layer, model.ORDER_LINE, staged, LOAD_DATE, parents)
-    return lines.inserted.drop("loaded_on")
+    headers = orders.load(LOAD_DATE, parents=data).table_after
+    outcome = lines.load(LOAD_DATE, parents=ChainMap({"order_header": headers}, data))
+    return outcome.inserted.drop("loaded_on")
 
 
-def _load_order_messages(data: Dataset, layer: Layer) -> load.TableLoad:
-    load.import_tables(layer, data, [model.ORDER_HEADER])
-    staged = stage_messages(data["stg_order_header"], model.ORDER_HEADER)
-    return load.load_table(layer, model.ORDER_HEADER, staged, LOAD_DATE, data)
+def _batch_of_messages(data: Dataset, layer: Layer, spec: TableSpec) -> Batch:
+    import_tables(layer, data, [spec])
+    return Batch.of_staged(layer, spec, stage_messages(data[f"stg_{spec.name}"], spec))
 
 
 def merge_order_status(
@@ -142,7 +140,7 @@ def merge_order_status(
 ) -> DataFrame:
     """All orders after upserting the order messages, each with the `action` taken on it."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    load.import_tables(layer, data, [model.ORDER_HEADER])
+    import_tables(layer, data, [model.ORDER_HEADER])
     actions = merge_orders(layer, data["stg_order_header"], data["shop_customer"], run_date)
     merged = layer["order_header"].read().drop("loaded_on")
     return merged.join(actions, "order_code", "left").fillna({"action": "unchanged"})
@@ -161,15 +159,6 @@ def build_warehouse(
     return record_row_counts(warehouse, run_date)
 
 
-def build_tables(
-    spark: SparkSession, data_dir: str, *names: str, output_dir: str | None = None
-) -> list[DataFrame]:
-    """Build these warehouse tables and the dimensions that they refer to, and read them back."""
-    warehouse = Store(spark, output_dir).warehouse
-    Refresh(warehouse, Dataset(spark, data_dir), REPORTING_DATE).run(names)
-    return warehouse.read(*names)
-
-
 def dim_breed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The breed dimension."""
     return build_tables(spark, data_dir, "dim_breed", output_dir=output_dir)[0]
@@ -289,7 +278,7 @@ def files_to_reports(
 ) -> DataFrame:
     """Take the CSV deliveries through both layers and report monthly revenue from the facts."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    load.import_tables(store.operational, data)
+    import_tables(store.operational, data)
     store.load(data["csv_record"], run_date)
     store.refresh(run_date)
     return monthly_fact_revenue(*store.warehouse.read("fact_sales", "fact_rental", "dim_date"))

@@ -4,12 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hayloft.model.periods import CALENDAR, Calendar
+from hayloft.model import dimensional, operational
+from hayloft.model.periods import CALENDAR, REPORTING_DATE, Calendar
 from hayloft.plans.audit import record_row_counts
-from hayloft.plans.load import load_deliveries_strictly, load_feeds, operational_layer
+from hayloft.plans.load import load_feeds
 from hayloft.plans.publish import publish
-from hayloft.plans.warehouse import Refresh, warehouse_layer
+from hayloft.plans.strict_load import load_deliveries_strictly
+from hayloft.plans.warehouse import Refresh
 from hayloft.scratch import scratch_folder
+from hayloft.sources.dataset import Dataset
+from hayloft.sources.tables import Layer
 
 
 class Store:
@@ -20,8 +24,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.root = root or scratch_folder(spark, "store")
-        self.operational = operational_layer(spark, f"{self.root}/operational")
-        self.warehouse = warehouse_layer(spark, f"{self.root}/warehouse")
+        self.operational = Layer(spark, f"{self.root}/operational", operational.TABLES)
+        self.warehouse = Layer(spark, f"{self.root}/warehouse", dimensional.TABLES)
         self.reports_dir = f"{self.root}/reports"
 
     def load(self, records: DataFrame, run_date: date, *, strict: bool = False) -> DataFrame:
@@ -39,3 +43,12 @@ class Store:
     def publish(self, run_date: date) -> DataFrame:
         """Write the ten standard reports and return their control totals."""
         return publish(self.operational.read_all(), self.warehouse, self.reports_dir, run_date)
+
+
+def build_tables(
+    spark: SparkSession, data_dir: str, *names: str, output_dir: str | None = None
+) -> list[DataFrame]:
+    """Build these warehouse tables of a dataset, with their dimensions, and read them back."""
+    warehouse = Store(spark, output_dir).warehouse
+    Refresh(warehouse, Dataset(spark, data_dir), REPORTING_DATE).run(names)
+    return warehouse.read(*names)

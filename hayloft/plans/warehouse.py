@@ -9,30 +9,26 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
 from hayloft.functions.text import city_of
-from hayloft.model.dimensional import TABLES, TRACKED_GOAT_COLUMNS
+from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.operators.hierarchy import with_parent_label
 from hayloft.operators.incremental import assign_keys, unseen
 from hayloft.operators.scd2 import scd2_history, scd2_merge
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
+from hayloft.scratch import materialize
 from hayloft.sources.tables import Layer, ParquetTable
 
 logger = logging.getLogger(__name__)
 
 
-def warehouse_layer(spark: SparkSession, root: str) -> Layer:
-    """The nine warehouse tables under `root`."""
-    return Layer(spark, root, TABLES)
-
-
 def outside_calendar(warehouse: Layer, fact: str) -> ParquetTable:
     """The lines or rentals that the last run held back from `fact` because of their dates.
 
@@ -60,23 +56,32 @@ class Refresh:
         """Refresh all tables, or just `tables` and the dimensions that they refer to."""
         stages = (
             {
-                "dim_date": self._dates,
-                "dim_breed": self._breeds,
-                "dim_customer": self._customers,
-                "dim_product_category": self._categories,
+                "dim_date": [self._dates],
+                "dim_breed": [self._breeds],
+                "dim_customer": [self._customers],
+                "dim_product_category": [self._categories],
             },
-            {"dim_goat": self._goats, "dim_product": self._products},
+            {"dim_goat": [self._goats], "dim_product": [self._products]},
             {
-                "fact_sales": self._sales,
-                "bridge_order_goat": self._bridge,
-                "fact_rental": self._rentals,
+                "fact_sales": [self._sales, self._undated_sales],
+                "bridge_order_goat": [self._bridge],
+                "fact_rental": [self._rentals, self._undated_rentals],
             },
         )
         wanted = self._with_dimensions(self.warehouse.specs if tables is None else tables)
         for stage in stages:
             names = [name for name in stage if name in wanted]
             logger.info("Refreshing %s", names)
-            run_together(self.warehouse.spark, [stage[name] for name in names])
+            run_together(self.warehouse.spark, [step for name in names for step in stage[name]])
+
+    @cached_property
+    def _days(self) -> Calendar:
+        """The calendar after this run. It only ever grows, and it has no gaps."""
+        bounds = [self.calendar.first, self.calendar.last]
+        table = self.warehouse["dim_date"]
+        if table.exists():
+            bounds += filter(None, table.read().agg(F.min("full_date"), F.max("full_date")).first())
+        return Calendar(min(bounds), max(bounds))
 
     def _with_dimensions(self, tables: Collection[str]) -> set[str]:
         specs = self.warehouse.specs
@@ -85,7 +90,7 @@ class Refresh:
 
     def _dates(self) -> None:
         table = self.warehouse["dim_date"]
-        days = date_dimension(self.warehouse.spark, self.calendar.first, self.calendar.last)
+        days = date_dimension(self.warehouse.spark, self._days.first, self._days.last)
         table.append(unseen(days, table.read(), ["date_key"]))
 
     def _breeds(self) -> None:
@@ -121,25 +126,26 @@ class Refresh:
 
     def _sales(self) -> None:
         lines = self._unloaded("order_line", "fact_sales", "order_line_code")
-        headers = self.source["order_header"]
-        is_dated = self.calendar.covers("order_date")
+        headers = self.source["order_header"].filter(self._days.covers("order_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_product", "dim_goat")
-        held_back = lines.join(headers.filter(~is_dated), "order_code")
-        self._append_facts(
-            "fact_sales",
-            sales_facts(lines, headers.filter(is_dated), *dimensions),
-            held_back.select("order_line_code", "order_date", "order_date"),
-        )
+        self._append("fact_sales", sales_facts(lines, headers, *dimensions))
+
+    def _undated_sales(self) -> None:
+        headers = self.source["order_header"].filter(~self._days.covers("order_date"))
+        # Written first so that Spark sees how few they are and need not shuffle the lines.
+        undated = materialize(headers.select("order_code", "order_date"))
+        lines = self.source["order_line"].join(undated, "order_code")
+        self._report("fact_sales", lines.select("order_line_code", "order_date", "order_date"))
 
     def _rentals(self) -> None:
         rentals = self._unloaded("rental", "fact_rental", "rental_code")
-        is_dated = self.calendar.covers("rental_date") & self.calendar.covers("return_date")
+        dated = rentals.filter(self._days.covers("rental_date", "return_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_goat")
-        self._append_facts(
-            "fact_rental",
-            rental_facts(rentals.filter(is_dated), *dimensions),
-            rentals.filter(~is_dated).select("rental_code", "rental_date", "return_date"),
-        )
+        self._append("fact_rental", rental_facts(dated, *dimensions))
+
+    def _undated_rentals(self) -> None:
+        undated = self.source["rental"].filter(~self._days.covers("rental_date", "return_date"))
+        self._report("fact_rental", undated.select("rental_code", "rental_date", "return_date"))
 
     def _bridge(self) -> None:
         dim_goat, stored = self.warehouse.read("dim_goat", "bridge_order_goat")
@@ -153,13 +159,9 @@ class Refresh:
         table, key = self.warehouse[name], self.warehouse.specs[name].key
         table.append(assign_keys(rows, key, table.highest(key)))
 
-    def _append_facts(self, name: str, facts: DataFrame, held_back: DataFrame) -> None:
-        report = outside_calendar(self.warehouse, name)
-        steps = [
-            partial(self._append, name, facts),
-            partial(report.replace, held_back.toDF(*report.schema.names)),
-        ]
-        run_together(self.warehouse.spark, steps)
+    def _report(self, fact: str, undated: DataFrame) -> None:
+        report = outside_calendar(self.warehouse, fact)
+        report.replace(undated.toDF(*report.schema.names))
 
 
 def backfill_goats(warehouse: Layer, extracts: DataFrame) -> DataFrame:

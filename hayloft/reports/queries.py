@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hayloft.model.periods import REPORTING_DATE
-from hayloft.plans.queries import build_tables
+from hayloft.plans.store import build_tables
 from hayloft.reports import dimensional, operational
 from hayloft.sources.dataset import read_tables
 

@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hayloft.operators.incremental import unseen
 from hayloft.sources.tables import ParquetTable
 
+REJECTED_RECORDS = (
+    "feed string, file_name string, line_no int, record_id bigint, raw_text string, reason string"
+)
+
 
 class Quarantine(ParquetTable):
-    """Rejected records with their raw text and the reason."""
+    """Rejected records with their place in the input, their raw text and the reason."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, "feed string, record_id bigint, raw_text string, reason string"
-        )
+        super().__init__(spark, path, REJECTED_RECORDS)
 
     def add(self, rejected: DataFrame) -> None:
         """Keep the records, except those that an earlier attempt rejected for the same reason."""
-        self.append(unseen(rejected, self.read(), self.schema.names))
+        kept = self.read()
+        is_same = [rejected[name].eqNullSafe(kept[name]) for name in self.schema.names]
+        self.append(rejected.join(kept, is_same, "left_anti"))

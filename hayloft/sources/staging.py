@@ -1,7 +1,8 @@
 """Raw input as staged rows: one nullable text column per field of the target table.
 
 Whatever their source, staged rows also carry `record_id` (the position in the input, lower
-is earlier), `raw_text` and `well_formed`. The fields of a malformed record are all null.
+is earlier), `feed`, `file_name`, `line_no`, `raw_text` and `well_formed`. The fields of a
+malformed record are all null.
 """
 
 from collections.abc import Sequence
@@ -41,9 +42,8 @@ def field_texts(spec: TableSpec) -> dict[str, Column]:
 
 
 def stage_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stage one feed of the delivered lines, keeping `delivered_on`, `feed` and `file_name`."""
-    split = split_records(records, [spec])
-    return split.withColumns(field_texts(spec)).drop("fields", "line_no")
+    """Stage one feed of the delivered lines. Fields are bound by position, not by header."""
+    return split_records(records, [spec]).withColumns(field_texts(spec)).drop("fields")
 
 
 def stage_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,7 +52,12 @@ def stage_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     The raw text is the row written as CSV, so a quarantined row can be corrected and
     delivered in a file.
     """
-    raw_text = csv_record(F.col(name) for name in spec.feed_columns)
     return messages.withColumnRenamed("row_id", "record_id").withColumns(
-        {"feed": F.lit(spec.name), "raw_text": raw_text, "well_formed": F.lit(True)}
+        {
+            "feed": F.lit(spec.name),
+            "file_name": F.lit(None).cast("string"),
+            "line_no": F.lit(None).cast("int"),
+            "raw_text": csv_record(F.col(name) for name in spec.feed_columns),
+            "well_formed": F.lit(True),
+        }
     )

@@ -64,7 +64,7 @@ class DeliveryRouter(StreamJob):
         def check(spec: TableSpec) -> DataFrame:
             typed = F.struct(*self.feeds[spec.name].schema.names).alias(spec.name)
             checked = validate(stage_records(batch, spec), spec)
-            return checked.select(*FILE, "record_id", "raw_text", "reason", typed)
+            return checked.select(*FILE, "line_no", "record_id", "raw_text", "reason", typed)
 
         reason = F.col("reason")
         with cached(stack(map(check, TABLES))) as checked:
