@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Inspecting Spark results and comparing them with DuckDB's."""
 
 from collections import Counter
 
@@ -24,6 +24,11 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, the one that adaptive execution ended with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same column names and types, and the same rows in any order."""
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
