@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayloft.functions.money import MONEY, money_or_zero
-from hayloft.model.sales import live_product_lines, product_sales
+from hayloft.model.sales import is_live, product_sales
 from hayloft.operators.baskets import frequent_pairs
 from hayloft.operators.hierarchy import ROOTED, subtree_totals, trace_to_roots
 from hayloft.scratch import materialize
@@ -37,7 +37,13 @@ def top_products(
 
 def bought_together(headers: DataFrame, lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, with their lift."""
-    purchases = live_product_lines(headers, lines)
+    # Repeats go before the join. Removing them after it would tie a huge order to one task.
+    purchases = (
+        lines.select("order_code", "product_code")
+        .dropna()
+        .distinct()
+        .join(headers.filter(is_live()), "order_code", "left_semi")
+    )
     pairs = frequent_pairs(purchases, "order_code", "product_code", min_orders)
     return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 

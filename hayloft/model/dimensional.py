@@ -24,6 +24,9 @@ def _day(name: str) -> Field:
     return Field(name, IntegerType(), parent=Parent("dim_date", "date_key"))
 
 
+# The day on which a fact's source row was stored. It lets a refresh skip complete days.
+_SOURCE_LOADED_ON = Field("loaded_on", DateType(), bookkeeping=True)
+
 DIM_DATE = TableSpec(
     "dim_date",
     (
@@ -135,6 +138,7 @@ FACT_SALES = TableSpec(
         Field("line_total", TOTAL),
         Field("payment_method"),
         Field("order_status"),
+        _SOURCE_LOADED_ON,
     ),
 )
 
@@ -151,6 +155,7 @@ FACT_RENTAL = TableSpec(
         Field("rental_days", IntegerType()),
         Field("rental_price", PRICE),
         Field("rental_status"),
+        _SOURCE_LOADED_ON,
     ),
 )
 

@@ -7,7 +7,7 @@ later record takes the place of a refused one. That is what makes a repeated loa
 nothing.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from hayloft.operators.constraints import valid_rows
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import ORPHAN, trace_to_roots
-from hayloft.operators.incremental import insert_if_absent, unseen
-from hayloft.specs import Field, TableSpec
+from hayloft.operators.incremental import insert_if_absent, narrowed_to, unseen
+from hayloft.scratch import materialize
+from hayloft.specs import TableSpec
 
 
 def nominate(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
@@ -28,50 +29,48 @@ def nominate(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFram
     return insert_if_absent(stored, valid, spec.key, [*is_child, "record_id"])
 
 
-def refusals(candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+def refusals(
+    candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame], batch_size: int
+) -> DataFrame:
     """The `record_id` and `reason` of each candidate that lacks a parent or repeats a value.
 
-    `tables` holds the present contents of the target table and of its parents. Each test moves
-    only two narrow columns, and yields at most one reason per candidate.
+    `tables` holds the present contents of the target table and of its parents, and `batch_size`
+    bounds the number of candidates. Each test moves only two narrow columns.
     """
-    none = candidates.select("record_id", F.lit("").alias("reason")).limit(0)
-    reasons = F.array_join(F.sort_array(F.collect_list("reason")), "; ")
-    failed = [
-        rows.select("record_id", F.lit(reason).alias("reason"))
-        for reason, rows in _failed_tests(candidates, spec, tables)
-    ]
-    return stack([none, *failed]).groupBy("record_id").agg(reasons.alias("reason"))
 
+    def stored_values(table: str, column: str, compared_with: str) -> DataFrame:
+        values = tables[table].select(F.col(column).alias(compared_with))
+        return narrowed_to(values, candidates, compared_with, batch_size)
+
+    def because(reason: str, refused: DataFrame) -> DataFrame:
+        return refused.select("record_id", F.lit(reason).alias("reason"))
 
-def _failed_tests(
-    candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
+    failed = [because("", candidates.limit(0))]
     for field in spec.foreign_keys:
-        orphans = _without_parent(candidates, field, tables[field.parent.table])
+        orphans = _without_parent(candidates, field.name, stored_values(*field.parent, field.name))
         if field.parent.table == spec.name:
-            orphans = _cut_off(orphans, candidates, field)
-        yield f"{field.name}: unknown_parent", orphans
+            orphans = _cut_off(orphans, candidates, spec.key, field.name)
+        failed.append(because(f"{field.name}: unknown_parent", orphans))
     for column in spec.unique_columns:
-        yield f"{column}: taken", _outbid(candidates, column, tables[spec.name])
+        outbid = _outbid(candidates, column, stored_values(spec.name, column, column))
+        failed.append(because(f"{column}: taken", outbid))
+    reasons = F.array_join(F.sort_array(F.collect_list("reason")), "; ")
+    return stack(failed).groupBy("record_id").agg(reasons.alias("reason"))
 
 
-def _without_parent(candidates: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
-    children = candidates.filter(F.col(field.name).isNotNull())
-    keys = parents.select(F.col(field.parent.column).alias(field.name))
-    return unseen(children, keys, [field.name])
+def _without_parent(candidates: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    return unseen(candidates.filter(F.col(column).isNotNull()), parent_keys.toDF(column), [column])
 
 
-def _cut_off(unplaced: DataFrame, candidates: DataFrame, field: Field) -> DataFrame:
+def _cut_off(unplaced: DataFrame, candidates: DataFrame, key: str, parent: str) -> DataFrame:
     """Of the candidates whose parent is not stored, those that lead to no row at all.
 
     A parent may be another candidate, so a refusal passes down to all descendants.
     """
-    dead_ends = _without_parent(unplaced, field, candidates)
-    if dead_ends.isEmpty():
-        return dead_ends.limit(0)
-    key = field.parent.column
-    links = candidates.select(key).join(unplaced.select(key, field.name), key, "left")
-    orphans = trace_to_roots(links, key, field.name).filter(F.col("state") == ORPHAN)
+    if _without_parent(unplaced, parent, candidates.select(key)).isEmpty():
+        return unplaced.limit(0)
+    links = candidates.select(key).join(unplaced.select(key, parent), key, "left")
+    orphans = trace_to_roots(materialize(links), key, parent).filter(F.col("state") == ORPHAN)
     return candidates.join(orphans, key, "left_semi")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# Two million 64-bit hashes make a broadcast table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row that sorts first by `order` for each key.
@@ -35,19 +38,47 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def mentioned_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
+def unseen_by_day(rows: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
+    """Like `unseen` for a unique key, but shuffling only the days that have something to add.
+
+    Both sides carry the `day` on which a row arrived. A day that has the same number of keys
+    with the same checksum on both is complete, and finding those days takes a scan of two
+    columns. Unlike a high-water mark this keeps no state, and it still picks up an old row
+    that could not be stored earlier.
+    """
+
+    def fingerprints(side: DataFrame, sign: int) -> DataFrame:
+        return side.select(day, F.lit(sign).alias("count"), F.xxhash64(key).alias("checksum"))
+
+    differences = (
+        fingerprints(rows, 1)
+        .unionByName(fingerprints(stored, -1))
+        .groupBy(day)
+        .agg(((F.sum("count") != 0) | (F.bit_xor("checksum") != 0)).alias("differs"))
+    )
+    # At most one row per calendar day.
+    open_days = [row[day] for row in differences.filter("differs").collect()]
+    is_open = F.col(day).isin(open_days) | F.col(day).isNull()
+    return unseen(rows.filter(is_open), stored.filter(is_open), [key])
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:
+    """Drop stored rows that cannot match a batch of at most `batch_size` rows, if that is cheap.
 
-    An anti or outer join cannot broadcast its left side, so joining a small batch straight to
-    a huge table shuffles the whole table. Narrowing the table first lets Spark broadcast the
-    batch's keys when it finds them small enough, and the table is then only scanned.
+    An anti or outer join cannot broadcast its left side, so even a tiny batch would have a huge
+    table shuffled. Up to `MAX_BROADCAST_KEYS`, the hashes of the batch's keys are broadcast and
+    the table is only scanned. Beyond that it is returned whole. The join that follows gives the
+    same result either way.
     """
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
+    if batch_size > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
 def insert_if_absent(stored: DataFrame, batch: DataFrame, key: str, order: Order) -> DataFrame:
     """The rows to append for an idempotent insert: the first row of each key not yet stored."""
-    return unseen(first_per_key(batch, [key], order), mentioned_in(stored, batch, key), [key])
+    return unseen(first_per_key(batch, [key], order), stored, [key])
 
 
 def update_from(

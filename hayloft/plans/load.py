@@ -16,7 +16,7 @@ from hayloft.model.operational import LOAD_STAGES, TABLES
 from hayloft.operators.admission import nominate, refusals
 from hayloft.operators.constraints import apply_defaults, invalid_rows, validate, with_generated
 from hayloft.operators.frames import stack
-from hayloft.operators.incremental import unseen
+from hayloft.operators.incremental import narrowed_to, unseen
 from hayloft.scratch import materialize
 from hayloft.sources.quarantine import Quarantine
 from hayloft.sources.staging import stage_records
@@ -53,23 +53,25 @@ class Batch:
     layer: Layer
     spec: TableSpec
     checked: DataFrame
+    size: int
     candidates: DataFrame
 
     @classmethod
-    def of_checked(cls, layer: Layer, spec: TableSpec, checked: DataFrame) -> "Batch":
-        candidates = nominate(checked, spec, layer[spec.name].read())
-        return cls(layer, spec, checked, materialize(candidates))
+    def of_checked(cls, layer: Layer, spec: TableSpec, checked: DataFrame, size: int) -> "Batch":
+        stored = narrowed_to(layer[spec.name].read(), checked, spec.key, size)
+        return cls(layer, spec, checked, size, materialize(nominate(checked, spec, stored)))
 
     @classmethod
     def of_staged(cls, layer: Layer, spec: TableSpec, staged: DataFrame) -> "Batch":
-        return cls.of_checked(layer, spec, materialize(validate(staged, spec)))
+        checked = materialize(validate(staged, spec))
+        return cls.of_checked(layer, spec, checked, checked.count())
 
     def refusals(self, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Test the candidates against the layer, or against `parents` that are kept elsewhere."""
-        names = {field.parent.table for field in self.spec.foreign_keys}
-        tables = {name: parents[name] if parents else self.layer[name].read() for name in names}
-        tables[self.spec.name] = self.layer[self.spec.name].read()
-        return refusals(self.candidates, self.spec, tables)
+        tables = {self.spec.name: self.layer[self.spec.name].read()}
+        for name in {field.parent.table for field in self.spec.foreign_keys} - tables.keys():
+            tables[name] = parents[name] if parents else self.layer[name].read()
+        return refusals(self.candidates, self.spec, tables, self.size)
 
     def with_raw_text(self, refused: DataFrame) -> DataFrame:
         """Refusals as whole records, fit for the quarantine."""
@@ -104,7 +106,6 @@ class Outcome:
     def audit(self) -> DataFrame:
         """One row that accounts for every record as inserted, skipped or rejected."""
         counted = (
-            ("records", self.batch.checked),
             ("inserted", self.inserted),
             ("rejected", invalid_rows(self.batch.checked)),
             ("rejected", self.refused),
@@ -112,8 +113,13 @@ class Outcome:
         )
         kinds = stack(rows.select(F.lit(kind).alias("kind")) for kind, rows in counted)
         counts = kinds.agg(*[F.count_if(F.col("kind") == k).alias(k) for k in dict(counted)])
-        skipped = F.col("records") - F.col("inserted") - F.col("rejected")
-        return counts.withColumns({"feed": F.lit(self.batch.spec.name), "skipped": skipped})
+        return counts.withColumns(
+            {
+                "feed": F.lit(self.batch.spec.name),
+                "records": F.lit(self.batch.size),
+                "skipped": self.batch.size - F.col("inserted") - F.col("rejected"),
+            }
+        )
 
 
 def load_feeds(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:

@@ -14,8 +14,6 @@ from hayloft.operators.frames import stack
 from hayloft.reports import dimensional, operational
 from hayloft.sources.tables import Layer, ParquetTable
 
-CONTROL_TOTALS = "report string, row_count bigint, control_total decimal(38,2)"
-
 
 class Report(NamedTuple):
     """A report's rows and the column that its control total sums, if any."""
@@ -69,18 +67,19 @@ def publish(
 
     The control totals are written last, so their presence means that all ten are complete.
     """
-    spark = warehouse.spark
 
     def write(name: str, report: Report) -> DataFrame:
-        table = ParquetTable(spark, f"{reports_dir}/{name}", report.rows.schema)
-        return table.replace(report.rows).select(
+        return write_report(report.rows, reports_dir, name).select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             money_sum(report.control_column or F.lit(0)).alias("control_total"),
         )
 
     reports = standard_reports(source, warehouse, run_date)
-    totals = run_together(spark, [partial(write, *named) for named in reports.items()])
-    return ParquetTable(spark, f"{reports_dir}/control_totals", CONTROL_TOTALS).replace(
-        stack(totals)
-    )
+    totals = run_together(warehouse.spark, [partial(write, *named) for named in reports.items()])
+    return write_report(stack(totals), reports_dir, "control_totals")
+
+
+def write_report(rows: DataFrame, reports_dir: str, name: str) -> DataFrame:
+    """Replace one report and return it as written."""
+    return ParquetTable(rows.sparkSession, f"{reports_dir}/{name}", rows.schema).replace(rows)

@@ -20,7 +20,7 @@ from hayloft.operators.skew import optional_lookup, sparse_lookup
 from hayloft.plans.audit import record_row_counts, verify
 from hayloft.plans.load import Batch, import_tables, load_feeds
 from hayloft.plans.order_updates import merge_orders
-from hayloft.plans.publish import publish
+from hayloft.plans.publish import publish, write_report
 from hayloft.plans.staging_tables import write_staging_tables
 from hayloft.plans.store import Store, build_tables
 from hayloft.plans.strict_load import load_deliveries_strictly
@@ -281,4 +281,5 @@ def files_to_reports(
     import_tables(store.operational, data)
     store.load(data["csv_record"], run_date)
     store.refresh(run_date)
-    return monthly_fact_revenue(*store.warehouse.read("fact_sales", "fact_rental", "dim_date"))
+    revenue = monthly_fact_revenue(*store.warehouse.read("fact_sales", "fact_rental", "dim_date"))
+    return write_report(revenue, store.reports_dir, "monthly_fact_revenue").orderBy("month")

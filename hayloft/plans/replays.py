@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hayloft.model import dimensional
 from hayloft.model.operational import GOAT
 from hayloft.model.periods import CLOSE_OF_2024, CLOSE_OF_2025, REPORTING_DATE
 from hayloft.operators.frames import stack
@@ -20,6 +21,7 @@ from hayloft.plans.load import import_tables
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh
 from hayloft.sources.dataset import Dataset, DatasetAsOf
+from hayloft.sources.tables import Layer
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +40,10 @@ def refresh_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     past, present = _two_runs(spark, data_dir, CLOSE_OF_2024)
     past.run()
     present.run(present.warehouse.specs.keys() - {"fact_rental"})
-    present.run()
+    reopened = Layer(spark, present.warehouse.root, dimensional.TABLES)
+    Refresh(reopened, Dataset(spark, data_dir), REPORTING_DATE).run()
 
-    versions, sales, rentals = present.warehouse.read("dim_goat", "fact_sales", "fact_rental")
+    versions, sales, rentals = reopened.read("dim_goat", "fact_sales", "fact_rental")
     for name, facts in (("sales_lines", sales), ("rentals", rentals)):
         counts = facts.groupBy("goat_key").agg(F.count("*").alias(name))
         versions = versions.join(counts, "goat_key", "left").fillna(0, name)
@@ -52,7 +55,8 @@ def dim_goat_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     past, present = _two_runs(spark, data_dir, CLOSE_OF_2025)
     past.run(["dim_goat"])
     present.run(["dim_goat"])
-    versions = present.warehouse["dim_goat"].read()
+    versions, breeds = present.warehouse.read("dim_goat", "dim_breed")
+    versions = versions.drop("breed_code").join(breeds, "breed_key")
     return versions.select("goat_key", *GOAT.feed_columns, "valid_from", "valid_to", "is_current")
 
 

@@ -84,7 +84,7 @@ class _StrictLoad:
         if insert.cause is not None:
             return None
         checked = self.checked[insert.feed].filter(F.col("delivered_on") == insert.delivered_on)
-        return Batch.of_checked(self.layer, self.layer.specs[insert.feed], checked)
+        return Batch.of_checked(self.layer, self.layer.specs[insert.feed], checked, insert.records)
 
     def _insert(self, insert: Row, batch: Batch | None) -> dict:
         cause = insert.cause or self._refuse(batch)

@@ -1,8 +1,8 @@
 """Building and refreshing the dimensional warehouse from the operational tables.
 
-Every run looks at the whole source and adds what it has not seen, however old. Goats are
-versioned. All other dimensions and the facts are insert-only: a product keeps the price and
-an order the status that they were first loaded with.
+Every run adds what the warehouse has not seen, however old. Goats are versioned. All other
+dimensions and the facts are insert-only: a product keeps the price and an order the status
+that they were first loaded with.
 """
 
 import logging
@@ -20,7 +20,7 @@ from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.operators.hierarchy import with_parent_label
-from hayloft.operators.incremental import assign_keys, unseen
+from hayloft.operators.incremental import assign_keys, unseen, unseen_by_day
 from hayloft.operators.scd2 import scd2_history, scd2_merge
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
 from hayloft.scratch import materialize
@@ -125,7 +125,7 @@ class Refresh:
         table.replace(assign_keys(merged, "goat_key", table.highest("goat_key")))
 
     def _sales(self) -> None:
-        lines = self._unloaded("order_line", "fact_sales", "order_line_code")
+        lines = self._unloaded_facts("order_line", "fact_sales", "order_line_code")
         headers = self.source["order_header"].filter(self._days.covers("order_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_product", "dim_goat")
         self._append("fact_sales", sales_facts(lines, headers, *dimensions))
@@ -138,7 +138,7 @@ class Refresh:
         self._report("fact_sales", lines.select("order_line_code", "order_date", "order_date"))
 
     def _rentals(self) -> None:
-        rentals = self._unloaded("rental", "fact_rental", "rental_code")
+        rentals = self._unloaded_facts("rental", "fact_rental", "rental_code")
         dated = rentals.filter(self._days.covers("rental_date", "return_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_goat")
         self._append("fact_rental", rental_facts(dated, *dimensions))
@@ -155,6 +155,10 @@ class Refresh:
     def _unloaded(self, source: str, target: str, code: str) -> DataFrame:
         return unseen(self.source[source], self.warehouse[target].read(), [code])
 
+    def _unloaded_facts(self, source: str, target: str, code: str) -> DataFrame:
+        rows, table = self.source[source], self.warehouse[target]
+        return unseen_by_day(rows, table.read(), code, "loaded_on") if table.exists() else rows
+
     def _append(self, name: str, rows: DataFrame) -> None:
         table, key = self.warehouse[name], self.warehouse.specs[name].key
         table.append(assign_keys(rows, key, table.highest(key)))

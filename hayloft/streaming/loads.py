@@ -17,7 +17,8 @@ from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.model.sales import line_type
 from hayloft.operators.constraints import MALFORMED, invalid_rows, valid_rows, validate
 from hayloft.operators.frames import stack
-from hayloft.operators.incremental import insert_if_absent, unseen
+from hayloft.operators.incremental import insert_if_absent, narrowed_to
+from hayloft.operators.skew import optional_lookup
 from hayloft.sources.staging import stage_messages, stage_records
 from hayloft.sources.tables import ParquetTable
 from hayloft.specs import TableSpec
@@ -37,8 +38,9 @@ def _append_unseen(
     table: ParquetTable, spec: TableSpec, checked: DataFrame, stored: DataFrame, batch_id: int
 ) -> DataFrame:
     """Append the first valid row of each code that is neither in `stored` nor in the table."""
-    known = stack([stored.select(spec.key), table.read().select(spec.key)])
     valid = valid_rows(checked.filter(F.col("feed") == spec.name)).select(*table.schema.names)
+    known = stack([stored.select(spec.key), table.read().select(spec.key)])
+    known = narrowed_to(known, valid, spec.key, valid.count())
     return table.append(insert_if_absent(known, valid, spec.key, ["record_id"]), batch_id)
 
 
@@ -159,25 +161,32 @@ class SalesFactLoader(StreamJob):
                     partial(append, self.orders, ORDER_HEADER, stored=self.stored_orders),
                 ],
             )
-        orders = stack([self.stored_orders, self.orders.read()]).select(*ORDER_HEADER.feed_columns)
-        pending = stack([self.waiting.read(), new_lines])
-        with cached(pending.join(orders, "order_code", "left")) as looked_up:
-            self._release(looked_up.filter(F.col("status").isNotNull()), batch_id)
+        with cached(self._with_orders(stack([self.waiting.read(), new_lines]))) as pending:
+            has_order, loads = F.col("order_status").isNotNull(), F.col("loads")
+            self.facts.append(pending.filter(loads), batch_id)
+            self.refused.append(pending.filter(has_order & ~loads), batch_id)
             # Last, so that a retry still finds the waiting lines that it has to release.
-            self.waiting.replace(looked_up.filter(F.col("status").isNull()), batch_id)
-
-    def _release(self, ready: DataFrame, batch_id: int) -> None:
-        dated = ready.filter(self.calendar.covers("order_date"))
-        facts = dated.join(self.customers, "customer_code", "left_semi").withColumns(
-            {
-                "date_key": date_key("order_date"),
-                "line_type": line_type(),
-                "item_code": F.coalesce("goat_code", "product_code"),
-                "order_status": F.col("status"),
-            }
+            self.waiting.replace(pending.filter(~has_order), batch_id)
+
+    def _with_orders(self, lines: DataFrame) -> DataFrame:
+        """The lines as facts, with a null `order_status` while their order has not come."""
+        orders = stack([self.stored_orders, self.orders.read()]).select(*ORDER_HEADER.feed_columns)
+        orders = narrowed_to(orders, lines, "order_code", lines.count())
+        customers = self.customers.select("customer_code", F.lit(True).alias("has_customer"))
+        loads = F.col("has_customer").isNotNull() & self.calendar.covers("order_date")
+        return (
+            lines.join(orders, "order_code", "left")
+            .transform(optional_lookup, customers, "customer_code", spread_by="order_line_code")
+            .withColumns(
+                {
+                    "date_key": date_key("order_date"),
+                    "line_type": line_type(),
+                    "item_code": F.coalesce("goat_code", "product_code"),
+                    "order_status": F.col("status"),
+                    "loads": loads,
+                }
+            )
         )
-        written = self.facts.append(facts, batch_id)
-        self.refused.append(unseen(ready, written, ["order_line_code"]), batch_id)
 
     def result(self) -> DataFrame:
         """The facts loaded so far."""

@@ -41,13 +41,16 @@ class DailyRevenue(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum("transactions").alias("transactions"), money_sum("revenue").alias("revenue")]
-        is_rental = F.col("source") == "rental"
-        order_dates = self.orders.filter(is_live()).select(
-            "order_code", F.col("order_date").alias("revenue_date")
+        orders = self.orders.filter(is_live()).select("order_code", "order_date")
+        additions = (
+            batch.groupBy("order_code", "revenue_date", "source")
+            .agg(*sums)
+            .join(orders, "order_code", "left")
+            .withColumn("revenue_date", F.coalesce("revenue_date", "order_date"))
+            .dropna(subset="revenue_date")
         )
-        sold = batch.filter(~is_rental).groupBy("order_code", "source").agg(*sums)
-        parts = [self.totals.read(), sold.join(order_dates, "order_code"), batch.filter(is_rental)]
-        self.totals.replace(stack(parts).groupBy("revenue_date", "source").agg(*sums), batch_id)
+        totals = stack([self.totals.read(), additions]).groupBy("revenue_date", "source").agg(*sums)
+        self.totals.replace(totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
