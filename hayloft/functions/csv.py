@@ -16,19 +16,22 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _UNFINISHED_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
-def csv_fields(record: Column) -> Column:
-    """The values of a record as an array; null if its quoting is broken.
-
-    A bare empty field is null and a quoted one is the empty string. Nothing is trimmed.
-    """
+def csv_tokens(record: Column) -> Column:
+    """The fields of a record as an array, still in their quotes; null if its quoting is broken."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     quoted_tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    tokens = F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), quoted_tokens)
-    return F.transform(tokens, _unquoted)
+    return F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), quoted_tokens)
+
+
+def csv_value(token: Column) -> Column:
+    """The text of one field, untrimmed: null if it is bare and empty, '' if it is quoted."""
+    inner = F.substring(token, 2, F.length(token) - 2)
+    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(token.startswith('"'), unescaped).when(token != "", token)
 
 
 def csv_record(values: Iterable[Column]) -> Column:
-    """The record that `csv_fields` splits back into these text values."""
+    """The record that splits back into these text values."""
     quote = F.lit('"')
     quoted = [F.concat(quote, F.replace(value, quote, F.lit('""')), quote) for value in values]
     return F.array_join(F.array(*quoted), ",", "")
@@ -42,9 +45,3 @@ def starts_long_record(line: Column) -> Column:
 def ends_long_record(line: Column) -> Column:
     """True if the line closes a quoted field from an earlier line and completes the record."""
     return line.contains('"') & F.concat(F.lit('"'), line).rlike(_RECORD)
-
-
-def _unquoted(token: Column) -> Column:
-    inner = F.substring(token, 2, F.length(token) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), unescaped).when(token != "", token)

@@ -4,10 +4,10 @@ Each check turns a `TableSpec` into `Fault` conditions. The loads fold them into
 per rejected record and the quality reports list them one by one, so both always agree.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from hayloft.operators.frames import select_once
 from hayloft.specs import Columns, Default, Field, TableSpec
 
 MALFORMED = "malformed"
+UNKNOWN_PARENT = "unknown_parent"
 
 
 @dataclass(frozen=True)
@@ -39,23 +40,18 @@ class Record:
 
     spec: TableSpec
     given: Columns
-    is_text: bool = True
+    typed: Columns
 
     @classmethod
-    def of_columns(cls, spec: TableSpec, *, is_text: bool) -> "Record":
-        """A row whose fields are the columns of the same names."""
-        return cls(spec, {name: F.col(name) for name in spec.feed_columns}, is_text)
+    def of_texts(cls, spec: TableSpec, texts: Columns) -> "Record":
+        """A row whose fields are delivered as text."""
+        return cls(spec, texts, {f.name: typed_value(f, texts[f.name]) for f in spec.feed_fields})
 
-    @cached_property
-    def typed(self) -> Columns:
-        return {field.name: self.value(field) for field in self.spec.feed_fields}
-
-    def value(self, field: Field) -> Column:
-        """The field's typed value. Text is kept exactly, but empty optional text is null."""
-        given = self.given[field.name]
-        if not self.is_text or (field.is_text and field.required):
-            return given
-        return F.nullif(given, F.lit("")) if field.is_text else parse_text(given, field.type)
+    @classmethod
+    def of_columns(cls, spec: TableSpec) -> "Record":
+        """A row whose fields are the columns of the same names, taken as they are."""
+        columns = {name: F.col(name) for name in spec.feed_columns}
+        return cls(spec, columns, columns)
 
     def fault(self, problem: str, field: Field, found: Column) -> Fault:
         return Fault(problem, found, field.name, self.given.get(field.name))
@@ -64,6 +60,13 @@ class Record:
 Check = Callable[[Record], Iterator[Fault]]
 
 
+def typed_value(field: Field, text: Column) -> Column:
+    """The value of a delivered field. Text is kept exactly, but empty optional text is null."""
+    if not field.is_text:
+        return parse_text(text, field.type)
+    return text if field.required else F.when(text != "", text)
+
+
 def check_not_null(record: Record) -> Iterator[Fault]:
     """Required fields that are null. The empty string is a value."""
     for field in record.spec.feed_fields:
@@ -77,7 +80,7 @@ def check_types(record: Record) -> Iterator[Fault]:
         given = record.given[field.name]
         if field.max_length is not None:
             yield record.fault("too_long", field, F.length(given) > field.max_length)
-        elif record.is_text and not field.is_text:
+        elif not field.is_text:
             unreadable = given.isNotNull() & record.typed[field.name].isNull()
             yield record.fault("unreadable", field, unreadable)
     for field in record.spec.fields:
@@ -115,18 +118,18 @@ def all_faults(record: Record) -> list[Fault]:
     return [fault for check in checks for fault in check(record)]
 
 
-def violations(rows: DataFrame, faults: Iterable[Fault], keep: Sequence[str]) -> DataFrame:
-    """One row per fault found: the `keep` columns, `column_name`, `problem` and `value`."""
+def faults_found(faults: Iterable[Fault]) -> Column:
+    """An array with the `column_name`, `problem` and `value` of each fault that the row has."""
+    nothing = F.lit(None).cast("string")
 
-    def finding(fault: Fault) -> Column:
-        details = F.struct(
-            F.lit(fault.column).cast("string").alias("column_name"),
+    def details(fault: Fault) -> Column:
+        return F.struct(
+            (F.lit(fault.column) if fault.column else nothing).alias("column_name"),
             F.lit(fault.problem).alias("problem"),
-            F.lit(fault.text).cast("string").alias("value"),
+            (nothing if fault.text is None else fault.text.cast("string")).alias("value"),
         )
-        return F.when(fault.found, details)
 
-    return rows.select(*keep, F.inline(F.array_compact(F.array(*map(finding, faults)))))
+    return F.array_compact(F.array(*[F.when(fault.found, details(fault)) for fault in faults]))
 
 
 def validate(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -135,11 +138,23 @@ def validate(staged: DataFrame, spec: TableSpec) -> DataFrame:
     `reason` lists all of a row's faults, such as 'quantity: out_of_range; no_item', and is
     null for a valid row. No row is dropped, and columns that are not fields pass through.
     """
-    record = Record.of_columns(spec, is_text=True)
+    parsed, checked = _validation(spec)
+    passed = [name for name in staged.columns if name not in (*checked, "well_formed")]
+    return select_once(staged.withColumns(parsed), passed, checked)
+
+
+@cache
+def _validation(spec: TableSpec) -> tuple[Columns, Columns]:
+    """Two projections: one parses each field a single time, and one tests the parsed values.
+
+    They take hundreds of calls to the JVM to build, and a stream needs them for every batch.
+    """
+    texts = Record.of_columns(spec).given
+    parsed = {f"_{name}": value for name, value in Record.of_texts(spec, texts).typed.items()}
+    record = Record(spec, texts, dict(zip(texts, map(F.col, parsed))))
     listed = F.concat_ws("; ", *[F.when(f.found, f.reason) for f in all_faults(record)])
-    reason = F.when(F.col("well_formed"), F.nullif(listed, F.lit(""))).otherwise(MALFORMED)
-    passed = [name for name in staged.columns if name not in (*spec.feed_columns, "well_formed")]
-    return with_generated(select_once(staged, passed, {**record.typed, "reason": reason}), spec)
+    reason = F.nullif(F.when(F.col("well_formed"), listed).otherwise(MALFORMED), F.lit(""))
+    return parsed, {**record.typed, **_generated(record), "reason": reason}
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
@@ -154,9 +169,12 @@ def invalid_rows(checked: DataFrame) -> DataFrame:
 
 def with_generated(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the table's generated columns. A value too large for its column becomes null."""
-    columns = Record.of_columns(spec, is_text=False).typed
-    generated = [field for field in spec.fields if field.generated]
-    return rows.withColumns({f.name: f.generated(columns).try_cast(f.type) for f in generated})
+    return rows.withColumns(_generated(Record.of_columns(spec)))
+
+
+def _generated(record: Record) -> Columns:
+    fields = [field for field in record.spec.fields if field.generated]
+    return {field.name: field.generated(record.typed).try_cast(field.type) for field in fields}
 
 
 def apply_defaults(

@@ -6,11 +6,13 @@ much-repeated key costs one row per task.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.operators.constraints import Record, all_faults, violations
+from hayloft.operators.constraints import UNKNOWN_PARENT, Record, all_faults, faults_found
 from hayloft.operators.frames import stack
 from hayloft.specs import TableSpec
 
@@ -31,7 +33,7 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
     """Non-null values that no parent row has as its key ('unknown_parent')."""
     used = _value_counts(child.filter(F.col(column).isNotNull()), column)
     dangling = used.join(parent.select(F.col(key).alias("value")), "value", "left_anti")
-    return _findings(dangling, column, F.lit("unknown_parent"))
+    return _findings(dangling, column, F.lit(UNKNOWN_PARENT))
 
 
 def check_tables(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
@@ -50,8 +52,9 @@ def check_tables(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) ->
 
 def _table_findings(tables: Mapping[str, DataFrame], spec: TableSpec) -> Iterator[DataFrame]:
     rows = tables[spec.name]
-    faults = all_faults(Record.of_columns(spec, is_text=False))
-    yield violations(rows, faults, keep=[]).withColumn("rows", F.lit(1))
+    faults = all_faults(Record.of_columns(spec))
+    faulty = rows.filter(reduce(or_, [fault.found for fault in faults]))
+    yield faulty.select(F.inline(faults_found(faults)), F.lit(1).alias("rows"))
     for column in (spec.key, *spec.unique_columns):
         yield check_unique(rows, column)
     for field in spec.foreign_keys:

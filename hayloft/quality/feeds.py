@@ -4,19 +4,19 @@ Each check lists every occurrence of its own kind of fault, whatever else is wro
 record. Malformed records have no fields and appear in none of them.
 """
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.model.operational import TABLES
-from hayloft.operators.constraints import Check, Record, valid_rows, validate, violations
+from hayloft.operators.constraints import Check, Record, faults_found, valid_rows, validate
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import first_per_key, unseen
 from hayloft.operators.skew import with_group_size
 from hayloft.scratch import materialize
-from hayloft.sources.staging import field_texts, split_records, stage_records
+from hayloft.sources.staging import field_texts, positional_columns, split_records, stage_records
 from hayloft.specs import TableSpec
 
 
@@ -25,14 +25,10 @@ def field_faults(records: DataFrame, check: Check) -> DataFrame:
 
     One row per fault: `record_id`, `feed`, `code`, `column_name`, `problem` and `value`.
     """
-    faults = {spec: list(check(Record(spec, field_texts(spec)))) for spec in TABLES}
-    in_own_feed = [
-        replace(fault, found=(F.col("feed") == spec.name) & fault.found)
-        for spec, found in faults.items()
-        for fault in found
-    ]
-    rows = _well_formed(records, [spec for spec, found in faults.items() if found])
-    return violations(rows, in_own_feed, keep=["record_id", "feed", "code"])
+    faults = {spec: found for spec in TABLES if (found := list(check(_record(spec))))}
+    per_feed = [F.when(F.col("feed") == spec.name, faults_found(faults[spec])) for spec in faults]
+    rows = _well_formed(records, list(faults))
+    return rows.select("record_id", "feed", "code", F.inline(F.coalesce(*per_feed)))
 
 
 def key_faults(records: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def key_faults(records: DataFrame) -> DataFrame:
     is_missing = F.col("code").isNull()
     return (
         _well_formed(records, TABLES)
-        .groupBy("feed", "code", "fields")
+        .groupBy("feed", "code", *positional_columns(TABLES)[1:])
         .agg(F.count("*").alias("copies"), F.min("record_id").alias("record_id"))
         .groupBy("feed", "code")
         .agg(
@@ -84,7 +80,7 @@ def dangling_references(records: DataFrame, stored: Mapping[str, DataFrame]) ->
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.parent.table).alias("parent"),
-                Record(spec, field_texts(spec)).value(field).alias("value"),
+                _record(spec).typed[field.name].alias("value"),
             ),
         )
         for spec in TABLES
@@ -94,7 +90,7 @@ def dangling_references(records: DataFrame, stored: Mapping[str, DataFrame]) ->
 
     referred_to = {field.parent.table for spec in TABLES for field in spec.foreign_keys}
     parents = [spec for spec in TABLES if spec.name in referred_to]
-    delivered = _well_formed(records, parents).select("feed", "code")
+    delivered = _well_formed(records, parents).select("feed", "code").distinct()
     existing = [stored[spec.name].select(F.lit(spec.name), spec.key) for spec in parents]
     known = stack(codes.toDF("parent", "value") for codes in [delivered, *existing])
     return unseen(references.filter(F.col("value").isNotNull()), known, ["parent", "value"])
@@ -121,9 +117,14 @@ def ignored_changes(records: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     return stack(map(compare, TABLES)).filter(F.size("changed_columns") > 0)
 
 
-def _well_formed(records: DataFrame, specs: list[TableSpec]) -> DataFrame:
+@cache
+def _record(spec: TableSpec) -> Record:
+    return Record.of_texts(spec, field_texts(spec))
+
+
+def _well_formed(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     rows = split_records(records, specs).filter("well_formed")
-    return rows.withColumn("code", F.get("fields", 0))
+    return rows.withColumn("code", F.col(positional_columns(specs)[0]))
 
 
 def _valid_records(records: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,13 +6,14 @@ malformed record are all null.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.functions.csv import csv_fields, csv_record
+from hayloft.functions.csv import csv_record, csv_tokens, csv_value
 from hayloft.operators.frames import select_once
-from hayloft.specs import TableSpec
+from hayloft.specs import Columns, TableSpec
 
 HEADER_LINE = 1
 
@@ -20,30 +21,44 @@ HEADER_LINE = 1
 def split_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Split the delivered lines of these feeds in one scan, leaving out file headers.
 
-    Adds `fields`, the values by position, and `well_formed`. `fields` is null for a record
-    whose quoting is broken or whose number of fields is not that of its feed.
+    Adds `well_formed` and the `positional_columns`. A record is not well-formed if its quoting
+    is broken or its number of fields is not that of its feed.
     """
-    widths = F.create_map(
-        *[F.lit(item) for spec in specs for item in (spec.name, len(spec.feed_fields))]
-    )
-    in_scope = records.filter(
-        (F.col("line_no") != HEADER_LINE) & F.col("feed").isin([spec.name for spec in specs])
-    )
-    fields = F.when(F.array_size("fields") == widths[F.col("feed")], F.col("fields"))
-    split = in_scope.withColumn("fields", csv_fields(F.col("raw_text")))
-    return select_once(split, records.columns, {"fields": fields}).withColumn(
-        "well_formed", F.col("fields").isNotNull()
-    )
+    in_scope, tokens, spread, values = _splitting(tuple(specs))
+    split = records.filter(in_scope).withColumn("tokens", tokens)
+    return select_once(split, records.columns, spread).withColumns(values)
+
+
+@cache
+def _splitting(specs: tuple[TableSpec, ...]) -> tuple[Column, Column, Columns, Columns]:
+    """The expressions of `split_records`, which are slow to build and needed for every batch.
+
+    Fields are unquoted column by column: Spark would not compile a lambda over the array.
+    """
+    widths = {spec.name: len(spec.feed_fields) for spec in specs}
+    in_scope = (F.col("line_no") != HEADER_LINE) & F.col("feed").isin(*widths)
+    width = F.create_map(*[F.lit(item) for pair in widths.items() for item in pair])[F.col("feed")]
+    well_formed = F.array_size("tokens").eqNullSafe(width)
+    names = positional_columns(specs)
+    spread = {name: F.when(well_formed, F.get("tokens", n)) for n, name in enumerate(names)}
+    values = {name: csv_value(F.col(name)) for name in names}
+    return in_scope, csv_tokens(F.col("raw_text")), {"well_formed": well_formed, **spread}, values
+
+
+def positional_columns(specs: Sequence[TableSpec]) -> list[str]:
+    """The columns that hold the fields of split records, as many as the widest feed has."""
+    return [f"field_{n + 1}" for n in range(max(len(spec.feed_fields) for spec in specs))]
 
 
-def field_texts(spec: TableSpec) -> dict[str, Column]:
-    """The entries of `fields` under the column names of one feed."""
-    return {name: F.get("fields", index) for index, name in enumerate(spec.feed_columns)}
+def field_texts(spec: TableSpec) -> Columns:
+    """The fields of split records under the column names of one feed."""
+    return dict(zip(spec.feed_columns, map(F.col, positional_columns([spec]))))
 
 
 def stage_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Stage one feed of the delivered lines. Fields are bound by position, not by header."""
-    return split_records(records, [spec]).withColumns(field_texts(spec)).drop("fields")
+    names = dict(zip(positional_columns([spec]), spec.feed_columns))
+    return split_records(records, [spec]).withColumnsRenamed(names)
 
 
 def stage_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:

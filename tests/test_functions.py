@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, IntegerType
 
-from hayloft.functions.csv import csv_fields, csv_record
+from hayloft.functions.csv import csv_record, csv_tokens, csv_value
 from hayloft.functions.dates import age_label, date_key, inclusive_days
 from hayloft.functions.money import rounded_ratio
 from hayloft.functions.parsing import parse_text
@@ -22,6 +22,10 @@ def assert_maps(spark, function, expected: dict) -> None:
     assert dict(tuples(texts.select("text", function(F.col("text"))))) == expected
 
 
+def csv_fields(record):
+    return F.transform(csv_tokens(record), csv_value)
+
+
 def test_csv_fields_follow_the_quoting_rules(spark):
     expected = {
         '"a ""b"", c","",': ('a "b", c', "", None),
