@@ -5,32 +5,41 @@ is stored. Of the valid records, the first one of each unseen key is that key's
 the others are skipped. Only candidates are tested against parents and alternate keys, and no
 later record takes the place of a refused one. That is what makes a repeated load insert
 nothing.
+
+'First' means the lowest `record_id`. A batch that stands for several inserts in a row names the
+columns that put those in order as its `turns`, and these count before anything else.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.operators.constraints import valid_rows
+from hayloft.operators.constraints import UNKNOWN_PARENT, valid_rows
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import ORPHAN, trace_to_roots
 from hayloft.operators.incremental import insert_if_absent, narrowed_to, unseen
 from hayloft.scratch import materialize
-from hayloft.specs import TableSpec
+from hayloft.specs import Field, TableSpec
 
 
-def nominate(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+def nominate(
+    checked: DataFrame, spec: TableSpec, stored: DataFrame, turns: Sequence[str] = ()
+) -> DataFrame:
     """The candidates of a validated batch: their `record_id` and the table's columns."""
-    columns = ["record_id", *[field.name for field in spec.fields if not field.bookkeeping]]
+    columns = [*turns, "record_id", *[field.name for field in spec.fields if not field.bookkeeping]]
     # Roots load ahead of children, so a root record beats an earlier child with the same key.
     is_child = [F.col(f.name).isNotNull() for f in spec.foreign_keys if f.parent.table == spec.name]
     valid = valid_rows(checked).select(columns)
-    return insert_if_absent(stored, valid, spec.key, [*is_child, "record_id"])
+    return insert_if_absent(stored, valid, spec.key, [*turns, *is_child, "record_id"])
 
 
 def refusals(
-    candidates: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame], batch_size: int
+    candidates: DataFrame,
+    spec: TableSpec,
+    tables: Mapping[str, DataFrame],
+    batch_size: int,
+    turns: Sequence[str] = (),
 ) -> DataFrame:
     """The `record_id` and `reason` of each candidate that lacks a parent or repeats a value.
 
@@ -42,22 +51,34 @@ def refusals(
         values = tables[table].select(F.col(column).alias(compared_with))
         return narrowed_to(values, candidates, compared_with, batch_size)
 
-    def because(reason: str, refused: DataFrame) -> DataFrame:
-        return refused.select("record_id", F.lit(reason).alias("reason"))
-
-    failed = [because("", candidates.limit(0))]
+    failed = []
     for field in spec.foreign_keys:
         orphans = _without_parent(candidates, field.name, stored_values(*field.parent, field.name))
         if field.parent.table == spec.name:
             orphans = _cut_off(orphans, candidates, spec.key, field.name)
-        failed.append(because(f"{field.name}: unknown_parent", orphans))
+        failed.append(_because(f"{field.name}: {UNKNOWN_PARENT}", orphans))
     for column in spec.unique_columns:
-        outbid = _outbid(candidates, column, stored_values(spec.name, column, column))
-        failed.append(because(f"{column}: taken", outbid))
+        outbid = _outbid(candidates, column, stored_values(spec.name, column, column), turns)
+        failed.append(_because(f"{column}: taken", outbid))
+    if len(failed) <= 1:
+        return failed[0] if failed else _because("", candidates.limit(0))
     reasons = F.array_join(F.sort_array(F.collect_list("reason")), "; ")
     return stack(failed).groupBy("record_id").agg(reasons.alias("reason"))
 
 
+def ahead_of_parent(
+    candidates: DataFrame, field: Field, new_parents: DataFrame, turn: str
+) -> DataFrame:
+    """Refusals for the candidates whose parent is inserted only in a later `turn` than theirs."""
+    arrivals = new_parents.select(field.parent.column, turn).toDF(field.name, "_parent_turn")
+    early = candidates.join(arrivals, field.name).filter(F.col(turn) < F.col("_parent_turn"))
+    return _because(f"{field.name}: {UNKNOWN_PARENT}", early)
+
+
+def _because(reason: str, refused: DataFrame) -> DataFrame:
+    return refused.select("record_id", F.lit(reason).alias("reason"))
+
+
 def _without_parent(candidates: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     return unseen(candidates.filter(F.col(column).isNotNull()), parent_keys.toDF(column), [column])
 
@@ -74,8 +95,10 @@ def _cut_off(unplaced: DataFrame, candidates: DataFrame, key: str, parent: str)
     return candidates.join(orphans, key, "left_semi")
 
 
-def _outbid(candidates: DataFrame, column: str, stored: DataFrame) -> DataFrame:
+def _outbid(
+    candidates: DataFrame, column: str, stored: DataFrame, turns: Sequence[str]
+) -> DataFrame:
     """Candidates whose value of a unique column is stored or was claimed by an earlier one."""
-    claims = candidates.filter(F.col(column).isNotNull()).select(column, "record_id")
-    winners = insert_if_absent(stored, claims, column, ["record_id"])
-    return unseen(claims, winners, ["record_id"])
+    order = [*turns, "record_id"]
+    claims = candidates.filter(F.col(column).isNotNull()).select(column, *order)
+    return unseen(claims, insert_if_absent(stored, claims, column, order), ["record_id"])

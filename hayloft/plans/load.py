@@ -3,7 +3,7 @@
 Stored rows never change; rows with unseen keys are added.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -55,14 +55,20 @@ class Batch:
     checked: DataFrame
     size: int
     candidates: DataFrame
+    turns: Sequence[str]
 
     @classmethod
-    def of_checked(cls, layer: Layer, spec: TableSpec, checked: DataFrame, size: int) -> "Batch":
+    def of_checked(
+        cls, layer: Layer, spec: TableSpec, checked: DataFrame, size: int, turns: Sequence[str] = ()
+    ) -> "Batch":
+        """The batch of `size` validated records; `admission` explains the `turns`."""
         stored = narrowed_to(layer[spec.name].read(), checked, spec.key, size)
-        return cls(layer, spec, checked, size, materialize(nominate(checked, spec, stored)))
+        candidates = materialize(nominate(checked, spec, stored, turns))
+        return cls(layer, spec, checked, size, candidates, turns)
 
     @classmethod
     def of_staged(cls, layer: Layer, spec: TableSpec, staged: DataFrame) -> "Batch":
+        """The batch of these text rows, which are parsed and validated a single time."""
         checked = materialize(validate(staged, spec))
         return cls.of_checked(layer, spec, checked, checked.count())
 
@@ -71,26 +77,26 @@ class Batch:
         tables = {self.spec.name: self.layer[self.spec.name].read()}
         for name in {field.parent.table for field in self.spec.foreign_keys} - tables.keys():
             tables[name] = parents[name] if parents else self.layer[name].read()
-        return refusals(self.candidates, self.spec, tables, self.size)
+        return refusals(self.candidates, self.spec, tables, self.size, self.turns)
 
     def with_raw_text(self, refused: DataFrame) -> DataFrame:
         """Refusals as whole records, fit for the quarantine."""
         return self.checked.drop("reason").join(refused, "record_id")
 
-    def insert(self, rows: DataFrame, run_date: date) -> DataFrame:
-        return self.layer[self.spec.name].append(apply_defaults(rows, self.spec.fields, run_date))
+    def store(self, accepted: DataFrame, rejected: DataFrame, run_date: date) -> DataFrame:
+        """Append the accepted rows and quarantine the rejected records; return the former."""
+        rows = apply_defaults(accepted, self.spec.fields, run_date)
+        writes = [
+            partial(self.layer[self.spec.name].append, rows),
+            partial(quarantine_of(self.layer, self.spec).add, rejected),
+        ]
+        return run_together(self.layer.spark, writes)[0]
 
     def load(self, run_date: date, parents: Mapping[str, DataFrame] | None = None) -> "Outcome":
         """Append the candidates that pass, and quarantine the rest with the invalid records."""
         refused = materialize(self.refusals(parents))
         rejected = stack([invalid_rows(self.checked), self.with_raw_text(refused)])
-        inserted, _ = run_together(
-            self.layer.spark,
-            [
-                partial(self.insert, unseen(self.candidates, refused, ["record_id"]), run_date),
-                partial(quarantine_of(self.layer, self.spec).add, rejected),
-            ],
-        )
+        inserted = self.store(unseen(self.candidates, refused, ["record_id"]), rejected, run_date)
         return Outcome(self, inserted, refused, self.layer[self.spec.name].read())
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.model.operational import ORDER_HEADER
-from hayloft.operators.constraints import apply_defaults, invalid_rows, valid_rows, validate
+from hayloft.operators.constraints import (
+    UNKNOWN_PARENT,
+    apply_defaults,
+    invalid_rows,
+    valid_rows,
+    validate,
+)
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import last_per_key, unseen, update_from
 from hayloft.plans.load import quarantine_of
@@ -43,7 +49,7 @@ def merge_orders(
 
     strangers = unseen(new_orders, customers, ["customer_code"])
     refused = checked.join(strangers, "record_id", "left_semi").withColumn(
-        "reason", F.lit("customer_code: unknown_parent")
+        "reason", F.lit(f"customer_code: {UNKNOWN_PARENT}")
     )
     quarantine_of(layer, ORDER_HEADER).add(stack([invalid_rows(checked), refused]))
 

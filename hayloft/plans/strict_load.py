@@ -1,17 +1,25 @@
-"""Loading deliveries the way a database would: one bad record aborts its table's insert."""
+"""Loading deliveries the way a database would: one bad record aborts its table's insert.
+
+The outcome is that of inserting delivery after delivery, but a year of deliveries does not
+cost a year of passes over the stored tables. Each table tries all of its deliveries at once.
+If a candidate is refused, the earliest delivery with one is certain to abort, because all
+before it have loaded. That delivery is taken out and the rest are tried again.
+"""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
 from hayloft.model.operational import LOAD_STAGES, TABLES
+from hayloft.operators.admission import ahead_of_parent
 from hayloft.operators.constraints import invalid_rows, validate
 from hayloft.operators.frames import stack
-from hayloft.plans.load import Batch, quarantine_of
+from hayloft.plans.load import Batch
 from hayloft.scratch import materialize
 from hayloft.sources.staging import stage_records
 from hayloft.sources.tables import Layer
@@ -19,6 +27,7 @@ from hayloft.specs import TableSpec
 
 logger = logging.getLogger(__name__)
 
+DELIVERY = "delivered_on"
 DELIVERY_AUDIT = (
     "delivered_on date, feed string, records bigint, outcome string, inserted bigint, "
     "rows_after bigint, cause string, run_date date"
@@ -26,85 +35,87 @@ DELIVERY_AUDIT = (
 
 
 def load_deliveries_strictly(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:
-    """Load delivery after delivery, each feed of it as one all-or-nothing insert.
+    """Load the deliveries in date order, each feed of each as one all-or-nothing insert.
 
     An aborted insert leaves its table untouched and its offenders in quarantine, and later
     inserts still run. Records and returns one audit row per insert, with one `cause` for each
     that was aborted.
     """
-    load = _StrictLoad(layer, records, run_date)
-    # One row per delivery and feed, however many records they hold.
-    inserts = load.planned_inserts().collect()
-    outcomes = []
-    for day in sorted({insert.delivered_on for insert in inserts}):
-        outcomes += load.deliver([insert for insert in inserts if insert.delivered_on == day])
-    audit = layer.spark.createDataFrame(outcomes, DELIVERY_AUDIT)
+    prepared = run_together(layer.spark, [partial(_Feed, layer, spec, records) for spec in TABLES])
+    feeds = {feed.spec.name: feed for feed in prepared}
+    for stage in LOAD_STAGES:
+        steps = [partial(feeds[spec.name].load, feeds, run_date) for spec in stage]
+        run_together(layer.spark, steps)
+
+    inserted_so_far = F.sum("inserted").over(Window.partitionBy("feed").orderBy(DELIVERY))
+    audit = (
+        stack(feed.tallies() for feed in prepared)
+        .groupBy(DELIVERY, "feed", "rows_before")
+        .agg(
+            F.count("is_record").alias("records"),
+            F.count("is_inserted").alias("inserted"),
+            F.min("reason").alias("cause"),
+        )
+        .withColumns(
+            {
+                "outcome": F.when(F.col("cause").isNull(), "loaded").otherwise("aborted"),
+                "rows_after": F.col("rows_before") + inserted_so_far,
+                "run_date": F.lit(run_date),
+            }
+        )
+    )
     return layer.side_table("audit/deliveries", DELIVERY_AUDIT).append(audit)
 
 
-class _StrictLoad:
-    """The records of all deliveries, validated once, and the running size of each table."""
+class _Feed:
+    """One table's records, validated once, and the batch of the deliveries not aborted so far."""
 
-    def __init__(self, layer: Layer, records: DataFrame, run_date: date):
+    def __init__(self, layer: Layer, spec: TableSpec, records: DataFrame):
         self.layer = layer
-        self.run_date = run_date
-        self.checked: dict[str, DataFrame] = {}
-        self.sizes: dict[str, int] = {}
-        run_together(layer.spark, [partial(self._check, records, spec) for spec in TABLES])
-
-    def _check(self, records: DataFrame, spec: TableSpec) -> None:
-        checked = materialize(validate(stage_records(records, spec), spec))
-        quarantine_of(self.layer, spec).add(invalid_rows(checked))
-        self.checked[spec.name] = checked
-        self.sizes[spec.name] = self.layer[spec.name].read().count()
-
-    def planned_inserts(self) -> DataFrame:
-        """Each delivery and feed with its number of `records` and, if any is invalid, a `cause`."""
-        return (
-            stack(rows.select("delivered_on", "feed", "reason") for rows in self.checked.values())
-            .groupBy("delivered_on", "feed")
-            .agg(F.count("*").alias("records"), F.min("reason").alias("cause"))
-        )
-
-    def deliver(self, inserts: list[Row]) -> list[dict]:
-        """Run the inserts of one delivery, parents first."""
-        spark = self.layer.spark
-        batches = run_together(spark, [partial(self._prepare, insert) for insert in inserts])
-        outcomes = []
-        for stage in LOAD_STAGES:
-            steps = [
-                partial(self._insert, insert, batch)
-                for insert, batch in zip(inserts, batches)
-                if self.layer.specs[insert.feed] in stage
-            ]
-            outcomes += run_together(spark, steps)
-        return outcomes
-
-    def _prepare(self, insert: Row) -> Batch | None:
-        if insert.cause is not None:
-            return None
-        checked = self.checked[insert.feed].filter(F.col("delivered_on") == insert.delivered_on)
-        return Batch.of_checked(self.layer, self.layer.specs[insert.feed], checked, insert.records)
-
-    def _insert(self, insert: Row, batch: Batch | None) -> dict:
-        cause = insert.cause or self._refuse(batch)
-        inserted = 0 if cause else batch.insert(batch.candidates, self.run_date).count()
-        self.sizes[insert.feed] += inserted
-        if cause:
-            logger.warning("%s of %s is not loaded: %s", insert.feed, insert.delivered_on, cause)
-        return {
-            **insert.asDict(),
-            "outcome": "aborted" if cause else "loaded",
-            "inserted": inserted,
-            "rows_after": self.sizes[insert.feed],
-            "cause": cause,
-            "run_date": self.run_date,
-        }
-
-    def _refuse(self, batch: Batch) -> str | None:
-        """Quarantine the refused candidates, if there are any, and return one of the reasons."""
-        refused = batch.refusals()
-        cause = refused.agg(F.min("reason")).first()[0]
-        if cause:
-            quarantine_of(self.layer, batch.spec).add(batch.with_raw_text(refused))
-        return cause
+        self.spec = spec
+        self.rows_before = layer[spec.name].read().count()
+        self.checked = materialize(validate(stage_records(records, spec), spec))
+        self.offenders: list[DataFrame] = []
+        # One row per delivery, however many records it holds.
+        deliveries = self.checked.groupBy(DELIVERY).agg(F.count("*"), F.count("reason")).collect()
+        self.pending = {day: size for day, size, invalid in deliveries if not invalid}
+        self.deliveries = len(deliveries)
+        self.batch = self._pending_batch()
+
+    def load(self, feeds: Mapping[str, "_Feed"], run_date: date) -> None:
+        """Settle which deliveries load and append them. The parents' `feeds` have loaded."""
+        while True:
+            refused = self.batch.with_raw_text(self._refusals(feeds))
+            earliest = refused.agg(F.min(DELIVERY)).first()[0]
+            if earliest is None:
+                break
+            self.offenders.append(materialize(refused.filter(F.col(DELIVERY) == earliest)))
+            del self.pending[earliest]
+            self.batch = self._pending_batch()
+        if aborted := self.deliveries - len(self.pending):
+            logger.warning("%s: %d of %d inserts aborted", self.spec.name, aborted, self.deliveries)
+        rejected = stack([invalid_rows(self.checked), *self.offenders])
+        self.batch.store(self.batch.candidates, rejected, run_date)
+
+    def tallies(self) -> DataFrame:
+        """One row for each record, inserted row and refusal, for the audit to count."""
+        counted = [
+            self.checked.select(DELIVERY, "reason", F.lit(True).alias("is_record")),
+            self.batch.candidates.select(DELIVERY, F.lit(True).alias("is_inserted")),
+            *[refused.select(DELIVERY, "reason") for refused in self.offenders],
+        ]
+        labels = {"feed": F.lit(self.spec.name), "rows_before": F.lit(self.rows_before)}
+        return stack(counted).withColumns(labels)
+
+    def _pending_batch(self) -> Batch:
+        rows = self.checked.filter(F.col(DELIVERY).isin(list(self.pending)))
+        return Batch.of_checked(self.layer, self.spec, rows, sum(self.pending.values()), [DELIVERY])
+
+    def _refusals(self, feeds: Mapping[str, "_Feed"]) -> DataFrame:
+        premature = [
+            ahead_of_parent(
+                self.batch.candidates, field, feeds[field.parent.table].batch.candidates, DELIVERY
+            )
+            for field in self.spec.foreign_keys
+        ]
+        return stack([self.batch.refusals(), *premature])

@@ -7,6 +7,7 @@ import pytest
 
 from hayloft.model.operational import CUSTOMER, GOAT, ORDER_HEADER, PRODUCT_CATEGORY, TABLES
 from hayloft.model.sql import VALID_RECORDS
+from hayloft.operators.frames import stack
 from hayloft.plans.load import Batch, import_tables, load_feeds, quarantine_of
 from hayloft.plans.order_updates import merge_orders
 from hayloft.plans.queries import load_operational_strict
@@ -119,6 +120,47 @@ def test_a_strict_load_aborts_only_the_feed_with_the_bad_record(spark, layer):
     assert listed(quarantine_of(layer, GOAT).read(), "raw_text") == [(goat("G3", "B2"),)]
 
 
+def test_a_strict_load_sees_only_what_earlier_deliveries_really_inserted(spark, layer):
+    def customer(code: str, mailbox: str) -> str:
+        return f"{code},{mailbox}@x.example,Ina,Moss,,,2024-01-01"
+
+    days = [date(2024, 4, day) for day in (1, 2, 3, 4)]
+    deliveries = [
+        {
+            "goat": [goat("G2", "B2")],
+            "product_category": ["K2,Early,K3"],
+            "shop_customer": [customer("C2", "shared"), customer("C3", "c1")],
+        },
+        {
+            "breed": ["B2,Dale,dwarf,,"],
+            "product_category": ["K3,Late,K1"],
+            "shop_customer": [customer("C4", "shared"), customer("C2", "own")],
+        },
+        {
+            "goat": [goat("G2", "B2")],
+            "product_category": ["K4,Below an aborted one,K2"],
+            "shop_customer": [customer("C5", "shared")],
+        },
+        {"goat": [goat("G2", "B9")], "shop_customer": [customer("C5", "free")]},
+    ]
+    records = stack(delivery(spark, day, **feeds) for day, feeds in zip(days, deliveries))
+    audit = load_deliveries_strictly(layer, records, DAY)
+
+    assert listed(audit, "feed", "delivered_on", "inserted", "rows_after", "cause") == [
+        ("breed", days[1], 1, 2, None),
+        ("goat", days[0], 0, 1, "breed_code: unknown_parent"),
+        ("goat", days[2], 1, 2, None),
+        ("goat", days[3], 0, 2, None),
+        ("product_category", days[0], 0, 1, "parent_category_code: unknown_parent"),
+        ("product_category", days[1], 1, 2, None),
+        ("product_category", days[2], 0, 2, "parent_category_code: unknown_parent"),
+        ("shop_customer", days[0], 0, 1, "email: taken"),
+        ("shop_customer", days[1], 2, 3, None),
+        ("shop_customer", days[2], 0, 3, "email: taken"),
+        ("shop_customer", days[3], 1, 4, None),
+    ]
+
+
 def strict_load_in_python(data_dir: str) -> list[tuple]:
     def fetch(source: str) -> list[dict]:
         return run_sql(data_dir, f"WITH {VALID_RECORDS} FROM {source}").to_pylist()
