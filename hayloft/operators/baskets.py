@@ -7,11 +7,16 @@ job. Two exact filters prevent that:
 - A frequent pair also shares a basket that is not among either item's `min_support - 1`
   largest (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). So those large baskets
   propose no pairs. They are only looked up afterwards, for pairs that smaller ones proposed.
+
+A basket is gathered in one task only after it was counted and found small.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hayloft.concurrency import run_together
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import unseen
 from hayloft.operators.skew import with_group_size
@@ -30,17 +35,18 @@ def frequent_pairs(
     than `block_size` items counts as large; that affects speed only.
     """
     entries = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
-    supports = materialize(entries.groupBy("item").count().filter(F.col("count") >= min_support))
-    frequent = entries.join(supports, "item", "left_semi")
-    sized = materialize(with_group_size(frequent, ["basket"], "size", spread_by="item"))
-
-    large = sized.filter(F.col("size") > block_size)
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    deferred = large.withColumn("place", F.row_number().over(largest_first)).filter(
-        F.col("place") < min_support
+    supports = entries.groupBy("item").count().filter(F.col("count") >= min_support)
+    large_sizes = entries.groupBy("basket").count().filter(F.col("count") > block_size)
+    supports, large_sizes = run_together(
+        rows.sparkSession, [partial(materialize, counts) for counts in (supports, large_sizes)]
     )
-    proposed = _count_pairs(unseen(sized, deferred, ["basket", "item"]), block_size)
-    pairs = proposed if large.isEmpty() else _add_deferred(materialize(proposed), deferred, large)
+
+    small = unseen(entries, large_sizes, ["basket"]).join(supports, "item", "left_semi")
+    if large_sizes.isEmpty():
+        pairs = _counted(_pairs_of_small(small))
+    else:
+        large = materialize(entries.join(large_sizes, "basket").join(supports, "item", "left_semi"))
+        pairs = _count_with_large(_pairs_of_small(small), large, min_support, block_size)
 
     all_baskets = entries.agg(F.count_distinct("basket")).scalar()
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
@@ -53,10 +59,36 @@ def frequent_pairs(
     )
 
 
-def _count_pairs(entries: DataFrame, block_size: int) -> DataFrame:
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
+
+
+def _pairs_of_small(entries: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+    return (
+        entries.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("position", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"))
+    )
+
+
+def _count_with_large(
+    pairs_of_small: DataFrame, large: DataFrame, min_support: int, block_size: int
+) -> DataFrame:
+    largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
+    deferred = large.withColumn("place", F.row_number().over(largest_first)).filter(
+        F.col("place") < min_support
+    )
+    proposing = materialize(unseen(large, deferred, ["basket", "item"]))
+    proposed = _counted(stack([pairs_of_small, _pairs_of_large(proposing, block_size)]))
+    return _add_deferred(materialize(proposed), deferred, large)
+
+
+def _pairs_of_large(entries: DataFrame, block_size: int) -> DataFrame:
     """Cut each basket into blocks and join block with block, so that no join key is large."""
     blocks = F.ceil(F.col("size") / block_size)
-    tiled = entries.select(
+    tiled = with_group_size(entries, ["basket"], "size", spread_by="item").select(
         "basket",
         "item",
         F.pmod(F.xxhash64("item"), blocks).alias("own"),
@@ -64,12 +96,8 @@ def _count_pairs(entries: DataFrame, block_size: int) -> DataFrame:
     )
     left = tiled.toDF("basket", "item_a", "block_a", "block_b")
     right = tiled.toDF("basket", "item_b", "block_b", "block_a")
-    return (
-        left.join(right, ["basket", "block_a", "block_b"])
-        .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("together"))
-    )
+    met = left.join(right, ["basket", "block_a", "block_b"])
+    return met.filter(F.col("item_a") < F.col("item_b")).select(*PAIR)
 
 
 def _add_deferred(proposed: DataFrame, deferred: DataFrame, large: DataFrame) -> DataFrame:
