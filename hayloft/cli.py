@@ -17,14 +17,29 @@ from hayloft.plans import replays
 from hayloft.plans.audit import verify
 from hayloft.plans.load import import_tables
 from hayloft.plans.store import Store
+from hayloft.plans.warehouse import covering_calendar
 from hayloft.quality import queries as quality
 from hayloft.reports import queries as reports
 from hayloft.session import build_session
 from hayloft.sources.csv_files import read_files, read_inbox
-from hayloft.sources.dataset import Dataset
+from hayloft.sources.dataset import Dataset, watch_tables
 from hayloft.streaming import queries as streaming
+from hayloft.streaming.goats import GoatDimension
+from hayloft.streaming.loads import DeliveryRouter, OrderLineLoader, SalesFactLoader
+from hayloft.streaming.matching import LineOrderMatcher
+from hayloft.streaming.monitors import DailyRevenue, FeedHealth, OrderStatus
 
 QUERY_MODULES = (jobs, replays, reports, quality, analytics, learning, streaming)
+STREAM_JOBS = {
+    "deliveries": DeliveryRouter,
+    "order-lines": OrderLineLoader,
+    "sales-facts": SalesFactLoader,
+    "daily-revenue": DailyRevenue,
+    "goat-dimension": GoatDimension,
+    "order-status": OrderStatus,
+    "line-matches": LineOrderMatcher,
+    "feed-health": FeedHealth,
+}
 LAYERS = ("operational", "warehouse")
 SHOWN_ROWS = 50
 
@@ -65,7 +80,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(Store(spark, args.store).refresh(args.run_date, Calendar(*args.calendar)))
+    store, calendar = Store(spark, args.store), Calendar(*args.calendar)
+    if args.cover_all_dates:
+        calendar = covering_calendar(store.operational.read_all(), calendar)
+    _show(store.refresh(args.run_date, calendar))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,16 +100,32 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     getattr(Store(spark, args.store), args.layer).reset()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    getattr(Store(spark, args.store), args.layer).compact()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = STREAM_JOBS[args.job].on_dataset(spark, f"{args.store}/streams/{args.job}", args.dataset)
+    streams = watch_tables(spark, args.inbox, *job.inputs)
+    job.start(*streams, every=args.every).awaitTermination()
+    _show(job.result())
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    Store(spark, args.store).register_views()
+    _show(spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = ready_made_queries()[args.name](spark, args.dataset)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _show(ready_made_queries()[args.name](spark, args.dataset), args.output)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Print the first rows, or write all of them to `output`."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _feed_file(argument: str) -> tuple[str, str]:
@@ -103,8 +137,8 @@ def _feed_file(argument: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, dated, feeds, calendar, layer, dataset = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    store, dated, feeds, calendar, layer, dataset, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     store.add_argument("--store", required=True, help="folder of the tables and reports")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
@@ -119,8 +153,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FIRST", "LAST"),
         default=(CALENDAR.first, CALENDAR.last),
     )
+    calendar.add_argument(
+        "--cover-all-dates", action="store_true", help="widen the calendar to all years in the data"
+    )
     layer.add_argument("layer", choices=LAYERS)
     dataset.add_argument("--dataset", required=True, help="folder of <table>.parquet inputs")
+    output.add_argument("--output", help="new folder for the whole result as Parquet")
 
     parser = argparse.ArgumentParser(prog="hayloft", description="A sales and rental warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -138,7 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     command("run", "load, refresh and publish", everything, _load, _refresh, _publish)
     command("verify", "check a layer's keys, references and rules", [store, layer], _verify)
     command("reset", "replace a layer's tables by empty ones", [store, layer], _reset)
-    query = command("query", "run a ready-made query on a dataset", [dataset], _query)
+    command("compact", "merge and sort a layer's files", [store, layer], _compact)
+    stream = command("stream", "run a streaming job on arriving files", [store, dataset], _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder of <table>.parquet folders to watch")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    sql = command("sql", "run a Spark SQL statement on a store's tables", [store, output], _sql)
+    sql.add_argument("statement")
+    query = command("query", "run a ready-made query on a dataset", [dataset, output], _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
-    query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

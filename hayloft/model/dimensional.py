@@ -73,6 +73,7 @@ DIM_GOAT = TableSpec(
         Field("valid_to", DateType(), required=False),
         Field("is_current", BooleanType(), default=True),
     ),
+    cluster_by=("is_current", "goat_code"),
 )
 
 DIM_CUSTOMER = TableSpec(
@@ -120,6 +121,7 @@ BRIDGE_ORDER_GOAT = TableSpec(
         _key("goat_key", of="dim_goat"),
         Field("weight_factor", WEIGHT, default=1),
     ),
+    cluster_by=("order_code",),
 )
 
 FACT_SALES = TableSpec(
@@ -140,6 +142,7 @@ FACT_SALES = TableSpec(
         Field("order_status"),
         _SOURCE_LOADED_ON,
     ),
+    cluster_by=("line_type", "date_key", "order_code"),
 )
 
 FACT_RENTAL = TableSpec(
@@ -157,6 +160,7 @@ FACT_RENTAL = TableSpec(
         Field("rental_status"),
         _SOURCE_LOADED_ON,
     ),
+    cluster_by=("start_date_key",),
 )
 
 TABLES = (

@@ -49,6 +49,7 @@ GOAT = TableSpec(
         Field("health_status", max_length=30, allowed=HEALTH_STATUSES, default="healthy"),
         Field("available", BooleanType(), default=True),
     ),
+    cluster_by=("available",),
 )
 
 PRODUCT_CATEGORY = TableSpec(
@@ -103,6 +104,7 @@ ORDER_HEADER = TableSpec(
         Field("total_amount", TOTAL, at_least=0),
         _LOADED_ON,
     ),
+    cluster_by=("order_date",),
 )
 
 ORDER_LINE = TableSpec(
@@ -124,6 +126,7 @@ ORDER_LINE = TableSpec(
         ),
         RowRule("no_item", lambda row: row["goat_code"].isNull() & row["product_code"].isNull()),
     ),
+    cluster_by=("loaded_on", "order_code"),
 )
 
 RENTAL = TableSpec(
@@ -140,6 +143,7 @@ RENTAL = TableSpec(
         _LOADED_ON,
     ),
     rules=(RowRule("return_before_start", lambda row: row["return_date"] < row["rental_date"]),),
+    cluster_by=("rental_date",),
 )
 
 TABLES = (BREED, GOAT, PRODUCT_CATEGORY, PRODUCT, CUSTOMER, ORDER_HEADER, ORDER_LINE, RENTAL)

@@ -20,6 +20,10 @@ class Calendar:
         if self.last < self.first:
             raise ValueError(f"The calendar ends on {self.last}, before its start {self.first}.")
 
+    def spanning(self, other: "Calendar") -> "Calendar":
+        """The shortest calendar that holds the days of both."""
+        return Calendar(min(self.first, other.first), max(self.last, other.last))
+
     def covers(self, *columns: str) -> Column:
         """True if all these dates are in the calendar. The test reaches the Parquet scan."""
         return reduce(and_, [F.col(name).between(self.first, self.last) for name in columns])

@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from hayloft.operators.incremental import update_from
 
 
+def scd2_changes(
+    dimension: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]
+) -> DataFrame:
+    """The source rows that no current version stands for. Merging just these is enough."""
+    state = F.struct(key, *tracked)
+    current = dimension.filter("is_current").select(state.alias("_state"))
+    return source.join(current, state == F.col("_state"), "left_anti")
+
+
 def scd2_expire(
     dimension: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], run_date: date
 ) -> DataFrame:
@@ -94,9 +103,11 @@ def scd2_history(extracts: DataFrame, key: str, tracked: Sequence[str], taken_at
 def version_as_of(events: DataFrame, dimension: DataFrame, key: str, day: str) -> DataFrame:
     """Attach to each event the version valid on its `day`, or nulls if there was none.
 
-    An event is compared only with the versions of its own member. Pass a stored dimension:
-    adaptive execution can then split the events of a hot member over many tasks.
+    An event is compared only with those versions of its own member that cover a day, so never
+    with more versions than there are days. Pass a stored dimension: adaptive execution can then
+    split the events of a hot member over many tasks.
     """
-    versions = dimension.withColumnRenamed(key, "_key")
+    covers_a_day = F.col("is_current") | (F.col("valid_from") <= F.col("valid_to"))
+    versions = dimension.filter(covers_a_day).withColumnRenamed(key, "_key")
     is_valid = F.col(day).between(F.col("valid_from"), F.coalesce("valid_to", day))
     return events.join(versions, (F.col(key) == F.col("_key")) & is_valid, "left").drop("_key")

@@ -5,8 +5,9 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hayloft.concurrency import run_together
 from hayloft.functions.money import money_sum
@@ -83,3 +84,11 @@ def publish(
 def write_report(rows: DataFrame, reports_dir: str, name: str) -> DataFrame:
     """Replace one report and return it as written."""
     return ParquetTable(rows.sparkSession, f"{reports_dir}/{name}", rows.schema).replace(rows)
+
+
+def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
+    """The latest complete edition of a report."""
+    folders = ParquetTable(spark, f"{reports_dir}/{name}", StructType()).live_folders()
+    if not folders:
+        raise FileNotFoundError(f"No report named {name} has been published in {reports_dir}.")
+    return spark.read.parquet(*folders)

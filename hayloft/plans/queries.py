@@ -24,7 +24,7 @@ from hayloft.plans.publish import publish, write_report
 from hayloft.plans.staging_tables import write_staging_tables
 from hayloft.plans.store import Store, build_tables
 from hayloft.plans.strict_load import load_deliveries_strictly
-from hayloft.plans.warehouse import Refresh, backfill_goats
+from hayloft.plans.warehouse import Refresh, backfill_goats, covering_calendar
 from hayloft.reports.dimensional import monthly_fact_revenue
 from hayloft.sources.dataset import Dataset
 from hayloft.sources.staging import stage_messages, stage_records
@@ -155,8 +155,15 @@ def build_warehouse(
     """Build all nine warehouse tables, check their keys and references, and count their rows."""
     warehouse = Store(spark, output_dir).warehouse
     Refresh(warehouse, Dataset(spark, data_dir), run_date).run()
-    verify(warehouse)
-    return record_row_counts(warehouse, run_date)
+    audits = [partial(record_row_counts, warehouse, run_date), partial(verify, warehouse)]
+    return run_together(spark, audits)[0]
+
+
+def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The calendar dimension, widened by whole years until it covers every order and rental."""
+    data, warehouse = Dataset(spark, data_dir), Store(spark, output_dir).warehouse
+    Refresh(warehouse, data, REPORTING_DATE, covering_calendar(data)).run(["dim_date"])
+    return warehouse["dim_date"].read()
 
 
 def dim_breed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from hayloft.plans.audit import record_row_counts
 from hayloft.plans.load import import_tables
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh
+from hayloft.quality.warehouse import misweighted_orders
 from hayloft.sources.dataset import Dataset, DatasetAsOf
 from hayloft.sources.tables import Layer
 
@@ -86,6 +87,12 @@ def bridge_order_goat_incremental(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def bridge_weight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the bridge allocates more than once after today's run has extended it."""
+    bridge, _, _ = _load_twice(spark, data_dir, "bridge_order_goat")
+    return misweighted_orders(bridge)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's key after the 2024 close and after today's batch, which repeats it."""
     table = Store(spark).warehouse.side_table(

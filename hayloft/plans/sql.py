@@ -139,6 +139,24 @@ UNION ALL SELECT * EXCLUDE (row_id, sent_at), 'inserted'
 FROM latest_orders ANTI JOIN order_header USING (order_code)
 SEMI JOIN shop_customer USING (customer_code)"""
 
+DIM_DATE = """
+WITH years (number) AS (
+    VALUES (2021), (2026)
+    UNION SELECT year(order_date) FROM order_header
+    UNION SELECT year(unnest([rental_date, return_date])) FROM rental
+),
+days AS (
+    SELECT unnest(range(make_date(min(number), 1, 1), make_date(max(number) + 1, 1, 1),
+                        INTERVAL 1 DAY))::DATE AS full_date
+    FROM years
+)
+SELECT strftime(full_date, '%Y%m%d')::INT AS date_key, full_date,
+    isodow(full_date)::SMALLINT AS day_of_week, rpad(dayname(full_date), 9, ' ') AS day_name,
+    day(full_date)::SMALLINT AS day_of_month, month(full_date)::SMALLINT AS month_num,
+    rpad(monthname(full_date), 9, ' ') AS month_name, quarter(full_date)::SMALLINT AS quarter,
+    year(full_date)::SMALLINT AS year, day_name LIKE 'S%' AS is_weekend
+FROM days"""
+
 DIM_BREED = "SELECT * EXCLUDE (description) FROM breed"
 
 DIM_CUSTOMER = f"""
@@ -284,6 +302,11 @@ FROM loaded_bridge
 JOIN (SELECT order_code, run, count(*) AS sharing FROM loaded_bridge GROUP BY ALL)
 USING (order_code, run)"""
 
+BRIDGE_WEIGHT_AUDIT = f"""
+SELECT order_code, count(*) AS bridge_rows, sum(weight_factor) AS weight_total
+FROM ({BRIDGE_ORDER_GOAT_INCREMENTAL})
+GROUP BY 1 HAVING abs(weight_total - 1) * 20000 > bridge_rows"""
+
 ASSIGN_SURROGATE_KEYS = """
 SELECT order_line_code, IF(year(loaded_on) < 2025, 1, 2) AS first_batch FROM order_line"""
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hayloft.model import dimensional, operational
 from hayloft.model.periods import CALENDAR, REPORTING_DATE, Calendar
+from hayloft.operators.frames import stack
 from hayloft.plans.audit import record_row_counts
-from hayloft.plans.load import load_feeds
-from hayloft.plans.publish import publish
+from hayloft.plans.load import load_feeds, quarantine_of
+from hayloft.plans.publish import publish, read_report
 from hayloft.plans.strict_load import load_deliveries_strictly
 from hayloft.plans.warehouse import Refresh
 from hayloft.scratch import scratch_folder
@@ -44,6 +45,22 @@ class Store:
         """Write the ten standard reports and return their control totals."""
         return publish(self.operational.read_all(), self.warehouse, self.reports_dir, run_date)
 
+    def report(self, name: str) -> DataFrame:
+        """Read back a published report, or the `control_totals`."""
+        return read_report(self.warehouse.spark, self.reports_dir, name)
+
+    def register_views(self) -> None:
+        """Let `spark.sql` see both layers and the `quarantine` as they are now.
+
+        A table answers to its name and to its label, so `shop_customer` is also `customer`.
+        """
+        for layer in (self.operational, self.warehouse):
+            for name, rows in layer.read_all().items():
+                for alias in {name, layer.specs[name].label}:
+                    rows.createOrReplaceTempView(alias)
+        rejected = (quarantine_of(self.operational, spec).read() for spec in operational.TABLES)
+        stack(rejected).createOrReplaceTempView("quarantine")
+
 
 def build_tables(
     spark: SparkSession, data_dir: str, *names: str, output_dir: str | None = None

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from hayloft.functions.text import city_of
 from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
+from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import with_parent_label
 from hayloft.operators.incremental import assign_keys, unseen, unseen_by_day
-from hayloft.operators.scd2 import scd2_history, scd2_merge
+from hayloft.operators.scd2 import scd2_changes, scd2_history, scd2_merge
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
 from hayloft.scratch import materialize
 from hayloft.sources.tables import Layer, ParquetTable
@@ -38,6 +39,17 @@ def outside_calendar(warehouse: Layer, fact: str) -> ParquetTable:
     return warehouse.side_table(f"outside_calendar/{fact}", schema)
 
 
+def covering_calendar(source: Mapping[str, DataFrame], at_least: Calendar = CALENDAR) -> Calendar:
+    """`at_least`, widened by whole years until no order or rental would be held back."""
+    ordered = source["order_header"].select("order_date")
+    rented = source["rental"].select(F.explode(F.array("rental_date", "return_date")))
+    days = stack(rows.toDF("day") for rows in (ordered, rented))
+    first, last = days.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
+    if first is None:
+        return at_least
+    return at_least.spanning(Calendar(date(first, 1, 1), date(last, 12, 31)))
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One run that brings `warehouse` up to date with the operational tables in `source`.
@@ -54,18 +66,24 @@ class Refresh:
 
     def run(self, tables: Collection[str] | None = None) -> None:
         """Refresh all tables, or just `tables` and the dimensions that they refer to."""
+        stored_days = self._stored_calendar()
+        # The calendar only ever grows, and it has no gaps.
+        days = self.calendar.spanning(stored_days or self.calendar)
         stages = (
             {
-                "dim_date": [self._dates],
+                "dim_date": [] if days == stored_days else [partial(self._dates, days)],
                 "dim_breed": [self._breeds],
-                "dim_customer": [self._customers],
                 "dim_product_category": [self._categories],
             },
-            {"dim_goat": [self._goats], "dim_product": [self._products]},
             {
-                "fact_sales": [self._sales, self._undated_sales],
+                "dim_customer": [self._customers],
+                "dim_goat": [self._goats],
+                "dim_product": [self._products],
+            },
+            {
+                "fact_sales": [partial(self._sales, days), partial(self._undated_sales, days)],
                 "bridge_order_goat": [self._bridge],
-                "fact_rental": [self._rentals, self._undated_rentals],
+                "fact_rental": [partial(self._rentals, days), partial(self._undated_rentals, days)],
             },
         )
         wanted = self._with_dimensions(self.warehouse.specs if tables is None else tables)
@@ -74,24 +92,22 @@ class Refresh:
             logger.info("Refreshing %s", names)
             run_together(self.warehouse.spark, [step for name in names for step in stage[name]])
 
-    @cached_property
-    def _days(self) -> Calendar:
-        """The calendar after this run. It only ever grows, and it has no gaps."""
-        bounds = [self.calendar.first, self.calendar.last]
+    def _stored_calendar(self) -> Calendar | None:
         table = self.warehouse["dim_date"]
-        if table.exists():
-            bounds += filter(None, table.read().agg(F.min("full_date"), F.max("full_date")).first())
-        return Calendar(min(bounds), max(bounds))
+        if not table.exists():
+            return None
+        first, last = table.read().agg(F.min("full_date"), F.max("full_date")).first()
+        return Calendar(first, last) if first else None
 
     def _with_dimensions(self, tables: Collection[str]) -> set[str]:
         specs = self.warehouse.specs
         parents = {field.parent.table for name in tables for field in specs[name].foreign_keys}
         return set(tables) | (self._with_dimensions(parents) if parents else set())
 
-    def _dates(self) -> None:
+    def _dates(self, days: Calendar) -> None:
         table = self.warehouse["dim_date"]
-        days = date_dimension(self.warehouse.spark, self._days.first, self._days.last)
-        table.append(unseen(days, table.read(), ["date_key"]))
+        rows = date_dimension(self.warehouse.spark, days.first, days.last)
+        table.append(unseen(rows, table.read(), ["date_key"]))
 
     def _breeds(self) -> None:
         self._append("dim_breed", self._unloaded("breed", "dim_breed", "breed_code"))
@@ -117,34 +133,39 @@ class Refresh:
 
     def _goats(self) -> None:
         table = self.warehouse["dim_goat"]
-        goats = self.source["goat"]
+        stored, goats = table.read(), self.source["goat"]
+        if table.exists():
+            # Written first so that Spark sees how few they are and need not shuffle the history.
+            goats = materialize(scd2_changes(stored, goats, "goat_code", TRACKED_GOAT_COLUMNS))
+            if goats.isEmpty():
+                return
         eligible = _with_breed_key(goats, self.warehouse, required=self.require_breed)
         merged = scd2_merge(
-            table.read(), goats, "goat_code", TRACKED_GOAT_COLUMNS, self.run_date, eligible
+            stored, goats, "goat_code", TRACKED_GOAT_COLUMNS, self.run_date, eligible
         )
         table.replace(assign_keys(merged, "goat_key", table.highest("goat_key")))
 
-    def _sales(self) -> None:
+    def _sales(self, days: Calendar) -> None:
         lines = self._unloaded_facts("order_line", "fact_sales", "order_line_code")
-        headers = self.source["order_header"].filter(self._days.covers("order_date"))
+        headers = self.source["order_header"].filter(days.covers("order_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_product", "dim_goat")
         self._append("fact_sales", sales_facts(lines, headers, *dimensions))
 
-    def _undated_sales(self) -> None:
-        headers = self.source["order_header"].filter(~self._days.covers("order_date"))
+    def _undated_sales(self, days: Calendar) -> None:
+        headers = self.source["order_header"].filter(~days.covers("order_date"))
         # Written first so that Spark sees how few they are and need not shuffle the lines.
         undated = materialize(headers.select("order_code", "order_date"))
         lines = self.source["order_line"].join(undated, "order_code")
         self._report("fact_sales", lines.select("order_line_code", "order_date", "order_date"))
 
-    def _rentals(self) -> None:
+    def _rentals(self, days: Calendar) -> None:
         rentals = self._unloaded_facts("rental", "fact_rental", "rental_code")
-        dated = rentals.filter(self._days.covers("rental_date", "return_date"))
+        dated = rentals.filter(days.covers("rental_date", "return_date"))
         dimensions = self.warehouse.read("dim_customer", "dim_goat")
         self._append("fact_rental", rental_facts(dated, *dimensions))
 
-    def _undated_rentals(self) -> None:
-        undated = self.source["rental"].filter(~self._days.covers("rental_date", "return_date"))
+    def _undated_rentals(self, days: Calendar) -> None:
+        undated = self.source["rental"].filter(~days.covers("rental_date", "return_date"))
         self._report("fact_rental", undated.select("rental_code", "rental_date", "return_date"))
 
     def _bridge(self) -> None:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators import constraints
-from hayloft.quality import feeds, stored
+from hayloft.plans.store import build_tables
+from hayloft.quality import feeds, stored, warehouse
+from hayloft.reports.dimensional import monthly_fact_revenue
+from hayloft.reports.operational import monthly_revenue
 from hayloft.sources.dataset import Dataset, read_table, read_tables
 
 
@@ -65,6 +68,11 @@ def ignored_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.ignored_changes(data["csv_record"], data)
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether typed tables keep every key, reference and rule, before they are imported."""
+    return stored.constraint_violations(Dataset(spark, data_dir))
+
+
 def check_calendar_coverage(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
@@ -87,3 +95,10 @@ def sold_goat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goats that are still traded or offered after their sale."""
     tables = read_tables(spark, data_dir, "goat", "order_header", "order_line", "rental")
     return stored.sold_goat_conflicts(*tables)
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the operational tables and by the facts, and what the facts lack."""
+    transactions = read_tables(spark, data_dir, "order_header", "order_line", "rental")
+    facts = build_tables(spark, data_dir, "fact_sales", "fact_rental", "dim_date")
+    return warehouse.reconcile_revenue(monthly_revenue(*transactions), monthly_fact_revenue(*facts))

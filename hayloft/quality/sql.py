@@ -5,6 +5,7 @@ from hayloft.model.sql import (
     RECORDS,
     TRANSACTIONS,
     VALID_RECORDS,
+    WAREHOUSE,
     money,
     read_amount,
     read_day,
@@ -198,3 +199,21 @@ FROM (
                      AND rental_date > first_sold) AS rentals_after_sale, available
     FROM sales JOIN goat USING (goat_code)
 ) WHERE times_sold > 1 OR rentals_after_sale > 0 OR available"""
+
+WAREHOUSE_RECONCILIATION = f"""
+WITH {WAREHOUSE},
+takings (day, stream, operational, warehouse) AS (
+    SELECT order_date, 'goat_sales', amount, 0 FROM sold WHERE goat_code IS NOT NULL
+    UNION ALL SELECT order_date, 'product_sales', IF(product_code IS NULL, 0, amount), 0 FROM sold
+    UNION ALL SELECT rental_date, 'rental_revenue', rental_price, 0 FROM rented
+    UNION ALL SELECT order_date, kind || '_sales', 0, amount
+    FROM sale_facts WHERE status <> 'cancelled'
+    UNION ALL SELECT rental_date, 'rental_revenue', 0, rental_price
+    FROM rental_facts WHERE status <> 'cancelled'
+),
+streams (name) AS (VALUES ('goat_sales'), ('product_sales'), ('rental_revenue'))
+SELECT strftime(day, '%Y-%m') AS month, name AS stream,
+    {money("sum(operational) FILTER (takings.stream = name)")} AS operational_revenue,
+    {money("sum(warehouse) FILTER (takings.stream = name)")} AS warehouse_revenue,
+    operational_revenue - warehouse_revenue AS difference
+FROM takings, streams GROUP BY 1, 2"""

@@ -1,15 +1,25 @@
-"""Checks on the stored operational tables that no column constraint can express."""
+"""Checks on the stored operational tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.functions.money import money_or_zero
+from hayloft.model.operational import TABLES
 from hayloft.model.periods import Calendar
 from hayloft.model.sales import is_live, order_amounts
-from hayloft.operators.frames import stack
+from hayloft.operators.frames import row_counts, stack
+from hayloft.operators.integrity import check_tables
 from hayloft.operators.intervals import count_overlaps
 
 
+def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's size next to every constraint that it breaks; a sound table has one row."""
+    sizes = row_counts({spec.name: tables[spec.name] for spec in TABLES}).toDF("tbl", "table_rows")
+    return sizes.join(check_tables(tables, TABLES), "tbl", "left").fillna(0, "rows")
+
+
 def dates_outside_calendar(headers: DataFrame, rentals: DataFrame, calendar: Calendar) -> DataFrame:
     """The order and rental dates that would keep a row out of the facts, with an example code."""
     dated = (

@@ -62,6 +62,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def watch_tables(spark: SparkSession, inbox: str, *names: str) -> list[DataFrame]:
+    """Streams of the Parquet files that land in the `<table>.parquet` folders of an inbox."""
+    return [
+        spark.readStream.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}.parquet") for name in names
+    ]
+
+
 class Dataset(Mapping[str, DataFrame]):
     """The tables of a dataset by name. A table is opened only when it is asked for."""
 

@@ -9,6 +9,7 @@ has one writer at a time, and nothing is ever deleted.
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
+        """True once a write has finished, even one without rows."""
         return bool(self._parts())
 
     def has_batch(self, batch_id: int) -> bool:
+        """True if a stream has finished writing this batch."""
         return any(part.tag == _tag(batch_id) for part in self._parts())
 
     def read(self) -> DataFrame:
+        """The contents as they are now. Later writes do not show in the result."""
         return self._scan(self.live_folders())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -127,15 +131,29 @@ class Layer:
         return ParquetTable(self.spark, f"{self.root}/{name}", schema)
 
     def read(self, *names: str) -> list[DataFrame]:
+        """These tables, in the order of `names`."""
         return [self[name].read() for name in names]
 
     def read_all(self) -> dict[str, DataFrame]:
+        """All of the layer's own tables by name."""
         return {name: self[name].read() for name in self.specs}
 
     def reset(self) -> None:
         """Leave every table empty and typed, whether or not it existed."""
         run_together(self.spark, [self[name].clear for name in self.specs])
 
+    def compact(self) -> None:
+        """Rewrite each table's many appends as one sorted set of files. No row or key changes."""
+
+        def rewrite(spec: TableSpec) -> None:
+            # The key comes last so that a day or an order of any size is spread over many files.
+            order = [*spec.cluster_by, spec.key]
+            table = self[spec.name]
+            table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
+
+        written = [spec for spec in self.specs.values() if self[spec.name].exists()]
+        run_together(self.spark, [partial(rewrite, spec) for spec in written])
+
     def row_counts(self) -> DataFrame:
         """The size of each table as it stands now: `tbl` and `rows`."""
         return row_counts({spec.label: self[name].read() for name, spec in self.specs.items()})

@@ -65,12 +65,17 @@ class RowRule:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table whose first field is its primary key."""
+    """A table whose first field is its primary key.
+
+    Compaction sorts the table by `cluster_by`, which lets scans that filter on those columns
+    skip most files. That takes the place of an index.
+    """
 
     name: str
     fields: tuple[Field, ...]
     rules: tuple[RowRule, ...] = ()
     short_name: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:

@@ -19,6 +19,8 @@ class GoatDimension(StreamJob):
     one write, so each goat always has exactly one current version.
     """
 
+    inputs = ("goat_snapshot",)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.versions = UpsertTable(

@@ -1,13 +1,17 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hayloft.concurrency import run_together
+from hayloft.sources.dataset import read_tables
 from hayloft.sources.quarantine import Quarantine
 from hayloft.sources.tables import ParquetTable
 
@@ -18,14 +22,24 @@ class StreamJob(ABC):
     After a stop, Spark hands the unfinished batch to `process` again under the same id. Tables
     skip a write whose batch id they hold, so a job stays exactly-once as long as each of its
     writes depends only on the batch and on tables as the earlier writes left them.
+
+    `inputs` names the dataset tables that `prepare` takes as streams, and `lookups` the static
+    ones that the constructor takes after `root`.
     """
 
+    inputs: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def on_dataset(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        """The job with its `lookups` read from a dataset."""
+        return cls(spark, root, *read_tables(spark, data_dir, *cls.lookups))
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Combine the input streams into the one that is cut into batches."""
@@ -51,10 +65,17 @@ class StreamJob(ABC):
         )
 
     def table(self, name: str, schema: StructType | str) -> ParquetTable:
+        """One of the job's own tables."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema)
 
+    def append_all(self, writes: Mapping[ParquetTable, DataFrame], batch_id: int) -> None:
+        """Add a batch's rows to several tables side by side."""
+        steps = [partial(table.append, rows, batch_id) for table, rows in writes.items()]
+        run_together(self.spark, steps)
+
     @property
     def quarantine(self) -> Quarantine:
+        """The rows that the job has rejected."""
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
 

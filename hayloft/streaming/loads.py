@@ -4,7 +4,9 @@ The codes seen so far are remembered in the tables themselves. A stream's state
 have to hold every code for ever, since a repeat may come at any time.
 """
 
+from contextlib import ExitStack
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +36,31 @@ def _typed_records(spec: TableSpec) -> StructType:
     return StructType(held).add("record_id", LongType())
 
 
-def _append_unseen(
-    table: ParquetTable, spec: TableSpec, checked: DataFrame, stored: DataFrame, batch_id: int
-) -> DataFrame:
-    """Append the first valid row of each code that is neither in `stored` nor in the table."""
-    valid = valid_rows(checked.filter(F.col("feed") == spec.name)).select(*table.schema.names)
-    known = stack([stored.select(spec.key), table.read().select(spec.key)])
-    known = narrowed_to(known, valid, spec.key, valid.count())
-    return table.append(insert_if_absent(known, valid, spec.key, ["record_id"]), batch_id)
+class _Target(NamedTuple):
+    """A table that a stream adds to, and the rows that were `stored` before the stream began."""
+
+    spec: TableSpec
+    table: ParquetTable
+    stored: DataFrame
+
+
+def _admit(job: StreamJob, batch: DataFrame, batch_id: int, *targets: _Target) -> list[DataFrame]:
+    """Append the first valid row of each unseen code to its target, and return the new rows.
+
+    Invalid rows go to the job's quarantine.
+    """
+
+    def append(spec: TableSpec, table: ParquetTable, stored: DataFrame) -> DataFrame:
+        valid = valid_rows(checked.filter(F.col("feed") == spec.name)).select(*table.schema.names)
+        known = stack([stored.select(spec.key), table.read().select(spec.key)])
+        known = narrowed_to(known, valid, spec.key, size)
+        return table.append(insert_if_absent(known, valid, spec.key, ["record_id"]), batch_id)
+
+    with cached(batch) as checked:
+        size = checked.count()
+        reject = partial(job.quarantine.append, invalid_rows(checked), batch_id)
+        appends = [partial(append, *target) for target in targets]
+        return run_together(job.spark, [reject, *appends])[1:]
 
 
 class DeliveryRouter(StreamJob):
@@ -50,6 +69,8 @@ class DeliveryRouter(StreamJob):
     Parents and repeated codes are left for the load that reads those tables.
     """
 
+    inputs = ("csv_record",)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.feeds = {spec.name: self.table(spec.name, _typed_records(spec)) for spec in TABLES}
@@ -63,25 +84,22 @@ class DeliveryRouter(StreamJob):
         return records
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def check(spec: TableSpec) -> DataFrame:
-            typed = F.struct(*self.feeds[spec.name].schema.names).alias(spec.name)
-            checked = validate(stage_records(batch, spec), spec)
-            return checked.select(*FILE, "line_no", "record_id", "raw_text", "reason", typed)
-
-        reason = F.col("reason")
-        with cached(stack(map(check, TABLES))) as checked:
-            counts = checked.groupBy(*FILE).agg(
+        with ExitStack() as caches:
+
+            def route(spec: TableSpec) -> DataFrame:
+                checked = caches.enter_context(cached(validate(stage_records(batch, spec), spec)))
+                self.feeds[spec.name].append(valid_rows(checked), batch_id)
+                return checked.select(*FILE, "line_no", "record_id", "raw_text", "reason")
+
+            verdicts = stack(run_together(self.spark, [partial(route, spec) for spec in TABLES]))
+            reason = F.col("reason")
+            counts = verdicts.groupBy(*FILE).agg(
                 F.count("*").alias("records"),
                 F.count_if(reason == MALFORMED).alias("malformed"),
                 F.count_if(reason != MALFORMED).alias("invalid"),
                 F.count_if(reason.isNull()).alias("valid"),
             )
-            self.audit.append(counts, batch_id)
-            writes = [(self.quarantine, invalid_rows(checked))]
-            for name, table in self.feeds.items():
-                own = valid_rows(checked).filter(F.col("feed") == name)
-                writes.append((table, own.select(f"{name}.*")))
-            run_together(self.spark, [partial(t.append, rows, batch_id) for t, rows in writes])
+            self.append_all({self.quarantine: invalid_rows(verdicts), self.audit: counts}, batch_id)
 
     def result(self) -> DataFrame:
         """Per file, the number of its records that were malformed, invalid and valid."""
@@ -94,6 +112,9 @@ class OrderLineLoader(StreamJob):
     Parents are not checked, because an order may arrive after its lines.
     """
 
+    inputs = ("stg_order_line",)
+    lookups = ("order_line",)
+
     def __init__(self, spark: SparkSession, root: str, stored_lines: DataFrame):
         super().__init__(spark, root)
         self.stored_lines = stored_lines
@@ -103,9 +124,7 @@ class OrderLineLoader(StreamJob):
         return validate(stage_messages(messages, ORDER_LINE), ORDER_LINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as checked:
-            self.quarantine.append(invalid_rows(checked), batch_id)
-            _append_unseen(self.lines, ORDER_LINE, checked, self.stored_lines, batch_id)
+        _admit(self, batch, batch_id, _Target(ORDER_LINE, self.lines, self.stored_lines))
 
     def result(self) -> DataFrame:
         """The accepted lines, each with the `row_id` of its message."""
@@ -121,6 +140,9 @@ class SalesFactLoader(StreamJob):
     customer or a date outside the calendar gives no fact and is kept in `refused`.
     """
 
+    inputs = ("stg_order_line", "stg_order_header")
+    lookups = ("order_line", "order_header", "shop_customer")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -151,20 +173,17 @@ class SalesFactLoader(StreamJob):
         return stack(validate(stage_messages(rows, spec), spec) for rows, spec in feeds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as checked:
-            self.quarantine.append(invalid_rows(checked), batch_id)
-            append = partial(_append_unseen, checked=checked, batch_id=batch_id)
-            new_lines, _ = run_together(
-                self.spark,
-                [
-                    partial(append, self.lines, ORDER_LINE, stored=self.stored_lines),
-                    partial(append, self.orders, ORDER_HEADER, stored=self.stored_orders),
-                ],
-            )
+        new_lines, _ = _admit(
+            self,
+            batch,
+            batch_id,
+            _Target(ORDER_LINE, self.lines, self.stored_lines),
+            _Target(ORDER_HEADER, self.orders, self.stored_orders),
+        )
         with cached(self._with_orders(stack([self.waiting.read(), new_lines]))) as pending:
             has_order, loads = F.col("order_status").isNotNull(), F.col("loads")
-            self.facts.append(pending.filter(loads), batch_id)
-            self.refused.append(pending.filter(has_order & ~loads), batch_id)
+            facts, refused = pending.filter(loads), pending.filter(has_order & ~loads)
+            self.append_all({self.facts: facts, self.refused: refused}, batch_id)
             # Last, so that a retry still finds the waiting lines that it has to release.
             self.waiting.replace(pending.filter(~has_order), batch_id)
 

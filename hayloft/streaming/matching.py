@@ -20,6 +20,8 @@ class LineOrderMatcher(StreamJob):
     later, the pair is appended and `result` stops showing that record.
     """
 
+    inputs = ("stg_order_line", "stg_order_header")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.arrivals = self.table(

@@ -8,6 +8,7 @@ from hayloft.model.operational import ORDER_LINE, ORDER_STATUSES
 from hayloft.model.sales import is_live, line_amount, line_type
 from hayloft.operators.constraints import validate
 from hayloft.operators.frames import stack
+from hayloft.operators.incremental import narrowed_to
 from hayloft.sources.staging import stage_messages
 from hayloft.streaming.job import StreamJob
 from hayloft.streaming.upserts import UpsertTable
@@ -20,6 +21,9 @@ class DailyRevenue(StreamJob):
     totals have three rows per day, so each batch simply rewrites them.
     """
 
+    inputs = ("order_line", "rental")
+    lookups = ("order_header",)
+
     def __init__(self, spark: SparkSession, root: str, orders: DataFrame):
         super().__init__(spark, root)
         self.orders = orders
@@ -42,6 +46,7 @@ class DailyRevenue(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum("transactions").alias("transactions"), money_sum("revenue").alias("revenue")]
         orders = self.orders.filter(is_live()).select("order_code", "order_date")
+        orders = narrowed_to(orders, batch, "order_code", batch.count())
         additions = (
             batch.groupBy("order_code", "revenue_date", "source")
             .agg(*sums)
@@ -63,6 +68,7 @@ class OrderStatus(StreamJob):
     does, once there are more orders than fit the executors' memory.
     """
 
+    inputs = ("stg_order_header",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -98,6 +104,7 @@ class OrderStatus(StreamJob):
 class FeedHealth(StreamJob):
     """Counts line messages, the invalid ones and the value of the rest per hour of sending."""
 
+    inputs = ("stg_order_line",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):

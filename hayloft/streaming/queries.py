@@ -3,62 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hayloft.scratch import scratch_folder
-from hayloft.sources.dataset import read_table, read_tables
+from hayloft.sources.dataset import read_tables
 from hayloft.streaming.goats import GoatDimension
+from hayloft.streaming.job import StreamJob
 from hayloft.streaming.loads import DeliveryRouter, OrderLineLoader, SalesFactLoader
 from hayloft.streaming.matching import LineOrderMatcher
 from hayloft.streaming.monitors import DailyRevenue, FeedHealth, OrderStatus
 from hayloft.streaming.replay import replay
 
-MESSAGES = ("stg_order_line", "stg_order_header")
-
 
 def stream_stage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the delivered records to typed tables, and count the good and bad ones per file."""
-    job = DeliveryRouter(spark, scratch_folder(spark, "deliveries"))
-    return replay(job, read_tables(spark, data_dir, "csv_record"), "record_id")
+    return _replayed(DeliveryRouter, spark, data_dir, order="record_id")
 
 
 def stream_load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each unseen order line once, from its first valid message."""
-    stored = read_table(spark, data_dir, "order_line")
-    job = OrderLineLoader(spark, scratch_folder(spark, "order-lines"), stored)
-    return replay(job, read_tables(spark, data_dir, "stg_order_line"), "row_id")
+    return _replayed(OrderLineLoader, spark, data_dir, order="row_id")
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales facts from line and order messages, holding back lines that come early."""
-    stored = read_tables(spark, data_dir, "order_line", "order_header", "shop_customer")
-    job = SalesFactLoader(spark, scratch_folder(spark, "sales-facts"), *stored)
-    return replay(job, read_tables(spark, data_dir, *MESSAGES), "row_id")
+    return _replayed(SalesFactLoader, spark, data_dir, order="row_id")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue per source as lines and rentals arrive in the order they were loaded."""
-    orders = read_table(spark, data_dir, "order_header")
-    job = DailyRevenue(spark, scratch_folder(spark, "daily-revenue"), orders)
-    return replay(job, read_tables(spark, data_dir, "order_line", "rental"), "loaded_on")
+    return _replayed(DailyRevenue, spark, data_dir, order="loaded_on")
 
 
 def stream_dim_goat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the goats extract by extract, and describe each one's current version."""
-    job = GoatDimension(spark, scratch_folder(spark, "goat-dimension"))
-    return replay(job, read_tables(spark, data_dir, "goat_snapshot"), "taken_at")
+    return _replayed(GoatDimension, spark, data_dir, order="taken_at")
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's latest status from messages that repeat and overtake each other."""
-    job = OrderStatus(spark, scratch_folder(spark, "order-status"))
-    return replay(job, read_tables(spark, data_dir, "stg_order_header"), "row_id")
+    return _replayed(OrderStatus, spark, data_dir, order="row_id")
 
 
 def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair line messages with the order messages sent within an hour, and list lone lines."""
-    job = LineOrderMatcher(spark, scratch_folder(spark, "line-matches"))
-    return replay(job, read_tables(spark, data_dir, *MESSAGES), "row_id")
+    return _replayed(LineOrderMatcher, spark, data_dir, order="row_id")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the volume, the invalid rows and the value of the line feed per hour of sending."""
-    job = FeedHealth(spark, scratch_folder(spark, "feed-health"))
-    return replay(job, read_tables(spark, data_dir, "stg_order_line"), "row_id")
+    return _replayed(FeedHealth, spark, data_dir, order="row_id")
+
+
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, order: str) -> DataFrame:
+    job = kind.on_dataset(spark, scratch_folder(spark, "stream"), data_dir)
+    return replay(job, read_tables(spark, data_dir, *kind.inputs), order)

@@ -1,11 +1,13 @@
 """Playing archived tables through a streaming job, to backfill it or to try out a change."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hayloft.concurrency import run_together
 from hayloft.scratch import scratch_folder
 from hayloft.streaming.job import StreamJob
 
@@ -18,14 +20,17 @@ def replay(
     The rows land unchanged, in slices of about equal size and of any number of files. The job
     stops after each slice and resumes from its checkpoint, as it does on a schedule.
     """
-    inbox = scratch_folder(job.spark, "inbox")
-    folders = [f"{inbox}/{index}" for index in range(len(archives))]
-    slicings = [_slices(rows, order, batches) for rows in archives]
-    for number in range(batches):
-        streams = []
-        for rows, slices, folder in zip(archives, slicings, folders):
-            rows.filter(slices[number]).write.mode("append").parquet(folder)
-            streams.append(job.spark.readStream.schema(rows.schema).parquet(folder))
+    spark = job.spark
+    inbox = scratch_folder(spark, "inbox")
+
+    def land(index: int, in_slice: Column) -> DataFrame:
+        rows, folder = archives[index], f"{inbox}/{index}"
+        rows.filter(in_slice).write.mode("append").parquet(folder)
+        return spark.readStream.schema(rows.schema).parquet(folder)
+
+    slicings = run_together(spark, [partial(_slices, rows, order, batches) for rows in archives])
+    for slices in zip(*slicings):
+        streams = run_together(spark, [partial(land, *numbered) for numbered in enumerate(slices)])
         job.start(*streams).awaitTermination()
     return job.result()
 

@@ -10,12 +10,20 @@ from pyspark.sql import SparkSession
 from hayloft.session import build_session
 from tests.awkward import AwkwardShop, write_dataset
 
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.memory": "6g",
+    "spark.buffer.pageSize": "1m",
+    # Thousands of tiny jobs never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[4]", {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[4]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

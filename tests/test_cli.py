@@ -1,9 +1,13 @@
 """The command line, from CSV files to published reports. The shop's data is made up."""
 
+import shutil
+from datetime import date
+
 import pytest
 
 from hayloft.cli import main
 from hayloft.plans.store import Store
+from hayloft.streaming.monitors import FeedHealth
 from tests.rows import listed
 
 FILES = {
@@ -32,6 +36,14 @@ def test_files_become_reports_and_a_layer_can_be_reset(spark, tmp_path, capsys):
     assert listed(revenue) == [("2024-02", 0, 0, 80, 80), ("2024-03", 300, 9, 0, 309)]
     assert main(["verify", "operational", *store]) == 0
 
+    statement = """
+        SELECT first_name, full_date, sum(line_total), (SELECT max(reason) FROM quarantine)
+        FROM fact_sales JOIN dim_date USING (date_key) JOIN order_header USING (order_code)
+        JOIN customer USING (customer_code) GROUP BY 1, 2"""
+    assert main(["sql", statement, *store, "--output", f"{tmp_path}/answer"]) == 0
+    answer = spark.read.parquet(f"{tmp_path}/answer")
+    assert listed(answer) == [("Ina", date(2024, 3, 5), 309, "product_code: unknown_parent")]
+
     assert main(["reset", "warehouse", *store]) == 0
     layers = Store(spark, str(root))
     assert listed(layers.warehouse.row_counts(), "rows") == [(0,)] * 9
@@ -54,6 +66,18 @@ def test_a_dataset_can_be_imported_and_queried(spark, tmp_path, sample_dir):
     assert spark.read.parquet(output).count() == customers.count() > 0
 
 
+def test_a_stream_takes_each_landed_file_once(spark, tmp_path, sample_dir):
+    watched = tmp_path / "inbox" / "stg_order_line.parquet"
+    watched.mkdir(parents=True)
+    places = ["--store", str(tmp_path), "--dataset", sample_dir, "--inbox", str(watched.parent)]
+    for name in ("monday.parquet", "tuesday.parquet"):
+        shutil.copyfile(f"{sample_dir}/stg_order_line.parquet", watched / name)
+        assert main(["stream", "feed-health", *places]) == 0
+
+    hours = FeedHealth(spark, f"{tmp_path}/streams/feed-health").result()
+    assert listed(hours.groupBy().sum("received")) == [(spark.read.parquet(str(watched)).count(),)]
+
+
 def test_an_unknown_feed_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         main(["load", "--store", str(tmp_path), "--file", "sheep=sheep.csv"])

@@ -1,5 +1,7 @@
 """Row constraints, defaults and the checks between rows. Faulty records are made up."""
 
+from collections import Counter
+from collections.abc import Iterator
 from decimal import Decimal
 
 from hayloft.model.operational import GOAT, ORDER_LINE, PRODUCT, TABLES
@@ -10,8 +12,9 @@ from hayloft.operators.integrity import (
     check_tables,
     check_unique,
 )
+from hayloft.quality.queries import check_stored_constraints
 from hayloft.sources.staging import stage_messages, stage_records
-from tests.comparison import plan_of, tuples
+from tests.comparison import plan_of, run_sql, tuples
 from tests.rows import DAY, delivery, frame, listed, shop
 
 
@@ -85,3 +88,37 @@ def test_check_tables_finds_each_kind_of_violation(spark):
         ("order_line", "order_code", "unknown_parent", 1, "O9"),
         ("order_line", "quantity", "out_of_range", 1, "0"),
     ]
+
+
+def violations_in_python(tables: dict[str, list[dict]]) -> Iterator[tuple]:
+    for spec in TABLES:
+        for field in spec.feed_fields:
+            values = Counter(row[field.name] for row in tables[spec.name])
+            parent = field.parent
+            known = {row[parent.column] for row in tables[parent.table]} if parent else values
+            for value in [value for value in values.elements() if value is not None]:
+                problems = {
+                    "repeated": (field.unique or field.name == spec.key) and values[value] > 1,
+                    "unknown_parent": value not in known,
+                    "too_long": field.max_length and len(value) > field.max_length,
+                    "not_allowed": field.allowed and value not in field.allowed,
+                    "out_of_range": value <= 0 if field.above == 0 else field.at_least == 0 > value,
+                }
+                yield from [(spec.name, field.name, name) for name in problems if problems[name]]
+    for line in tables["order_line"]:
+        if (line["goat_code"] is None) == (line["product_code"] is None):
+            yield "order_line", None, "no_item" if line["goat_code"] is None else "goat_and_product"
+        if abs(line["quantity"] * line["unit_price"]) >= 10**10:
+            yield "order_line", "line_total", "overflow"
+    for rental in tables["rental"]:
+        if rental["return_date"] < rental["rental_date"]:
+            yield "rental", None, "return_before_start"
+
+
+def test_the_stored_constraints_match_checking_row_by_row(spark, data_dir):
+    tables = {spec.name: run_sql(data_dir, f"FROM {spec.name}").to_pylist() for spec in TABLES}
+    report = check_stored_constraints(spark, data_dir).collect()
+    found = {(row.tbl, row.column_name, row.problem): row.rows for row in report if row.rows}
+
+    assert found == Counter(violations_in_python(tables))
+    assert {row.tbl: row.table_rows for row in report} == {n: len(tables[n]) for n in tables}

@@ -3,10 +3,19 @@
 import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from hayloft.operators.incremental import assign_keys, insert_if_absent, update_from
-from hayloft.operators.scd2 import scd2_history, scd2_merge, version_as_of
+from hayloft.operators.incremental import (
+    MAX_BROADCAST_KEYS,
+    assign_keys,
+    insert_if_absent,
+    narrowed_to,
+    unseen,
+    unseen_by_day,
+    update_from,
+)
+from hayloft.operators.scd2 import scd2_changes, scd2_history, scd2_merge, version_as_of
 from hayloft.plans.replays import assign_surrogate_keys
 from tests.comparison import plan_of, tuples
 from tests.rows import frame, listed
@@ -34,6 +43,25 @@ def test_insert_if_absent_keeps_the_first_row_of_each_unseen_key(spark):
     assert listed(new_rows) == [("B", 4), ("b", 2)]
 
 
+def test_skipping_complete_days_misses_no_row(spark):
+    schema = "code string, day date"
+    loaded = [("a", march(1)), ("b", march(2)), ("c", None)]
+    replaced, late, undated = ("x", march(3)), ("y", march(2)), ("z", None)
+    stored = frame(spark, schema, [*loaded, ("gone", march(3))])
+    rows = frame(spark, schema, [*loaded, replaced, late, undated])
+    assert listed(unseen_by_day(rows, stored, "code", "day")) == [replaced, late, undated]
+
+
+@pytest.mark.parametrize("batch_size", [3, MAX_BROADCAST_KEYS + 1])
+def test_a_batch_is_broadcast_only_within_its_bound(spark, configure, batch_size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = frame(spark, "id bigint", [(5,), (500,), (None,)])
+    stored = narrowed_to(spark.range(100), batch, "id", batch_size)
+
+    assert ("Broadcast" in plan_of(stored)) == (batch_size <= MAX_BROADCAST_KEYS)
+    assert listed(unseen(batch, stored, ["id"])) == [(None,), (500,)]
+
+
 def test_update_from_changes_only_matching_rows_and_reads_old_values(spark):
     target = frame(spark, "code string, a int, b int", [("x", 1, 2), ("y", 9, 2), ("z", 1, 2)])
     source = frame(spark, "code string, a int", [("x", 5), ("y", 5), ("w", 5)])
@@ -74,6 +102,17 @@ def test_only_a_tracked_change_opens_a_version(spark):
     ]
 
 
+def test_the_changes_are_the_members_without_a_matching_current_version(spark):
+    versions = [
+        ("relapsed", "a", "ill", 1, march(1), march(1), False),
+        ("relapsed", "a", "well", 2, march(2), None, True),
+        ("renamed", "a", None, 1, march(1), None, True),
+    ]
+    members = [("joined", "a", "well"), ("relapsed", "a", "ill"), ("renamed", "b", None)]
+    stored, source = frame(spark, VERSIONS, versions), frame(spark, MEMBERS, members)
+    assert listed(scd2_changes(stored, source, "code", ["health"])) == members[:2]
+
+
 def test_a_version_replaced_on_its_first_day_covers_no_day(spark):
     versions = merged(spark, (march(1), [("g", "a", "well")]), (march(1), [("g", "b", None)]))
     assert versions[0] == ("g", "a", "well", 1, march(1), date(2024, 2, 29), False)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from hayloft.plans.publish import publish
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh, backfill_goats, outside_calendar
 from hayloft.sources.dataset import Dataset, DatasetAsOf
+from tests.comparison import tuples
 from tests.outages import outage
 from tests.rows import DAY, goat_line, listed, shop
 
@@ -78,7 +80,23 @@ def test_stored_dimension_rows_and_facts_never_change(spark, warehouse):
         rental=[{"status": "cancelled"}],
     )
     Refresh(warehouse, changed, LATER).run()
+
+    assert contents(warehouse) == before
+    assert not warehouse["dim_goat"].superseded_folders()
+
+
+def test_compaction_sorts_the_facts_and_changes_no_row(spark, warehouse, sample_dir):
+    close = date(2024, 12, 31)
+    for source in (DatasetAsOf(spark, sample_dir, close), Dataset(spark, sample_dir)):
+        Refresh(warehouse, source, close).run(["fact_rental"])
+    before = contents(warehouse)
+    warehouse.compact()
+
     assert contents(warehouse) == before
+    assert len(warehouse["fact_rental"].live_folders()) == 1
+    for file in warehouse["fact_rental"].read().inputFiles():
+        days = tuples(pq.read_table(file, columns=["start_date_key"]))
+        assert days == sorted(days)
 
 
 def test_a_late_goat_line_is_weighted_among_the_new_rows_only(spark, warehouse):
@@ -152,3 +170,4 @@ def test_publishing_again_replaces_the_reports(spark, warehouse, tmp_path):
     second = totals(shop(spark, order_line=[{}, {}]))
     assert second["monthly_revenue"] == second["customer_spend"] == [1, 25]
     assert {path.name for path in (tmp_path / "reports").iterdir()} == {*second, "control_totals"}
+    assert listed(Store(spark, str(tmp_path)).report("monthly_revenue"), "total_revenue") == [(25,)]
