@@ -10,10 +10,15 @@ the day it opened ends the day before it starts, and so covers no day.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.operators.incremental import update_from
+from hayloft.operators.sequences import PERIOD, with_neighbours, with_periods
+from hayloft.operators.skew import shuffle_width
+
+# Up to this many extracts, one task sorts all rows of a member.
+MAX_UNSPLIT_EXTRACTS = 20_000
 
 
 def scd2_changes(
@@ -74,30 +79,34 @@ def scd2_merge(
     return expired.unionByName(opened, allowMissingColumns=True)
 
 
-def scd2_history(extracts: DataFrame, key: str, tracked: Sequence[str], taken_at: str) -> DataFrame:
-    """All versions that merging the extracts one by one would give, in a single pass.
+def scd2_history(
+    extracts: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    taken_at: str,
+    max_unsplit: int | None = MAX_UNSPLIT_EXTRACTS,
+) -> DataFrame:
+    """All versions that merging the extracts one by one would give, without a merge for each.
 
     Each version is the row that opened it. Repeated rows collapse before they are shuffled,
-    which leaves a member at most one row per extract in its window.
+    which leaves a member at most one row per extract. Beyond `max_unsplit` extracts, as in a
+    log of single changes, a member's history is spread over many tasks. With `None` the
+    extracts are not counted and no history is split.
     """
-    in_time = Window.partitionBy(key).orderBy(taken_at)
-    state = F.struct(*tracked)
-    day = F.col(taken_at).cast("date")
-    next_day = F.lead(day).over(in_time)
-    return (
-        extracts.distinct()
-        .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_time)))
-        .filter("_opens")
-        .drop("_opens")
-        .withColumns(
-            {
-                "version": F.row_number().over(in_time),
-                "valid_from": day,
-                "valid_to": F.date_sub(next_day, 1),
-                "is_current": next_day.isNull(),
-            }
-        )
-    )
+    rows = extracts
+    if max_unsplit and extracts.agg(F.approx_count_distinct(taken_at)).first()[0] > max_unsplit:
+        rows = with_periods(extracts, taken_at, max(shuffle_width(extracts), 2))
+    state, day = F.struct(*tracked), F.col(taken_at).cast("date")
+    in_order = with_neighbours(rows.distinct(), key, taken_at, state)
+    openings = in_order.filter(~state.eqNullSafe(F.col("_previous")))
+    validity = {
+        "version": F.col("_position").cast("int"),
+        "valid_from": day,
+        "valid_to": F.date_sub("_next", 1),
+        "is_current": F.col("_next").isNull(),
+    }
+    versions = with_neighbours(openings, key, taken_at, day).withColumns(validity)
+    return versions.drop(PERIOD, "_position", "_previous", "_next")
 
 
 def version_as_of(events: DataFrame, dimension: DataFrame, key: str, day: str) -> DataFrame:

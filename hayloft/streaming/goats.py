@@ -37,7 +37,8 @@ class GoatDimension(StreamJob):
         return extracts
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A current version stands in for all earlier rows of its goat, and history goes on from it.
+        # A current version stands in for all earlier rows of its goat, and history goes on from
+        # it. A goat's window therefore holds that row and one for each extract in the batch.
         current = self.versions.read().filter("is_current")
         same_goat = Window.partitionBy("goat_code")
         seen_until = F.max("last_seen_at").over(same_goat)
@@ -54,7 +55,10 @@ class GoatDimension(StreamJob):
             )
             .filter(F.col("has_news") & (F.col("is_new") | F.col("is_current")))
         )
-        changed = scd2_history(rows, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at").withColumns(
+        history = scd2_history(
+            rows, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at", max_unsplit=None
+        )
+        changed = history.withColumns(
             {
                 "version": F.col("version") + F.col("closed_before"),
                 "last_seen_at": F.when(F.col("is_current"), F.col("last_seen_at")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hayloft.operators.baskets import frequent_pairs
 from hayloft.operators.intervals import count_overlaps
 from hayloft.operators.ranking import rank_by_counts
+from hayloft.operators.scd2 import scd2_history
 from hayloft.operators.skew import optional_lookup, sparse_lookup, with_group_size
 from hayloft.plans.facts import sales_facts
 from hayloft.reports.dimensional import customer_lifetime_value
@@ -85,6 +86,23 @@ def test_overlaps_of_one_busy_key_are_counted_without_pairing(spark):
     ]
 
 
+def test_the_history_of_one_busy_member_is_spread_over_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    log = generated(
+        spark,
+        60_000,
+        code="if(id % 3 = 0, id % 500, -1)",
+        taken_at="timestamp_ntz '2024-03-31 01:00' + make_dt_interval(0, 0, int(id))",
+        well="id between 10000 and 30000 or hash(id) > 0",
+    )
+    split = scd2_history(log, "code", ["well"], "taken_at")
+    unsplit = scd2_history(log, "code", ["well"], "taken_at", max_unsplit=None)
+    per_task = Counter(tuples(split.filter("code = -1").select(F.spark_partition_id())))
+
+    assert listed(split) == listed(unsplit)
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_repeated_counting_is_computed_without_pairing_the_facts(spark):
     count = 200_000
     customers = frame(

@@ -81,6 +81,8 @@ def test_query_matches_its_statement(spark, configure, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "dim_date",
+        "dim_goat_backfill",
         "sales_rollup",
         "city_sales_cube",
         "revenue_trend",
