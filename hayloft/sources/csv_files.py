@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hayloft.functions.csv import ends_long_record, starts_long_record
+from hayloft.model.operational import TABLES
 from hayloft.operators.frames import stack
 from hayloft.scratch import materialize
 
 # An inbox holds <yyyy-MM-dd>/<feed>.csv, or <feed>_001.csv and so on, possibly compressed.
-INBOX_LAYOUT = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([a-z_]+?)(?:_[0-9]+)?\.csv[.\w]*$"
+_FEEDS = "|".join(spec.name for spec in TABLES)
+INBOX_LAYOUT = rf"/(\d\d\d\d-\d\d-\d\d)/({_FEEDS})(?:_\d+)?\.csv[.\w]*$"
 
 FILE = ["delivered_on", "feed", "file_name"]
 

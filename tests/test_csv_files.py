@@ -61,7 +61,9 @@ def test_an_inbox_is_read_in_order_of_delivery_file_and_line(spark, tmp_path):
     ]
 
 
-def test_a_misplaced_file_is_an_error(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("hello")
-    with pytest.raises(Exception, match="Not a delivered feed file.*notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "2026-07-07/sheep.csv"])
+def test_a_misplaced_file_is_an_error(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("hello")
+    with pytest.raises(Exception, match=f"Not a delivered feed file.*{name}"):
         read_inbox(spark, str(tmp_path))
