@@ -9,7 +9,7 @@ whole catalogue.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayloft.model.sales import live_product_lines
@@ -38,8 +38,8 @@ def recommend_products(
         .groupBy(CUSTOMER, PRODUCT)
         .agg(F.count("*").alias("times"))
     )
-    customers, products = _activity(purchases, CUSTOMER), _activity(purchases, PRODUCT)
-    members = _find_communities(purchases, customers, products)
+    products = materialize(purchases.groupBy(PRODUCT).agg(*_activity()))
+    members = _find_communities(purchases, products)
     entries = _chart_entries(purchases, members, products)
 
     # The overall chart is needed only by those whose community has too little new to offer.
@@ -62,38 +62,41 @@ def recommend_products(
     )
 
 
-def _activity(purchases: DataFrame, side: str) -> DataFrame:
-    """Each customer's or product's number of `partners`, and the `weight` of its vote.
-
-    A best seller or a counter account says little about taste, so its votes weigh less. Weights
-    are whole numbers, which add up alike in any order, so a retry breaks ties the same way.
-    """
-    weight = F.ceil(FULL_WEIGHT / F.sqrt(F.sum("times")))
-    totals = purchases.groupBy(side).agg(F.count("*").alias("partners"), weight.alias("weight"))
-    return materialize(totals)
+def _activity() -> list[Column]:
+    """Aggregates over purchases: the number of `partners` on the other side, and the `times`."""
+    return [F.count("*").alias("partners"), F.sum("times").alias("times")]
 
 
-def _find_communities(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _find_communities(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Start with one community per product, then let each side follow the other in turn."""
-
-    def follow(followers: DataFrame, key: str, voters: DataFrame, voter_key: str) -> DataFrame:
-        choices = (
-            purchases.join(voters, voter_key)
-            .groupBy(key, "community")
-            .agg(F.sum(F.col("times") * F.col("weight")).alias("votes"))
-            .groupBy(key)
-            .agg(F.max(F.struct("votes", "community"))["community"].alias("community"))
-        )
-        return materialize(followers.join(choices, key))
-
     labelled = products.withColumn("community", F.shiftrightunsigned(F.xxhash64(PRODUCT), 1))
-    members = follow(customers, CUSTOMER, labelled, PRODUCT)
+    members = _follow(purchases, CUSTOMER, labelled, PRODUCT)
     for _ in range(PROPAGATION_STEPS):
-        labelled = follow(products, PRODUCT, members, CUSTOMER)
-        members = follow(customers, CUSTOMER, labelled, PRODUCT)
+        labelled = _follow(purchases, PRODUCT, members, CUSTOMER)
+        members = _follow(purchases, CUSTOMER, labelled, PRODUCT)
     return members
 
 
+def _follow(purchases: DataFrame, key: str, voters: DataFrame, voter_key: str) -> DataFrame:
+    """Give each `key` the community with the most votes among its partners.
+
+    A best seller or a counter account says little about taste, so its votes weigh less. Weights
+    are whole numbers, which add up alike in any order, so a retry breaks ties the same way.
+    """
+    weight = F.ceil(FULL_WEIGHT / F.sqrt("times")).alias("weight")
+    return materialize(
+        purchases.join(voters.select(voter_key, "community", weight), voter_key)
+        .groupBy(key, "community")
+        .agg(F.sum(F.col("times") * F.col("weight")).alias("votes"), *_activity())
+        .groupBy(key)
+        .agg(
+            F.max(F.struct("votes", "community"))["community"].alias("community"),
+            F.sum("partners").alias("partners"),
+            F.sum("times").alias("times"),
+        )
+    )
+
+
 def _chart_entries(purchases: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
     """Each community's products, with their `buyers` in it and their `partners` overall."""
     own = (
@@ -103,7 +106,7 @@ def _chart_entries(purchases: DataFrame, members: DataFrame, products: DataFrame
         .join(products, PRODUCT)
     )
     overall = products.withColumns({"community": F.lit(EVERYONE), "buyers": F.col("partners")})
-    return materialize(stack([own, overall]).drop("weight"))
+    return materialize(stack([own, overall]).drop("times"))
 
 
 def _offers(memberships: DataFrame, charts: DataFrame, places: int) -> DataFrame:

@@ -14,7 +14,7 @@ from hayloft.operators.constraints import (
     validate,
 )
 from hayloft.operators.frames import stack
-from hayloft.operators.incremental import last_per_key, unseen, update_from
+from hayloft.operators.incremental import last_per_key, narrowed_to, unseen, update_from
 from hayloft.plans.load import quarantine_of
 from hayloft.scratch import materialize
 from hayloft.sources.staging import stage_messages
@@ -37,7 +37,8 @@ def merge_orders(
     table = layer[ORDER_HEADER.name]
     stored = table.read()
     checked = materialize(validate(stage_messages(messages, ORDER_HEADER), ORDER_HEADER))
-    stored_status = stored.select("order_code", F.col("status").alias("stored_status"))
+    mentioned = narrowed_to(stored, checked, "order_code", checked.count())
+    stored_status = mentioned.select("order_code", F.col("status").alias("stored_status"))
     changes = materialize(
         latest_messages(checked)
         .join(stored_status, "order_code", "left")
@@ -53,10 +54,13 @@ def merge_orders(
     )
     quarantine_of(layer, ORDER_HEADER).add(stack([invalid_rows(checked), refused]))
 
-    updated = update_from(
-        stored, updates, "order_code", F.lit(True), {"status": F.col("source.status")}
-    )
-    table.replace(stack([updated, apply_defaults(inserts, ORDER_HEADER.fields, run_date)]))
+    added = apply_defaults(inserts, ORDER_HEADER.fields, run_date)
+    if updates.isEmpty():
+        table.append(added)
+    else:
+        new_status = {"status": F.col("source.status")}
+        updated = update_from(stored, updates, "order_code", F.lit(True), new_status)
+        table.replace(stack([updated, added]))
     return stack(
         rows.select("order_code", F.lit(action).alias("action"))
         for action, rows in (("updated", updates), ("inserted", inserts))

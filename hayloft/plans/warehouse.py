@@ -21,7 +21,7 @@ from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import with_parent_label
-from hayloft.operators.incremental import assign_keys, unseen, unseen_by_day
+from hayloft.operators.incremental import assign_keys, narrowed_to, unseen, unseen_by_day
 from hayloft.operators.scd2 import scd2_changes, scd2_history, scd2_merge
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
 from hayloft.scratch import materialize
@@ -81,7 +81,7 @@ class Refresh:
                 "dim_product": [self._products],
             },
             {
-                "fact_sales": [partial(self._sales, days), partial(self._undated_sales, days)],
+                "fact_sales": [partial(self._sales, days)],
                 "bridge_order_goat": [self._bridge],
                 "fact_rental": [partial(self._rentals, days), partial(self._undated_rentals, days)],
             },
@@ -146,23 +146,34 @@ class Refresh:
         table.replace(assign_keys(merged, "goat_key", table.highest("goat_key")))
 
     def _sales(self, days: Calendar) -> None:
-        lines = self._unloaded_facts("order_line", "fact_sales", "order_line_code")
-        headers = self.source["order_header"].filter(days.covers("order_date"))
+        table = self.warehouse["fact_sales"]
+        lines, headers = self.source["order_line"], self.source["order_header"]
+        if table.exists():
+            lines = materialize(unseen_by_day(lines, table.read(), "order_line_code", "loaded_on"))
+            headers = narrowed_to(headers, lines, "order_code", lines.count())
+        is_dated = days.covers("order_date")
+        steps = [
+            partial(self._dated_sales, lines, headers.filter(is_dated)),
+            partial(self._undated_sales, lines, self.source["order_header"].filter(~is_dated)),
+        ]
+        run_together(self.warehouse.spark, steps)
+
+    def _dated_sales(self, lines: DataFrame, headers: DataFrame) -> None:
         dimensions = self.warehouse.read("dim_customer", "dim_product", "dim_goat")
         self._append("fact_sales", sales_facts(lines, headers, *dimensions))
 
-    def _undated_sales(self, days: Calendar) -> None:
-        headers = self.source["order_header"].filter(~days.covers("order_date"))
+    def _undated_sales(self, lines: DataFrame, headers: DataFrame) -> None:
         # Written first so that Spark sees how few they are and need not shuffle the lines.
-        undated = materialize(headers.select("order_code", "order_date"))
-        lines = self.source["order_line"].join(undated, "order_code")
-        self._report("fact_sales", lines.select("order_line_code", "order_date", "order_date"))
+        undated = lines.join(materialize(headers.select("order_code", "order_date")), "order_code")
+        self._report("fact_sales", undated.select("order_line_code", "order_date", "order_date"))
 
     def _rentals(self, days: Calendar) -> None:
-        rentals = self._unloaded_facts("rental", "fact_rental", "rental_code")
-        dated = rentals.filter(days.covers("rental_date", "return_date"))
+        table = self.warehouse["fact_rental"]
+        rentals = self.source["rental"].filter(days.covers("rental_date", "return_date"))
+        if table.exists():
+            rentals = unseen_by_day(rentals, table.read(), "rental_code", "loaded_on")
         dimensions = self.warehouse.read("dim_customer", "dim_goat")
-        self._append("fact_rental", rental_facts(dated, *dimensions))
+        self._append("fact_rental", rental_facts(rentals, *dimensions))
 
     def _undated_rentals(self, days: Calendar) -> None:
         undated = self.source["rental"].filter(~days.covers("rental_date", "return_date"))
@@ -176,10 +187,6 @@ class Refresh:
     def _unloaded(self, source: str, target: str, code: str) -> DataFrame:
         return unseen(self.source[source], self.warehouse[target].read(), [code])
 
-    def _unloaded_facts(self, source: str, target: str, code: str) -> DataFrame:
-        rows, table = self.source[source], self.warehouse[target]
-        return unseen_by_day(rows, table.read(), code, "loaded_on") if table.exists() else rows
-
     def _append(self, name: str, rows: DataFrame) -> None:
         table, key = self.warehouse[name], self.warehouse.specs[name].key
         table.append(assign_keys(rows, key, table.highest(key)))
