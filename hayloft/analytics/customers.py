@@ -11,7 +11,7 @@ from hayloft.model.periods import Calendar
 from hayloft.model.sales import is_live, live_orders
 from hayloft.operators.components import connected_components
 from hayloft.operators.frames import stack
-from hayloft.operators.skew import with_group_size, with_group_total
+from hayloft.operators.skew import with_group_size, with_group_totals
 
 
 def cohort_retention(
@@ -72,9 +72,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         F.lit("email"), canonical_email("email"), F.lit("phone"), canonical_phone("phone")
     )
     held = customers.select("customer_code", F.explode(contacts).alias("kind", "contact"))
-    links = with_group_total(
-        held, ["kind", "contact"], "first_holder", F.min, F.col("customer_code"), "customer_code"
-    )
+    first_holder = {"first_holder": F.col("customer_code")}
+    links = with_group_totals(held, ["kind", "contact"], F.min, first_holder, "customer_code")
     members = connected_components(links, "customer_code", "first_holder")
     linked = with_group_size(members, ["component"], "size", spread_by="node")
     return customers.join(linked, F.col("customer_code") == F.col("node"), "left").select(

@@ -79,23 +79,23 @@ def scd2_merge(
     return expired.unionByName(opened, allowMissingColumns=True)
 
 
+def has_long_histories(extracts: DataFrame, taken_at: str) -> bool:
+    """True if there are so many extracts, as in a log of changes, that one member may be huge."""
+    return extracts.agg(F.approx_count_distinct(taken_at)).first()[0] > MAX_UNSPLIT_EXTRACTS
+
+
 def scd2_history(
-    extracts: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    taken_at: str,
-    max_unsplit: int | None = MAX_UNSPLIT_EXTRACTS,
+    extracts: DataFrame, key: str, tracked: Sequence[str], taken_at: str, split: bool | None = None
 ) -> DataFrame:
     """All versions that merging the extracts one by one would give, without a merge for each.
 
     Each version is the row that opened it. Repeated rows collapse before they are shuffled,
-    which leaves a member at most one row per extract. Beyond `max_unsplit` extracts, as in a
-    log of single changes, a member's history is spread over many tasks. With `None` the
-    extracts are not counted and no history is split.
+    which leaves a member at most one row per extract. `split` spreads those over many tasks,
+    and by default `has_long_histories` decides whether that is needed.
     """
-    rows = extracts
-    if max_unsplit and extracts.agg(F.approx_count_distinct(taken_at)).first()[0] > max_unsplit:
-        rows = with_periods(extracts, taken_at, max(shuffle_width(extracts), 2))
+    if split is None:
+        split = has_long_histories(extracts, taken_at)
+    rows = with_periods(extracts, taken_at, max(shuffle_width(extracts), 2)) if split else extracts
     state, day = F.struct(*tracked), F.col(taken_at).cast("date")
     in_order = with_neighbours(rows.distinct(), key, taken_at, state)
     openings = in_order.filter(~state.eqNullSafe(F.col("_previous")))

@@ -5,7 +5,7 @@ which covers lookups in stored tables. It cannot split a window, nor a join agai
 aggregate on the same key. Those two cases are handled here.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,32 +16,36 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_group_total(
+def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    name: str,
     combine: Callable[[Column], Column],
-    value: Column,
-    spread_by: str,
+    values: Mapping[str, Column],
+    spread_by: str | None,
 ) -> DataFrame:
-    """Add `combine(value) over (partition by keys)` without gathering a group in one task.
+    """Add each `combine(value) over (partition by keys)` without gathering a group in one task.
 
     `combine` is `F.sum`, `F.min` or `F.max`. Each group is salted by a hash of `spread_by`,
     which should differ from row to row. Only the partial results of its salts meet in one
     task, and they return to the rows by key and salt. Rows with a null key are dropped.
+    Pass `None` only for groups that are known to be small.
     """
+    group = Window.partitionBy(*keys)
+    if spread_by is None:
+        windowed = {name: combine(value).over(group) for name, value in values.items()}
+        return rows.dropna(subset=list(keys)).withColumns(windowed)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
     totals = (
         salted.groupBy(*keys, "_salt")
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(F.col(name)).over(Window.partitionBy(*keys)))
+        .agg(*[combine(value).alias(name) for name, value in values.items()])
+        .withColumns({name: combine(F.col(name)).over(group) for name in values})
     )
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: str) -> DataFrame:
-    """Add the number of rows in each row's group; see `with_group_total`."""
-    return with_group_total(rows, keys, name, F.sum, F.lit(1), spread_by)
+    """Add the number of rows in each row's group; see `with_group_totals`."""
+    return with_group_totals(rows, keys, F.sum, {name: F.lit(1)}, spread_by)
 
 
 def sparse_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

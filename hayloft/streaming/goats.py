@@ -1,12 +1,13 @@
 """The type-2 goat dimension, maintained from a stream of extracts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import assign_keys
-from hayloft.operators.scd2 import scd2_history
+from hayloft.operators.scd2 import has_long_histories, scd2_history
+from hayloft.operators.skew import with_group_totals
 from hayloft.streaming.job import StreamJob
 from hayloft.streaming.upserts import UpsertTable
 
@@ -37,31 +38,30 @@ class GoatDimension(StreamJob):
         return extracts
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A current version stands in for all earlier rows of its goat, and history goes on from
-        # it. A goat's window therefore holds that row and one for each extract in the batch.
+        # A current version stands in for all earlier rows of its goat, and history goes on from it.
         current = self.versions.read().filter("is_current")
-        same_goat = Window.partitionBy("goat_code")
-        seen_until = F.max("last_seen_at").over(same_goat)
-        is_new = F.coalesce(F.col("taken_at") > seen_until, F.lit(True))
-        rows = (
-            stack([current, batch.distinct()])
-            .withColumn("is_new", is_new)
-            .withColumns(
-                {
-                    "has_news": F.bool_or("is_new").over(same_goat),
-                    "closed_before": F.zeroifnull(F.max("version").over(same_goat) - 1),
-                    "last_seen_at": F.max("taken_at").over(same_goat),
-                }
-            )
-            .filter(F.col("has_news") & (F.col("is_new") | F.col("is_current")))
-        )
-        history = scd2_history(
-            rows, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at", max_unsplit=None
+        split = has_long_histories(batch, "taken_at")
+        rows = with_group_totals(
+            stack([current, batch.distinct()]),
+            ["goat_code"],
+            F.max,
+            {
+                "seen_before": F.col("last_seen_at"),
+                "seen_now": F.col("taken_at"),
+                "closed_before": F.col("version") - 1,
+            },
+            spread_by="taken_at" if split else None,
         )
+
+        def is_new(time: str) -> Column:
+            return F.col("seen_before").isNull() | (F.col(time) > F.col("seen_before"))
+
+        relevant = rows.filter(is_new("seen_now") & (is_new("taken_at") | F.col("is_current")))
+        history = scd2_history(relevant, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at", split)
         changed = history.withColumns(
             {
-                "version": F.col("version") + F.col("closed_before"),
-                "last_seen_at": F.when(F.col("is_current"), F.col("last_seen_at")),
+                "version": F.col("version") + F.zeroifnull("closed_before"),
+                "last_seen_at": F.when(F.col("is_current"), F.col("seen_now")),
             }
         )
         highest = self.versions.changes.highest("goat_key")

@@ -96,7 +96,7 @@ def test_the_history_of_one_busy_member_is_spread_over_many_tasks(spark, configu
         well="id between 10000 and 30000 or hash(id) > 0",
     )
     split = scd2_history(log, "code", ["well"], "taken_at")
-    unsplit = scd2_history(log, "code", ["well"], "taken_at", max_unsplit=None)
+    unsplit = scd2_history(log, "code", ["well"], "taken_at", split=False)
     per_task = Counter(tuples(split.filter("code = -1").select(F.spark_partition_id())))
 
     assert listed(split) == listed(unsplit)

@@ -122,8 +122,8 @@ def test_a_version_replaced_on_its_first_day_covers_no_day(spark):
     assert listed(attached, "day", "version") == [(date(2024, 2, 29), None), (march(1), 2)]
 
 
-@pytest.mark.parametrize("max_unsplit", [100, 1])
-def test_history_in_one_pass_equals_merging_extract_by_extract(spark, max_unsplit):
+@pytest.mark.parametrize("split", [False, True])
+def test_history_in_one_pass_equals_merging_extract_by_extract(spark, split):
     draw = random.Random(2)
     extracts = {
         datetime(2024, 3, day, hour): [
@@ -135,5 +135,5 @@ def test_history_in_one_pass_equals_merging_extract_by_extract(spark, max_unspli
     archive = [(*member, time) for time, members in extracts.items() for member in members]
     rows = frame(spark, f"{MEMBERS}, taken_at timestamp_ntz", archive + archive[::7])
 
-    history = scd2_history(rows, "code", ["health"], "taken_at", max_unsplit).drop("taken_at")
+    history = scd2_history(rows, "code", ["health"], "taken_at", split).drop("taken_at")
     assert listed(history) == merged(spark, *[(t.date(), m) for t, m in extracts.items()])

@@ -144,8 +144,11 @@ def test_a_lone_line_shows_at_once_and_gives_way_to_a_late_partner(spark, tmp_pa
     assert listed(job.result(), "line_row_id", "header_row_id") == [(1, 2), (2, None), (3, 2)]
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_streamed_versions_equal_the_backfilled_history(spark, tmp_path, awkward_dir, batches):
+@pytest.mark.parametrize(("batches", "max_unsplit"), [(1, 100), (5, 100), (2, 0)])
+def test_streamed_versions_equal_the_backfilled_history(
+    spark, tmp_path, monkeypatch, awkward_dir, batches, max_unsplit
+):
+    monkeypatch.setattr("hayloft.operators.scd2.MAX_UNSPLIT_EXTRACTS", max_unsplit)
     job = GoatDimension(spark, str(tmp_path))
     replay(job, [read_table(spark, awkward_dir, "goat_snapshot")], "taken_at", batches)
     versions = job.versions.read().toArrow()
