@@ -29,7 +29,7 @@ def nominate(
     """The candidates of a validated batch: their `record_id` and the table's columns."""
     columns = [*turns, "record_id", *[field.name for field in spec.fields if not field.bookkeeping]]
     # Roots load ahead of children, so a root record beats an earlier child with the same key.
-    is_child = [F.col(f.name).isNotNull() for f in spec.foreign_keys if f.parent.table == spec.name]
+    is_child = [F.col(field.name).isNotNull() for field in spec.self_references]
     valid = valid_rows(checked).select(columns)
     return insert_if_absent(stored, valid, spec.key, [*turns, *is_child, "record_id"])
 
@@ -54,7 +54,7 @@ def refusals(
     failed = []
     for field in spec.foreign_keys:
         orphans = _without_parent(candidates, field.name, stored_values(*field.parent, field.name))
-        if field.parent.table == spec.name:
+        if field in spec.self_references:
             orphans = _cut_off(orphans, candidates, spec.key, field.name)
         failed.append(_because(f"{field.name}: {UNKNOWN_PARENT}", orphans))
     for column in spec.unique_columns:

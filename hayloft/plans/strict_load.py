@@ -1,9 +1,8 @@
 """Loading deliveries the way a database would: one bad record aborts its table's insert.
 
 The outcome is that of inserting delivery after delivery, but a year of deliveries does not
-cost a year of passes over the stored tables. Each table tries all of its deliveries at once.
-If a candidate is refused, the earliest delivery with one is certain to abort, because all
-before it have loaded. That delivery is taken out and the rest are tried again.
+cost a year of passes over the stored tables. Each table tries all of its deliveries at once,
+takes out those that are certain to abort, and tries the rest again until none is refused.
 """
 
 import logging
@@ -84,14 +83,8 @@ class _Feed:
 
     def load(self, feeds: Mapping[str, "_Feed"], run_date: date) -> None:
         """Settle which deliveries load and append them. The parents' `feeds` have loaded."""
-        while True:
-            refused = self.batch.with_raw_text(self._refusals(feeds))
-            earliest = refused.agg(F.min(DELIVERY)).first()[0]
-            if earliest is None:
-                break
-            self.offenders.append(materialize(refused.filter(F.col(DELIVERY) == earliest)))
-            del self.pending[earliest]
-            self.batch = self._pending_batch()
+        while not (refusals := materialize(self._refusals(feeds))).isEmpty():
+            self._abort(self.batch.with_raw_text(refusals))
         if aborted := self.deliveries - len(self.pending):
             logger.warning("%s: %d of %d inserts aborted", self.spec.name, aborted, self.deliveries)
         rejected = stack([invalid_rows(self.checked), *self.offenders])
@@ -107,6 +100,19 @@ class _Feed:
         labels = {"feed": F.lit(self.spec.name), "rows_before": F.lit(self.rows_before)}
         return stack(counted).withColumns(labels)
 
+    def _abort(self, refused: DataFrame) -> None:
+        """Take out the deliveries that these refusals are sure to abort.
+
+        A parent that another table lacks stays missing. But whether a value is taken or a row of
+        this table exists depends on the earlier deliveries, so then only the first is sure.
+        """
+        days = sorted(row[DELIVERY] for row in refused.select(DELIVERY).distinct().collect())
+        if self.spec.unique_columns or self.spec.self_references:
+            days = days[:1]
+        self.offenders.append(refused.filter(F.col(DELIVERY).isin(days)))
+        self.pending = {day: size for day, size in self.pending.items() if day not in days}
+        self.batch = self._pending_batch()
+
     def _pending_batch(self) -> Batch:
         rows = self.checked.filter(F.col(DELIVERY).isin(list(self.pending)))
         return Batch.of_checked(self.layer, self.spec, rows, sum(self.pending.values()), [DELIVERY])

@@ -103,6 +103,11 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def self_references(self) -> list[Field]:
+        """The foreign keys that point to the table's own rows."""
+        return [field for field in self.foreign_keys if field.parent.table == self.name]
+
     @property
     def unique_columns(self) -> list[str]:
         """The alternate keys."""

@@ -128,16 +128,19 @@ def test_a_strict_load_sees_only_what_earlier_deliveries_really_inserted(spark,
     deliveries = [
         {
             "goat": [goat("G2", "B2")],
+            "product": ["P2,K1,Salt,,3,kg", "P3,K9,Lost,,3,kg"],
             "product_category": ["K2,Early,K3"],
             "shop_customer": [customer("C2", "shared"), customer("C3", "c1")],
         },
         {
             "breed": ["B2,Dale,dwarf,,"],
+            "product": ["P2,K9,A candidate only once the first is aborted,,3,kg"],
             "product_category": ["K3,Late,K1"],
             "shop_customer": [customer("C4", "shared"), customer("C2", "own")],
         },
         {
             "goat": [goat("G2", "B2")],
+            "product": ["P4,K2,In an aborted category,,3,kg"],
             "product_category": ["K4,Below an aborted one,K2"],
             "shop_customer": [customer("C5", "shared")],
         },
@@ -151,6 +154,7 @@ def test_a_strict_load_sees_only_what_earlier_deliveries_really_inserted(spark,
         ("goat", days[0], 0, 1, "breed_code: unknown_parent"),
         ("goat", days[2], 1, 2, None),
         ("goat", days[3], 0, 2, None),
+        *[("product", day, 0, 1, "category_code: unknown_parent") for day in days[:3]],
         ("product_category", days[0], 0, 1, "parent_category_code: unknown_parent"),
         ("product_category", days[1], 1, 2, None),
         ("product_category", days[2], 0, 2, "parent_category_code: unknown_parent"),
