@@ -1,12 +1,14 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from hayloft.specs import TableSpec
+
 Result = TypeVar("Result")
 
 
@@ -22,3 +24,28 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def run_parents_first(
+    spark: SparkSession,
+    specs: Sequence[TableSpec],
+    prepare: Callable[[TableSpec], Callable[[], Result]],
+) -> list[Result]:
+    """Like `run_together`, but a table's step waits for those of the tables that it refers to.
+
+    `specs` lists parents before their children. `prepare` starts at once for every table, does
+    whatever needs no parent, and returns the step. If a parent fails, its children do not run.
+    """
+
+    def run(spec: TableSpec, parents: list[Future]) -> Result:
+        step = prepare(spec)
+        for parent in parents:
+            parent.result()
+        return step()
+
+    futures: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=len(specs) or 1) as pool:
+        for spec in specs:
+            parents = [futures[name] for name in spec.parent_tables]
+            futures[spec.name] = pool.submit(inheritable_thread_target(spark)(run), spec, parents)
+    return [future.result() for future in futures.values()]

@@ -163,6 +163,7 @@ FACT_RENTAL = TableSpec(
     cluster_by=("start_date_key",),
 )
 
+# Dimensions come before the tables that refer to them.
 TABLES = (
     DIM_DATE,
     DIM_BREED,

@@ -146,11 +146,5 @@ RENTAL = TableSpec(
     cluster_by=("rental_date",),
 )
 
+# Parents come before the tables that refer to them.
 TABLES = (BREED, GOAT, PRODUCT_CATEGORY, PRODUCT, CUSTOMER, ORDER_HEADER, ORDER_LINE, RENTAL)
-
-# A table refers only to itself and to earlier stages, so the tables of a stage load at once.
-LOAD_STAGES = (
-    (BREED, PRODUCT_CATEGORY, CUSTOMER),
-    (GOAT, PRODUCT, ORDER_HEADER),
-    (ORDER_LINE, RENTAL),
-)

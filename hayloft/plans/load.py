@@ -3,7 +3,7 @@
 Stored rows never change; rows with unseen keys are added.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.concurrency import run_together
-from hayloft.model.operational import LOAD_STAGES, TABLES
+from hayloft.concurrency import run_parents_first, run_together
+from hayloft.model.operational import TABLES
 from hayloft.operators.admission import nominate, refusals
 from hayloft.operators.constraints import apply_defaults, invalid_rows, validate, with_generated
 from hayloft.operators.frames import stack
@@ -75,7 +75,7 @@ class Batch:
     def refusals(self, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Test the candidates against the layer, or against `parents` that are kept elsewhere."""
         tables = {self.spec.name: self.layer[self.spec.name].read()}
-        for name in {field.parent.table for field in self.spec.foreign_keys} - tables.keys():
+        for name in self.spec.parent_tables:
             tables[name] = parents[name] if parents else self.layer[name].read()
         return refusals(self.candidates, self.spec, tables, self.size, self.turns)
 
@@ -128,16 +128,20 @@ class Outcome:
         )
 
 
-def load_feeds(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:
-    """Load the delivered lines of all eight feeds, parents first; record and return the audit."""
+def load_feeds(
+    layer: Layer, records: DataFrame, run_date: date, initial: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Load the delivered lines of all eight feeds, parents first; record and return the audit.
 
-    def prepare(spec: TableSpec) -> Batch:
-        return Batch.of_staged(layer, spec, stage_records(records, spec))
+    A table that does not exist yet starts from its `initial` rows, if those are given.
+    """
 
-    batches = run_together(layer.spark, [partial(prepare, spec) for spec in TABLES])
-    outcomes = []
-    for stage in LOAD_STAGES:
-        steps = [partial(batch.load, run_date) for batch in batches if batch.spec in stage]
-        outcomes += run_together(layer.spark, steps)
-    audit = stack(outcome.audit() for outcome in outcomes).withColumn("run_date", F.lit(run_date))
-    return layer.side_table("audit/loads", LOAD_AUDIT).append(audit)
+    def prepare(spec: TableSpec) -> Callable[[], DataFrame]:
+        if initial:
+            import_tables(layer, initial, [spec])
+        batch = Batch.of_staged(layer, spec, stage_records(records, spec))
+        return lambda: batch.load(run_date).audit()
+
+    audit = stack(run_parents_first(layer.spark, TABLES, prepare))
+    dated = audit.withColumn("run_date", F.lit(run_date))
+    return layer.side_table("audit/loads", LOAD_AUDIT).append(dated)

@@ -37,8 +37,7 @@ def load_operational(
 ) -> DataFrame:
     """Load all CSV feeds on top of the stored tables, setting bad records aside; audit each."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    import_tables(layer, data)
-    return load_feeds(layer, data["csv_record"], run_date).drop("run_date")
+    return load_feeds(layer, data["csv_record"], run_date, initial=data).drop("run_date")
 
 
 def load_operational_strict(
@@ -46,8 +45,7 @@ def load_operational_strict(
 ) -> DataFrame:
     """Load each delivery of each feed whole or not at all, and list the outcomes."""
     data, layer = Dataset(spark, data_dir), Store(spark, output_dir).operational
-    import_tables(layer, data)
-    audit = load_deliveries_strictly(layer, data["csv_record"], run_date)
+    audit = load_deliveries_strictly(layer, data["csv_record"], run_date, initial=data)
     return audit.drop("cause", "run_date")
 
 
@@ -285,8 +283,7 @@ def files_to_reports(
 ) -> DataFrame:
     """Take the CSV deliveries through both layers and report monthly revenue from the facts."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    import_tables(store.operational, data)
-    store.load(data["csv_record"], run_date)
+    store.load(data["csv_record"], run_date, initial=data)
     store.refresh(run_date)
     revenue = monthly_fact_revenue(*store.warehouse.read("fact_sales", "fact_rental", "dim_date"))
     return write_report(revenue, store.reports_dir, "monthly_fact_revenue").orderBy("month")

@@ -1,5 +1,6 @@
 """A store: one folder that holds the operational layer, the warehouse and the reports."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,20 @@ class Store:
         self.warehouse = Layer(spark, f"{self.root}/warehouse", dimensional.TABLES)
         self.reports_dir = f"{self.root}/reports"
 
-    def load(self, records: DataFrame, run_date: date, *, strict: bool = False) -> DataFrame:
-        """Load delivered lines into the operational tables and return the load's audit."""
+    def load(
+        self,
+        records: DataFrame,
+        run_date: date,
+        *,
+        strict: bool = False,
+        initial: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """Load delivered lines into the operational tables and return the load's audit.
+
+        Tables that do not exist yet start from their `initial` rows, or else empty.
+        """
         policy = load_deliveries_strictly if strict else load_feeds
-        audit = policy(self.operational, records, run_date)
+        audit = policy(self.operational, records, run_date, initial)
         record_row_counts(self.operational, run_date)
         return audit
 

@@ -6,19 +6,19 @@ takes out those that are certain to abort, and tries the rest again until none i
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.concurrency import run_together
-from hayloft.model.operational import LOAD_STAGES, TABLES
+from hayloft.concurrency import run_parents_first
+from hayloft.model.operational import TABLES
 from hayloft.operators.admission import ahead_of_parent
 from hayloft.operators.constraints import invalid_rows, validate
 from hayloft.operators.frames import stack
-from hayloft.plans.load import Batch
+from hayloft.plans.load import Batch, import_tables
 from hayloft.scratch import materialize
 from hayloft.sources.staging import stage_records
 from hayloft.sources.tables import Layer
@@ -33,22 +33,27 @@ DELIVERY_AUDIT = (
 )
 
 
-def load_deliveries_strictly(layer: Layer, records: DataFrame, run_date: date) -> DataFrame:
+def load_deliveries_strictly(
+    layer: Layer, records: DataFrame, run_date: date, initial: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Load the deliveries in date order, each feed of each as one all-or-nothing insert.
 
     An aborted insert leaves its table untouched and its offenders in quarantine, and later
     inserts still run. Records and returns one audit row per insert, with one `cause` for each
-    that was aborted.
+    that was aborted. A table that does not exist yet starts from its `initial` rows, if given.
     """
-    prepared = run_together(layer.spark, [partial(_Feed, layer, spec, records) for spec in TABLES])
-    feeds = {feed.spec.name: feed for feed in prepared}
-    for stage in LOAD_STAGES:
-        steps = [partial(feeds[spec.name].load, feeds, run_date) for spec in stage]
-        run_together(layer.spark, steps)
+    feeds: dict[str, _Feed] = {}
 
+    def prepare(spec: TableSpec) -> Callable[[], None]:
+        if initial:
+            import_tables(layer, initial, [spec])
+        feeds[spec.name] = _Feed(layer, spec, records)
+        return partial(feeds[spec.name].load, feeds, run_date)
+
+    run_parents_first(layer.spark, TABLES, prepare)
     inserted_so_far = F.sum("inserted").over(Window.partitionBy("feed").orderBy(DELIVERY))
     audit = (
-        stack(feed.tallies() for feed in prepared)
+        stack(feed.tallies() for feed in feeds.values())
         .groupBy(DELIVERY, "feed", "rows_before")
         .agg(
             F.count("is_record").alias("records"),

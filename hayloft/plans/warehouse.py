@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.concurrency import run_together
+from hayloft.concurrency import run_parents_first, run_together
 from hayloft.functions.text import city_of
 from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.model.periods import CALENDAR, Calendar
@@ -69,28 +69,22 @@ class Refresh:
         stored_days = self._stored_calendar()
         # The calendar only ever grows, and it has no gaps.
         days = self.calendar.spanning(stored_days or self.calendar)
-        stages = (
-            {
-                "dim_date": [] if days == stored_days else [partial(self._dates, days)],
-                "dim_breed": [self._breeds],
-                "dim_product_category": [self._categories],
-            },
-            {
-                "dim_customer": [self._customers],
-                "dim_goat": [self._goats],
-                "dim_product": [self._products],
-            },
-            {
-                "fact_sales": [partial(self._sales, days)],
-                "bridge_order_goat": [self._bridge],
-                "fact_rental": [partial(self._rentals, days), partial(self._undated_rentals, days)],
-            },
-        )
-        wanted = self._with_dimensions(self.warehouse.specs if tables is None else tables)
-        for stage in stages:
-            names = [name for name in stage if name in wanted]
-            logger.info("Refreshing %s", names)
-            run_together(self.warehouse.spark, [step for name in names for step in stage[name]])
+        steps = {
+            "dim_date": [] if days == stored_days else [partial(self._dates, days)],
+            "dim_breed": [self._breeds],
+            "dim_goat": [self._goats],
+            "dim_customer": [self._customers],
+            "dim_product_category": [self._categories],
+            "dim_product": [self._products],
+            "bridge_order_goat": [self._bridge],
+            "fact_sales": [partial(self._sales, days)],
+            "fact_rental": [partial(self._rentals, days), partial(self._undated_rentals, days)],
+        }
+        spark = self.warehouse.spark
+        wanted = self._with_dimensions(steps if tables is None else tables)
+        logger.info("Refreshing %s", sorted(wanted))
+        specs = [spec for spec in self.warehouse.specs.values() if spec.name in wanted]
+        run_parents_first(spark, specs, lambda spec: partial(run_together, spark, steps[spec.name]))
 
     def _stored_calendar(self) -> Calendar | None:
         table = self.warehouse["dim_date"]
@@ -101,7 +95,7 @@ class Refresh:
 
     def _with_dimensions(self, tables: Collection[str]) -> set[str]:
         specs = self.warehouse.specs
-        parents = {field.parent.table for name in tables for field in specs[name].foreign_keys}
+        parents = {parent for name in tables for parent in specs[name].parent_tables}
         return set(tables) | (self._with_dimensions(parents) if parents else set())
 
     def _dates(self, days: Calendar) -> None:

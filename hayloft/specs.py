@@ -103,6 +103,11 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parent_tables(self) -> set[str]:
+        """The other tables that this one refers to."""
+        return {field.parent.table for field in self.foreign_keys} - {self.name}
+
     @property
     def self_references(self) -> list[Field]:
         """The foreign keys that point to the table's own rows."""

@@ -1,5 +1,6 @@
 """Atomic tables, layers and scratch storage."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hayloft.concurrency import run_together
+from hayloft.concurrency import run_parents_first, run_together
 from hayloft.model import dimensional
 from hayloft.scratch import scratch_folder
 from hayloft.sources.filesystem import make_temporary_folder
@@ -112,3 +113,18 @@ def test_a_failed_step_is_raised_after_the_others_have_finished(spark, table):
     with pytest.raises(ValueError, match="first"):
         run_together(spark, [fail, lambda: table.append(spark.range(3))])
     assert table.read().count() == 3
+
+
+def test_a_table_waits_for_its_parents_and_is_left_alone_if_one_fails(spark):
+    finished = set()
+
+    def step(spec):
+        assert spec.parent_tables <= finished
+        if spec.name == "dim_product_category":
+            raise ValueError("no categories")
+        finished.add(spec.name)
+
+    with pytest.raises(ValueError, match="no categories"):
+        run_parents_first(spark, dimensional.TABLES, lambda spec: partial(step, spec))
+    untouched = {spec.name for spec in dimensional.TABLES} - finished
+    assert untouched == {"dim_product_category", "dim_product", "fact_sales"}
