@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.operators.hierarchy import trace_to_roots
-from hayloft.scratch import materialize
+from hayloft.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -14,16 +13,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     into their roots, and only edges between different trees go on. The number of trees at
     least halves every two passes, and no task ever holds a whole component.
     """
-    remaining = materialize(_oriented(edges, left, right))
-    nodes = remaining.select(F.explode(F.array("high", "low")).alias("node")).distinct()
-    members = nodes.withColumn("component", F.col("node"))
-    while not remaining.isEmpty():
-        hooks = materialize(remaining.groupBy("high").agg(F.min("low").alias("low")))
-        roots = trace_to_roots(hooks, "high", "low").select("high", "top")
-        members = _relabelled(members, "component", roots)
-        contracted = _relabelled(_relabelled(remaining, "high", roots), "low", roots)
-        remaining = materialize(_oriented(contracted, "high", "low"))
-    return materialize(members)
+    with Workspace(edges.sparkSession) as work:
+        remaining = work.keep(_oriented(edges, left, right))
+        absorbed = remaining.limit(0)
+        while not remaining.isEmpty():
+            hooks = work.keep(remaining.groupBy("high").agg(F.min("low").alias("low")))
+            roots = _collapsed(work, hooks)
+            absorbed = _relabelled(absorbed, "low", roots).unionByName(roots)
+            contracted = _relabelled(_relabelled(remaining, "high", roots), "low", roots)
+            spent, remaining = remaining, work.keep(_oriented(contracted, "high", "low"))
+            work.release(spent, hooks)
+        node = F.explode(F.array("high", "low")).alias("node")
+        return materialize(absorbed.select(node, F.col("low").alias("component")).distinct())
 
 
 def _oriented(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -34,6 +35,15 @@ def _oriented(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
 
 
+def _collapsed(work: Workspace, hooks: DataFrame) -> DataFrame:
+    """Point every node of a forest at its root, doubling the reach of each hook per pass."""
+    while True:
+        ahead = work.keep(hooks.join(hooks.toDF("low", "next"), "low", "left"))
+        hooks = ahead.select("high", F.coalesce("next", "low").alias("low"))
+        if ahead.filter(F.col("next").isNotNull()).isEmpty():
+            return hooks
+
+
 def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF(column, "_root"), column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hayloft.operators.frames import stack
 from hayloft.operators.skew import optional_lookup
-from hayloft.scratch import materialize
+from hayloft.scratch import Workspace, materialize
 
 ROOTED = "rooted"
 ORPHAN = "orphan"
@@ -45,17 +45,19 @@ def trace_to_roots(nodes: DataFrame, key: str, parent: str, label: str | None =
     )
     is_settled = F.col("state").isNotNull()
     settled = [latest.filter(is_settled)]
-    while True:
-        climbing = latest.filter(~is_settled)
-        latest = materialize(_climb(climbing, stack([*settled, climbing])))
-        settled.append(latest.filter(is_settled))
-        done, total = latest.agg(F.count("state"), F.count("*")).first()
-        # The open node nearest to a top always settles, so without progress only loops remain.
-        if done in (0, total):
-            break
-    loops = latest.filter(~is_settled).select("node", F.lit(LOOP).alias("state"))
-    path = F.when(F.col("state") == ROOTED, F.col("path"))
-    return stack([*settled, loops]).withColumn("path", path).withColumnRenamed("node", key)
+    with Workspace(nodes.sparkSession) as work:
+        while True:
+            climbing = latest.filter(~is_settled)
+            latest = work.keep(_climb(climbing, stack([*settled, climbing])))
+            settled.append(latest.filter(is_settled))
+            done, total = latest.agg(F.count("state"), F.count("*")).first()
+            # The open node nearest to a top always settles, so without progress only loops remain.
+            if done in (0, total):
+                break
+        loops = latest.filter(~is_settled).select("node", F.lit(LOOP).alias("state"))
+        path = F.when(F.col("state") == ROOTED, F.col("path"))
+        traced = stack([*settled, loops]).withColumn("path", path)
+        return materialize(traced.withColumnRenamed("node", key))
 
 
 def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -76,26 +78,29 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, value: str) -> DataF
     the nodes of a loop share one subtree. Pairs of ancestor and descendant are never listed:
     after k passes a node holds the sum over its descendants fewer than 2**k steps away.
     """
-    links = materialize(
-        nodes.select(
-            F.col(key).alias("node"),
-            F.col(parent).alias("link"),
-            F.col(key).alias("lowest"),
-            F.lit(1).cast("long").alias("size"),
-            F.col(value).alias("total"),
+    with Workspace(nodes.sparkSession) as work:
+        links = work.keep(
+            nodes.select(
+                F.col(key).alias("node"),
+                F.col(parent).alias("link"),
+                F.col(key).alias("lowest"),
+                F.lit(1).cast("long").alias("size"),
+                F.col(value).alias("total"),
+            )
         )
-    )
-    targets = None
-    while True:
-        links = materialize(_double_links(links))
-        before = targets
-        targets, lowered = links.agg(F.count_distinct("link"), F.count_if("lowered")).first()
-        # Once the set of link targets stops shrinking, it is exactly the nodes on loops.
-        if targets == 0 or (targets == before and lowered == 0):
-            break
-    if targets:
-        links = _share_within_loops(links, nodes.select(F.col(key).alias("node"), value), value)
-    return links.select(F.col("node").alias(key), "size", "total")
+        targets = None
+        while True:
+            shorter, links = links, work.keep(_double_links(links))
+            work.release(shorter)
+            before = targets
+            targets, lowered = links.agg(F.count_distinct("link"), F.count_if("lowered")).first()
+            # Once the set of link targets stops shrinking, it is exactly the nodes on loops.
+            if targets == 0 or (targets == before and lowered == 0):
+                break
+        if targets:
+            values = nodes.select(F.col(key).alias("node"), value)
+            links = _share_within_loops(work, links, values, value)
+        return materialize(links.select(F.col("node").alias(key), "size", "total"))
 
 
 def _double_links(links: DataFrame) -> DataFrame:
@@ -125,7 +130,9 @@ def _plus(name: str, more: str) -> Column:
     return (F.col(name) + F.zeroifnull(more)).alias(name)
 
 
-def _share_within_loops(links: DataFrame, values: DataFrame, value: str) -> DataFrame:
+def _share_within_loops(
+    work: Workspace, links: DataFrame, values: DataFrame, value: str
+) -> DataFrame:
     """Give every node on a loop the sums of all nodes that lead to that loop."""
     targets = links.select(F.col("link").alias("node")).distinct()
     on_loop = links.join(targets, "node", "left_semi").select("node", "lowest")
@@ -137,5 +144,5 @@ def _share_within_loops(links: DataFrame, values: DataFrame, value: str) -> Data
         .groupBy("lowest")
         .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
     )
-    shared = on_loop.join(materialize(per_loop), "lowest")
+    shared = on_loop.join(work.keep(per_loop), "lowest")
     return stack([links.join(targets, "node", "left_anti"), shared])

@@ -2,27 +2,64 @@
 
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hayloft.sources.filesystem import make_temporary_folder
+from hayloft.sources.filesystem import TemporaryFolder, literal_path
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return make_temporary_folder(spark, _shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+class Workspace:
+    """The intermediate tables of one computation, removed when its `with` block ends.
+
+    Whatever leaves the block must not read them any more: write it, or `materialize` it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*[table for table, _ in self._tables])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into shared storage and return a scan of the result.
+
+        This cuts the lineage like `checkpoint()`. Unlike a checkpoint, a Parquet table also lets
+        later steps prune columns and tells the planner its true size.
+        """
+        folder = _new_folder(self.spark, "step")
+        path = f"{folder.path}/rows"
+        rows.write.parquet(path, compression="zstd")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `keep` returned as soon as nothing reads them."""
+        released = {id(table) for table in tables}
+        for table, folder in self._tables:
+            if id(table) in released:
+                folder.remove()
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in released]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and return a scan of the result.
+    """Like `Workspace.keep`, for a result that must last until the application ends."""
+    return Workspace(rows.sparkSession).keep(rows)
 
-    This cuts the lineage like `checkpoint()`. Unlike a checkpoint, a Parquet table also lets
-    later steps prune columns and tells the planner its true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -30,7 +67,11 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hayloft-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='hayloft-')}"

@@ -1,23 +1,47 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """`path` escaped for Spark's readers, which would otherwise take it as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has completed."""
-    pattern, filesystem = _resolve(spark, f"{folder}/*/_SUCCESS")
+    pattern, filesystem = _resolve(spark, f"{literal_path(folder)}/*/_SUCCESS")
     markers = filesystem.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist before and have it removed when the JVM exits."""
-    path, filesystem = _resolve(spark, f"{parent}/{name}")
-    if filesystem.exists(path):
-        raise FileExistsError(path.toString())
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return path.toString()
+class TemporaryFolder:
+    """A folder that did not exist before and that lasts at most until the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self._path, self._filesystem = _resolve(spark, f"{parent}/{name}")
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+        self.path: str = self._path.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    path, filesystem = _resolve(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def _resolve(spark: SparkSession, location: str):

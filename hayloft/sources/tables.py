@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hayloft.concurrency import run_together
 from hayloft.operators.frames import row_counts
-from hayloft.sources.filesystem import finished_writes
+from hayloft.sources.filesystem import finished_writes, literal_path
 from hayloft.specs import TableSpec
 
 
@@ -96,7 +96,7 @@ class ParquetTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.read.schema(self.schema).parquet(*map(literal_path, folders))
         # The limit lets the optimizer drop every join against the empty table.
         return self.spark.createDataFrame([], self.schema).limit(0)
 

@@ -22,8 +22,9 @@ SMALL_DATA_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[4]", SMALL_DATA_SETTINGS)
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[4]", SMALL_DATA_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_parents_first, run_together
 from hayloft.model import dimensional
-from hayloft.scratch import scratch_folder
-from hayloft.sources.filesystem import make_temporary_folder
+from hayloft.scratch import Workspace, materialize, scratch_folder
+from hayloft.sources.filesystem import TemporaryFolder
 from hayloft.sources.tables import Layer, ParquetTable
 from hayloft.streaming.upserts import UpsertTable
 from tests.rows import frame, listed
@@ -88,10 +88,30 @@ def test_reset_creates_typed_tables_where_there_were_none(spark, tmp_path):
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
     assert first != second
-    assert Path(first).parent == Path(shared)
+    assert Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with Workspace(spark) as work:
+        first, second = work.keep(lasting), work.keep(lasting)
+        work.release(first, lasting)
+        assert len(set(shared.iterdir()) - before) == 1
+        assert second.count() == 3
+
+    assert set(shared.iterdir()) == before
+    assert lasting.count() == 3
+
+
+def test_a_table_path_may_hold_pattern_characters(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "shop[eu]{1,2}*?" / "numbers"), "id long")
+    table.append(spark.range(2))
+    table.append(spark.range(2, 3))
+    assert listed(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
@@ -103,7 +123,7 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     (tmp_path / "kept").mkdir()
     with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path), "kept")
+        TemporaryFolder(spark, str(tmp_path), "kept")
 
 
 def test_a_failed_step_is_raised_after_the_others_have_finished(spark, table):
