@@ -1,17 +1,24 @@
 """Ready-made queries: each corpus operator with its production settings on a whole corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayloft.llm.byte_bpe import with_round_trip
-from hayloft.llm.corpus import read_corpus_table, tokenizer_file
+from hayloft.llm.corpus import in_fold, read_corpus_table, tokenizer_file
+from hayloft.llm.decontamination import benchmark_overlap
 from hayloft.llm.expressions import sha256_of_list, whole_text
+from hayloft.llm.jaccard_join import near_duplicate_groups
+from hayloft.llm.language_id import fit_language_model, with_language
+from hayloft.llm.quality_classifier import fit_quality_model, with_quality_score
+from hayloft.llm.quality_rules import fit_references, with_quality_rules
+from hayloft.llm.secret_scans import KINDS, with_secret_spans
 from hayloft.llm.sharding import with_shards
 from hayloft.llm.token_counts import count_tokens
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 ENCODING_VOCABULARY = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+GOOD_SCORE = 0.7
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 
@@ -24,6 +31,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A third are `held_out` of training, to measure accuracy on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
+    predicted = with_language(docs, fit_language_model(docs.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. The labels of a quarter are `held_out` of training."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").filter(~held_out))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    scored = with_quality_score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts, with its size and checksum.
 
@@ -44,6 +67,54 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credential spans as `kind:start:end`, with counts of the telling kinds."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    telling = [kind.name for kind in KINDS if not kind.is_weak]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secret_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return with_secret_spans(docs).select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in telling],
+        F.sha2(listed(of(*telling)), 256).alias("base_sha256"),
+        listed(F.col("secret_spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of partners at a similarity of 0.8 on 5-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition counts, its distances from its language, and the verdict."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return with_quality_rules(docs, fit_references(docs)).select(
+        "doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in 10-word passages of the benchmark, and of what."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    as_text = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        sha256_of_list(as_text, ",").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoding."""
     return encoded_with_digests(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
