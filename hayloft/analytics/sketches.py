@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hayloft.functions.money import MONEY
 from hayloft.model.sales import is_live, live_orders
 from hayloft.operators.frames import stack
+from hayloft.scratch import materialize
 
 # 2**14 HyperLogLog buckets have a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -44,17 +45,19 @@ def active_customers(headers: DataFrame, rentals: DataFrame) -> DataFrame:
 def order_value_quantiles(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of order value per year and payment method.
 
-    Each estimate is the value of a real order, to the cent for values below ten trillion.
+    Each estimate is the value of a real order. The sketch holds doubles, which lose the cents of
+    huge amounts, so a second pass over the orders finds the exact value behind each estimate.
     """
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        live_orders(headers, lines)
-        .groupBy(F.year("order_date").alias("year"), "payment_method")
-        .agg(
-            F.count("*").alias("orders"),
-            *[estimates[index].cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)],
-        )
-    )
+    group, nearest = ["year", "payment_method"], F.col("amount").cast("double")
+    orders = live_orders(headers, lines).withColumn("year", F.year("order_date"))
+    orders = materialize(orders.select(*group, "amount"))
+    sketched = F.percentile_approx(nearest, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = materialize(orders.groupBy(*group).agg(sketched.alias("estimates")))
+    exact = [
+        F.max(F.when(nearest == F.col("estimates")[index], F.col("amount"))).cast(MONEY).alias(name)
+        for index, name in enumerate(QUANTILES)
+    ]
+    return orders.join(estimates, group).groupBy(*group).agg(F.count("*").alias("orders"), *exact)
 
 
 def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:

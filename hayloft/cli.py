@@ -14,11 +14,15 @@ from hayloft.model.operational import TABLES
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.plans import queries as jobs
 from hayloft.plans import replays
-from hayloft.plans.audit import verify
-from hayloft.plans.load import import_tables
+from hayloft.plans.audit import record_row_counts, verify
+from hayloft.plans.erasure import erase_dormant
+from hayloft.plans.load import import_tables, load_files
+from hayloft.plans.order_updates import merge_orders, restate_sales
+from hayloft.plans.release import BrokenWarehouse, release
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import covering_calendar
 from hayloft.quality import queries as quality
+from hayloft.quality.differences import differing_values
 from hayloft.reports import queries as reports
 from hayloft.session import build_session
 from hayloft.sources.csv_files import read_files, read_inbox
@@ -29,6 +33,8 @@ from hayloft.streaming.loads import DeliveryRouter, OrderLineLoader, SalesFactLo
 from hayloft.streaming.matching import LineOrderMatcher
 from hayloft.streaming.monitors import DailyRevenue, FeedHealth, OrderStatus
 
+logger = logging.getLogger(__name__)
+
 QUERY_MODULES = (jobs, replays, reports, quality, analytics, learning, streaming)
 STREAM_JOBS = {
     "deliveries": DeliveryRouter,
@@ -45,12 +51,16 @@ SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an insert was aborted or a check found faults."""
+    """Run one command. The exit status is 1 if anything was refused or is left to be done."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hayloft").setLevel(logging.INFO)
     spark = build_session()
-    return max([step(spark, args) or 0 for step in args.steps])
+    try:
+        return max([step(spark, args) or 0 for step in args.steps])
+    except BrokenWarehouse as refusal:
+        logger.error("%s", refusal)
+        return 1
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -71,12 +81,18 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.inbox:
-        records = read_inbox(spark, args.inbox)
+        delivery = read_inbox(spark, args.inbox)
     else:
-        records = read_files(spark, dict(args.file), args.run_date)
-    audit = Store(spark, args.store).load(records, args.run_date, strict=args.strict)
+        delivery = read_files(spark, dict(args.file), args.run_date)
+    store, refused = Store(spark, args.store), delivery.files.filter("refusal is not null")
+    if not args.strict:
+        _show(load_files(store.operational, delivery, args.run_date))
+        record_row_counts(store.operational, args.run_date)
+        return int(not refused.isEmpty())
+    audit = store.load(delivery.records, args.run_date, strict=True)
     _show(audit)
-    return int(args.strict and not audit.filter("outcome = 'aborted'").isEmpty())
+    _show(refused)
+    return int(not (refused.isEmpty() and audit.filter("outcome = 'aborted'").isEmpty()))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +117,31 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    getattr(Store(spark, args.store), args.layer).compact()
+    store = Store(spark, args.store)
+    _show(store.compact(getattr(store, args.layer), args.file_mb << 20))
+
+
+def _update_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    store, messages = Store(spark, args.store), Dataset(spark, args.dataset)["stg_order_header"]
+    customers = store.operational["shop_customer"].read()
+    actions = merge_orders(store.operational, messages, customers, args.run_date)
+    restate_sales(store.warehouse, messages, args.run_date)
+    release(store.warehouse)
+    _show(actions.groupBy("action").count())
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    old, new = (Store(spark, root).warehouse.read_all() for root in (args.store, args.other))
+    _show(differing_values(old, new), args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    store = Store(spark, args.store)
+    customers, leftovers = erase_dormant(store, args.inactive_since, store.operational.read_all())
+    _show(customers.groupBy("erased").count())
+    for folder in leftovers:
+        logger.warning("Remove this replaced folder to complete the erasure: %s", folder)
+    return int(bool(leftovers))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,7 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     command("run", "load, refresh and publish", everything, _load, _refresh, _publish)
     command("verify", "check a layer's keys, references and rules", [store, layer], _verify)
     command("reset", "replace a layer's tables by empty ones", [store, layer], _reset)
-    command("compact", "merge and sort a layer's files", [store, layer], _compact)
+    compact = command("compact", "merge and sort a layer's files", [store, layer], _compact)
+    compact.add_argument("--file-mb", type=int, default=128, help="the file size to aim at")
+    updating = [store, dated, dataset]
+    command("update-orders", "apply order messages to both layers", updating, _update_orders)
+    diff = command("diff", "list how another store's warehouse differs", [store, output], _diff)
+    diff.add_argument("--other", required=True, help="folder of the store to compare with")
+    erase = command("erase", "erase the personal data of dormant customers", [store], _erase)
+    erase.add_argument("--inactive-since", type=date.fromisoformat, required=True)
     stream = command("stream", "run a streaming job on arriving files", [store, dataset], _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder of <table>.parquet folders to watch")

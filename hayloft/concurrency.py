@@ -46,6 +46,6 @@ def run_parents_first(
     futures: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=len(specs) or 1) as pool:
         for spec in specs:
-            parents = [futures[name] for name in spec.parent_tables]
+            parents = [futures[name] for name in spec.parent_tables if name in futures]
             futures[spec.name] = pool.submit(inheritable_thread_target(spark)(run), spec, parents)
     return [future.result() for future in futures.values()]

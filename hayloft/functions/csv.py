@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_UNFINISHED_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def csv_tokens(record: Column) -> Column:
@@ -37,11 +36,6 @@ def csv_record(values: Iterable[Column]) -> Column:
     return F.array_join(F.array(*quoted), ",", "")
 
 
-def starts_long_record(line: Column) -> Column:
-    """True if the line reads as the start of a record that breaks off inside a quoted field."""
-    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
-
-
-def ends_long_record(line: Column) -> Column:
-    """True if the line closes a quoted field from an earlier line and completes the record."""
-    return line.contains('"') & F.concat(F.lit('"'), line).rlike(_RECORD)
+def first_field(record: Column) -> Column:
+    """The text of the field before a record's first comma, whatever follows; null if broken."""
+    return csv_value(F.regexp_extract(record, rf"\A({_FIELD}),", 1))

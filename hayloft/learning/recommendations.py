@@ -16,7 +16,7 @@ from hayloft.model.sales import live_product_lines
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import unseen
 from hayloft.operators.ranking import rank_by_counts
-from hayloft.scratch import materialize
+from hayloft.scratch import Workspace, materialize
 
 CUSTOMER, PRODUCT = "customer_code", "product_code"
 PROPAGATION_STEPS = 3
@@ -70,11 +70,12 @@ def _activity() -> list[Column]:
 def _find_communities(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Start with one community per product, then let each side follow the other in turn."""
     labelled = products.withColumn("community", F.shiftrightunsigned(F.xxhash64(PRODUCT), 1))
-    members = _follow(purchases, CUSTOMER, labelled, PRODUCT)
-    for _ in range(PROPAGATION_STEPS):
-        labelled = _follow(purchases, PRODUCT, members, CUSTOMER)
-        members = _follow(purchases, CUSTOMER, labelled, PRODUCT)
-    return members
+    with Workspace(purchases.sparkSession) as work:
+        for _ in range(PROPAGATION_STEPS):
+            members = work.keep(_follow(purchases, CUSTOMER, labelled, PRODUCT))
+            spent, labelled = labelled, work.keep(_follow(purchases, PRODUCT, members, CUSTOMER))
+            work.release(spent, members)
+        return materialize(_follow(purchases, CUSTOMER, labelled, PRODUCT))
 
 
 def _follow(purchases: DataFrame, key: str, voters: DataFrame, voter_key: str) -> DataFrame:
@@ -84,7 +85,7 @@ def _follow(purchases: DataFrame, key: str, voters: DataFrame, voter_key: str) -
     are whole numbers, which add up alike in any order, so a retry breaks ties the same way.
     """
     weight = F.ceil(FULL_WEIGHT / F.sqrt("times")).alias("weight")
-    return materialize(
+    return (
         purchases.join(voters.select(voter_key, "community", weight), voter_key)
         .groupBy(key, "community")
         .agg(F.sum(F.col("times") * F.col("weight")).alias("votes"), *_activity())

@@ -52,6 +52,7 @@ DIM_BREED = TableSpec(
         Field("size_category"),
         Field("origin_country", required=False),
     ),
+    cluster_by=("breed_code",),
 )
 
 # A goat can change twice in a day, so `version` identifies a row where `valid_from` cannot.
@@ -73,7 +74,7 @@ DIM_GOAT = TableSpec(
         Field("valid_to", DateType(), required=False),
         Field("is_current", BooleanType(), default=True),
     ),
-    cluster_by=("is_current", "goat_code"),
+    cluster_by=("goat_code",),
 )
 
 DIM_CUSTOMER = TableSpec(
@@ -87,6 +88,7 @@ DIM_CUSTOMER = TableSpec(
         Field("city", required=False),
         Field("registration_date", DateType()),
     ),
+    cluster_by=("customer_code",),
 )
 
 DIM_PRODUCT_CATEGORY = TableSpec(
@@ -99,6 +101,7 @@ DIM_PRODUCT_CATEGORY = TableSpec(
         Field("parent_category_name", required=False),
     ),
     short_name="dim_product_cat",
+    cluster_by=("category_code",),
 )
 
 DIM_PRODUCT = TableSpec(
@@ -111,6 +114,7 @@ DIM_PRODUCT = TableSpec(
         Field("unit_price", PRICE),
         Field("unit"),
     ),
+    cluster_by=("product_code",),
 )
 
 BRIDGE_ORDER_GOAT = TableSpec(
@@ -142,7 +146,7 @@ FACT_SALES = TableSpec(
         Field("order_status"),
         _SOURCE_LOADED_ON,
     ),
-    cluster_by=("line_type", "date_key", "order_code"),
+    cluster_by=("date_key", "order_code"),
 )
 
 FACT_RENTAL = TableSpec(

@@ -35,5 +35,6 @@ CLOSE_OF_2024 = date(2024, 12, 31)
 CLOSE_OF_2025 = date(2025, 12, 31)
 REPORTING_DATE = date(2026, 6, 30)
 LOAD_DATE = date(2026, 7, 31)
+DORMANCY_CUTOFF = date(2023, 7, 1)
 HOLDOUT_START = date(2025, 7, 1)
 FORECAST_START = date(2026, 1, 1)

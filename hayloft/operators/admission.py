@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hayloft.operators.constraints import UNKNOWN_PARENT, valid_rows
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import ORPHAN, trace_to_roots
-from hayloft.operators.incremental import insert_if_absent, narrowed_to, unseen
+from hayloft.operators.incremental import MAX_BROADCAST_KEYS, insert_if_absent, narrowed_to, unseen
+from hayloft.operators.skew import unseen_salted
 from hayloft.scratch import materialize
 from hayloft.specs import Field, TableSpec
 
@@ -53,9 +54,10 @@ def refusals(
 
     failed = []
     for field in spec.foreign_keys:
-        orphans = _without_parent(candidates, field.name, stored_values(*field.parent, field.name))
+        parent_keys = stored_values(*field.parent, field.name)
+        orphans = _without_parent(candidates, field.name, parent_keys, batch_size)
         if field in spec.self_references:
-            orphans = _cut_off(orphans, candidates, spec.key, field.name)
+            orphans = _cut_off(orphans, candidates, spec.key, field.name, batch_size)
         failed.append(_because(f"{field.name}: {UNKNOWN_PARENT}", orphans))
     for column in spec.unique_columns:
         outbid = _outbid(candidates, column, stored_values(spec.name, column, column), turns)
@@ -79,16 +81,28 @@ def _because(reason: str, refused: DataFrame) -> DataFrame:
     return refused.select("record_id", F.lit(reason).alias("reason"))
 
 
-def _without_parent(candidates: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    return unseen(candidates.filter(F.col(column).isNotNull()), parent_keys.toDF(column), [column])
+def _without_parent(
+    candidates: DataFrame, column: str, parent_keys: DataFrame, batch_size: int
+) -> DataFrame:
+    """The candidates whose reference is not among the keys, which are narrowed to the batch.
+
+    The rows of a hot value never meet in one task. A small batch has as few keys, which are
+    broadcast. A large one tests each value once per salt and joins the missing ones back.
+    """
+    referring, keys = candidates.filter(F.col(column).isNotNull()), parent_keys.toDF(column)
+    if batch_size <= MAX_BROADCAST_KEYS:
+        return unseen(referring, F.broadcast(keys), [column])
+    return unseen_salted(referring, keys, [column], spread_by="record_id")
 
 
-def _cut_off(unplaced: DataFrame, candidates: DataFrame, key: str, parent: str) -> DataFrame:
+def _cut_off(
+    unplaced: DataFrame, candidates: DataFrame, key: str, parent: str, batch_size: int
+) -> DataFrame:
     """Of the candidates whose parent is not stored, those that lead to no row at all.
 
     A parent may be another candidate, so a refusal passes down to all descendants.
     """
-    if _without_parent(unplaced, parent, candidates.select(key)).isEmpty():
+    if _without_parent(unplaced, parent, candidates.select(key), batch_size).isEmpty():
         return unplaced.limit(0)
     links = candidates.select(key).join(unplaced.select(key, parent), key, "left")
     orphans = trace_to_roots(materialize(links), key, parent).filter(F.col("state") == ORPHAN)

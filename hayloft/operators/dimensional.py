@@ -11,11 +11,13 @@ from hayloft.functions.money import rounded_ratio
 from hayloft.operators.skew import with_group_size
 
 NAME_WIDTH = len("Wednesday")
+DAYS_PER_TASK = 100_000
 
 
 def date_series(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One `full_date` per day, both ends included."""
-    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    days = (last - first).days + 1
+    offsets = spark.range(days, numPartitions=days // DAYS_PER_TASK + 1)
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date"))
 
 

@@ -25,7 +25,10 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Col
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones too: its label `tbl` and its number of `rows`."""
-    return stack(
-        rows.select(F.lit(label).alias("tbl"), F.count("*").alias("rows"))
+    spark = next(iter(tables.values())).sparkSession
+    labels = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("tbl"))
+    marked = [
+        rows.select(F.lit(label).alias("tbl"), F.lit(True).alias("is_row"))
         for label, rows in tables.items()
-    )
+    ]
+    return stack([labels, *marked]).groupBy("tbl").agg(F.count("is_row").alias("rows"))

@@ -5,8 +5,9 @@ number of `rows` that hold it. Values are counted before anything is shuffled or
 much-repeated key costs one row per task.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence, Set
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,15 @@ from hayloft.operators.constraints import UNKNOWN_PARENT, Record, all_faults, fa
 from hayloft.operators.frames import stack
 from hayloft.specs import TableSpec
 
+MISSING = "missing"
+REPEATED = "repeated"
+
 
 def check_primary_key(rows: DataFrame, column: str) -> DataFrame:
     """Key values that are null ('missing') or occur more than once ('repeated')."""
     is_missing = F.col("value").isNull()
     offending = _value_counts(rows, column).filter(is_missing | (F.col("rows") > 1))
-    return _findings(offending, column, F.when(is_missing, "missing").otherwise("repeated"))
+    return _findings(offending, column, F.when(is_missing, MISSING).otherwise(REPEATED))
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -40,25 +44,93 @@ def check_tables(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) ->
     """Check typed tables against all that their specs declare. Sound tables give no rows.
 
     One row per `tbl`, `column_name` and `problem`, with the number of `rows` affected and an
-    `example` value.
+    `example` value. A table is read three times: for its row rules, its keys and its references.
+    The keys of all tables share one shuffle, and so do the references.
     """
-    findings = stack(
-        stack(_table_findings(tables, spec)).withColumn("tbl", F.lit(spec.name)) for spec in specs
-    )
-    return findings.groupBy("tbl", "column_name", "problem").agg(
-        F.sum("rows").alias("rows"), F.min("value").alias("example")
+    specs = list(specs)
+    keys = [(spec.name, name) for spec in specs for name in (spec.key, *spec.unique_columns)]
+    links = {(spec.name, field.name): field.parent for spec in specs for field in spec.foreign_keys}
+    findings = [_row_faults(tables[spec.name], spec) for spec in specs]
+    repeated = _counted_values(tables, keys).filter(F.col("rows") > 1)
+    findings.append(_named(repeated, keys, REPEATED))
+    if links:
+        parents = list(dict.fromkeys(links.values()))
+        parent = F.get(F.lit([parents.index(target) for target in links.values()]), "column")
+        used = _counted_values(tables, list(links)).withColumn("parent", parent)
+        present = _values(tables, parents).withColumnRenamed("column", "parent")
+        dangling = used.join(present, ["parent", "value"], "left_anti")
+        findings.append(_named(dangling, list(links), UNKNOWN_PARENT))
+    return (
+        stack(findings)
+        .groupBy("tbl", "column_name", "problem")
+        .agg(F.sum("rows").alias("rows"), F.min("value").alias("example"))
     )
 
 
-def _table_findings(tables: Mapping[str, DataFrame], spec: TableSpec) -> Iterator[DataFrame]:
+def offending_rows(
+    tables: Mapping[str, DataFrame], spec: TableSpec, columns: Set[str]
+) -> DataFrame:
+    """The rows that break a key or a reference in one of `columns`, each copy on its own.
+
+    Returns `tbl`, the `row` as JSON, and its `offences`, each a `column_name` and a `problem`.
+    """
     rows = tables[spec.name]
+    judged, offences = rows.select(F.struct("*").alias("row")), []
+    for field in (field for field in spec.fields if field.name in columns):
+        value, problem = F.col("row")[field.name], F.col(field.name)
+        if field.parent:
+            table, key = field.parent
+            found = check_foreign_key(rows, field.name, tables[table], key)
+        else:
+            found = check_unique(rows, field.name)
+            problem = F.when(value.isNull(), MISSING).otherwise(problem)
+        found = found.select("value", F.col("problem").alias(field.name))
+        # Null references would all meet in one task, so they travel under a hash of their row.
+        probe = F.coalesce(value.cast("string"), F.xxhash64("row").cast("string"))
+        judged = judged.join(found, (probe == F.col("value")) & value.isNotNull(), "left")
+        judged = judged.drop("value")
+        offences.append(F.struct(F.lit(field.name).alias("column_name"), problem.alias("problem")))
+    broken = F.filter(F.array(*offences), lambda offence: offence["problem"].isNotNull())
+    return judged.select(
+        F.lit(spec.name).alias("tbl"), F.to_json("row").alias("row"), broken.alias("offences")
+    ).filter(F.size("offences") > 0)
+
+
+def _row_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    is_faulty, details = _fault_expressions(spec)
+    labels = F.lit(spec.name).alias("tbl"), F.lit(1).alias("rows")
+    return rows.filter(is_faulty).select(F.inline(details), *labels)
+
+
+@cache
+def _fault_expressions(spec: TableSpec) -> tuple[Column, Column]:
     faults = all_faults(Record.of_columns(spec))
-    faulty = rows.filter(reduce(or_, [fault.found for fault in faults]))
-    yield faulty.select(F.inline(faults_found(faults)), F.lit(1).alias("rows"))
-    for column in (spec.key, *spec.unique_columns):
-        yield check_unique(rows, column)
-    for field in spec.foreign_keys:
-        yield check_foreign_key(rows, field.name, tables[field.parent.table], field.parent.column)
+    return reduce(or_, [fault.found for fault in faults]), faults_found(faults)
+
+
+def _values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """The non-null values of (table, column) pairs as text, from one scan per table.
+
+    `column` is the pair's position.
+    """
+    entries = defaultdict(list)
+    for index, (table, name) in enumerate(columns):
+        value = F.col(name).cast("string").alias("value")
+        entries[table].append(F.struct(F.lit(index).alias("column"), value))
+    listed = stack(tables[name].select(F.inline(F.array(*own))) for name, own in entries.items())
+    return listed.filter(F.col("value").isNotNull())
+
+
+def _counted_values(
+    tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]
+) -> DataFrame:
+    return _values(tables, columns).groupBy("column", "value").agg(F.count("*").alias("rows"))
+
+
+def _named(counts: DataFrame, columns: Sequence[tuple[str, str]], problem: str) -> DataFrame:
+    tables, names = (F.get(F.lit(list(each)), "column") for each in zip(*columns))
+    labels = tables.alias("tbl"), names.alias("column_name"), F.lit(problem).alias("problem")
+    return counts.select(*labels, "value", "rows")
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.operators.incremental import update_from
-from hayloft.operators.sequences import PERIOD, with_neighbours, with_periods
-from hayloft.operators.skew import shuffle_width
-
-# Up to this many extracts, one task sorts all rows of a member.
-MAX_UNSPLIT_EXTRACTS = 20_000
+from hayloft.operators.sequences import with_neighbours
+from hayloft.scratch import materialize
 
 
 def scd2_changes(
@@ -79,25 +76,14 @@ def scd2_merge(
     return expired.unionByName(opened, allowMissingColumns=True)
 
 
-def has_long_histories(extracts: DataFrame, taken_at: str) -> bool:
-    """True if there are so many extracts, as in a log of changes, that one member may be huge."""
-    return extracts.agg(F.approx_count_distinct(taken_at)).first()[0] > MAX_UNSPLIT_EXTRACTS
-
-
-def scd2_history(
-    extracts: DataFrame, key: str, tracked: Sequence[str], taken_at: str, split: bool | None = None
-) -> DataFrame:
+def scd2_history(extracts: DataFrame, key: str, tracked: Sequence[str], taken_at: str) -> DataFrame:
     """All versions that merging the extracts one by one would give, without a merge for each.
 
-    Each version is the row that opened it. Repeated rows collapse before they are shuffled,
-    which leaves a member at most one row per extract. `split` spreads those over many tasks,
-    and by default `has_long_histories` decides whether that is needed.
+    Each version is the row that opened it. Repeated rows collapse before they are shuffled, and
+    the rows of one busy member are spread over many tasks.
     """
-    if split is None:
-        split = has_long_histories(extracts, taken_at)
-    rows = with_periods(extracts, taken_at, max(shuffle_width(extracts), 2)) if split else extracts
     state, day = F.struct(*tracked), F.col(taken_at).cast("date")
-    in_order = with_neighbours(rows.distinct(), key, taken_at, state)
+    in_order = with_neighbours(extracts.distinct(), key, taken_at, state)
     openings = in_order.filter(~state.eqNullSafe(F.col("_previous")))
     validity = {
         "version": F.col("_position").cast("int"),
@@ -106,17 +92,17 @@ def scd2_history(
         "is_current": F.col("_next").isNull(),
     }
     versions = with_neighbours(openings, key, taken_at, day).withColumns(validity)
-    return versions.drop(PERIOD, "_position", "_previous", "_next")
+    return versions.drop("_position", "_previous", "_next")
 
 
 def version_as_of(events: DataFrame, dimension: DataFrame, key: str, day: str) -> DataFrame:
     """Attach to each event the version valid on its `day`, or nulls if there was none.
 
-    An event is compared only with those versions of its own member that cover a day, so never
-    with more versions than there are days. Pass a stored dimension: adaptive execution can then
-    split the events of a hot member over many tasks.
+    Each member and day is resolved once, however many events it has. The answers are stored, so
+    that adaptive execution can split the events of a hot member and day over many tasks.
     """
     covers_a_day = F.col("is_current") | (F.col("valid_from") <= F.col("valid_to"))
-    versions = dimension.filter(covers_a_day).withColumnRenamed(key, "_key")
     is_valid = F.col(day).between(F.col("valid_from"), F.coalesce("valid_to", day))
-    return events.join(versions, (F.col(key) == F.col("_key")) & is_valid, "left").drop("_key")
+    asked = events.select(key, day).distinct()
+    resolved = materialize(asked.join(dimension.filter(covers_a_day), key).filter(is_valid))
+    return events.join(resolved, [key, day], "left")

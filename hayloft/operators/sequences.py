@@ -1,40 +1,27 @@
 """Each key's rows in time order, also where one key has more of them than a task should sort."""
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = "_period"
 
 
-def with_periods(rows: DataFrame, time: str, count: int) -> DataFrame:
-    """Add `PERIOD`, the number of one of `count` stretches of time with about equally many rows."""
-    epoch = F.lit("1970-01-01").cast(rows.schema[time].dataType)
-    timed = rows.withColumn("_instant", F.timestamp_diff("MICROSECOND", epoch, time))
-    cutter = QuantileDiscretizer(
-        numBuckets=count, inputCol="_instant", outputCol=PERIOD, relativeError=0.1 / count
-    )
-    return cutter.fit(timed).transform(timed).drop("_instant")
-
-
 def with_neighbours(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
     """Set each row's `_position` among its key's, from 1, and the `_previous` and `_next` value.
 
-    A key has one row per `time`, and `value` is never null. Rows that went through
-    `with_periods` are sorted period by period, and only one row per key and period is needed
-    to join the ends.
+    A key has one row per `time`, and `value` is never null. Rows are sorted hour by hour, and
+    only one row per key and hour is needed to join the ends.
     """
-    run = [key, PERIOD] if PERIOD in rows.columns else [key]
-    in_run = Window.partitionBy(*run).orderBy(time)
-    position = F.row_number().over(in_run)
-    previous, following = F.lag(value).over(in_run), F.lead(value).over(in_run)
-    if PERIOD in run:
-        rows = rows.join(_seams(rows, key, time, value), run)
-        position = position + F.col("_seam.earlier_rows")
-        previous = F.coalesce(previous, "_seam.previous")
-        following = F.coalesce(following, "_seam.next")
-    neighbours = {"_position": position, "_previous": previous, "_next": following}
-    return rows.withColumns(neighbours).drop("_seam")
+    epoch = F.lit("1970-01-01").cast(rows.schema[time].dataType)
+    rows = rows.withColumn(PERIOD, F.timestamp_diff("HOUR", epoch, time))
+    in_period = Window.partitionBy(key, PERIOD).orderBy(time)
+    neighbours = {
+        "_position": F.row_number().over(in_period) + F.col("_seam.earlier_rows"),
+        "_previous": F.coalesce(F.lag(value).over(in_period), "_seam.previous"),
+        "_next": F.coalesce(F.lead(value).over(in_period), "_seam.next"),
+    }
+    joined = rows.join(_seams(rows, key, time, value), [key, PERIOD])
+    return joined.withColumns(neighbours).drop(PERIOD, "_seam")
 
 
 def _seams(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:

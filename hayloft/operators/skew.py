@@ -21,20 +21,16 @@ def with_group_totals(
     keys: Sequence[str],
     combine: Callable[[Column], Column],
     values: Mapping[str, Column],
-    spread_by: str | None,
+    spread_by: str,
 ) -> DataFrame:
     """Add each `combine(value) over (partition by keys)` without gathering a group in one task.
 
     `combine` is `F.sum`, `F.min` or `F.max`. Each group is salted by a hash of `spread_by`,
     which should differ from row to row. Only the partial results of its salts meet in one
     task, and they return to the rows by key and salt. Rows with a null key are dropped.
-    Pass `None` only for groups that are known to be small.
     """
     group = Window.partitionBy(*keys)
-    if spread_by is None:
-        windowed = {name: combine(value).over(group) for name, value in values.items()}
-        return rows.dropna(subset=list(keys)).withColumns(windowed)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+    salted = _salted(rows, spread_by)
     totals = (
         salted.groupBy(*keys, "_salt")
         .agg(*[combine(value).alias(name) for name, value in values.items()])
@@ -48,6 +44,15 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by:
     return with_group_totals(rows, keys, F.sum, {name: F.lit(1)}, spread_by)
 
 
+def unseen_salted(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """An anti-join that tests each key once per salt and joins the missing ones back."""
+    salted = _salted(rows, spread_by)
+    missing = salted.select(*keys, "_salt").distinct().join(stored, list(keys), "left_anti")
+    return salted.join(missing, [*keys, "_salt"], "left_semi").drop("_salt")
+
+
 def sparse_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join on a key that is mostly null. Rows without a key bypass the shuffle."""
     keyed = rows.filter(F.col(key).isNotNull()).join(dimension, key, "left")
@@ -62,3 +67,7 @@ def optional_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by:
     """
     matches = (F.coalesce(key, spread_by) == F.col("_key")) & F.col(key).isNotNull()
     return rows.join(dimension.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))

@@ -21,13 +21,13 @@ def sales_facts(
     lines: DataFrame,
     headers: DataFrame,
     dim_customer: DataFrame,
-    dim_product: DataFrame,
-    dim_goat: DataFrame,
+    dim_product: DataFrame | None,
+    dim_goat: DataFrame | None,
 ) -> DataFrame:
     """One row per line whose order and customer exist. An unknown item leaves a null key.
 
     The customer is looked up once per order, and the lines meet their orders last, so that
-    the item lookups move narrow rows.
+    the item lookups move narrow rows. Without a dimension, its lookup is skipped.
     """
     orders = headers.join(_customer_keys(dim_customer), "customer_code").select(
         "order_code",
@@ -36,9 +36,16 @@ def sales_facts(
         "payment_method",
         F.col("status").alias("order_status"),
     )
-    products = dim_product.select("product_code", "product_key")
-    items = sparse_lookup(lines, _current_goat_keys(dim_goat), "goat_code")
-    items = optional_lookup(items, products, "product_code", spread_by="order_line_code")
+    no_key = F.lit(None).cast("long")
+    if dim_goat is None:
+        items = lines.withColumn("goat_key", no_key)
+    else:
+        items = sparse_lookup(lines, _current_goat_keys(dim_goat), "goat_code")
+    if dim_product is None:
+        items = items.withColumn("product_key", no_key)
+    else:
+        products = dim_product.select("product_code", "product_key")
+        items = optional_lookup(items, products, "product_code", spread_by="order_line_code")
     sales = items.join(orders, "order_code").withColumn("line_type", line_type())
     return with_generated(sales, ORDER_LINE)
 

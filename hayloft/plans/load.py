@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_parents_first, run_together
@@ -17,16 +17,23 @@ from hayloft.operators.admission import nominate, refusals
 from hayloft.operators.constraints import apply_defaults, invalid_rows, validate, with_generated
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import narrowed_to, unseen
-from hayloft.scratch import materialize
+from hayloft.scratch import materialize, materialize_measured
+from hayloft.sources.csv_files import FILE, Delivery
 from hayloft.sources.quarantine import Quarantine
-from hayloft.sources.staging import stage_records
+from hayloft.sources.staging import stage_messages, stage_records
 from hayloft.sources.tables import Layer
 from hayloft.specs import TableSpec
 
+Tables = Mapping[str, DataFrame]
+
 LOAD_AUDIT = (
     "feed string, records bigint, inserted bigint, skipped bigint, rejected bigint, "
     "rows_after bigint, run_date date"
 )
+FILE_AUDIT = (
+    "delivered_on date, feed string, file_name string, refusal string, lines bigint, "
+    "records bigint, inserted bigint, skipped bigint, rejected bigint, run_date date"
+)
 
 
 def quarantine_of(layer: Layer, spec: TableSpec) -> Quarantine:
@@ -69,8 +76,8 @@ class Batch:
     @classmethod
     def of_staged(cls, layer: Layer, spec: TableSpec, staged: DataFrame) -> "Batch":
         """The batch of these text rows, which are parsed and validated a single time."""
-        checked = materialize(validate(staged, spec))
-        return cls.of_checked(layer, spec, checked, checked.count())
+        checked, measured = materialize_measured(validate(staged, spec), size=F.count("*"))
+        return cls.of_checked(layer, spec, checked, measured["size"])
 
     def refusals(self, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Test the candidates against the layer, or against `parents` that are kept elsewhere."""
@@ -94,7 +101,10 @@ class Batch:
 
     def load(self, run_date: date, parents: Mapping[str, DataFrame] | None = None) -> "Outcome":
         """Append the candidates that pass, and quarantine the rest with the invalid records."""
-        refused = materialize(self.refusals(parents))
+        refused, measured = materialize_measured(self.refusals(parents), size=F.count("*"))
+        if not measured["size"]:
+            # The optimizer drops every join against a table that it knows to be empty.
+            refused = refused.limit(0)
         rejected = stack([invalid_rows(self.checked), self.with_raw_text(refused)])
         inserted = self.store(unseen(self.candidates, refused, ["record_id"]), rejected, run_date)
         return Outcome(self, inserted, refused, self.layer[self.spec.name].read())
@@ -109,39 +119,113 @@ class Outcome:
     refused: DataFrame
     table_after: DataFrame
 
-    def audit(self) -> DataFrame:
-        """One row that accounts for every record as inserted, skipped or rejected."""
+    def tallies(self) -> DataFrame:
+        """One row, with its `feed` and `kind`, for each thing that the audit counts."""
         counted = (
-            ("inserted", self.inserted),
-            ("rejected", invalid_rows(self.batch.checked)),
-            ("rejected", self.refused),
-            ("rows_after", self.table_after),
+            (self.batch.checked, _validity()),
+            (self.inserted, F.lit("inserted")),
+            (self.refused, F.lit("refused")),
+            (self.table_after, F.lit("stored")),
         )
-        kinds = stack(rows.select(F.lit(kind).alias("kind")) for kind, rows in counted)
-        counts = kinds.agg(*[F.count_if(F.col("kind") == k).alias(k) for k in dict(counted)])
-        return counts.withColumns(
-            {
-                "feed": F.lit(self.batch.spec.name),
-                "records": F.lit(self.batch.size),
-                "skipped": self.batch.size - F.col("inserted") - F.col("rejected"),
-            }
+        kinds = stack(rows.select(kind.alias("kind")) for rows, kind in counted)
+        return kinds.withColumn("feed", F.lit(self.batch.spec.name))
+
+    def tallies_by_file(self) -> DataFrame:
+        """Like `tallies` for the records alone, each with the file that it came in."""
+        checked = self.batch.checked
+        accepted = unseen(self.batch.candidates, self.refused, ["record_id"])
+        fates = stack(
+            rows.select("record_id", F.lit(kind).alias("kind"))
+            for rows, kind in ((accepted, "inserted"), (self.refused, "refused"))
         )
+        decided = checked.join(fates, "record_id").select(*FILE, "kind")
+        return stack([checked.select(*FILE, _validity().alias("kind")), decided])
 
 
 def load_feeds(
-    layer: Layer, records: DataFrame, run_date: date, initial: Mapping[str, DataFrame] | None = None
+    layer: Layer, records: DataFrame, run_date: date, initial: Tables | None = None
 ) -> DataFrame:
     """Load the delivered lines of all eight feeds, parents first; record and return the audit.
 
     A table that does not exist yet starts from its `initial` rows, if those are given.
     """
+    outcomes = _load(layer, partial(stage_records, records), run_date, initial)
+    return record_audit(layer, outcomes, run_date)
+
 
-    def prepare(spec: TableSpec) -> Callable[[], DataFrame]:
+def load_files(
+    layer: Layer, delivery: Delivery, run_date: date, initial: Tables | None = None
+) -> DataFrame:
+    """Like `load_feeds`, but the audit returned accounts for each file, refused ones too."""
+    outcomes = _load(layer, partial(stage_records, delivery.records), run_date, initial)
+    record_audit(layer, outcomes, run_date)
+    counts = stack(outcome.tallies_by_file() for outcome in outcomes).groupBy(*FILE).agg(*_counts())
+    audit = delivery.files.join(counts, FILE, "left").fillna(0)
+    dated = audit.withColumn("run_date", F.lit(run_date))
+    return layer.side_table("audit/files", FILE_AUDIT).append(dated)
+
+
+def load_messages(
+    layer: Layer,
+    feeds: Mapping[str, Sequence[DataFrame]],
+    run_date: date,
+    initial: Tables | None = None,
+) -> list[Outcome]:
+    """Like `load_feeds` for rows that are already split into text columns and have a `row_id`.
+
+    A table may have several feeds, which load as one batch. Each may omit columns with a default.
+    """
+    staged = {
+        name: stack(stage_messages(rows, layer.specs[name], run_date) for rows in sources)
+        for name, sources in feeds.items()
+    }
+    specs = [spec for spec in TABLES if spec.name in staged]
+    if initial:
+        import_tables(layer, initial)
+    outcomes = _load(layer, lambda spec: staged[spec.name], run_date, None, specs)
+    record_audit(layer, outcomes, run_date)
+    return outcomes
+
+
+def _load(
+    layer: Layer,
+    stage: Callable[[TableSpec], DataFrame],
+    run_date: date,
+    initial: Tables | None,
+    specs: Sequence[TableSpec] = TABLES,
+) -> list[Outcome]:
+    def prepare(spec: TableSpec) -> Callable[[], Outcome]:
         if initial:
             import_tables(layer, initial, [spec])
-        batch = Batch.of_staged(layer, spec, stage_records(records, spec))
-        return lambda: batch.load(run_date).audit()
+        return partial(Batch.of_staged(layer, spec, stage(spec)).load, run_date)
 
-    audit = stack(run_parents_first(layer.spark, TABLES, prepare))
-    dated = audit.withColumn("run_date", F.lit(run_date))
-    return layer.side_table("audit/loads", LOAD_AUDIT).append(dated)
+    return run_parents_first(layer.spark, specs, prepare)
+
+
+def record_audit(layer: Layer, outcomes: Sequence[Outcome], run_date: date) -> DataFrame:
+    """Store and return, per feed, how many records were inserted, skipped and rejected."""
+    names = F.lit([outcome.batch.spec.name for outcome in outcomes])
+    feeds = layer.spark.range(1, numPartitions=1).select(F.explode(names).alias("feed"))
+    audit = (
+        stack([feeds, *(outcome.tallies() for outcome in outcomes)])
+        .groupBy("feed")
+        .agg(*_counts(), _count_of("stored").alias("rows_after"), F.lit(run_date).alias("run_date"))
+    )
+    return layer.side_table("audit/loads", LOAD_AUDIT).append(audit)
+
+
+def _counts() -> list[Column]:
+    return [
+        _count_of("valid", "invalid").alias("records"),
+        _count_of("inserted").alias("inserted"),
+        (_count_of("valid") - _count_of("inserted", "refused")).alias("skipped"),
+        _count_of("invalid", "refused").alias("rejected"),
+    ]
+
+
+def _count_of(*kinds: str) -> Column:
+    return F.count_if(F.col("kind").isin(*kinds))
+
+
+def _validity() -> Column:
+    return F.when(F.col("reason").isNull(), "valid").otherwise("invalid")

@@ -16,10 +16,15 @@ from hayloft.operators.constraints import (
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import last_per_key, narrowed_to, unseen, update_from
 from hayloft.plans.load import quarantine_of
-from hayloft.scratch import materialize
+from hayloft.scratch import Workspace, materialize
 from hayloft.sources.staging import stage_messages
 from hayloft.sources.tables import Layer
 
+RESTATEMENTS = (
+    "sales_key bigint, order_line_code string, order_code string, old_status string, "
+    "new_status string, record_id bigint, sent_at timestamp_ntz"
+)
+
 
 def latest_messages(checked: DataFrame) -> DataFrame:
     """Each order's valid message that was sent last; of equals, the one that arrived last."""
@@ -31,12 +36,13 @@ def merge_orders(
 ) -> DataFrame:
     """Upsert order messages: a stored order takes only the new status, a new one is inserted.
 
-    Invalid messages and new orders of unknown customers go to quarantine. Returns the
-    `order_code` of each changed order and its `action`, 'updated' or 'inserted'.
+    Only the files that hold an updated order are written again. Invalid messages and new orders
+    of unknown customers go to quarantine. Returns the `order_code` of each changed order and its
+    `action`, 'updated' or 'inserted'.
     """
     table = layer[ORDER_HEADER.name]
     stored = table.read()
-    checked = materialize(validate(stage_messages(messages, ORDER_HEADER), ORDER_HEADER))
+    checked = materialize(validate(stage_messages(messages, ORDER_HEADER, run_date), ORDER_HEADER))
     mentioned = narrowed_to(stored, checked, "order_code", checked.count())
     stored_status = mentioned.select("order_code", F.col("status").alias("stored_status"))
     changes = materialize(
@@ -55,13 +61,45 @@ def merge_orders(
     quarantine_of(layer, ORDER_HEADER).add(stack([invalid_rows(checked), refused]))
 
     added = apply_defaults(inserts, ORDER_HEADER.fields, run_date)
-    if updates.isEmpty():
-        table.append(added)
-    else:
-        new_status = {"status": F.col("source.status")}
-        updated = update_from(stored, updates, "order_code", F.lit(True), new_status)
-        table.replace(stack([updated, added]))
+    table.rewrite(
+        lambda rows: rows.join(updates, "order_code", "left_semi"),
+        lambda rows: stack([_with_status(rows, updates, "status"), added]),
+    )
     return stack(
         rows.select("order_code", F.lit(action).alias("action"))
         for action, rows in (("updated", updates), ("inserted", inserts))
     )
+
+
+def restate_sales(warehouse: Layer, messages: DataFrame, run_date: date) -> DataFrame:
+    """Give the stored sales facts of each order the status of its latest valid message.
+
+    No key or other column changes, and only files with a changed fact are written again. Invalid
+    messages go to quarantine. Returns the log of all restated facts, which is written first and
+    takes each change once, so that a restart completes a stopped run.
+    """
+    facts, log = warehouse["fact_sales"], warehouse.side_table("audit/restatements", RESTATEMENTS)
+    with Workspace(warehouse.spark) as work:
+        staged = stage_messages(messages, ORDER_HEADER, run_date)
+        checked = work.keep(validate(staged, ORDER_HEADER))
+        quarantine_of(warehouse, ORDER_HEADER).add(invalid_rows(checked))
+        latest = latest_messages(checked).select("order_code", "status", "record_id", "sent_at")
+        latest = work.keep(latest)
+        size = latest.count()
+
+        def outdated(rows: DataFrame) -> DataFrame:
+            mentioned = narrowed_to(rows, latest, "order_code", size).join(latest, "order_code")
+            return mentioned.filter(F.col("order_status") != F.col("status"))
+
+        names = {"order_status": "old_status", "status": "new_status"}
+        changes = outdated(facts.read()).withColumnsRenamed(names).select(*log.schema.names)
+        changes = work.keep(changes)
+        if not changes.isEmpty():
+            log.append(unseen(changes, log.read(), ["sales_key", "record_id", "sent_at"]))
+            facts.rewrite(outdated, lambda rows: _with_status(rows, latest, "order_status"))
+    return log.read()
+
+
+def _with_status(rows: DataFrame, statuses: DataFrame, column: str) -> DataFrame:
+    source = statuses.select("order_code", "status")
+    return update_from(rows, source, "order_code", F.lit(True), {column: F.col("source.status")})

@@ -1,5 +1,6 @@
 """Writing the ten standard reports, with control totals to reconcile them by."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -7,13 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hayloft.concurrency import run_together
 from hayloft.functions.money import money_sum
 from hayloft.operators.frames import stack
+from hayloft.plans.release import release, released_tables
 from hayloft.reports import dimensional, operational
-from hayloft.sources.tables import Layer, ParquetTable
+from hayloft.sources.filesystem import exists, literal_path, move
+from hayloft.sources.tables import Layer
 
 
 class Report(NamedTuple):
@@ -24,15 +26,15 @@ class Report(NamedTuple):
 
 
 def standard_reports(
-    source: Mapping[str, DataFrame], warehouse: Layer, run_date: date
+    source: Mapping[str, DataFrame], warehouse: Mapping[str, DataFrame], run_date: date
 ) -> dict[str, Report]:
     """Five reports on the operational tables in `source` and five on the warehouse."""
     goat, breed, customer = source["goat"], source["breed"], source["shop_customer"]
     product, category = source["product"], source["product_category"]
     headers, lines, rental = source["order_header"], source["order_line"], source["rental"]
-    sales, rentals, days = warehouse.read("fact_sales", "fact_rental", "dim_date")
-    breeds, goats, customers = warehouse.read("dim_breed", "dim_goat", "dim_customer")
-    products, categories = warehouse.read("dim_product", "dim_product_category")
+    sales, rentals, days = map(warehouse.get, ("fact_sales", "fact_rental", "dim_date"))
+    breeds, goats, customers = map(warehouse.get, ("dim_breed", "dim_goat", "dim_customer"))
+    products, categories = map(warehouse.get, ("dim_product", "dim_product_category"))
     return {
         "available_inventory": Report(operational.available_inventory(goat, breed, run_date), None),
         "customer_spend": Report(
@@ -66,7 +68,8 @@ def publish(
 ) -> DataFrame:
     """Replace each report in its own folder, and return control totals read back from them.
 
-    The control totals are written last, so their presence means that all ten are complete.
+    The warehouse must pass its release first. The control totals are written last, so their
+    presence means that all ten are complete.
     """
 
     def write(name: str, report: Report) -> DataFrame:
@@ -76,19 +79,29 @@ def publish(
             money_sum(report.control_column or F.lit(0)).alias("control_total"),
         )
 
-    reports = standard_reports(source, warehouse, run_date)
+    release(warehouse)
+    reports = standard_reports(source, released_tables(warehouse), run_date)
     totals = run_together(warehouse.spark, [partial(write, *named) for named in reports.items()])
     return write_report(stack(totals), reports_dir, "control_totals")
 
 
 def write_report(rows: DataFrame, reports_dir: str, name: str) -> DataFrame:
-    """Replace one report and return it as written."""
-    return ParquetTable(rows.sparkSession, f"{reports_dir}/{name}", rows.schema).replace(rows)
+    """Replace one report and return it as written. Its folder is plain Parquet of one edition.
+
+    The new edition is finished beside the reports and then takes the place of the old one, which
+    is kept under `<reports_dir>_editions`. So a failed write leaves the old edition readable.
+    """
+    spark, folder = rows.sparkSession, f"{reports_dir}/{name}"
+    edition = f"{reports_dir}_editions/{name}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{edition}-draft")
+    if exists(spark, folder):
+        move(spark, folder, f"{edition}-earlier")
+    move(spark, f"{edition}-draft", folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
     """The latest complete edition of a report."""
-    folders = ParquetTable(spark, f"{reports_dir}/{name}", StructType()).live_folders()
-    if not folders:
+    if not exists(spark, f"{reports_dir}/{name}"):
         raise FileNotFoundError(f"No report named {name} has been published in {reports_dir}.")
-    return spark.read.parquet(*folders)
+    return spark.read.parquet(literal_path(f"{reports_dir}/{name}"))

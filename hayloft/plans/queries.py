@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
 from hayloft.model import operational as model
-from hayloft.model.periods import LOAD_DATE, REPORTING_DATE
+from hayloft.model.periods import DORMANCY_CUTOFF, LOAD_DATE, REPORTING_DATE
+from hayloft.model.sales import is_live
 from hayloft.operators.frames import stack
 from hayloft.operators.skew import optional_lookup, sparse_lookup
-from hayloft.plans.audit import record_row_counts, verify
+from hayloft.plans.audit import record_row_counts
+from hayloft.plans.erasure import erase_dormant
 from hayloft.plans.load import Batch, import_tables, load_feeds
-from hayloft.plans.order_updates import merge_orders
+from hayloft.plans.order_updates import merge_orders, restate_sales
 from hayloft.plans.publish import publish, write_report
+from hayloft.plans.release import release
 from hayloft.plans.staging_tables import write_staging_tables
 from hayloft.plans.store import Store, build_tables
 from hayloft.plans.strict_load import load_deliveries_strictly
@@ -130,7 +133,7 @@ def load_order_line(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _batch_of_messages(data: Dataset, layer: Layer, spec: TableSpec) -> Batch:
     import_tables(layer, data, [spec])
-    return Batch.of_staged(layer, spec, stage_messages(data[f"stg_{spec.name}"], spec))
+    return Batch.of_staged(layer, spec, stage_messages(data[f"stg_{spec.name}"], spec, LOAD_DATE))
 
 
 def merge_order_status(
@@ -153,7 +156,7 @@ def build_warehouse(
     """Build all nine warehouse tables, check their keys and references, and count their rows."""
     warehouse = Store(spark, output_dir).warehouse
     Refresh(warehouse, Dataset(spark, data_dir), run_date).run()
-    audits = [partial(record_row_counts, warehouse, run_date), partial(verify, warehouse)]
+    audits = [partial(record_row_counts, warehouse, run_date), partial(release, warehouse)]
     return run_together(spark, audits)[0]
 
 
@@ -222,6 +225,29 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     )
 
 
+def restate_fact_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
+    """Every sales fact after taking over the order messages' statuses, and what that did to it."""
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    (before,) = build_tables(spark, data_dir, "fact_sales", output_dir=store.root)
+    restate_sales(store.warehouse, data["stg_order_header"], run_date)
+    before = before.select("order_line_code", "sales_key", "order_status")
+    before = before.toDF("order_line_code", "key_before", "status_before")
+    direction = is_live("order_status").cast("int") - is_live("status_before").cast("int")
+    return before.join(store.warehouse["fact_sales"].read(), "order_line_code").select(
+        "order_line_code",
+        "order_code",
+        "key_before",
+        "sales_key",
+        "date_key",
+        "line_total",
+        "status_before",
+        "order_status",
+        (direction * F.zeroifnull("line_total")).cast(model.TOTAL).alias("revenue_change"),
+    )
+
+
 def fact_rental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rental fact, showing the codes that its dimension keys lead to."""
     rentals, customers, goats = build_tables(
@@ -260,9 +286,13 @@ def bridge_order_goat(
 def dim_goat_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every version of every goat, rebuilt from all archived extracts."""
+    """Every version of every goat, rebuilt from all archived extracts.
+
+    Breeds are read only for a lasting warehouse, whose versions need their breed keys.
+    """
     data, warehouse = Dataset(spark, data_dir), Store(spark, output_dir).warehouse
-    Refresh(warehouse, data, REPORTING_DATE).run(["dim_breed"])
+    if output_dir:
+        Refresh(warehouse, data, REPORTING_DATE).run(["dim_breed"])
     return backfill_goats(warehouse, data["goat_snapshot"]).drop("goat_key", "breed_key")
 
 
@@ -287,3 +317,25 @@ def files_to_reports(
     store.refresh(run_date)
     revenue = monthly_fact_revenue(*store.warehouse.read("fact_sales", "fact_rental", "dim_date"))
     return write_report(revenue, store.reports_dir, "monthly_fact_revenue").orderBy("month")
+
+
+def erase_dormant_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DORMANCY_CUTOFF,
+) -> DataFrame:
+    """Every customer after erasing those inactive since before `cutoff` from copies of the data."""
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    import_tables(store.operational, data, [model.CUSTOMER])
+    if not store.archive.exists():
+        store.archive.replace(data["csv_record"])
+    Refresh(store.warehouse, store.operational.read_all(), REPORTING_DATE).run(["dim_customer"])
+    outcome = erase_dormant(store, cutoff, activity=data).customers
+    cities = store.warehouse["dim_customer"].read().select("customer_code", "city")
+    contact = ["email", "first_name", "last_name", "phone", "address", "city"]
+    return (
+        outcome.join(store.operational["shop_customer"].read(), "customer_code")
+        .join(cities, "customer_code")
+        .select("customer_code", "last_active", "erased", *contact, "records_removed")
+    )

@@ -6,10 +6,12 @@ real warehouse.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hayloft.concurrency import run_together
 from hayloft.model import dimensional
 from hayloft.model.operational import GOAT
 from hayloft.model.periods import CLOSE_OF_2024, CLOSE_OF_2025, REPORTING_DATE
@@ -18,8 +20,10 @@ from hayloft.operators.incremental import assign_keys, unseen
 from hayloft.operators.skew import sparse_lookup
 from hayloft.plans.audit import record_row_counts
 from hayloft.plans.load import import_tables
+from hayloft.plans.publish import write_report
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh
+from hayloft.quality.differences import differing_rows, differing_values
 from hayloft.quality.warehouse import misweighted_orders
 from hayloft.sources.dataset import Dataset, DatasetAsOf
 from hayloft.sources.tables import Layer
@@ -51,6 +55,17 @@ def refresh_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select("goat_code", "valid_from", "valid_to", "sales_lines", "rentals")
 
 
+def diff_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a full rebuild would change in a warehouse refreshed since the 2024 close."""
+    past, present = _two_runs(spark, data_dir, CLOSE_OF_2024)
+    rebuilt = Store(spark)
+    rebuild = Refresh(rebuilt.warehouse, present.source, REPORTING_DATE)
+    run_together(spark, [past.run, partial(rebuild.run_once, rebuilt.warehouse.specs)])
+    present.run()
+    values = differing_values(present.warehouse.read_all(), rebuilt.warehouse.read_all())
+    return differing_rows(write_report(values, rebuilt.reports_dir, "differences"))
+
+
 def dim_goat_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goat versions after merging today's goats into the dimension of the 2025 close."""
     past, present = _two_runs(spark, data_dir, CLOSE_OF_2025)
@@ -130,13 +145,12 @@ def reset_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _two_runs(
-    spark: SparkSession, data_dir: str, close: date, *, require_breed: bool = True
+    spark: SparkSession, data_dir: str, close: date, without: tuple[str, ...] = ()
 ) -> tuple[Refresh, Refresh]:
     warehouse = Store(spark).warehouse
     sources = {close: DatasetAsOf(spark, data_dir, close), REPORTING_DATE: Dataset(spark, data_dir)}
     past, present = (
-        Refresh(warehouse, source, day, require_breed=require_breed)
-        for day, source in sources.items()
+        Refresh(warehouse, source, day, without=without) for day, source in sources.items()
     )
     return past, present
 
@@ -145,7 +159,7 @@ def _load_twice(
     spark: SparkSession, data_dir: str, table: str
 ) -> tuple[DataFrame, DataFrame, Column]:
     """Returns the table after both runs, the goat versions, and the run that added each row."""
-    past, present = _two_runs(spark, data_dir, CLOSE_OF_2024, require_breed=False)
+    past, present = _two_runs(spark, data_dir, CLOSE_OF_2024, without=("dim_breed", "dim_product"))
     warehouse, key = past.warehouse, past.warehouse.specs[table].key
     past.run([table])
     run = F.when(F.col(key) <= warehouse[table].highest(key), 1).otherwise(2)

@@ -324,3 +324,69 @@ WITH sizes AS (
 )
 SELECT 1 AS step, tbl, layer, size AS "rows" FROM sizes
 UNION ALL SELECT 2, tbl, layer, 0 FROM sizes"""
+
+RESTATE_FACT_SALES = f"""
+WITH {VALID_MESSAGES}
+SELECT order_line_code, order_code, date_key, line_total, facts.order_status AS status_before,
+    coalesce(status, status_before) AS order_status,
+    coalesce(CASE WHEN status = status_before THEN 0 WHEN status = 'cancelled' THEN -line_total
+                  WHEN status <> 'cancelled' AND status_before = 'cancelled' THEN line_total
+             END, 0)::DECIMAL(12, 2) AS revenue_change
+FROM ({FACT_SALES}) AS facts LEFT JOIN latest_orders USING (order_code)"""
+
+ERASE_DORMANT_CUSTOMERS = rf"""
+WITH {WAREHOUSE},
+judged AS (
+    SELECT *, greatest(
+        registration_date,
+        (SELECT max(order_date) FROM order_header WHERE customer_code = c.customer_code),
+        (SELECT max(greatest(rental_date, return_date)) FROM rental
+         WHERE customer_code = c.customer_code)
+    ) AS last_active FROM accounts AS c
+)
+SELECT customer_code, last_active, last_active < '2023-07-01' AS erased,
+    IF(erased, customer_code || '@erased.invalid', email) AS email,
+    IF(erased, '', first_name) AS first_name, IF(erased, '', last_name) AS last_name,
+    IF(erased, NULL, phone) AS phone, IF(erased, NULL, address) AS address,
+    IF(erased, NULL, city) AS city,
+    (SELECT count(*) FROM csv_record
+     WHERE last_active < '2023-07-01' AND feed = 'shop_customer' AND line_no <> 1 AND (
+        starts_with(raw_text, '"' || replace(customer_code, '"', '""') || '",')
+        OR starts_with(raw_text, customer_code || ',')
+            AND regexp_full_match(customer_code, '[^,"\r\n]+'))) AS records_removed
+FROM judged"""
+
+_GOAT_CHANGES = ", ".join(
+    f"IF(was.{name} IS DISTINCT FROM now.{name}, '{name}', NULL)"
+    for name in "available birth_date breed_code color gender health_status name".split()
+)
+
+# The insert-only dimensions see the same rows in both warehouses, and so cannot differ.
+DIFF_WAREHOUSES = f"""
+WITH {_two_runs("2024-12-31", require_breed=True)},
+old_goats AS (
+    SELECT order_code, list_sort(list((goat_code, {_WEIGHT}))) AS goats
+    FROM (SELECT *, count(*) OVER (PARTITION BY order_code, run) AS sharing FROM loaded_bridge)
+    GROUP BY 1
+),
+new_goats AS (
+    SELECT order_code, list_sort(list((goat_code, weight_factor))) AS goats
+    FROM ({BRIDGE_ORDER_GOAT}) GROUP BY 1
+),
+paired (tbl, old_code, new_code, columns) AS (
+    SELECT 'dim_goat', was.goat_code, now.goat_code, [{_GOAT_CHANGES}]
+    FROM (FROM versions WHERE valid_to IS NULL) AS was FULL JOIN herd AS now USING (goat_code)
+    UNION ALL SELECT 'bridge_order_goat', was.order_code, now.order_code,
+        [IF(was.goats <> now.goats, 'goats', NULL)]
+    FROM old_goats AS was FULL JOIN new_goats AS now USING (order_code)
+    UNION ALL SELECT 'fact_sales', order_line_code, order_line_code,
+        [IF((valid_from IS NULL) <> (herd.goat_code IS NULL), 'goat_code', NULL)]
+    FROM loaded_sales LEFT JOIN herd USING (goat_code)
+    UNION ALL SELECT 'fact_rental', was.rental_code, now.rental_code, []
+    FROM loaded_rentals AS was FULL JOIN rental_facts AS now USING (rental_code)
+)
+SELECT tbl, coalesce(old_code, new_code) AS code,
+    CASE WHEN old_code IS NULL THEN 'only_new' WHEN new_code IS NULL THEN 'only_old'
+         ELSE 'changed' END AS change,
+    IF(change = 'changed', [c FOR c IN columns IF c IS NOT NULL], []) AS changed_columns
+FROM paired WHERE change <> 'changed' OR len(changed_columns) > 0"""

@@ -1,6 +1,6 @@
 """A store: one folder that holds the operational layer, the warehouse and the reports."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,15 @@ from hayloft.model import dimensional, operational
 from hayloft.model.periods import CALENDAR, REPORTING_DATE, Calendar
 from hayloft.operators.frames import stack
 from hayloft.plans.audit import record_row_counts
+from hayloft.plans.compaction import FILE_BYTES, compact
 from hayloft.plans.load import load_feeds, quarantine_of
 from hayloft.plans.publish import publish, read_report
+from hayloft.plans.release import release
 from hayloft.plans.strict_load import load_deliveries_strictly
 from hayloft.plans.warehouse import Refresh
 from hayloft.scratch import scratch_folder
-from hayloft.sources.dataset import Dataset
-from hayloft.sources.tables import Layer
+from hayloft.sources.dataset import SCHEMAS, Dataset
+from hayloft.sources.tables import Layer, ParquetTable
 
 
 class Store:
@@ -28,6 +30,7 @@ class Store:
         self.root = root or scratch_folder(spark, "store")
         self.operational = Layer(spark, f"{self.root}/operational", operational.TABLES)
         self.warehouse = Layer(spark, f"{self.root}/warehouse", dimensional.TABLES)
+        self.archive = ParquetTable(spark, f"{self.root}/archive", SCHEMAS["csv_record"])
         self.reports_dir = f"{self.root}/reports"
 
     def load(
@@ -48,14 +51,24 @@ class Store:
         return audit
 
     def refresh(self, run_date: date, calendar: Calendar = CALENDAR) -> DataFrame:
-        """Bring the warehouse up to date and return the size of each of its tables."""
+        """Bring the warehouse up to date, release it, and return the size of each table."""
         Refresh(self.warehouse, self.operational.read_all(), run_date, calendar).run()
+        release(self.warehouse)
         return record_row_counts(self.warehouse, run_date)
 
     def publish(self, run_date: date) -> DataFrame:
         """Write the ten standard reports and return their control totals."""
         return publish(self.operational.read_all(), self.warehouse, self.reports_dir, run_date)
 
+    def compact(self, layer: Layer, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Compact one of the two layers, discard what this run replaced, and return the audit."""
+        audit = compact(layer, file_bytes)
+        if layer is self.warehouse:
+            release(layer)
+        for name in layer.specs:
+            layer[name].discard_superseded()
+        return audit
+
     def report(self, name: str) -> DataFrame:
         """Read back a published report, or the `control_totals`."""
         return read_report(self.warehouse.spark, self.reports_dir, name)
@@ -80,3 +93,12 @@ def build_tables(
     warehouse = Store(spark, output_dir).warehouse
     Refresh(warehouse, Dataset(spark, data_dir), REPORTING_DATE).run(names)
     return warehouse.read(*names)
+
+
+def scratch_tables(
+    spark: SparkSession, data_dir: str, *names: str, without: Collection[str] = ()
+) -> list[DataFrame]:
+    """Like `build_tables` for a single report, `without` the dimensions that it never reads."""
+    warehouse = Store(spark).warehouse
+    Refresh(warehouse, Dataset(spark, data_dir), REPORTING_DATE, without=without).run_once(names)
+    return warehouse.read(*names)

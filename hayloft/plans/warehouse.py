@@ -6,7 +6,7 @@ that they were first loaded with.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,18 +17,24 @@ from pyspark.sql import functions as F
 from hayloft.concurrency import run_parents_first, run_together
 from hayloft.functions.text import city_of
 from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
+from hayloft.model.operational import ORDER_LINE, RENTAL
 from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import with_parent_label
 from hayloft.operators.incremental import assign_keys, narrowed_to, unseen, unseen_by_day
-from hayloft.operators.scd2 import scd2_changes, scd2_history, scd2_merge
+from hayloft.operators.scd2 import scd2_changes, scd2_expire, scd2_history, scd2_open
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
-from hayloft.scratch import materialize
-from hayloft.sources.tables import Layer, ParquetTable
+from hayloft.plans.progress import DAY, Fingerprints, Progress, daily_fingerprints
+from hayloft.scratch import Workspace
+from hayloft.sources.dataset import SCHEMAS
+from hayloft.sources.tables import Layer, ParquetTable, Step
+from hayloft.specs import TableSpec
 
 logger = logging.getLogger(__name__)
 
+SOURCES = {"bridge_order_goat": ORDER_LINE, "fact_sales": ORDER_LINE, "fact_rental": RENTAL}
+
 
 def outside_calendar(warehouse: Layer, fact: str) -> ParquetTable:
     """The lines or rentals that the last run held back from `fact` because of their dates.
@@ -54,37 +60,68 @@ def covering_calendar(source: Mapping[str, DataFrame], at_least: Calendar = CALE
 class Refresh:
     """One run that brings `warehouse` up to date with the operational tables in `source`.
 
-    With `require_breed` off, a goat of an unknown breed gets a version with a null
-    `breed_key` instead of being left out.
+    A scratch warehouse may do `without` dimensions that nobody will read. Their sources are not
+    needed, their keys stay null, and no goat is left out for its breed. A lasting warehouse must
+    have them all, because stored rows never get their keys later.
     """
 
     warehouse: Layer
     source: Mapping[str, DataFrame]
     run_date: date
     calendar: Calendar = CALENDAR
-    require_breed: bool = True
+    without: Collection[str] = ()
 
     def run(self, tables: Collection[str] | None = None) -> None:
-        """Refresh all tables, or just `tables` and the dimensions that they refer to."""
-        stored_days = self._stored_calendar()
+        """Refresh all tables, or just `tables` and the dimensions that they refer to.
+
+        The cost follows the new rows: sources are compared by daily fingerprints, rows that were
+        held back are retried from their own table, and a fact is read only where they touch it.
+        """
+        wanted = self._with_dimensions(self.warehouse.specs if tables is None else tables)
+        sources = list({SOURCES[name] for name in wanted & SOURCES.keys()})
+        scans = [partial(daily_fingerprints, self.source[spec.name], spec.key) for spec in sources]
+        stored_days, *found = run_together(self.warehouse.spark, [self._stored_calendar, *scans])
+        lines, rentals = map(dict(zip(sources, found)).get, (ORDER_LINE, RENTAL))
         # The calendar only ever grows, and it has no gaps.
         days = self.calendar.spanning(stored_days or self.calendar)
-        steps = {
-            "dim_date": [] if days == stored_days else [partial(self._dates, days)],
-            "dim_breed": [self._breeds],
-            "dim_goat": [self._goats],
-            "dim_customer": [self._customers],
-            "dim_product_category": [self._categories],
-            "dim_product": [self._products],
-            "bridge_order_goat": [self._bridge],
-            "fact_sales": [partial(self._sales, days)],
-            "fact_rental": [partial(self._rentals, days), partial(self._undated_rentals, days)],
+        self._build(
+            wanted - {"dim_date"} if days == stored_days else wanted,
+            dim_date=partial(self._dates, days),
+            bridge_order_goat=partial(self._extend_bridge, lines),
+            fact_sales=partial(self._extend_sales, days, lines),
+            fact_rental=partial(self._extend_rentals, days, rentals),
+        )
+
+    def run_once(self, tables: Collection[str]) -> None:
+        """Like `run` on an empty warehouse, but without noting anything down for a later run."""
+        days = self.calendar
+
+        def sales() -> None:
+            lines, headers = self.source["order_line"], self.source["order_header"]
+            self._append("fact_sales", self._sales(days, headers, lines))
+
+        def rentals() -> None:
+            self._append("fact_rental", self._rentals(days, self.source["rental"]))
+
+        self._build(
+            self._with_dimensions(tables),
+            dim_date=partial(self._dates, days),
+            bridge_order_goat=lambda: self._bridge(self.source["order_line"]),
+            fact_sales=sales,
+            fact_rental=rentals,
+        )
+
+    def _build(self, wanted: Collection[str], **steps: Callable[[], None]) -> None:
+        steps |= {
+            "dim_breed": self._breeds,
+            "dim_goat": self._goats,
+            "dim_customer": self._customers,
+            "dim_product_category": self._categories,
+            "dim_product": self._products,
         }
-        spark = self.warehouse.spark
-        wanted = self._with_dimensions(steps if tables is None else tables)
         logger.info("Refreshing %s", sorted(wanted))
         specs = [spec for spec in self.warehouse.specs.values() if spec.name in wanted]
-        run_parents_first(spark, specs, lambda spec: partial(run_together, spark, steps[spec.name]))
+        run_parents_first(self.warehouse.spark, specs, lambda spec: steps[spec.name])
 
     def _stored_calendar(self) -> Calendar | None:
         table = self.warehouse["dim_date"]
@@ -96,6 +133,7 @@ class Refresh:
     def _with_dimensions(self, tables: Collection[str]) -> set[str]:
         specs = self.warehouse.specs
         parents = {parent for name in tables for parent in specs[name].parent_tables}
+        parents -= set(self.without)
         return set(tables) | (self._with_dimensions(parents) if parents else set())
 
     def _dates(self, days: Calendar) -> None:
@@ -126,68 +164,106 @@ class Refresh:
         self._append("dim_product", products.join(categories, "category_code"))
 
     def _goats(self) -> None:
-        table = self.warehouse["dim_goat"]
+        table, versioning = self.warehouse["dim_goat"], ("goat_code", TRACKED_GOAT_COLUMNS)
         stored, goats = table.read(), self.source["goat"]
-        if table.exists():
+        with_breed = partial(_with_breed_key, self.warehouse, "dim_breed" not in self.without)
+        if not table.exists():
+            opened = scd2_open(stored, with_breed(goats), "goat_code", self.run_date)
+            self._append("dim_goat", opened)
+            return
+        with Workspace(table.spark) as work:
             # Written first so that Spark sees how few they are and need not shuffle the history.
-            goats = materialize(scd2_changes(stored, goats, "goat_code", TRACKED_GOAT_COLUMNS))
-            if goats.isEmpty():
+            changed = work.keep(scd2_changes(stored, goats, *versioning))
+            if changed.isEmpty():
                 return
-        eligible = _with_breed_key(goats, self.warehouse, required=self.require_breed)
-        merged = scd2_merge(
-            stored, goats, "goat_code", TRACKED_GOAT_COLUMNS, self.run_date, eligible
-        )
-        table.replace(assign_keys(merged, "goat_key", table.highest("goat_key")))
-
-    def _sales(self, days: Calendar) -> None:
-        table = self.warehouse["fact_sales"]
-        lines, headers = self.source["order_line"], self.source["order_header"]
-        if table.exists():
-            lines = materialize(unseen_by_day(lines, table.read(), "order_line_code", "loaded_on"))
-            headers = narrowed_to(headers, lines, "order_code", lines.count())
-        is_dated = days.covers("order_date")
-        steps = [
-            partial(self._dated_sales, lines, headers.filter(is_dated)),
-            partial(self._undated_sales, lines, self.source["order_header"].filter(~is_dated)),
+            history = stored.join(changed, "goat_code", "left_semi")
+            history = scd2_expire(history, changed, *versioning, self.run_date)
+            opened = scd2_open(history, with_breed(changed), "goat_code", self.run_date)
+
+            def merged(rows: DataFrame) -> DataFrame:
+                rows = scd2_expire(rows, changed, *versioning, self.run_date)
+                # Closed versions get files of their own, which are never written again.
+                versions = stack([rows.filter("not is_current"), rows.filter("is_current"), opened])
+                return assign_keys(versions, "goat_key", table.highest("goat_key"))
+
+            table.rewrite(lambda rows: rows.filter("is_current").join(changed, "goat_code"), merged)
+
+    def _sales(self, days: Calendar, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        dimensions = [
+            None if name in self.without else self.warehouse[name].read()
+            for name in ("dim_customer", "dim_product", "dim_goat")
         ]
-        run_together(self.warehouse.spark, steps)
-
-    def _dated_sales(self, lines: DataFrame, headers: DataFrame) -> None:
-        dimensions = self.warehouse.read("dim_customer", "dim_product", "dim_goat")
-        self._append("fact_sales", sales_facts(lines, headers, *dimensions))
-
-    def _undated_sales(self, lines: DataFrame, headers: DataFrame) -> None:
-        # Written first so that Spark sees how few they are and need not shuffle the lines.
-        undated = lines.join(materialize(headers.select("order_code", "order_date")), "order_code")
-        self._report("fact_sales", undated.select("order_line_code", "order_date", "order_date"))
-
-    def _rentals(self, days: Calendar) -> None:
-        table = self.warehouse["fact_rental"]
-        rentals = self.source["rental"].filter(days.covers("rental_date", "return_date"))
-        if table.exists():
-            rentals = unseen_by_day(rentals, table.read(), "rental_code", "loaded_on")
-        dimensions = self.warehouse.read("dim_customer", "dim_goat")
-        self._append("fact_rental", rental_facts(rentals, *dimensions))
-
-    def _undated_rentals(self, days: Calendar) -> None:
-        undated = self.source["rental"].filter(~days.covers("rental_date", "return_date"))
-        self._report("fact_rental", undated.select("rental_code", "rental_date", "return_date"))
-
-    def _bridge(self) -> None:
+        return sales_facts(lines, headers.filter(days.covers("order_date")), *dimensions)
+
+    def _rentals(self, days: Calendar, rentals: DataFrame) -> DataFrame:
+        dated = rentals.filter(days.covers("rental_date", "return_date"))
+        return rental_facts(dated, *self.warehouse.read("dim_customer", "dim_goat"))
+
+    def _bridge(self, lines: DataFrame) -> None:
         dim_goat, stored = self.warehouse.read("dim_goat", "bridge_order_goat")
-        rows = new_bridge_rows(self.source["order_line"], dim_goat, stored)
-        self._append("bridge_order_goat", rows)
+        self._append("bridge_order_goat", new_bridge_rows(lines, dim_goat, stored))
+
+    def _extend_sales(self, days: Calendar, fingerprints: Fingerprints) -> None:
+        def facts_of(lines: DataFrame) -> DataFrame:
+            headers = self.source["order_header"]
+            if self.warehouse["fact_sales"].exists():
+                headers = narrowed_to(headers, lines, "order_code", lines.count())
+            return self._sales(days, headers, lines)
+
+        def undated(lines: DataFrame) -> DataFrame:
+            headers = self.source["order_header"].filter(~days.covers("order_date"))
+            dates = lines.join(headers.select("order_code", "order_date"), "order_code")
+            return dates.select("order_line_code", "order_date", "order_date")
+
+        self._extend("fact_sales", fingerprints, facts_of, undated)
+
+    def _extend_rentals(self, days: Calendar, fingerprints: Fingerprints) -> None:
+        def undated(rentals: DataFrame) -> DataFrame:
+            dates = ("rental_date", "return_date")
+            return rentals.filter(~days.covers(*dates)).select("rental_code", *dates)
+
+        self._extend("fact_rental", fingerprints, partial(self._rentals, days), undated)
+
+    def _extend_bridge(self, fingerprints: Fingerprints) -> None:
+        # A new goat version is bridged to the goat's old orders too.
+        progress = Progress(self.warehouse, "bridge_order_goat", fingerprints, "dim_goat")
+        if progress.changed_days or not self.warehouse["bridge_order_goat"].exists():
+            self._bridge(self.source["order_line"].filter(progress.is_changed()))
+            progress.save()
+
+    def _extend(self, name: str, fingerprints: Fingerprints, facts_of: Step, undated: Step) -> None:
+        """Offer a fact the rows of changed days and those held back, and hold back what fails."""
+        table, spec = self.warehouse[name], SOURCES[name]
+        progress = Progress(self.warehouse, name, fingerprints)
+        waiting = self.warehouse.side_table(f"waiting/{name}", SCHEMAS[spec.name])
+        stored, is_changed = table.read(), progress.is_changed()
+        offered = self.source[spec.name].select(*waiting.schema.names)
+        with Workspace(table.spark) as work:
+            if not table.exists():
+                facts = self._append(name, facts_of(offered))
+            else:
+                fresh = offered.limit(0)
+                if progress.changed_days:
+                    sides = offered.filter(is_changed), stored.filter(is_changed)
+                    fresh = work.keep(unseen_by_day(*sides, spec.key, DAY))
+                offered = stack([fresh, waiting.read().filter(~is_changed)])
+                facts = work.keep(facts_of(offered))
+                if touched := dict(facts.groupBy(DAY).count().collect()):
+                    # A stopped run may have loaded rows that are still listed as waiting.
+                    loaded = stored.filter(F.col(DAY).isin(list(touched)) | F.col(DAY).isNull())
+                    loaded = narrowed_to(loaded, facts, spec.key, sum(touched.values()))
+                    self._append(name, unseen(facts, loaded, [spec.key]))
+            held_back = waiting.replace(unseen_by_day(offered, facts, spec.key, DAY))
+        report = outside_calendar(self.warehouse, name)
+        listing = partial(report.replace, undated(held_back).toDF(*report.schema.names))
+        run_together(table.spark, [listing, progress.save])
 
     def _unloaded(self, source: str, target: str, code: str) -> DataFrame:
         return unseen(self.source[source], self.warehouse[target].read(), [code])
 
-    def _append(self, name: str, rows: DataFrame) -> None:
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
         table, key = self.warehouse[name], self.warehouse.specs[name].key
-        table.append(assign_keys(rows, key, table.highest(key)))
-
-    def _report(self, fact: str, undated: DataFrame) -> None:
-        report = outside_calendar(self.warehouse, fact)
-        report.replace(undated.toDF(*report.schema.names))
+        return table.append(assign_keys(rows, key, table.highest(key)))
 
 
 def backfill_goats(warehouse: Layer, extracts: DataFrame) -> DataFrame:
@@ -202,10 +278,10 @@ def backfill_goats(warehouse: Layer, extracts: DataFrame) -> DataFrame:
         logger.warning("The goat dimension already has versions and is not backfilled.")
         return table.read()
     history = scd2_history(extracts, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at")
-    versions = _with_breed_key(history, warehouse, required=False)
+    versions = _with_breed_key(warehouse, required=False, goats=history)
     return table.replace(assign_keys(versions, "goat_key", after=0))
 
 
-def _with_breed_key(goats: DataFrame, warehouse: Layer, *, required: bool) -> DataFrame:
+def _with_breed_key(warehouse: Layer, required: bool, goats: DataFrame) -> DataFrame:
     breeds = warehouse["dim_breed"].read().select("breed_code", "breed_key")
     return goats.join(breeds, "breed_code", "inner" if required else "left")

@@ -14,7 +14,7 @@ from hayloft.model.operational import TABLES
 from hayloft.operators.constraints import Check, Record, faults_found, valid_rows, validate
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import first_per_key, unseen
-from hayloft.operators.skew import with_group_size
+from hayloft.operators.skew import unseen_salted, with_group_size
 from hayloft.scratch import materialize
 from hayloft.sources.staging import field_texts, positional_columns, split_records, stage_records
 from hayloft.specs import TableSpec
@@ -93,7 +93,8 @@ def dangling_references(records: DataFrame, stored: Mapping[str, DataFrame]) ->
     delivered = _well_formed(records, parents).select("feed", "code").distinct()
     existing = [stored[spec.name].select(F.lit(spec.name), spec.key) for spec in parents]
     known = stack(codes.toDF("parent", "value") for codes in [delivered, *existing])
-    return unseen(references.filter(F.col("value").isNotNull()), known, ["parent", "value"])
+    references = references.filter(F.col("value").isNotNull())
+    return unseen_salted(references, known, ["parent", "value"], spread_by="record_id")
 
 
 def ignored_changes(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

@@ -202,8 +202,8 @@ def monthly_fact_revenue(
 
 
 def _dated(facts: DataFrame, dim_date: DataFrame, role: str = "date_key") -> DataFrame:
-    """Join the calendar. It has one row per day, whatever the facts hold, so it is broadcast."""
-    return facts.join(F.broadcast(dim_date.withColumnRenamed("date_key", role)), role)
+    """Join the calendar, which Spark broadcasts if its stored size allows."""
+    return facts.join(dim_date.withColumnRenamed("date_key", role), role)
 
 
 def _rental_totals(fact_rental: DataFrame, key: str) -> DataFrame:

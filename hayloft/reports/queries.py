@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hayloft.model.periods import REPORTING_DATE
-from hayloft.plans.store import build_tables
+from hayloft.plans.store import scratch_tables
 from hayloft.reports import dimensional, operational
 from hayloft.sources.dataset import read_tables
 
@@ -50,37 +50,45 @@ def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse sales by year, quarter and line type, with subtotals."""
-    return dimensional.sales_rollup(*build_tables(spark, data_dir, "fact_sales", "dim_date"))
+    unread = ("dim_product", "dim_goat")
+    tables = scratch_tables(spark, data_dir, "fact_sales", "dim_date", without=unread)
+    return dimensional.sales_rollup(*tables)
 
 
 def rental_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse rentals by start month and event type."""
-    return dimensional.rental_seasonality(*build_tables(spark, data_dir, "fact_rental", "dim_date"))
+    tables = scratch_tables(spark, data_dir, "fact_rental", "dim_date")
+    return dimensional.rental_seasonality(*tables)
 
 
 def breed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per breed as it has always been published, with amounts counted repeatedly."""
-    return dimensional.breed_performance(*build_tables(spark, data_dir, *BREED_STAR))
+    return dimensional.breed_performance(*_star(spark, data_dir, BREED_STAR))
 
 
 def breed_performance_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """True revenue per breed: each amount once, and no cancelled sales."""
-    tables = build_tables(spark, data_dir, *BREED_STAR)
+    tables = _star(spark, data_dir, BREED_STAR)
     return dimensional.breed_performance(*tables, corrected=True)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value per customer as it has always been published, with amounts counted repeatedly."""
-    return dimensional.customer_lifetime_value(*build_tables(spark, data_dir, *CUSTOMER_STAR))
+    return dimensional.customer_lifetime_value(*_star(spark, data_dir, CUSTOMER_STAR))
 
 
 def customer_lifetime_value_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """True value per customer, with each amount counted once."""
-    tables = build_tables(spark, data_dir, *CUSTOMER_STAR)
+    tables = _star(spark, data_dir, CUSTOMER_STAR)
     return dimensional.customer_lifetime_value(*tables, corrected=True)
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's product revenue per quarter and its share of that quarter."""
     names = ("fact_sales", "dim_date", "dim_product", "dim_product_category")
-    return dimensional.category_revenue_share(*build_tables(spark, data_dir, *names))
+    tables = scratch_tables(spark, data_dir, *names, without=["dim_goat"])
+    return dimensional.category_revenue_share(*tables)
+
+
+def _star(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> list[DataFrame]:
+    return scratch_tables(spark, data_dir, *names, without=["dim_product"])

@@ -5,7 +5,7 @@ import uuid
 from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hayloft.sources.filesystem import TemporaryFolder, literal_path
 
@@ -53,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).keep(rows)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of aggregates taken on the way instead of by another job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
     return _new_folder(spark, purpose).path

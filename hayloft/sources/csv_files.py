@@ -3,34 +3,49 @@
 Spark's CSV reader must choose between splitting a large file over many tasks and allowing
 line breaks inside quotes, and it loses the raw text and the line numbers. Here files are read
 as plain lines, in parallel, and only the few lines of multi-line records are put back
-together. A stray quote spoils its own record and no other.
+together. A line break ends a record if an even number of quotes come before it in the file.
+
+In a file with an odd number of quotes, nobody can tell where the records after the stray one
+begin, so the file is refused whole. Two stray quotes are legal CSV for one long field.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hayloft.functions.csv import ends_long_record, starts_long_record
 from hayloft.model.operational import TABLES
 from hayloft.operators.frames import stack
 from hayloft.scratch import materialize
+from hayloft.sources.filesystem import literal_path
 
 # An inbox holds <yyyy-MM-dd>/<feed>.csv, or <feed>_001.csv and so on, possibly compressed.
 _FEEDS = "|".join(spec.name for spec in TABLES)
 INBOX_LAYOUT = rf"/(\d\d\d\d-\d\d-\d\d)/({_FEEDS})(?:_\d+)?\.csv[.\w]*$"
 
 FILE = ["delivered_on", "feed", "file_name"]
+SPLIT = [*FILE, "block"]
+UNCLOSED_QUOTE = "unclosed_quote"
+# The line numbers of a long record are listed this many at a time.
+LINES_PER_STRETCH = 1024
+
+
+class Delivery(NamedTuple):
+    """The `records` of the accepted files, and all `files` with their `lines` and any `refusal`."""
 
+    records: DataFrame
+    files: DataFrame
 
-def read_files(spark: SparkSession, paths: Mapping[str, str], delivered_on: date) -> DataFrame:
+
+def read_files(spark: SparkSession, paths: Mapping[str, str], delivered_on: date) -> Delivery:
     """Read one delivery, given a file, folder or glob for each of its feeds."""
     feeds = [_lines(spark, path).withColumn("feed", F.lit(feed)) for feed, path in paths.items()]
-    return _records(stack(feeds).withColumn("delivered_on", F.lit(delivered_on)))
+    return _delivery(stack(feeds).withColumn("delivered_on", F.lit(delivered_on)))
 
 
-def read_inbox(spark: SparkSession, inbox: str, layout: str = INBOX_LAYOUT) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, layout: str = INBOX_LAYOUT) -> Delivery:
     """Read all deliveries below a folder. A file that does not fit the `layout` is an error.
 
     `layout` is a pattern for file paths whose groups are the delivery date and the feed.
@@ -42,7 +57,7 @@ def read_inbox(spark: SparkSession, inbox: str, layout: str = INBOX_LAYOUT) -> D
         return F.when(found != "", found).otherwise(misplaced)
 
     labels = {"delivered_on": named(1).cast("date"), "feed": named(2)}
-    return _records(_lines(spark, inbox).withColumns(labels))
+    return _delivery(_lines(spark, literal_path(inbox)).withColumns(labels))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +69,17 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per record; `line_no` is that of its first line and `record_id` rises with it."""
-    lines = _numbered(materialize(lines))
+def _delivery(lines: DataFrame) -> Delivery:
+    """A record's `line_no` is that of its first line, and `record_id` rises with it."""
+    quotes = F.octet_length("raw_text") - F.octet_length(F.replace("raw_text", F.lit('"')))
+    lines = materialize(lines.withColumn("toggles", quotes % 2 == 1))
+    splits = materialize(_splits(lines))
+    lines = lines.join(splits.filter(F.col("refusal").isNull()), SPLIT).withColumns(
+        {
+            "record_id": F.col("position") + F.col("to_record_id"),
+            "line_no": (F.col("position") + F.col("to_line_no")).cast("int"),
+        }
+    )
     continued = materialize(_lines_of_long_records(lines))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "raw_text")))["raw_text"]
     long_records = (
@@ -65,56 +88,51 @@ def _records(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("raw_text"))
     )
     records = stack([lines.join(continued, "record_id", "left_anti"), long_records])
-    return records.select("record_id", *FILE, "line_no", _without_line_end().alias("raw_text"))
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Positions are consecutive within a file split, so only the splits need to be sorted."""
-    split = [*FILE, "block"]
+    return Delivery(
+        records.select("record_id", *FILE, "line_no", _without_line_end().alias("raw_text")),
+        splits.groupBy(*FILE, "refusal").agg(F.sum("lines").alias("lines")),
+    )
 
-    def shift(order: WindowSpec) -> Column:
-        return F.sum("lines").over(order) - F.col("last")
 
-    shifts = materialize(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+def _splits(lines: DataFrame) -> DataFrame:
+    """What comes before each file split. Positions are consecutive within one."""
+    in_file = Window.partitionBy(*FILE).orderBy("block")
+    is_unclosed = F.sum("toggling").over(Window.partitionBy(*FILE)) % 2 == 1
+    return (
+        lines.groupBy(*SPLIT)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("position").alias("last"),
+            F.count_if("toggles").alias("toggling"),
+        )
         .select(
-            *split,
-            shift(Window.orderBy(*split)).alias("to_record_id"),
-            shift(Window.partitionBy(*FILE).orderBy("block")).alias("to_line_no"),
+            *SPLIT,
+            "lines",
+            (F.sum("lines").over(Window.orderBy(*SPLIT)) - F.col("last")).alias("to_record_id"),
+            (F.sum("lines").over(in_file) - F.col("last")).alias("to_line_no"),
+            (F.sum("toggling").over(in_file) - F.col("toggling")).alias("toggled_before"),
+            F.when(is_unclosed, UNCLOSED_QUOTE).alias("refusal"),
         )
     )
-    return lines.join(shifts, split).select(
-        (F.col("position") + F.col("to_record_id")).alias("record_id"),
-        *FILE,
-        (F.col("position") + F.col("to_line_no")).cast("int").alias("line_no"),
-        "raw_text",
-    )
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """The `record_id` of each line of a multi-line record, and the `first_id` of that record.
 
-    Only the numbers of the lines that can start or end such a record go through the window.
-    A line that could do either, such as a lone quote, does the opposite of the one before it.
+    Lines with an odd number of quotes open and close such records in turn. They are numbered
+    split by split, so a file of any size is spread over many tasks.
     """
-    in_file = Window.partitionBy(*FILE).orderBy("record_id")
-    can_start, can_end = F.col("can_start"), F.col("can_end")
-    phase = F.when(can_start != can_end, F.col("turn") + can_start.cast("int"))
-    starts = (F.col("turn") + F.zeroifnull(F.last(phase, ignorenulls=True).over(in_file))) % 2 == 1
+    in_split = Window.partitionBy(*SPLIT).orderBy("record_id")
+    turn = F.col("toggled_before") + F.row_number().over(in_split)
+    starts = F.sequence("first_id", "last_id", F.lit(LINES_PER_STRETCH).cast("long"))
+    stretch = F.sequence("start", F.least(F.col("start") + LINES_PER_STRETCH - 1, "last_id"))
     return (
-        lines.select(
-            *FILE,
-            "record_id",
-            starts_long_record(F.col("raw_text")).alias("can_start"),
-            ends_long_record(_without_line_end()).alias("can_end"),
-        )
-        .filter(can_start | can_end)
-        .withColumn("turn", F.row_number().over(in_file))
-        .withColumn("starts", starts)
-        .withColumn("first_id", F.lag(F.when(F.col("starts"), F.col("record_id"))).over(in_file))
-        .filter(~F.col("starts") & F.col("first_id").isNotNull())
-        .select("first_id", F.explode(F.sequence("first_id", "record_id")).alias("record_id"))
+        lines.filter("toggles")
+        .select(*FILE, "record_id", F.shiftright(turn + 1, 1).alias("number"))
+        .groupBy(*FILE, "number")
+        .agg(F.min("record_id").alias("first_id"), F.max("record_id").alias("last_id"))
+        .withColumn("start", F.explode(starts))
+        .select("first_id", F.explode(stretch).alias("record_id"))
     )
 
 

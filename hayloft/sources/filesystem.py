@@ -17,15 +17,13 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-class TemporaryFolder:
-    """A folder that did not exist before and that lasts at most until the JVM exits."""
+class OwnFolder:
+    """A folder that did not exist before this run. No other folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, name: str):
         self._path, self._filesystem = _resolve(spark, f"{parent}/{name}")
         if self._filesystem.exists(self._path):
             raise FileExistsError(self._path.toString())
-        self._filesystem.mkdirs(self._path)
-        self._filesystem.deleteOnExit(self._path)
         self.path: str = self._path.toString()
 
     def remove(self) -> None:
@@ -34,6 +32,15 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
+class TemporaryFolder(OwnFolder):
+    """A new folder that lasts at most until the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        super().__init__(spark, parent, name)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that must not exist yet."""
     path, filesystem = _resolve(spark, location)
@@ -44,6 +51,36 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    path, filesystem = _resolve(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    path, filesystem = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    path, filesystem = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken."""
+    (old, filesystem), (new, _) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

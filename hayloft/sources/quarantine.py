@@ -1,11 +1,13 @@
 """Where rejected records wait for someone to correct them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hayloft.sources.tables import ParquetTable
 
 REJECTED_RECORDS = (
-    "feed string, file_name string, line_no int, record_id bigint, raw_text string, reason string"
+    "feed string, file_name string, line_no int, record_id bigint, raw_text string, reason string,"
+    " lines_spanned int"
 )
 
 
@@ -15,8 +17,13 @@ class Quarantine(ParquetTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REJECTED_RECORDS)
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Keep the records, each with the number of lines that it takes up in its file."""
+        spanned = F.regexp_count("raw_text", F.lit("\n")) + 1
+        return super().append(rows.withColumn("lines_spanned", spanned), batch_id)
+
     def add(self, rejected: DataFrame) -> None:
         """Keep the records, except those that an earlier attempt rejected for the same reason."""
-        kept = self.read()
-        is_same = [rejected[name].eqNullSafe(kept[name]) for name in self.schema.names]
+        kept = self.read().drop("lines_spanned")
+        is_same = [rejected[name].eqNullSafe(kept[name]) for name in kept.columns]
         self.append(rejected.join(kept, is_same, "left_anti"))

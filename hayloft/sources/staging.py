@@ -6,12 +6,14 @@ malformed record are all null.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.functions.csv import csv_record, csv_tokens, csv_value
+from hayloft.operators.constraints import apply_defaults
 from hayloft.operators.frames import select_once
 from hayloft.specs import Columns, TableSpec
 
@@ -61,12 +63,17 @@ def stage_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     return split_records(records, [spec]).withColumnsRenamed(names)
 
 
-def stage_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
+def stage_messages(messages: DataFrame, spec: TableSpec, run_date: date | None = None) -> DataFrame:
     """Stage rows that arrive already split. Their `row_id` becomes the `record_id`.
 
     The raw text is the row written as CSV, so a quarantined row can be corrected and
-    delivered in a file.
+    delivered in a file. A column that the feed omits takes its default, with `run_date` or else
+    today for a date. A feed that omits a required column without a default is refused.
     """
+    needed = [field.name for field in spec.feed_fields if field.required and field.default is None]
+    if lacking := [name for name in needed if name not in messages.columns]:
+        raise ValueError(f"The {spec.name} feed lacks the required {', '.join(lacking)}.")
+    messages = apply_defaults(messages, spec.feed_fields, run_date or date.today(), as_text=True)
     return messages.withColumnRenamed("row_id", "record_id").withColumns(
         {
             "feed": F.lit(spec.name),

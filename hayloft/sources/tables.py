@@ -4,11 +4,11 @@ Appending to or overwriting a plain Parquet folder is not atomic. Here every wri
 new numbered subfolder, and readers take only the subfolders that carry Spark's `_SUCCESS`
 marker, from the latest replacement on. A plan can therefore read the table that it is about
 to replace, and a DataFrame keeps showing the table as it was when it was read. Each table
-has one writer at a time, and nothing is ever deleted.
+has one writer at a time. No write deletes anything.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +18,19 @@ from pyspark.sql.types import StructType
 
 from hayloft.concurrency import run_together
 from hayloft.operators.frames import row_counts
-from hayloft.sources.filesystem import finished_writes, literal_path
+from hayloft.sources.filesystem import (
+    OwnFolder,
+    finished_writes,
+    literal_path,
+    read_file,
+    write_file,
+)
 from hayloft.specs import TableSpec
 
+Step = Callable[[DataFrame], DataFrame]
+
+_written_in_this_run: dict[str, OwnFolder] = {}
+
 
 class _Part(NamedTuple):
     """The dash-separated pieces of a subfolder's name."""
@@ -49,7 +59,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The contents as they are now. Later writes do not show in the result."""
-        return self._scan(self.live_folders())
+        return self.scan(self.live_paths())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add all of the rows or none, matching columns by name, and return them as written.
@@ -63,42 +73,107 @@ class ParquetTable:
         """Like `append`, but the rows take the place of the table's contents."""
         return self._write(rows, "replace", batch_id)
 
+    def rewrite(self, affected: Step, change: Step, batch_id: int | None = None) -> DataFrame:
+        """Replace only the files that hold a row which the filter `affected` keeps.
+
+        `change` gets all rows of those files, possibly none, and returns the rows that take their
+        place. They are returned as written.
+        """
+        located = self.read().withColumn("_file", F.input_file_name())
+        # One row per file at most.
+        files = {_name(file) for (file,) in affected(located).select("_file").distinct().collect()}
+        replaced = [path for path in self._files(self.live_paths()) if _name(path) in files]
+        return self._write(change(self.scan(replaced)), "rewrite", batch_id, replaced=replaced)
+
+    def reorganise(self, arrange: Step, approve: Callable[[DataFrame, DataFrame], None]) -> None:
+        """Write the table anew as `arrange` lays it out, unless that was the last thing done.
+
+        `approve` sees the old and the new rows before the new ones count, and may raise.
+        """
+        if self.exists() and self._parts()[-1].mode != "reorganise":
+            stored = self.read()
+            self._write(arrange(stored), "reorganise", None, approve=partial(approve, stored))
+
     def clear(self) -> None:
         """Replace the contents by an empty, typed table."""
-        self.replace(self._scan([]))
+        self.replace(self.scan([]))
 
     def highest(self, column: str) -> int:
-        """The largest value of a key column; 0 for an empty table."""
-        if not self.exists():
+        """The largest value of a key that rises from append to append; 0 for an empty table."""
+        parts = self._parts()
+        if not parts:
             return 0
+        if parts[-1].mode == "append":
+            if found := self.scan([self._folder(parts[-1])]).agg(F.max(column)).first()[0]:
+                return found
         return self.read().agg(F.max(column)).first()[0] or 0
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the present contents, for any Parquet reader."""
+    def live_paths(self) -> list[str]:
+        """The folders and files that hold the present contents, for any Parquet reader."""
         parts = self._parts()
-        return [self._folder(part) for part in parts[_latest_replacement(parts) :]]
+        live = parts[_latest_replacement(parts) :]
+        folders = [self._folder(part) for part in live]
+        lists = [f"{self._folder(part)}/_replaced" for part in live if part.mode == "rewrite"]
+        replaced = {name for path in lists for name in read_file(self.spark, path).decode().split()}
+        if not replaced:
+            return folders
+        return [path for path in self._files(folders) if _name(path) not in replaced]
+
+    def latest_write(self, *modes: str) -> str:
+        """A name for the latest write, or the latest of these `modes`; empty if there was none."""
+        names = ["-".join(part) for part in self._parts() if not modes or part.mode in modes]
+        return names[-1] if names else ""
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may remove once no running query reads them."""
         parts = self._parts()
         return [self._folder(part) for part in parts[: _latest_replacement(parts)]]
 
-    def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> DataFrame:
+    def discard_superseded(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        for folder in self.superseded_folders():
+            if own := _written_in_this_run.pop(folder, None):
+                own.remove()
+        return self.superseded_folders()
+
+    def scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in these folders or files, such as the `live_paths` of an earlier moment."""
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
+        # The limit lets the optimizer drop every join against the empty table.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        batch_id: int | None,
+        replaced: Sequence[str] = (),
+        approve: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         parts, tag = self._parts(), _tag(batch_id)
         earlier = [self._folder(part) for part in parts if part.tag == tag]
         if batch_id is not None and earlier:
-            return self._scan(earlier)
+            return self.scan(earlier)
         number = int(parts[-1].number) + 1 if parts else 1
         folder = self._folder(_Part(f"{number:010d}", mode, tag, uuid.uuid4().hex[:8]))
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._scan([folder])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*map(literal_path, folders))
-        # The limit lets the optimizer drop every join against the empty table.
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        own = OwnFolder(self.spark, self.path, _name(folder))
+        writer = rows.select(*self.schema.names).to(self.schema).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        written = self.scan([folder])
+        if mode == "rewrite":
+            write_file(self.spark, f"{folder}/_replaced", "\n".join(map(_name, replaced)).encode())
+        if approve:
+            approve(written)
+        write_file(self.spark, f"{folder}/_SUCCESS", b"")
+        # A stream never ends, so its batches are not remembered.
+        if batch_id is None:
+            _written_in_this_run[folder] = own
+        return written
+
+    def _files(self, paths: Sequence[str]) -> list[str]:
+        uris = self.scan(paths).inputFiles()
+        return sorted("/".join([self.path, *uri.split("/")[-2:]]) for uri in uris)
 
     def _parts(self) -> list[_Part]:
         return [_Part(*name.split("-")) for name in finished_writes(self.spark, self.path)]
@@ -112,7 +187,12 @@ def _tag(batch_id: int | None) -> str:
 
 
 def _latest_replacement(parts: Sequence[_Part]) -> int:
-    return max((index for index, part in enumerate(parts) if part.mode == "replace"), default=0)
+    whole = [index for index, part in enumerate(parts) if part.mode in ("replace", "reorganise")]
+    return max(whole, default=0)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 class Layer:
@@ -142,18 +222,6 @@ class Layer:
         """Leave every table empty and typed, whether or not it existed."""
         run_together(self.spark, [self[name].clear for name in self.specs])
 
-    def compact(self) -> None:
-        """Rewrite each table's many appends as one sorted set of files. No row or key changes."""
-
-        def rewrite(spec: TableSpec) -> None:
-            # The key comes last so that a day or an order of any size is spread over many files.
-            order = [*spec.cluster_by, spec.key]
-            table = self[spec.name]
-            table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
-
-        written = [spec for spec in self.specs.values() if self[spec.name].exists()]
-        run_together(self.spark, [partial(rewrite, spec) for spec in written])
-
     def row_counts(self) -> DataFrame:
         """The size of each table as it stands now: `tbl` and `rows`."""
         return row_counts({spec.label: self[name].read() for name, spec in self.specs.items()})

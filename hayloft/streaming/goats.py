@@ -1,14 +1,15 @@
 """The type-2 goat dimension, maintained from a stream of extracts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayloft.model.dimensional import TRACKED_GOAT_COLUMNS
 from hayloft.operators.frames import stack
 from hayloft.operators.incremental import assign_keys
-from hayloft.operators.scd2 import has_long_histories, scd2_history
-from hayloft.operators.skew import with_group_totals
+from hayloft.operators.scd2 import scd2_history
+from hayloft.scratch import Workspace
 from hayloft.streaming.job import StreamJob
+from hayloft.streaming.lookups import matching
 from hayloft.streaming.upserts import UpsertTable
 
 
@@ -17,7 +18,8 @@ class GoatDimension(StreamJob):
 
     A batch may hold any number of extracts. A row that is not newer than the last one seen of
     its goat is a repeat and is ignored. The closing and the opening of versions are stored in
-    one write, so each goat always has exactly one current version.
+    one write, so each goat always has exactly one current version. When a goat was last seen is
+    kept apart, so an unchanged goat adds nothing to the history.
     """
 
     inputs = ("goat_snapshot",)
@@ -30,54 +32,62 @@ class GoatDimension(StreamJob):
             "goat_key bigint, goat_code string, version int, breed_code string, name string, "
             "birth_date date, gender string, color string, health_status string, "
             "available boolean, valid_from date, valid_to date, is_current boolean, "
-            "taken_at timestamp_ntz, last_seen_at timestamp_ntz",
+            "taken_at timestamp_ntz",
             keys=["goat_code", "version"],
         )
+        self.sightings = UpsertTable(
+            spark, f"{root}/last_seen", "goat_code string, seen_at timestamp_ntz", ["goat_code"]
+        )
+        self.last_key = self.table("last_key", "goat_key bigint")
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
         return extracts
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A current version stands in for all earlier rows of its goat, and history goes on from it.
-        current = self.versions.read().filter("is_current")
-        split = has_long_histories(batch, "taken_at")
-        rows = with_group_totals(
-            stack([current, batch.distinct()]),
-            ["goat_code"],
-            F.max,
-            {
-                "seen_before": F.col("last_seen_at"),
-                "seen_now": F.col("taken_at"),
-                "closed_before": F.col("version") - 1,
-            },
-            spread_by="taken_at" if split else None,
-        )
+        with Workspace(self.spark) as work:
+            latest = work.keep(batch.groupBy("goat_code").agg(F.max("taken_at").alias("seen_at")))
+            size = latest.count()
+
+            def of_batch(rows: DataFrame) -> DataFrame:
+                return matching(rows, latest, "goat_code", size)
 
-        def is_new(time: str) -> Column:
-            return F.col("seen_before").isNull() | (F.col(time) > F.col("seen_before"))
+            seen = work.keep(self.sightings.read(of_batch))
+            if not self.versions.changes.has_batch(batch_id):
+                is_new = F.coalesce(F.col("taken_at") > F.col("seen_at"), F.lit(True))
+                fresh = batch.join(seen, "goat_code", "left").filter(is_new).drop("seen_at")
+                current = work.keep(self.versions.read(of_batch).filter("is_current"))
+                self.versions.upsert(self._changed_versions(current, fresh), batch_id)
+            written = self.versions.changes.read().filter(F.col("batch_id") == batch_id)
+            keys = stack([self.last_key.read(), written.select("goat_key")])
+            self.last_key.replace(keys.agg(F.max("goat_key").alias("goat_key")), batch_id)
+            # Last, so that a retry still takes the batch's rows for new.
+            sightings = stack([seen, latest]).groupBy("goat_code")
+            self.sightings.upsert(sightings.agg(F.max("seen_at").alias("seen_at")), batch_id)
 
-        relevant = rows.filter(is_new("seen_now") & (is_new("taken_at") | F.col("is_current")))
-        history = scd2_history(relevant, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at", split)
-        changed = history.withColumns(
-            {
-                "version": F.col("version") + F.zeroifnull("closed_before"),
-                "last_seen_at": F.when(F.col("is_current"), F.col("seen_now")),
-            }
+    def _changed_versions(self, current: DataFrame, fresh: DataFrame) -> DataFrame:
+        """A current version stands in for all earlier rows of its goat, and history goes on."""
+        extracts = stack([current, fresh])
+        history = scd2_history(extracts, "goat_code", TRACKED_GOAT_COLUMNS, "taken_at")
+        closed_before = current.select("goat_code", (F.col("version") - 1).alias("closed_before"))
+        changed = (
+            history.filter(F.col("goat_key").isNull() | ~F.col("is_current"))
+            .join(closed_before, "goat_code", "left")
+            .withColumn("version", F.col("version") + F.zeroifnull("closed_before"))
         )
-        highest = self.versions.changes.highest("goat_key")
-        self.versions.upsert(assign_keys(changed, "goat_key", highest), batch_id)
+        return assign_keys(changed, "goat_key", self.last_key.highest("goat_key"))
 
     def result(self) -> DataFrame:
         """Each goat's current version, its number of versions and the day it was last seen."""
         return (
             self.versions.read()
             .filter("is_current")
+            .join(self.sightings.read(), "goat_code")
             .select(
                 "goat_code",
                 "name",
                 *TRACKED_GOAT_COLUMNS,
                 "valid_from",
                 F.col("version").cast("long").alias("versions"),
-                F.col("last_seen_at").cast("date").alias("last_seen"),
+                F.col("seen_at").cast("date").alias("last_seen"),
             )
         )

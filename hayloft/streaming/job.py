@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once writes."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -68,6 +69,19 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema)
 
+    def sorted_copy(self, name: str, lookup: DataFrame) -> DataFrame:
+        """A narrow static table sorted by its first column, so that a batch can skip its files.
+
+        It is written once, and again only if the files or the size of the original change.
+        """
+        if not (files := lookup.inputFiles()):
+            return lookup
+        edition = hashlib.sha256(repr([sorted(files), lookup.count()]).encode()).hexdigest()[:16]
+        table, key = self.table(f"lookups/{name}_{edition}", lookup.schema), lookup.columns[0]
+        if not table.exists():
+            table.replace(lookup.repartitionByRange(key).sortWithinPartitions(key))
+        return table.read()
+
     def append_all(self, writes: Mapping[ParquetTable, DataFrame], batch_id: int) -> None:
         """Add a batch's rows to several tables side by side."""
         steps = [partial(table.append, rows, batch_id) for table, rows in writes.items()]

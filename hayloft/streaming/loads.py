@@ -1,7 +1,8 @@
 """Streaming loads: CSV deliveries, order lines and sales facts.
 
 The codes seen so far are remembered in the tables themselves. A stream's state store would
-have to hold every code for ever, since a repeat may come at any time.
+have to hold every code for ever, since a repeat may come at any time. A batch reads only the
+files whose range of codes it touches, and shuffles only the rows that it matches.
 """
 
 from contextlib import ExitStack
@@ -19,14 +20,16 @@ from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.model.sales import line_type
 from hayloft.operators.constraints import MALFORMED, invalid_rows, valid_rows, validate
 from hayloft.operators.frames import stack
-from hayloft.operators.incremental import insert_if_absent, narrowed_to
+from hayloft.operators.incremental import insert_if_absent, narrowed_to, unseen
 from hayloft.operators.skew import optional_lookup
 from hayloft.sources.staging import stage_messages, stage_records
 from hayloft.sources.tables import ParquetTable
 from hayloft.specs import TableSpec
 from hayloft.streaming.job import StreamJob, cached
+from hayloft.streaming.lookups import matching
 
 FILE = ["delivered_on", "feed", "file_name"]
+ORDER_COLUMNS = ["order_code", "customer_code", "order_date", "status"]
 FILE_COUNTS = ["records", "malformed", "invalid", "valid"]
 
 
@@ -53,7 +56,7 @@ def _admit(job: StreamJob, batch: DataFrame, batch_id: int, *targets: _Target) -
     def append(spec: TableSpec, table: ParquetTable, stored: DataFrame) -> DataFrame:
         valid = valid_rows(checked.filter(F.col("feed") == spec.name)).select(*table.schema.names)
         known = stack([stored.select(spec.key), table.read().select(spec.key)])
-        known = narrowed_to(known, valid, spec.key, size)
+        known = matching(known, valid, spec.key, size)
         return table.append(insert_if_absent(known, valid, spec.key, ["record_id"]), batch_id)
 
     with cached(batch) as checked:
@@ -117,7 +120,7 @@ class OrderLineLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, stored_lines: DataFrame):
         super().__init__(spark, root)
-        self.stored_lines = stored_lines
+        self.stored_lines = self.sorted_copy("line_codes", stored_lines.select(ORDER_LINE.key))
         self.lines = self.table("order_line", _typed_records(ORDER_LINE))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -153,9 +156,9 @@ class SalesFactLoader(StreamJob):
         calendar: Calendar = CALENDAR,
     ):
         super().__init__(spark, root)
-        self.stored_lines = stored_lines
-        self.stored_orders = stored_orders
-        self.customers = customers
+        self.stored_lines = self.sorted_copy("line_codes", stored_lines.select(ORDER_LINE.key))
+        self.stored_orders = self.sorted_copy("orders", stored_orders.select(ORDER_COLUMNS))
+        self.customers = customers.select("customer_code")
         self.calendar = calendar
         self.orders = self.table("order_header", _typed_records(ORDER_HEADER))
         self.lines = self.table("order_line", _typed_records(ORDER_LINE))
@@ -173,25 +176,38 @@ class SalesFactLoader(StreamJob):
         return stack(validate(stage_messages(rows, spec), spec) for rows, spec in feeds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_lines, _ = _admit(
+        new_lines, new_orders = _admit(
             self,
             batch,
             batch_id,
             _Target(ORDER_LINE, self.lines, self.stored_lines),
             _Target(ORDER_HEADER, self.orders, self.stored_orders),
         )
-        with cached(self._with_orders(stack([self.waiting.read(), new_lines]))) as pending:
+        arrived = new_orders.count()
+
+        def is_released(waiting: DataFrame) -> DataFrame:
+            near = narrowed_to(waiting, new_orders, "order_code", arrived)
+            return near.join(new_orders, "order_code", "left_semi")
+
+        lines = stack([is_released(self.waiting.read()), new_lines])
+        with cached(self._with_orders(lines)) as pending:
             has_order, loads = F.col("order_status").isNotNull(), F.col("loads")
             facts, refused = pending.filter(loads), pending.filter(has_order & ~loads)
             self.append_all({self.facts: facts, self.refused: refused}, batch_id)
+
+            def still_waiting(rows: DataFrame) -> DataFrame:
+                return stack([unseen(rows, new_orders, ["order_code"]), pending.filter(~has_order)])
+
             # Last, so that a retry still finds the waiting lines that it has to release.
-            self.waiting.replace(pending.filter(~has_order), batch_id)
+            self.waiting.rewrite(is_released, still_waiting, batch_id)
 
     def _with_orders(self, lines: DataFrame) -> DataFrame:
         """The lines as facts, with a null `order_status` while their order has not come."""
-        orders = stack([self.stored_orders, self.orders.read()]).select(*ORDER_HEADER.feed_columns)
-        orders = narrowed_to(orders, lines, "order_code", lines.count())
-        customers = self.customers.select("customer_code", F.lit(True).alias("has_customer"))
+        size = lines.count()
+        orders = stack([self.stored_orders, self.orders.read().select(ORDER_COLUMNS)])
+        orders = matching(orders, lines, "order_code", size)
+        customers = narrowed_to(self.customers, orders, "customer_code", size)
+        customers = customers.withColumn("has_customer", F.lit(True))
         loads = F.col("has_customer").isNotNull() & self.calendar.covers("order_date")
         return (
             lines.join(orders, "order_code", "left")

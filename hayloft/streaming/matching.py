@@ -44,9 +44,13 @@ class LineOrderMatcher(StreamJob):
         return messages.withColumn("hour", hour)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.arrivals.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        first, last = new.agg(F.min("hour") - 1, F.max("hour") + 1).first()
-        nearby = self.arrivals.read().filter(F.col("hour").between(first, last))
+        # Sorted, so that a few late rows do not make a whole file relevant to old hours.
+        arrived = batch.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("hour")
+        new = self.arrivals.append(arrived, batch_id)
+        # One row per hour that the batch touches, however far apart those are.
+        hours = [hour for (hour,) in new.select("hour").distinct().collect()]
+        reached = {hour + step for hour in hours for step in (-1, 0, 1)}
+        nearby = self.arrivals.read().filter(f"hour IN ({', '.join(map(str, reached)) or 'NULL'})")
         earlier = nearby.filter(F.col("batch_id") < batch_id)
         self.matches.append(
             stack([_pair(new, nearby, "left"), _pair(earlier, new, "inner")]), batch_id

@@ -8,9 +8,9 @@ from hayloft.model.operational import ORDER_LINE, ORDER_STATUSES
 from hayloft.model.sales import is_live, line_amount, line_type
 from hayloft.operators.constraints import validate
 from hayloft.operators.frames import stack
-from hayloft.operators.incremental import narrowed_to
 from hayloft.sources.staging import stage_messages
 from hayloft.streaming.job import StreamJob
+from hayloft.streaming.lookups import matching
 from hayloft.streaming.upserts import UpsertTable
 
 
@@ -26,7 +26,8 @@ class DailyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, orders: DataFrame):
         super().__init__(spark, root)
-        self.orders = orders
+        order_dates = orders.filter(is_live()).select("order_code", "order_date")
+        self.orders = self.sorted_copy("order_dates", order_dates)
         self.totals = self.table(
             "daily_revenue",
             "revenue_date date, source string, transactions bigint, revenue decimal(38,2)",
@@ -45,8 +46,7 @@ class DailyRevenue(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum("transactions").alias("transactions"), money_sum("revenue").alias("revenue")]
-        orders = self.orders.filter(is_live()).select("order_code", "order_date")
-        orders = narrowed_to(orders, batch, "order_code", batch.count())
+        orders = matching(self.orders, batch, "order_code", batch.count())
         additions = (
             batch.groupBy("order_code", "revenue_date", "source")
             .agg(*sums)

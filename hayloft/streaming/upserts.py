@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayloft.operators.incremental import last_per_key
-from hayloft.sources.tables import ParquetTable
+from hayloft.sources.tables import ParquetTable, Step
 
 
 class UpsertTable:
@@ -36,10 +36,12 @@ class UpsertTable:
             return
         self.changes.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            self.changes.replace(self._newest())
+            self.changes.replace(self._newest(self.changes.read()).sort(*self.keys))
 
-    def read(self) -> DataFrame:
-        return self._newest().select(*self.changes.schema.names).drop("batch_id")
+    def read(self, narrow: Step = lambda changes: changes) -> DataFrame:
+        """The newest row of each key. `narrow` drops keys before any row is shuffled."""
+        newest = self._newest(narrow(self.changes.read()))
+        return newest.select(*self.changes.schema.names).drop("batch_id")
 
-    def _newest(self) -> DataFrame:
-        return last_per_key(self.changes.read(), self.keys, ["batch_id"])
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, ["batch_id"])

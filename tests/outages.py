@@ -26,6 +26,7 @@ def outage(table: str, *, after_write: bool = False) -> Iterator[None]:
     with (
         patch.object(ParquetTable, "append", failing(ParquetTable.append)),
         patch.object(ParquetTable, "replace", failing(ParquetTable.replace)),
+        patch.object(ParquetTable, "rewrite", failing(ParquetTable.rewrite)),
         pytest.raises(Exception, match="simulated outage"),
     ):
         yield

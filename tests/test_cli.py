@@ -32,7 +32,7 @@ def test_files_become_reports_and_a_layer_can_be_reset(spark, tmp_path, capsys):
 
     assert main(["run", *store, "--inbox", str(folder.parent), "--run-date", "2024-06-30"]) == 0
     assert "customer_lifetime_value" in capsys.readouterr().out
-    revenue = spark.read.parquet(f"{root}/reports/monthly_revenue/*")
+    revenue = spark.read.parquet(f"{root}/reports/monthly_revenue")
     assert listed(revenue) == [("2024-02", 0, 0, 80, 80), ("2024-03", 300, 9, 0, 309)]
     assert main(["verify", "operational", *store]) == 0
 
@@ -44,8 +44,12 @@ def test_files_become_reports_and_a_layer_can_be_reset(spark, tmp_path, capsys):
     answer = spark.read.parquet(f"{tmp_path}/answer")
     assert listed(answer) == [("Ina", date(2024, 3, 5), 309, "product_code: unknown_parent")]
 
-    assert main(["reset", "warehouse", *store]) == 0
     layers = Store(spark, str(root))
+    layers.warehouse["fact_rental"].append(layers.warehouse["fact_rental"].read())
+    assert main(["run", *store, "--inbox", str(folder.parent), "--run-date", "2024-06-30"]) == 1
+    assert listed(layers.report("rental_seasonality"), "bookings") == [(1,)]
+
+    assert main(["reset", "warehouse", *store]) == 0
     assert listed(layers.warehouse.row_counts(), "rows") == [(0,)] * 9
     products = layers.operational["product"].read()
     assert listed(products, "description") == [('Sweet,\n"second" cut',)]

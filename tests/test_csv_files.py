@@ -6,15 +6,19 @@ from datetime import date
 
 import pytest
 
+from hayloft.model.operational import BREED, TABLES
+from hayloft.plans.load import load_files, quarantine_of
+from hayloft.plans.store import Store
 from hayloft.sources.csv_files import read_files, read_inbox
-from hayloft.sources.dataset import SCHEMAS
+from hayloft.sources.dataset import SCHEMAS, Dataset
+from hayloft.sources.staging import split_records
 from tests.comparison import tuples
-from tests.rows import DAY
+from tests.rows import DAY, listed
 
 
 def read_one(spark, tmp_path, content: str) -> list[tuple]:
     (tmp_path / "feed.csv").write_bytes(content.encode())
-    records = read_files(spark, {"breed": str(tmp_path / "feed.csv")}, DAY)
+    records = read_files(spark, {"breed": str(tmp_path / "feed.csv")}, DAY).records
     assert records.dtypes == spark.createDataFrame([], SCHEMAS["csv_record"]).dtypes
     return tuples(records.orderBy("record_id").select("line_no", "raw_text"))
 
@@ -37,10 +41,46 @@ def test_records_with_line_breaks_survive_file_splits(spark, configure, tmp_path
     assert read_one(spark, tmp_path, line_end.join(records) + line_end) == expected
 
 
-def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
-    lines = ["h", 'a,12" pipe', 'b,"never closed', "c,fine", 'd,"also, fine"', 'e,"x\ny"', '"open']
-    texts = [text for _, text in read_one(spark, tmp_path, "\n".join(lines))]
-    assert texts == lines
+def test_a_file_with_an_unclosed_quote_is_refused_and_the_others_load(spark, tmp_path):
+    good = [*(f"B{n},Name {n},mini,," for n in range(2, 1002)), 'B0,Last,mini,,"\nlong"']
+    files = {
+        "breed_1.csv": ['B1,Bad,mini,,"never closed', *good],
+        "breed_2.csv": [*good, good[0], 'B1,Odd,huge,,"a\nb\nc"', ""],
+        "breed_3.csv": [],
+    }
+    (tmp_path / "2026-07-07").mkdir()
+    for name, records in files.items():
+        (tmp_path / "2026-07-07" / name).write_text("\n".join(["header", *records, ""]))
+    layer = Store(spark).operational
+    audit = load_files(layer, read_inbox(spark, str(tmp_path)), DAY)
+
+    assert listed(audit, "refusal", "lines", "records", "inserted", "skipped", "rejected") == [
+        (None, 1, 0, 0, 0, 0),
+        (None, 1008, 1004, 1001, 1, 2),
+        ("unclosed_quote", 1004, 0, 0, 0, 0),
+    ]
+    assert layer["breed"].read().filter("breed_code = 'B1'").isEmpty()
+    rejected = listed(quarantine_of(layer, BREED).read(), "line_no", "lines_spanned", "reason")
+    assert rejected == [(1005, 3, "size_category: not_allowed"), (1008, 1, "malformed")]
+
+
+def test_a_record_may_span_thousands_of_lines(spark, tmp_path):
+    record = 'a,"' + "line\n" * 3000 + '"'
+    assert read_one(spark, tmp_path, f"h\n{record}\nb") == [(1, "h"), (2, record), (3003, "b")]
+
+
+def test_real_files_load_like_the_table_of_their_records(spark, tmp_path, sample_dir):
+    data = Dataset(spark, sample_dir)
+    records = split_records(data["csv_record"], TABLES).filter("well_formed")
+    records = records.select(*SCHEMAS["csv_record"].names)
+    for spec in TABLES:
+        rows = listed(records.filter(f"feed = '{spec.name}'"), "record_id", "raw_text")
+        texts = ["header", *(text for _, text in rows)]
+        (tmp_path / f"{spec.name}.csv").write_bytes("\n".join(texts).encode())
+    files = read_files(spark, {path.stem: str(path) for path in tmp_path.iterdir()}, DAY)
+
+    audits = [Store(spark).load(rows, DAY, initial=data) for rows in (files.records, records)]
+    assert listed(audits[0]) == listed(audits[1])
 
 
 def test_an_inbox_is_read_in_order_of_delivery_file_and_line(spark, tmp_path):
@@ -53,7 +93,7 @@ def test_an_inbox_is_read_in_order_of_delivery_file_and_line(spark, tmp_path):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    records = read_inbox(spark, str(tmp_path)).filter("line_no > 1").orderBy("record_id")
+    records = read_inbox(spark, str(tmp_path)).records.filter("line_no > 1").orderBy("record_id")
     assert tuples(records.select("delivered_on", "feed", "raw_text")) == [
         (date(2026, 7, 7), "order_line", "first"),
         (date(2026, 7, 7), "order_line", "second"),

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from hayloft.operators.baskets import frequent_pairs
 from hayloft.operators.intervals import count_overlaps
 from hayloft.operators.ranking import rank_by_counts
 from hayloft.operators.scd2 import scd2_history
-from hayloft.operators.skew import optional_lookup, sparse_lookup, with_group_size
+from hayloft.operators.skew import optional_lookup, sparse_lookup, unseen_salted, with_group_size
 from hayloft.plans.facts import sales_facts
 from hayloft.reports.dimensional import customer_lifetime_value
 from tests.comparison import plan_of, tuples
@@ -40,6 +40,22 @@ def test_lookups_keep_rows_without_a_key_and_never_match_them(spark):
     assert listed(optional_lookup(rows, dimension, "code", "id"), "id", "code", "key") == expected
 
 
+def test_a_hot_key_without_a_parent_is_spread_over_many_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    rows = generated(spark, 3000, id="id", code="if(id % 3 = 0, -1, id)")
+    orphans = unseen_salted(rows, generated(spark, 3000, code="id"), ["code"], spread_by="id")
+    per_task = Counter(tuples(orphans.select(F.spark_partition_id())))
+
+    assert listed(orphans, "id") == [(n,) for n in range(0, 3000, 3)]
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_ranks_have_no_gaps_and_follow_the_counts(spark):
     rows = generated(spark, 900, id="id", chart="if(id < 800, 0, id % 7)", n="id % 5", m="id % 2")
     charts = defaultdict(list)
@@ -96,10 +112,15 @@ def test_the_history_of_one_busy_member_is_spread_over_many_tasks(spark, configu
         well="id between 10000 and 30000 or hash(id) > 0",
     )
     split = scd2_history(log, "code", ["well"], "taken_at")
-    unsplit = scd2_history(log, "code", ["well"], "taken_at", split=False)
     per_task = Counter(tuples(split.filter("code = -1").select(F.spark_partition_id())))
-
-    assert listed(split) == listed(unsplit)
+    expected = []
+    for _, rows in groupby(listed(log), key=lambda row: row[0]):
+        openings = [next(run) for _, run in groupby(rows, key=lambda row: row[2])]
+        ends = [*(row[1].date() - timedelta(1) for row in openings[1:]), None]
+        for version, (row, end) in enumerate(zip(openings, ends), start=1):
+            expected.append((*row, version, row[1].date(), end, end is None))
+
+    assert listed(split) == expected
     assert max(per_task.values()) < per_task.total() / 3
 
 

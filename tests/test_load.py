@@ -8,14 +8,22 @@ import pytest
 from hayloft.model.operational import CUSTOMER, GOAT, ORDER_HEADER, PRODUCT_CATEGORY, TABLES
 from hayloft.model.sql import VALID_RECORDS
 from hayloft.operators.frames import stack
-from hayloft.plans.load import Batch, import_tables, load_feeds, quarantine_of
+from hayloft.plans.load import (
+    Batch,
+    import_tables,
+    load_feeds,
+    load_messages,
+    quarantine_of,
+    record_audit,
+)
 from hayloft.plans.order_updates import merge_orders
-from hayloft.plans.queries import load_operational_strict
+from hayloft.plans.queries import files_to_reports, load_operational_strict
+from hayloft.plans.sql import FILES_TO_REPORTS
 from hayloft.plans.store import Store
 from hayloft.plans.strict_load import load_deliveries_strictly
 from hayloft.sources.dataset import SCHEMAS
 from hayloft.sources.staging import stage_records
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.outages import outage
 from tests.rows import DAY, delivery, frame, listed, shop
 
@@ -50,8 +58,9 @@ def test_each_record_is_inserted_skipped_or_rejected(layer):
     ]
     counts = ("records", "inserted", "skipped", "rejected", "rows_after")
 
-    assert listed(load(layer, CUSTOMER, lines).audit(), *counts) == [(8, 1, 3, 4, 2)]
-    assert listed(load(layer, CUSTOMER, lines).audit(), *counts) == [(8, 0, 4, 4, 2)]
+    for expected in ((8, 1, 3, 4, 2), (8, 0, 4, 4, 2)):
+        audit = record_audit(layer, [load(layer, CUSTOMER, lines)], DAY)
+        assert listed(audit, *counts) == [expected]
     assert listed(layer["shop_customer"].read(), "email", "first_name") == [
         ("c1@x.example", "Ina"),
         ("c2@x.example", "First"),
@@ -230,3 +239,26 @@ def test_merging_orders_is_atomic_and_repeatable(spark, layer):
         (3, "status: not_allowed"),
         (5, "customer_code: unknown_parent"),
     ]
+
+
+def test_omitted_columns_take_their_defaults_but_null_fields_do_not(spark, layer):
+    columns = "row_id long, order_line_code string, order_code string, product_code string"
+    partial = frame(spark, f"{columns}, unit_price string", [(1, "L2", "O1", "P1", "3")])
+    explicit = frame(
+        spark, f"{columns}, unit_price string, quantity string", [(2, "L3", "O1", "P1", "3", None)]
+    )
+    (outcome,) = load_messages(layer, {"order_line": [partial, explicit]}, DAY)
+
+    assert listed(outcome.inserted, "order_line_code", "quantity", "line_total") == [("L2", 1, 3)]
+    rejected = quarantine_of(layer, outcome.batch.spec).read()
+    assert listed(rejected, "record_id", "reason") == [(2, "quantity: missing")]
+    with pytest.raises(ValueError, match="lacks the required unit_price"):
+        load_messages(layer, {"order_line": [partial.drop("unit_price")]}, DAY)
+
+
+def test_the_whole_run_can_be_stopped_after_each_stage(spark, tmp_path, sample_dir):
+    for last_write in ("operational/audit/row_counts", "warehouse/audit/row_counts"):
+        with outage(last_write, after_write=True):
+            files_to_reports(spark, sample_dir, str(tmp_path))
+    revenue = files_to_reports(spark, sample_dir, str(tmp_path)).toArrow()
+    assert_same_table(revenue, run_sql(sample_dir, FILES_TO_REPORTS))

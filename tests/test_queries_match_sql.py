@@ -9,7 +9,8 @@ from hayloft.plans import sql as plans_sql
 from hayloft.quality import sql as quality_sql
 from hayloft.reports import sql as reports_sql
 from hayloft.streaming import sql as streaming_sql
-from tests.comparison import assert_same_table, plan_of, run_sql
+from tests.comparison import assert_same_table, run_sql
+from tests.events import recorded
 
 QUERIES = ready_made_queries()
 
@@ -37,6 +38,7 @@ SURROGATE_KEYS = {
     "dim_product": ["product_key", "category_key"],
     "dim_goat_merge": ["goat_key"],
     "fact_sales": ["sales_key"],
+    "restate_fact_sales": ["sales_key", "key_before"],
     "fact_rental": ["rental_key"],
     "bridge_order_goat": ["bridge_key"],
     "assign_surrogate_keys": ["sales_key", "key_after_first"],
@@ -64,9 +66,8 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, configure, data_dir, name):
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
-    rows = QUERIES[name](spark, data_dir)
-    plan = plan_of(rows)
-    actual = rows.toArrow()
+    with recorded(spark) as work:
+        actual = QUERIES[name](spark, data_dir).toArrow()
 
     keys = SURROGATE_KEYS.get(name, [])
     assert_same_table(actual.drop_columns(keys), run_sql(data_dir, STATEMENTS[name]))
@@ -75,7 +76,7 @@ def test_query_matches_its_statement(spark, configure, data_dir, name):
         assert pc.min(actual[keys[0]]).as_py() > 0
     if name in ROW_ORDER:
         assert actual.equals(actual.sort_by(ROW_ORDER[name]))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in str(work.plans)]
 
 
 @pytest.mark.parametrize(

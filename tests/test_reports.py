@@ -1,15 +1,19 @@
 """The reports' less obvious rules, on rows small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from hayloft.analytics.herd import supplies_by_breed
+from hayloft.analytics.revenue import status_drift
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh
+from hayloft.quality.warehouse import reconcile_revenue
 from hayloft.reports import dimensional, operational, queries
+from hayloft.sources.dataset import SCHEMAS
 from tests.comparison import plan_of
-from tests.rows import DAY, goat_line, listed, shop
+from tests.rows import DAY, frame, goat_line, listed, shop
 
 TWO_RENTALS = [{"rental_price": Decimal(5)}, {"rental_price": Decimal(7)}]
 
@@ -92,3 +96,64 @@ def test_filters_and_column_lists_reach_the_scans(spark, configure, sample_dir):
     assert plan.count("Not(EqualTo(status,cancelled))") == 2
     assert "ReadSchema: struct<order_code:string,order_date:date,status:string>" in plan
     assert "order_line_code" not in plan
+
+
+def test_subtotals_seasons_and_the_reconciliation_by_hand(spark, configure, refreshed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = shop(
+        spark,
+        order_header=[{}, {"order_date": date(2024, 4, 1)}, {"order_date": date(2020, 1, 1)}],
+        order_line=[{}, goat_line(quantity=2), {"order_code": "O2"}, {"order_code": "O3"}],
+        rental=[*TWO_RENTALS, {"return_date": date(2024, 4, 2)}, {"status": "cancelled"}],
+    )
+    sales, rentals, days = refreshed(tables, "fact_sales", "fact_rental", "dim_date")
+    rollup = dimensional.sales_rollup(sales, days)
+    sources = map(tables.get, ("order_header", "order_line", "rental"))
+    reconciled = reconcile_revenue(
+        operational.monthly_revenue(*sources),
+        dimensional.monthly_fact_revenue(sales, rentals, days),
+    )
+
+    assert "Broadcast" not in plan_of(rollup)
+    assert listed(rollup) == [
+        (None, None, None, 3, 4, 40, Decimal("13.33")),
+        (2024, None, None, 3, 4, 40, Decimal("13.33")),
+        (2024, 1, None, 2, 3, 30, 15),
+        (2024, 1, "goat", 1, 2, 20, 20),
+        (2024, 1, "product", 1, 1, 10, 10),
+        (2024, 2, None, 1, 1, 10, 10),
+        (2024, 2, "product", 1, 1, 10, 10),
+    ]
+    assert listed(dimensional.rental_seasonality(rentals, days)) == [
+        (2024, "March    ", 3, "birthday", 3, 35, 17, Decimal("5.67"))
+    ]
+    assert listed(reconciled.filter("difference <> 0")) == [("2020-01", "product_sales", 10, 0, 10)]
+
+
+def test_supplies_are_shared_by_rounded_bridge_weights(spark):
+    tables = shop(
+        spark,
+        breed=[{}, {"breed_name": "Moor"}],
+        goat=[{}, {"breed_code": "B2"}],
+        order_line=[goat_line(), goat_line(), goat_line("G2"), {"quantity": 10}],
+    )
+    shared = supplies_by_breed(*map(tables.get, ("order_header", "order_line", "goat", "breed")))
+    assert listed(shared) == [
+        ("B1", "Fell", 1, Decimal("0.6666"), Decimal("66.66")),
+        ("B2", "Moor", 1, Decimal("0.3333"), Decimal("33.33")),
+    ]
+
+
+def test_a_cancellation_overstates_the_facts_and_a_revival_understates_them(spark):
+    tables = shop(
+        spark,
+        order_header=[{}, {"status": "cancelled"}],
+        order_line=[{}, {"order_code": "O2", "quantity": 3}],
+    )
+    sent = [
+        (number, datetime(2024, 4, 1), f"O{number}", "C1", "2024-03-01", status, "card", "1")
+        for number, status in ((1, "cancelled"), (2, "shipped"))
+    ]
+    messages = frame(spark, SCHEMAS["stg_order_header"], sent)
+    drift = status_drift(tables["order_header"], tables["order_line"], messages)
+    assert listed(drift) == [("2024-03", 10, 30, -20, 1, 1)]

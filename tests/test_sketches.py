@@ -1,13 +1,15 @@
 """Estimates stay within their stated error of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from hayloft.analytics import queries
-from hayloft.analytics.sketches import QUANTILES, frequent_products
+from hayloft.analytics.sketches import QUANTILES, frequent_products, order_value_quantiles
 from hayloft.model.sql import TRANSACTIONS
 from tests.comparison import run_sql, tuples
+from tests.rows import listed, shop
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -76,3 +78,9 @@ def test_frequent_products_are_found_among_far_more_products_than_counters(spark
     lines = spark.range(600_000, numPartitions=5).selectExpr(f"{code} as product_code")
     counts = dict(tuples(lines.groupBy("product_code").count()))
     assert_frequent(tuples(frequent_products(lines)), counts)
+
+
+def test_a_quantile_is_exact_to_the_cent_however_large(spark):
+    tables = shop(spark, order_line=[{"quantity": 2**31 - 1, "unit_price": Decimal("99999999.99")}])
+    quantiles = order_value_quantiles(tables["order_header"], tables["order_line"])
+    assert listed(quantiles, *QUANTILES) == [(Decimal("214748364678525163.53"),) * 3]

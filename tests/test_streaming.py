@@ -144,11 +144,8 @@ def test_a_lone_line_shows_at_once_and_gives_way_to_a_late_partner(spark, tmp_pa
     assert listed(job.result(), "line_row_id", "header_row_id") == [(1, 2), (2, None), (3, 2)]
 
 
-@pytest.mark.parametrize(("batches", "max_unsplit"), [(1, 100), (5, 100), (2, 0)])
-def test_streamed_versions_equal_the_backfilled_history(
-    spark, tmp_path, monkeypatch, awkward_dir, batches, max_unsplit
-):
-    monkeypatch.setattr("hayloft.operators.scd2.MAX_UNSPLIT_EXTRACTS", max_unsplit)
+@pytest.mark.parametrize("batches", [1, 5])
+def test_streamed_versions_equal_the_backfilled_history(spark, tmp_path, awkward_dir, batches):
     job = GoatDimension(spark, str(tmp_path))
     replay(job, [read_table(spark, awkward_dir, "goat_snapshot")], "taken_at", batches)
     versions = job.versions.read().toArrow()
@@ -173,3 +170,23 @@ def test_a_closed_version_keeps_its_key_and_a_repeated_extract_is_ignored(spark,
     assert listed(job.versions.read(), "version", "goat_key")[0] == first_key
     assert listed(job.versions.read(), "version", "valid_to") == [(1, date(2025, 1, 31)), (2, None)]
     assert listed(job.result(), "versions", "last_seen") == [(2, date(2025, 3, 1))]
+
+
+def test_a_large_batch_that_is_sent_again_changes_no_version(spark, tmp_path):
+    extracts = spark.range(30_000).join(shop(spark)["goat"]).withColumns(
+        {
+            "available": F.col("id") % 1000 < 500,
+            "taken_at": F.expr("timestamp_ntz '2025-01-01' + make_dt_interval(0, 0, 0, id)"),
+        }
+    )
+    job = GoatDimension(spark, str(tmp_path))
+    inbox = Inbox(job, "goat_snapshot")
+    inbox.deliver([])
+    inbox.deliver(extracts)
+    versions = listed(job.versions.changes.read())
+    with outage("/last_seen"):
+        inbox.deliver(extracts)
+    inbox.resume()
+
+    assert len(versions) == 60
+    assert listed(job.versions.changes.read()) == versions

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_parents_first, run_together
@@ -38,7 +39,7 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, table):
     assert listed(table.read()) == [(0,), (10,), (20,)]
     assert listed(before) == [(0,), (1,), (2,)]
     assert len(table.superseded_folders()) == 2
-    assert listed(spark.read.parquet(*table.live_folders())) == listed(table.read())
+    assert listed(spark.read.parquet(*table.live_paths())) == listed(table.read())
 
 
 @pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.replace])
@@ -53,6 +54,34 @@ def test_a_write_that_fails_in_one_task_changes_nothing(spark, table, write):
     assert listed(table.read()) == [(0,), (1,)]
 
 
+def test_a_rewrite_replaces_only_the_affected_files(spark, table):
+    table.append(spark.range(4, numPartitions=2))
+    for old in (1, 10):
+        affected = partial(DataFrame.filter, condition=f"id = {old}")
+        table.rewrite(affected, lambda rows: rows.withColumn("id", F.col("id") * 10))
+    assert listed(table.read()) == [(0,), (2,), (3,), (100,)]
+
+
+def test_a_layout_that_is_not_approved_never_counts(spark, table):
+    def refuse(*_):
+        raise ValueError("differs")
+
+    table.append(spark.range(2))
+    with pytest.raises(ValueError, match="differs"):
+        table.reorganise(lambda rows: rows.limit(1), refuse)
+    assert listed(table.read()) == [(0,), (1,)]
+
+
+def test_only_folders_of_this_run_are_discarded(spark, table):
+    earlier = f"{table.path}/0000000001-append-run-00000000"
+    spark.range(1).write.parquet(earlier)
+    table.append(spark.range(1))
+    table.replace(table.read())
+
+    assert table.discard_superseded() == [earlier]
+    assert len(list(Path(table.path).iterdir())) == 2
+
+
 def test_a_batch_is_written_once(spark, table):
     table.append(spark.range(1), batch_id=7)
     repeated = table.append(spark.range(5), batch_id=7)
@@ -82,7 +111,7 @@ def test_reset_creates_typed_tables_where_there_were_none(spark, tmp_path):
     layer.reset()
 
     for spec in dimensional.TABLES:
-        assert spark.read.parquet(*layer[spec.name].live_folders()).schema == spec.schema
+        assert spark.read.parquet(*layer[spec.name].live_paths()).schema == spec.schema
     assert listed(layer.row_counts()) == sorted((spec.label, 0) for spec in dimensional.TABLES)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hayloft.model.periods import Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.plans.audit import verify
+from hayloft.plans.compaction import compact
 from hayloft.plans.publish import publish
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh, backfill_goats, outside_calendar
@@ -90,10 +91,10 @@ def test_compaction_sorts_the_facts_and_changes_no_row(spark, warehouse, sample_
     for source in (DatasetAsOf(spark, sample_dir, close), Dataset(spark, sample_dir)):
         Refresh(warehouse, source, close).run(["fact_rental"])
     before = contents(warehouse)
-    warehouse.compact()
+    compact(warehouse)
 
     assert contents(warehouse) == before
-    assert len(warehouse["fact_rental"].live_folders()) == 1
+    assert len(warehouse["fact_rental"].live_paths()) == 1
     for file in warehouse["fact_rental"].read().inputFiles():
         days = tuples(pq.read_table(file, columns=["start_date_key"]))
         assert days == sorted(days)
@@ -170,4 +171,7 @@ def test_publishing_again_replaces_the_reports(spark, warehouse, tmp_path):
     second = totals(shop(spark, order_line=[{}, {}]))
     assert second["monthly_revenue"] == second["customer_spend"] == [1, 25]
     assert {path.name for path in (tmp_path / "reports").iterdir()} == {*second, "control_totals"}
+    for name, (row_count, _) in second.items():
+        assert spark.read.parquet(f"{tmp_path}/reports/{name}").count() == row_count
+        assert pq.read_table(tmp_path / "reports" / name).num_rows == row_count
     assert listed(Store(spark, str(tmp_path)).report("monthly_revenue"), "total_revenue") == [(25,)]
