@@ -52,7 +52,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """A small table that is part of the plan, so that reading it starts no Python worker."""
     row_type = StructType.fromDDL(schema)
     encoded = json.dumps([dict(zip(row_type.names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(encoded), ArrayType(row_type))))
+    listed = F.from_json(F.lit(encoded), ArrayType(row_type))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def packed_row() -> Column:
+    """All columns as one struct, `row`, so that none can clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def unpacked(original: DataFrame, replaced: Sequence[str]) -> list[Column]:
+    """The columns of `original` out of its `packed_row`, except those that results replace."""
+    kept = [name for name in original.columns if name.lower() not in replaced]
+    return [F.col("row")[name].alias(name) for name in kept]
 
 
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:

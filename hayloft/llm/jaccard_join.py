@@ -44,7 +44,8 @@ def near_duplicate_groups(
     with Workspace(docs.sparkSession) as work:
         screened = screen(work, texts, shingle_words, least)
         members, sets = _distinct_sets(work, texts, screened.filter("may_link"), shingle_words)
-        found = join_regions(work, _first_regions(work, sets, least), least, region_capacity, pivots)
+        regions = _first_regions(work, sets, least)
+        found = join_regions(work, regions, least, region_capacity, pivots)
         components = connected_components(found, "id", "leader").toDF("id", "component_id")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         per_set = work.keep(
@@ -102,13 +103,13 @@ def _first_regions(work: Workspace, sets: DataFrame, least: Fraction) -> DataFra
     repeated = work.keep(occurrences.groupBy("shingle").count().filter(F.col("count") > 1))
     spare = F.expr(f"size * {least.denominator - least.numerator}L div {least.denominator}")
     # Shingles that occur once come first and need not be listed.
-    early = spare + 1 - (F.col("size") - F.size("by_rarity"))
+    early = spare.cast("int") + 1 - (F.col("size") - F.size("by_rarity"))
     rarest = work.keep(
         occurrences.join(repeated, "shingle")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("by_rarity"))
         .filter(early > 0)
-        .select("id", F.explode(F.slice("by_rarity.shingle", 1, early.cast("int"))).alias("shingle"))
+        .select("id", F.explode(F.slice("by_rarity.shingle", 1, early)).alias("shingle"))
     )
     anchors = work.keep(
         rarest.groupBy("shingle")

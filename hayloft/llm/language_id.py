@@ -13,10 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hayloft.llm.expressions import literal_table, whole_text
+from hayloft.llm.expressions import literal_table, packed_row, whole_text
 from hayloft.llm.sampling import sample_per_class
 from hayloft.llm.workers import SLICE_BYTES, share, slices, supply_library, utf8_bytes
 from hayloft.scratch import Workspace
@@ -42,6 +42,7 @@ FEATURE_BITS = 12
 REGULARISATION = 1e-3
 TRAINING_STEPS = 150
 
+_MIXER = np.uint32(0x9E3779B1)
 # Digits, punctuation and white space all read as a space.
 _FOLDED_BYTES = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -100,7 +101,8 @@ def fit_language_model(
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     supply_library(docs.sparkSession)
     with Workspace(docs.sparkSession) as work:
-        sample = sample_per_class(docs.select("doc_id", "lang", "text"), "lang", sample_per_language)
+        labelled = docs.select("doc_id", "lang", "text")
+        sample = sample_per_class(labelled, "lang", sample_per_language)
         sample = work.keep(sample.filter(_has_letter()))
         members = defaultdict(list)
         for (lang,) in sorted(sample.select("lang").distinct().limit(max_machines + 2).collect()):
@@ -137,12 +139,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of `docs` that are in a learned language with at least this confidence."""
-    predicted = with_language(docs.select(F.struct("*").alias("row"), "text"), model)
+    predicted = with_language(docs.select(packed_row(), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return predicted.filter(accepted).select("row.*")
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
@@ -157,13 +159,15 @@ def _features(texts: pa.Array) -> np.ndarray:
             # Each element of this view is four bytes, and the next begins one byte later.
             grams = np.ndarray(len(folded) - 3, "<u4", folded, strides=(1,))
             grams = grams[(grams & 0xFFFF) != 0x2020]
-            hashed = np.concatenate([grams, grams << 8 | 3, grams << 16 | 2]) * np.uint32(0x9E3779B1)
+            hashed = np.concatenate([grams, grams << 8 | 3, grams << 16 | 2]) * _MIXER
             counts[row] += np.bincount(hashed >> (32 - FEATURE_BITS), minlength=1 << FEATURE_BITS)
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return np.sqrt(counts, out=counts)
 
 
-def _train_machines(sample: DataFrame, duels: list[tuple[list, list]], side_size: int) -> np.ndarray:
+def _train_machines(
+    sample: DataFrame, duels: list[tuple[list[str], list[str]]], side_size: int
+) -> np.ndarray:
     """One column of weights per duel. The languages of a side share its `side_size` examples."""
     sides = literal_table(
         sample.sparkSession,

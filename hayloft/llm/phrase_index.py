@@ -20,11 +20,12 @@ def terms() -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """One row per word: `doc_id`, `text_hash`, `position` and `term`. Rows without an id have none."""
+    """One row per word: `doc_id`, `text_hash`, `position` and `term`. Null ids are left out."""
+    words = F.posexplode_outer(F.array_append(terms(), END)).alias("position", "term")
     return (
         docs.dropna(subset=["doc_id"])
         .select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), "text")
-        .select(*DOCUMENT, F.posexplode_outer(F.array_append(terms(), END)).alias("position", "term"))
+        .select(*DOCUMENT, words)
     )
 
 

@@ -72,8 +72,12 @@ def fit_quality_model(
     `labels` has a `doc_id` and a `quality` of 0 or 1; other values, null too, are ignored. An id
     with several labels or texts counts once, with its lowest label and its first text in order.
     """
-    rated = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    rated = rated.agg(F.min("quality").alias("quality")).join(docs.select("doc_id"), "doc_id", "semi")
+    rated = (
+        labels.filter(F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+    )
 
     @F.arrow_udf("binary")
     def packed_terms(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ shuffled.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -221,12 +221,12 @@ def _repeated_words(words: Column) -> Column:
 
     keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), keyed)
     suspects = _with_equal_neighbour(keys, lambda key: F.shiftright(key, 32))
-    starts = _with_equal_neighbour(F.transform(suspects, spelled), lambda each: each["run"])["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    repeated = _with_equal_neighbour(F.transform(suspects, spelled), lambda each: each["run"])
+    covered = F.flatten(F.transform(repeated["start"], lambda at: F.array(at, at + 1, at + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _with_equal_neighbour(values: Column, key) -> Column:
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
     """The elements whose `key`, which must lead their sort order, occurs more than once."""
 
     def repeated(ordered: Column) -> Column:

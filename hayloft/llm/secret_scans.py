@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.llm.expressions import let, whole_text
+from hayloft.llm.expressions import let, packed_row, unpacked, whole_text
 from hayloft.scratch import Workspace, materialize
 
 
@@ -27,6 +27,7 @@ class Kind(NamedTuple):
 
 _ASSIGNED = r"""["']? *[:=] *["']?"""
 _ASSIGNED_SECRET = rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}"
+_PASS_KEYS = "pwd|pass|pin|secret_?key"
 _USER_KEYS = "user(?:name|_?id)?|login|account|client_?id|access_?key(?:_?id)?"
 _HOST_KEYS = "host(?:name)?|server|endpoint"
 
@@ -41,7 +42,7 @@ KINDS = (
     Kind("access", False, False, r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", True, False, r"[0-9a-f]{24,}"),
     Kind("opaque", True, True, r"[A-Za-z0-9+/_-]{32,}=*", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
-    Kind("pass", True, True, rf"(?i)(?<![a-z])(?:pwd|pass|pin|secret_?key){_ASSIGNED}[^\s\"',;]{{4,}}"),
+    Kind("pass", True, True, rf"(?i)(?<![a-z])(?:{_PASS_KEYS}){_ASSIGNED}[^\s\"',;]{{4,}}"),
     Kind("user", False, True, rf"(?i)(?<![a-z])(?:{_USER_KEYS}){_ASSIGNED}[\w.@+-]{{3,}}"),
     Kind("host", False, True, rf"(?i)(?<![a-z])(?:{_HOST_KEYS}){_ASSIGNED}[\w.:/-]{{3,}}"),
     Kind("url", False, True, r"(?<![a-z])[a-z]{2,12}://[^\s/\"'<>]+"),
@@ -65,11 +66,9 @@ def with_secret_spans(docs: DataFrame, reach: int = 256) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         parts = work.keep(_parts(docs))
         spans = materialize(_reported(parts, reach))
-    rows = docs.select(F.struct("*").alias("row"), _digest(whole_text()).alias("digest"))
-    kept = [name for name in docs.columns if name.lower() != "secret_spans"]
+    rows = docs.select(packed_row(), _digest(whole_text()).alias("digest"))
     return rows.join(spans, "digest", "left").select(
-        *[F.col("row")[name].alias(name) for name in kept],
-        F.coalesce("spans", F.array()).alias("secret_spans"),
+        *unpacked(docs, ["secret_spans"]), F.coalesce("spans", F.array()).alias("secret_spans")
     )
 
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.llm.expressions import broadcast_if_small, literal_table
+from hayloft.llm.expressions import broadcast_if_small, literal_table, packed_row, unpacked
 from hayloft.operators.skew import shuffle_width
 
 RING_BITS = 48
@@ -70,8 +70,7 @@ def with_shards(
         .withColumn("slot", F.col("first_slot") + F.col("rank") - F.col("start"))
     )
     added = ["shard", "slot", "home_shard"]
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return placed.select(*kept, *added)
+    return placed.select(*unpacked(rows, added), *added)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -93,7 +92,9 @@ def ring(shards: int, virtual_nodes: int) -> list[Arc]:
     return [Arc(before + 1, end, owners[end]) for before, end in zip([-1, *ends], ends)]
 
 
-def plan_walk(arcs: list[Arc], sizes: Mapping[int, int], capacity: list[int]) -> Iterator[Placement]:
+def plan_walk(
+    arcs: list[Arc], sizes: Mapping[int, int], capacity: list[int]
+) -> Iterator[Placement]:
     """Fill every shard with its own rows, then carry the overflow clockwise until it fits."""
     load = [0] * len(capacity)
 
@@ -134,7 +135,7 @@ def _located(rows: DataFrame, key: str, arcs: list[Arc]) -> DataFrame:
     table = broadcast_if_small(table.withColumn("cell", F.explode(cells)), 3 * len(arcs))
     position = F.shiftrightunsigned(F.xxhash64(key), 64 - RING_BITS)
     return (
-        rows.select(F.struct("*").alias("row"), position.alias("position"))
+        rows.select(packed_row(), position.alias("position"))
         .withColumn("cell", F.shiftright("position", cell_bits))
         .join(table, "cell")
         .filter(F.col("position").between(F.col("first"), F.col("last")))

@@ -10,7 +10,7 @@ below it: `example.org` or `blog.example.org/ads`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.llm.expressions import broadcast_if_small, let
+from hayloft.llm.expressions import broadcast_if_small, let, packed_row, unpacked
 from hayloft.scratch import Workspace, materialize
 
 # Of several entries for one pattern at the same instant, the last of these prevails.
@@ -79,13 +79,11 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
         blocked = (F.col("action") == "block").alias("blocked")
         strongest = F.max(F.struct(host_length, F.length("pattern"), blocked, *entry))
         verdicts = materialize(in_force.groupBy("visit").agg(strongest.alias("verdict")))
-    added = ["host", "blocked", *entry]
-    kept = [F.col("row")[name].alias(name) for name in captures.columns if name.lower() not in added]
     return (
-        captures.select(F.struct("*").alias("row"), visit)
+        captures.select(packed_row(), visit)
         .join(verdicts, "visit", "left")
         .select(
-            *kept,
+            *unpacked(captures, ["host", "blocked", *entry]),
             host_of(F.col("visit.url")).alias("host"),
             F.coalesce("verdict.blocked", F.lit(False)).alias("blocked"),
             *[f"verdict.{name}" for name in entry],
@@ -133,11 +131,11 @@ def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         F.split(host_of(url), r"\."),
         lambda labels: let(_segments(url), lambda segments: covering(labels, segments)),
     )
-    periods = F.array(*[F.date_format(at, PERIODS[level]) for level in levels]).cast("array<string>")
+    periods = F.array(*[F.date_format(at, PERIODS[level]) for level in levels])
     return (
         visits.withColumn("pattern", F.explode(patterns))
         .join(broadcast_if_small(intervals.select("pattern").distinct(), size), "pattern", "semi")
-        .withColumn("period", F.explode(periods))
+        .withColumn("period", F.explode(periods.cast("array<string>")))
         .join(broadcast_if_small(intervals, size), ["pattern", "period"])
         .filter((F.col("valid_from") <= at) & F.coalesce(at < F.col("valid_to"), F.lit(True)))
     )

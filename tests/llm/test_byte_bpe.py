@@ -16,7 +16,7 @@ PIECES = [*"' s ll a e th ing 0 00 = . é — 語 😀".split(), *" \n\t\x1c\x85
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

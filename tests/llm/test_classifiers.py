@@ -29,7 +29,7 @@ def ratings(spark, rows):
 
 @pytest.fixture(scope="module")
 def language_model(spark):
-    rows = [(prose(seed, 40, parts), lang) for lang, parts in LANGUAGES.items() for seed in range(12)]
+    rows = [(prose(n, 40, parts), lang) for lang, parts in LANGUAGES.items() for n in range(12)]
     texts, langs = zip(*rows, rows[0], (None, "fr"), ("123", "fr"), ("no label", None))
     return fit_language_model(documents(spark, texts, lang=langs))
 
@@ -37,7 +37,7 @@ def language_model(spark):
 @pytest.fixture(scope="module")
 def quality_model(spark):
     good = [prose(seed, 80) for seed in range(20)]
-    poor = [*(text.upper().replace(" ", "!! ") for text in good[:10]), *(w * 60 for w in ("ka ",) * 5)]
+    poor = [*(text.upper().replace(" ", "!! ") for text in good[:10]), *["ka " * 60] * 5]
     labels = [(n, int(n < 20)) for n in range(36)] + [(0, 1), (1, None), (None, 0), (99, 0)]
     docs = documents(spark, [*good, *poor, None])
     return fit_quality_model(docs, ratings(spark, labels), neighbours=3)

@@ -40,7 +40,7 @@ def test_overlapping_short_and_repeated_items_match_brute_force(spark):
 
 
 def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
-    texts = ["the quick brown fox", "the quick old brown fox", "quick as a big old brown fox", "fox"]
+    texts = ["the quick brown fox", "the quick old brown fox", "quick a big old brown fox", "fox"]
     phrase_index.write_index(documents(spark, texts), str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     phrases = spark.sql("SELECT 1 AS phrase_id, array('quick', 'brown', 'fox') AS terms")

@@ -12,8 +12,9 @@ ACCESS = "AKIA" + "TEST" * 4
 OPAQUE = "MadeUp0Value" * 3
 HEX = "0123456789abcdef" * 2
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 TELLING = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 )
@@ -38,7 +39,7 @@ def test_telling_spans_match_a_plain_scan(spark):
     texts = [*ODD_TEXTS, "token=token = abcdefg", ACCESS[:-1], HEX[:23], *jumbles(1, 600, pieces)]
     texts.append(f"é token={HEX} " * 2000)
     names = [kind for kind, *_ in TELLING]
-    found = [[span[:3] for span in each if span["kind"] in names] for each in spans_of(spark, texts)]
+    found = [[span[:3] for span in each if span.kind in names] for each in spans_of(spark, texts)]
     assert found == list(map(telling_spans, texts))
 
 
@@ -59,7 +60,7 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
         f"login: alice, token={HEX[:8]}": [("user", True), ("assign", True)],
     }
     found = spans_of(spark, cases, reach=100)
-    assert [[(span["kind"], span["linked"]) for span in each] for each in found] == [*cases.values()]
+    assert [[(span.kind, span.linked) for span in each] for each in found] == [*cases.values()]
 
 
 def test_redaction_replaces_overlapping_spans_once_and_keeps_all_else(spark):

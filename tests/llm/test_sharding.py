@@ -39,7 +39,8 @@ def test_only_the_excess_leaves_home_whatever_the_partitioning(spark):
 
 def test_one_more_shard_moves_few_rows(spark):
     rows = spark.range(5000).toDF("doc_id")
-    before, after = (by_id(with_shards(rows, n, slack=0.1), "shard", "home_shard") for n in (10, 11))
+    layouts = (with_shards(rows, shards, slack=0.1) for shards in (10, 11))
+    before, after = (by_id(layout, "shard", "home_shard") for layout in layouts)
 
     assert all(new[1] in (old[1], 10) for old, new in zip(before, after))
     assert sum(old[0] != new[0] for old, new in zip(before, after)) < 5000 * 1.5 / 11
