@@ -137,8 +137,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs` that are in a learned language with at least this confidence."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows of `docs` that are in a learned language with at least this confidence.
+
+    A text that mixes two learned languages leaves one step undecided and scores about 0.5, so by
+    default it stays. One that leaves both undecided scores about 0.25.
+    """
     predicted = with_language(docs.select(packed_row(), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return predicted.filter(accepted).select("row.*")
