@@ -1,7 +1,7 @@
 """Quality rules: counts of repetition, and how far a text's statistics are from its language's.
 
 A document's histograms of character classes and of common words are compared with those of all
-text in its language by the Jensen-Shannon distance. Shouting, symbol noise, menus and word lists
+prose in its language by the Jensen-Shannon distance. Shouting, symbol noise, menus and word lists
 are far from prose in one of the two. Everything is computed within the row, so text is never
 shuffled.
 """
@@ -21,6 +21,8 @@ SYMBOLS = r"#*$%&|<>"
 # Two more classes are implied: letters that are not capitals, and everything else.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:", r"!?", SYMBOLS)
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+# Removing these first leaves little for the slower Unicode patterns to read.
+_COMMONEST = r"[a-z \t-\r]+"
 
 
 class Limits(NamedTuple):
@@ -44,15 +46,22 @@ class Reference(NamedTuple):
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 8, min_words: int = 2000, max_languages: int = 500
+    docs: DataFrame,
+    common_words: int = 8,
+    min_words: int = 2000,
+    max_languages: int = 500,
+    min_plain_share: float = 0.85,
 ) -> list[Reference]:
-    """The histograms of each `lang` over all of its documents.
+    """The histograms of each `lang` over all of its prose.
 
-    Only languages of at least `min_words` words get one, and only the `max_languages` largest.
+    Noise would pull the references towards itself, so a document counts only if white space and
+    letters other than capitals make up `min_plain_share` of it. Languages of at least `min_words`
+    words get a reference, and of those the `max_languages` largest.
     """
-    words = docs.dropna(subset=["lang"]).select(
-        "lang", F.explode(spaced_words(whole_text())).alias("word")
-    )
+    marks = F.regexp_replace(F.regexp_replace("text", _COMMONEST, ""), f"[{_PLAIN_LETTERS}]+", "")
+    is_prose = F.length(marks) <= (1 - min_plain_share) * F.length("text")
+    prose = docs.filter(F.col("lang").isNotNull() & is_prose)
+    words = prose.select("lang", F.explode(spaced_words(whole_text())).alias("word"))
     with Workspace(docs.sparkSession) as work:
         counts = work.keep(words.groupBy("lang", "word").count())
         classes = _character_counts(F.col("word"), F.length("word"))
@@ -165,8 +174,7 @@ def _character_counts(text: Column, visible: Column) -> Column:
         plain = visible - F.length(rest) + among(_PLAIN_LETTERS)
         return _with_remainder(F.array(*map(among, CHARACTER_CLASSES), plain), visible)
 
-    # Removing the commonest class first leaves little for the other patterns to read.
-    return let(F.regexp_replace(text, r"[a-z \t-\r]+", ""), count)
+    return let(F.regexp_replace(text, _COMMONEST, ""), count)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -179,7 +187,10 @@ def _with_remainder(counts: Column, total: Column) -> Column:
 
 
 def _distance(counts: Column, expected: Column) -> Column:
-    """The Jensen-Shannon distance in bits, less the divergence expected from sampling alone."""
+    """The Jensen-Shannon distance in bits, less the divergence that sampling alone can explain.
+
+    That divergence follows a scaled chi-squared law, and two deviations above its mean are allowed.
+    """
 
     def shares(histogram: Column) -> Column:
         return let(array_sum(histogram), lambda total: F.transform(histogram, lambda n: n / total))
@@ -191,7 +202,8 @@ def _distance(counts: Column, expected: Column) -> Column:
     def measure(observed: Column) -> Column:
         size = array_sum(observed)
         raw = array_sum(F.zip_with(shares(observed), shares(expected), divergence), "double")
-        chance = (F.size(observed) - 1) / (8 * math.log(2) * size)
+        freedom = F.size(observed) - 1
+        chance = (freedom + 2 * F.sqrt(2 * freedom)) / (8 * math.log(2) * size)
         return F.when(size > 0, F.sqrt(F.greatest(raw - chance, F.lit(0.0))))
 
     return let(counts, measure)

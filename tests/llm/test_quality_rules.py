@@ -41,11 +41,11 @@ def test_the_counts_match_a_plain_count(spark):
     assert by_id(with_quality_rules(docs, []), *COUNTS) == list(map(plain_counts, texts))
 
 
-def test_references_sum_up_all_text_of_a_language(spark):
-    texts = ["the the Cat, 42!", "the a a #", "le", "ignored", None]
-    docs = documents(spark, texts, lang=["en", "en", "fr", None, "en"])
+def test_references_sum_up_all_prose_of_a_language(spark):
+    texts = ["the the Cat, 42!", "the a a #", "le", "ignored", None, "NOISE!! ###"]
+    docs = documents(spark, texts, lang=["en", "en", "fr", None, "en", "en"])
     expected = Reference("en", ["the", "a"], [3, 2, 3], [1, 2, 1, 1, 1, 13, 0])
-    assert fit_references(docs, common_words=2, min_words=2) == [expected]
+    assert fit_references(docs, common_words=2, min_words=2, min_plain_share=0.5) == [expected]
 
 
 def test_the_distance_is_that_of_jensen_and_shannon_less_chance(spark):
@@ -54,10 +54,10 @@ def test_the_distance_is_that_of_jensen_and_shannon_less_chance(spark):
     judged = with_quality_rules(docs, [reference], Limits(guard_characters=10, guard_words=10))
     same, opposite, short = by_id(judged, "character_distance", "word_distance")
     divergence = (math.log2(4 / 3) + math.log2(2 / 3) / 2 + 1 / 2) / 2
-    chance = 1 / (800 * math.log(2))
+    chance = [(bins - 1 + math.sqrt(8 * (bins - 1))) / (800 * math.log(2)) for bins in (2, 7)]
 
-    assert same == pytest.approx((0, math.sqrt(divergence - chance)))
-    assert opposite[0] == pytest.approx(math.sqrt(1 - 6 * chance))
+    assert same == pytest.approx((0, math.sqrt(divergence - chance[0])))
+    assert opposite[0] == pytest.approx(math.sqrt(1 - chance[1]))
     assert short == (None, None)
 
 
