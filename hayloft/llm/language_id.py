@@ -128,7 +128,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in slices(texts)])
 
-    predicted = docs.withColumn("score", predict(whole_text()))
+    predicted = docs.withColumn("score", predict(F.make_valid_utf8(whole_text())))
     return predicted.withColumns(
         {
             "lang_pred": F.when(_has_letter(), F.col("score.lang_pred")).otherwise(UNDETERMINED),
@@ -196,7 +196,8 @@ def _train_machines(
         return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
     trained = (
-        sample.select("lang", "place", packed_features("text").alias("features"))
+        sample.withColumn("features", packed_features(F.make_valid_utf8("text")))
+        .select("lang", "place", "features")
         .join(sides, "lang")
         .filter(F.col("place") <= F.col("quota"))
         .groupBy("machine")

@@ -49,8 +49,10 @@ KINDS = (
 )
 MARKER = "[REDACTED]"
 
-# A text without any of these has no secret and no telling part, so nothing to report.
-_WORTH_SCANNING = r"[:=]|AKIA|[A-Za-z0-9+/_-]{24}"
+# A text without a secret or a telling part has nothing to report. The first pattern is a quicker
+# and looser form of the second.
+_MAY_HAVE_FINDING = r"[:=]|AKIA|[A-Za-z0-9+/_-]{24}"
+_HAS_FINDING = "|".join(f"(?:{k.pattern})" for k in KINDS if k.is_secret or not k.is_weak)
 _PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 _BREAK = len(KINDS)
 
@@ -103,7 +105,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     matches = [_matches(rank, *each) for rank, each in enumerate(zip(patterns, tests))]
     measured = (
         docs.select("text")
-        .filter(F.col("text").rlike(_WORTH_SCANNING))
+        .filter(F.col("text").rlike(_MAY_HAVE_FINDING) & F.col("text").rlike(_HAS_FINDING))
         .select(_digest(F.col("text")).alias("digest"), "text")
         .select("digest", F.inline_outer(F.concat(*matches)))
         .distinct()

@@ -1,6 +1,7 @@
 """Getting code and models to the Python workers, and feeding them text in bounded pieces."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,7 +34,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
         for source in sorted(package.rglob("*.py")):
             members.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/hayloft-workers.zip"
+    location = f"{scratch_folder(spark, 'code')}/hayloft-{uuid.uuid4().hex}.zip"
     write_file(spark, location, archive.getvalue())
     context.addPyFile(location)
     _supplied.add(context)
