@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from hayloft.operators.baskets import frequent_pairs
 from hayloft.operators.intervals import count_overlaps
 from hayloft.operators.ranking import rank_by_counts
-from hayloft.operators.scd2 import scd2_history
+from hayloft.operators.scd2 import scd2_history, version_as_of
 from hayloft.operators.skew import optional_lookup, sparse_lookup, unseen_salted, with_group_size
-from hayloft.plans.facts import sales_facts
+from hayloft.plans.facts import rental_facts, sales_facts
 from hayloft.reports.dimensional import customer_lifetime_value
 from tests.comparison import plan_of, tuples
 from tests.rows import DAY, frame, listed
@@ -139,7 +139,9 @@ def test_repeated_counting_is_computed_without_pairing_the_facts(spark):
     assert listed(value, "sales_ltv", "rental_ltv") == [(2 * count**2, 3 * count**2)]
 
 
-def test_spark_splits_every_hot_key_of_the_sales_fact(spark, configure):
+@pytest.fixture
+def large_joins(configure):
+    """Makes small tables join as huge ones do."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -150,9 +152,26 @@ def test_spark_splits_every_hot_key_of_the_sales_fact(spark, configure):
         }
     )
 
-    def hot(salt: int) -> str:
-        return f"string(if(pmod(hash(id, {salt}), 3) = 0, 0, id))"
 
+def hot(salt: int) -> str:
+    return f"string(if(pmod(hash(id, {salt}), 3) = 0, 0, id))"
+
+
+def test_spark_splits_a_hot_customer_and_a_hot_goat_of_the_rentals(spark, large_joins):
+    count, code, day = 150_000, "string(id)", f"date '{DAY}'"
+    dates = {"rental_date": f"date_add({day}, int(id div 1000000))", "return_date": day}
+    rentals = generated(spark, count, id="id", customer_code=hot(1), goat_code=hot(2), **dates)
+    validity = {"is_current": "true", "valid_from": day, "valid_to": "date(null)"}
+    goats = generated(spark, count, goat_code=code, goat_key="id", **validity)
+    customers = generated(spark, count, customer_code=code, customer_key="id")
+    facts = rental_facts(rentals.withColumn("status", F.lit("booked")), customers, goats)
+    states = version_as_of(rentals, goats, "goat_code", "rental_date")
+
+    assert facts.toArrow().num_rows == states.toArrow().num_rows == count
+    assert [plan_of(rows).count("skew=true") for rows in (facts, states)] == [2, 1]
+
+
+def test_spark_splits_every_hot_key_of_the_sales_fact(spark, large_joins):
     count, code = 150_000, "string(id)"
     lines = generated(
         spark,
