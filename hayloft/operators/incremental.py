@@ -1,6 +1,7 @@
 """Insert-if-absent, update and surrogate keys for tables that can only be appended or replaced."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date is one of `days`, which may include null. The test reaches the scan."""
+    # One parsed expression is far quicker to build than thousands of literals.
+    listed = ", ".join(f"date '{day}'" for day in days if day)
+    is_listed = F.expr(f"{column} in ({listed})") if listed else F.lit(False)
+    is_null = F.col(column).isNull()
+    return is_listed | is_null if None in days else is_listed & ~is_null
+
+
 def unseen_by_day(rows: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
     """Like `unseen` for a unique key, but shuffling only the days that have something to add.
 
@@ -58,7 +68,7 @@ def unseen_by_day(rows: DataFrame, stored: DataFrame, key: str, day: str) -> Dat
     )
     # At most one row per calendar day.
     open_days = [row[day] for row in differences.filter("differs").collect()]
-    is_open = F.col(day).isin(open_days) | F.col(day).isNull()
+    is_open = on_days(day, open_days)
     return unseen(rows.filter(is_open), stored.filter(is_open), [key])
 
 

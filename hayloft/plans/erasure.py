@@ -40,7 +40,8 @@ def erase_dormant(store: Store, cutoff: date, activity: Mapping[str, DataFrame])
 
     `activity` holds `order_header` and `rental`. Contact data is blanked in the customer table and
     its dimension, and the customers' records leave the archive and the quarantine. The codes are
-    logged first and every step can be repeated, so a restart completes a stopped run.
+    logged first and every step can be repeated, so a restart completes a stopped run. Reports are
+    not touched: publish them again and remove their earlier editions.
     """
     table, dimension = store.operational[CUSTOMER.name], store.warehouse["dim_customer"]
     quarantine = quarantine_of(store.operational, CUSTOMER)

@@ -26,6 +26,9 @@ from hayloft.specs import TableSpec
 
 Tables = Mapping[str, DataFrame]
 
+# A refusal takes about 100 bytes.
+MAX_BROADCAST_REFUSALS = 500_000
+
 LOAD_AUDIT = (
     "feed string, records bigint, inserted bigint, skipped bigint, rejected bigint, "
     "rows_after bigint, run_date date"
@@ -102,11 +105,9 @@ class Batch:
     def load(self, run_date: date, parents: Mapping[str, DataFrame] | None = None) -> "Outcome":
         """Append the candidates that pass, and quarantine the rest with the invalid records."""
         refused, measured = materialize_measured(self.refusals(parents), size=F.count("*"))
-        if not measured["size"]:
-            # The optimizer drops every join against a table that it knows to be empty.
-            refused = refused.limit(0)
-        rejected = stack([invalid_rows(self.checked), self.with_raw_text(refused)])
-        inserted = self.store(unseen(self.candidates, refused, ["record_id"]), rejected, run_date)
+        lookup = F.broadcast(refused) if measured["size"] <= MAX_BROADCAST_REFUSALS else refused
+        rejected = stack([invalid_rows(self.checked), self.with_raw_text(lookup)])
+        inserted = self.store(unseen(self.candidates, lookup, ["record_id"]), rejected, run_date)
         return Outcome(self, inserted, refused, self.layer[self.spec.name].read())
 
 

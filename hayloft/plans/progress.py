@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hayloft.operators.incremental import on_days
 from hayloft.sources.tables import Layer
 
 DAY = "loaded_on"
@@ -37,16 +38,17 @@ class Progress:
         basis = " ".join([warehouse[name].latest_write("replace"), *writes])
         self._present = {day: f"{digest} {basis}" for day, digest in fingerprints.items()}
         seen = dict(self._record.read().collect()) if self._record.exists() else {}
-        self.changed_days = [day for day, now in self._present.items() if seen.get(day) != now]
+        self.changed_days = {day for day, _ in self._present.items() ^ seen.items()}
 
     def is_changed(self) -> Column:
         """True for the rows of the days that differ from the record. It reaches the scan."""
-        dated = F.col(DAY).isNotNull() & F.col(DAY).isin([day for day in self.changed_days if day])
-        return dated | F.col(DAY).isNull() if None in self.changed_days else dated
+        if self.changed_days >= self._present.keys():
+            return F.lit(True)
+        return on_days(DAY, self.changed_days)
 
     def save(self) -> None:
         """Record that the source, as it is now, has been dealt with."""
         if self.changed_days:
             days = pa.array(list(self._present), pa.date32())
-            record = pa.table({DAY: days, "seen": list(self._present.values())})
+            record = pa.table({DAY: days, "seen": pa.array(self._present.values(), pa.string())})
             self._record.replace(self._record.spark.createDataFrame(record).coalesce(1))

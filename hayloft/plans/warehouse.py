@@ -22,14 +22,13 @@ from hayloft.model.periods import CALENDAR, Calendar
 from hayloft.operators.dimensional import date_dimension
 from hayloft.operators.frames import stack
 from hayloft.operators.hierarchy import with_parent_label
-from hayloft.operators.incremental import assign_keys, narrowed_to, unseen, unseen_by_day
-from hayloft.operators.scd2 import scd2_changes, scd2_expire, scd2_history, scd2_open
+from hayloft.operators.incremental import assign_keys, narrowed_to, on_days, unseen, unseen_by_day
+from hayloft.operators.scd2 import scd2_changes, scd2_expire, scd2_history, scd2_merge, scd2_open
 from hayloft.plans.facts import new_bridge_rows, rental_facts, sales_facts
 from hayloft.plans.progress import DAY, Fingerprints, Progress, daily_fingerprints
 from hayloft.scratch import Workspace
 from hayloft.sources.dataset import SCHEMAS
 from hayloft.sources.tables import Layer, ParquetTable, Step
-from hayloft.specs import TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -168,8 +167,8 @@ class Refresh:
         stored, goats = table.read(), self.source["goat"]
         with_breed = partial(_with_breed_key, self.warehouse, "dim_breed" not in self.without)
         if not table.exists():
-            opened = scd2_open(stored, with_breed(goats), "goat_code", self.run_date)
-            self._append("dim_goat", opened)
+            first = scd2_merge(stored, with_breed(goats), *versioning, self.run_date)
+            self._append("dim_goat", first)
             return
         with Workspace(table.spark) as work:
             # Written first so that Spark sees how few they are and need not shuffle the history.
@@ -241,6 +240,9 @@ class Refresh:
         with Workspace(table.spark) as work:
             if not table.exists():
                 facts = self._append(name, facts_of(offered))
+                lacking = fingerprints.items() - daily_fingerprints(facts, spec.key).items()
+                is_incomplete = on_days(DAY, dict(lacking))
+                offered, facts = offered.filter(is_incomplete), facts.filter(is_incomplete)
             else:
                 fresh = offered.limit(0)
                 if progress.changed_days:
@@ -250,10 +252,10 @@ class Refresh:
                 facts = work.keep(facts_of(offered))
                 if touched := dict(facts.groupBy(DAY).count().collect()):
                     # A stopped run may have loaded rows that are still listed as waiting.
-                    loaded = stored.filter(F.col(DAY).isin(list(touched)) | F.col(DAY).isNull())
+                    loaded = stored.filter(on_days(DAY, touched))
                     loaded = narrowed_to(loaded, facts, spec.key, sum(touched.values()))
                     self._append(name, unseen(facts, loaded, [spec.key]))
-            held_back = waiting.replace(unseen_by_day(offered, facts, spec.key, DAY))
+            held_back = waiting.replace(unseen(offered, facts, [spec.key]))
         report = outside_calendar(self.warehouse, name)
         listing = partial(report.replace, undated(held_back).toDF(*report.schema.names))
         run_together(table.spark, [listing, progress.save])
