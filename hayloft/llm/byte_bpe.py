@@ -26,16 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.llm.expressions import whole_text
-from hayloft.llm.workers import offsets_of, share, slices, utf8_bytes
+from hayloft.llm.workers import by_slices, offsets_of, share, utf8_bytes
 
 # Merges never cross the borders of these pieces.
 PIECE = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# These keep a worker's memos at about 130 MB.
+# These keep a worker's memos at about 80 MB.
 MEMO_PAIRS = 1 << 17
-MEMO_WORDS = 690_000
+MEMO_WORDS = 340_000
 MEMO_WORD_BYTES = 32
 
 _ASCII, _BLANK, _LETTER, _MAYBE_BLANK, _WIDE = range(5)
@@ -58,27 +58,20 @@ def with_token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
     A null or empty text has no tokens, and the names of special tokens are ordinary text.
     """
     codec = share(docs.sparkSession, Codec(read_ranks(rank_file)))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec.value.encode(texts[rows]) for rows in slices(texts)])
-
-    return docs.withColumn("token_ids", encode(whole_text()))
+    encoded = by_slices(lambda texts: codec.value.encode(texts), whole_text(), "array<int>")
+    return docs.withColumn("token_ids", encoded)
 
 
 def with_round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """Like `with_token_ids` followed by `with_decoded_bytes`, in one worker instead of two."""
     codec = share(docs.sparkSession, Codec(read_ranks(rank_file)))
 
-    @F.arrow_udf("token_ids array<int>, decoded binary")
     def round_trip(texts: pa.Array) -> pa.Array:
-        encoded = (codec.value.encode(texts[rows]) for rows in slices(texts))
-        names = ["token_ids", "decoded"]
-        return pa.concat_arrays(
-            [pa.StructArray.from_arrays([ids, codec.value.decode(ids)], names) for ids in encoded]
-        )
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["token_ids", "decoded"])
 
-    both = docs.withColumn("decoded", round_trip(whole_text()))
+    fields = "token_ids array<int>, decoded binary"
+    both = docs.withColumn("decoded", by_slices(round_trip, whole_text(), fields))
     return both.withColumns({name: F.col("decoded")[name] for name in ("token_ids", "decoded")})
 
 
@@ -149,7 +142,7 @@ def _piece_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class _WordMemo(dict):
-    """The ids of recently seen words, packed as 32-bit integers."""
+    """The ids of words seen before, packed as 32-bit integers."""
 
     def __init__(self, encoder: "BacktrackingEncoder"):
         self.encoder = encoder
@@ -161,7 +154,9 @@ class _WordMemo(dict):
         if len(word) > MEMO_WORD_BYTES:
             return ids.tobytes()
         if len(self) >= MEMO_WORDS:
-            self.clear()
+            # The words that came first are mostly the frequent ones, so the later half goes.
+            for _ in range(MEMO_WORDS // 2):
+                self.popitem()
         return self.setdefault(word, ids.tobytes())
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hayloft.llm.expressions import literal_table, packed_row, whole_text
 from hayloft.llm.sampling import sample_per_class
-from hayloft.llm.workers import SLICE_BYTES, share, slices, supply_library, utf8_bytes
+from hayloft.llm.workers import SLICE_BYTES, by_slices, share, supply_library, utf8_bytes
 from hayloft.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -123,12 +123,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is all if the model is empty.
     """
     shared = share(docs.sparkSession, model)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in slices(texts)])
-
-    predicted = docs.withColumn("score", predict(F.make_valid_utf8(whole_text())))
+    fields = "lang_pred string, score double"
+    prediction = by_slices(lambda texts: shared.value.predict(texts), _valid_text(), fields)
+    predicted = docs.withColumn("score", prediction)
     return predicted.withColumns(
         {
             "lang_pred": F.when(_has_letter(), F.col("score.lang_pred")).otherwise(UNDETERMINED),
@@ -148,6 +145,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return predicted.filter(accepted).select("row.*")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
@@ -184,9 +185,8 @@ def _train_machines(
         "machine int, lang string, sign int, quota int",
     )
 
-    @F.arrow_udf("binary")
     def packed_features(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for rows in slices(texts) for row in _features(texts[rows])])
+        return pa.array([row.tobytes() for row in _features(texts)])
 
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
@@ -196,7 +196,7 @@ def _train_machines(
         return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
     trained = (
-        sample.withColumn("features", packed_features(F.make_valid_utf8("text")))
+        sample.withColumn("features", by_slices(packed_features, _valid_text(), "binary"))
         .select("lang", "place", "features")
         .join(sides, "lang")
         .filter(F.col("place") <= F.col("quota"))

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from hayloft.llm.expressions import broadcast_if_small, whole_text
 from hayloft.llm.sampling import sample_per_class
-from hayloft.llm.workers import hash_strings, share, slices, split_words, supply_library, utf8_bytes
+from hayloft.llm.workers import (
+    by_slices,
+    hash_strings,
+    share,
+    split_words,
+    supply_library,
+    utf8_bytes,
+)
 from hayloft.scratch import Workspace
 
 WORD_TERMS = 640
@@ -79,10 +86,8 @@ def fit_quality_model(
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
 
-    @F.arrow_udf("binary")
     def packed_terms(texts: pa.Array) -> pa.Array:
-        matrices = (_term_frequencies(texts[rows]) for rows in slices(texts))
-        return pa.array([row.tobytes() for matrix in matrices for row in matrix])
+        return pa.array([row.tobytes() for row in _term_frequencies(texts)])
 
     supply_library(docs.sparkSession)
     with Workspace(docs.sparkSession) as work:
@@ -94,7 +99,8 @@ def fit_quality_model(
             .join(broadcast_if_small(chosen, sample_size), "doc_id")
             .groupBy("doc_id", "quality")
             .agg(F.min("text").alias("text"))
-            .select("doc_id", "quality", packed_terms("text").alias("terms"))
+            .withColumn("terms", by_slices(packed_terms, F.col("text"), "binary"))
+            .drop("text")
             .toArrow()
             .sort_by("doc_id")
         )
@@ -114,12 +120,8 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
     no labelled one scores 0.
     """
     shared = share(docs.sparkSession, model)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.score(texts[rows]) for rows in slices(texts)]))
-
-    return docs.withColumn("score", score(whole_text()))
+    score = by_slices(lambda texts: pa.array(shared.value.score(texts)), whole_text(), "double")
+    return docs.withColumn("score", score)
 
 
 def _term_frequencies(texts: pa.Array) -> np.ndarray:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.llm.workers import hash_strings, offsets_of, slices, split_words
+from hayloft.llm.workers import by_slices, hash_strings, offsets_of, slices, split_words
 from hayloft.scratch import Workspace
 
 # The screen reads one in this many shingles beyond those that a partner may lack.
@@ -40,13 +40,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def shingle_set(text: Column, width: int) -> Column:
     """A struct of a non-null text's `shingles` and a 128-bit `digest` of that set."""
 
-    @F.arrow_udf("shingles array<long>, digest binary")
     def build(texts: pa.Array) -> pa.Array:
-        sets = [each for rows in slices(texts) for each in shingle_sets(texts[rows], width)]
+        sets = shingle_sets(texts, width)
         digests = pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary())
         return pa.StructArray.from_arrays([_as_lists(sets), digests], ["shingles", "digest"])
 
-    return build(text)
+    return by_slices(build, text, "shingles array<long>, digest binary")
 
 
 def screen(work: Workspace, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:

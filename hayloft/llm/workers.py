@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 import hayloft
 from hayloft.scratch import scratch_folder
@@ -60,6 +61,19 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def by_slices(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
+    """Apply `compute` to a non-null text column, sending each slice's results back at once."""
+
+    @F.arrow_udf(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices(texts):
+                yield compute(texts[rows])
+            pa.default_memory_pool().release_unused()
+
+    return apply(text)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
