@@ -50,7 +50,9 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     only for the documents that are still in question.
     """
     with Workspace(index.sparkSession) as work:
-        wanted = work.keep(_by_rarity(index, phrases))
+        # Stored first, so that Spark can split a word that very many phrases have.
+        list_lengths = work.keep(index.groupBy("term").count())
+        wanted = work.keep(_by_rarity(list_lengths, phrases))
         size = wanted.count()
 
         def starts(rank: int, within: DataFrame) -> DataFrame:
@@ -78,13 +80,13 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
         return materialize(confirmed.select("phrase_id", *DOCUMENT, "start", stop))
 
 
-def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _by_rarity(list_lengths: DataFrame, phrases: DataFrame) -> DataFrame:
     """The words of each phrase with their `offset`, and their `rank` from the shortest list on."""
     words = phrases.select(
         "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.zeroifnull("count"), "offset")
-    counted = words.join(index.groupBy("term").count(), "term", "left")
+    counted = words.join(list_lengths, "term", "left")
     return counted.withColumn("rank", F.row_number().over(rarest_first)).drop("count")
 
 
