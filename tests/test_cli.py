@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from hayloft.cli import main
+from hayloft.plans.load import import_tables
 from hayloft.plans.store import Store
 from hayloft.streaming.monitors import FeedHealth
-from tests.rows import listed
+from tests.rows import listed, shop
 
 FILES = {
     "breed": "B1,Fell,mini,,",
@@ -70,6 +71,17 @@ def test_a_dataset_can_be_imported_and_queried(spark, tmp_path, sample_dir):
     assert spark.read.parquet(output).count() == customers.count() > 0
 
 
+def test_a_store_can_be_updated_compacted_compared_and_erased(spark, tmp_path, sample_dir):
+    operational, store = Store(spark, str(tmp_path)).operational, ["--store", str(tmp_path)]
+    import_tables(operational, shop(spark), [operational.specs["shop_customer"]])
+
+    assert main(["update-orders", *store, "--dataset", sample_dir]) == 0
+    assert main(["compact", "operational", *store]) == 0
+    assert main(["diff", *store, "--other", str(tmp_path), "--output", f"{tmp_path}/diff"]) == 0
+    assert main(["erase", *store, "--inactive-since", "2030-01-01"]) == 0
+    assert listed(operational["shop_customer"].read(), "email") == [("C1@erased.invalid",)]
+
+
 def test_a_stream_takes_each_landed_file_once(spark, tmp_path, sample_dir):
     watched = tmp_path / "inbox" / "stg_order_line.parquet"
     watched.mkdir(parents=True)
