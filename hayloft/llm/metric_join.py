@@ -31,6 +31,7 @@ STALLED_SHARE = 0.5
 # Widens the windows beyond any rounding error. Links themselves are decided in integers.
 _TOLERANCE = 1e-9
 _MATRIX_COLUMNS = 8192
+_TILE = ("region", "row", "column")
 
 
 def join_regions(
@@ -80,7 +81,8 @@ def _regions(members: DataFrame) -> DataFrame:
 
 def _pivots(members: DataFrame, pivots: int) -> DataFrame:
     """A few residents per region, drawn by hash. Each task keeps its own few before the shuffle."""
-    draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "id"), "id"))
+    shuffled = Window.partitionBy("region").orderBy(F.xxhash64("region", "id"), "id")
+    draw = F.row_number().over(shuffled)
     drawn = members.filter("is_resident").select("region", "shingles", draw.alias("draw"))
     in_order = F.sort_array(F.collect_list(F.struct("draw", "shingles")))["shingles"]
     return drawn.filter(F.col("draw") <= pivots).groupBy("region").agg(in_order.alias("pivots"))
@@ -129,9 +131,7 @@ def _join_tiles(members: DataFrame, similarity: Fraction, capacity: int) -> Data
     across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(own_row, column))
     tiles = F.when(F.col("is_resident"), F.array_union(down, across)).otherwise(down)
     placed = members.select("*", F.inline(tiles)).select(
-        "region",
-        "row",
-        "column",
+        *_TILE,
         "id",
         "shingles",
         "copies",
@@ -144,9 +144,9 @@ def _join_tiles(members: DataFrame, similarity: Fraction, capacity: int) -> Data
         return _compare(table, similarity)
 
     id_type = members.schema["id"].dataType.simpleString()
-    return placed.groupBy("region", "row", "column").applyInArrow(
-        compare, f"id {id_type}, leader {id_type}, links long"
-    )
+    # Left to itself, Spark would keep the partitioning by region and give all tiles to one task.
+    grouped = placed.repartition(*_TILE).groupBy(*_TILE)
+    return grouped.applyInArrow(compare, f"id {id_type}, leader {id_type}, links long")
 
 
 def _compare(tile: pa.Table, similarity: Fraction) -> pa.Table:
