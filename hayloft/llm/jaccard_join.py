@@ -75,7 +75,8 @@ def _distinct_sets(
     work: Workspace, texts: DataFrame, candidates: DataFrame, width: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each candidate's `digest`, and per digest: `shingles`, `copies` and the smallest `id`."""
-    ids = broadcast_if_small(candidates.select("doc_id"), candidates.count())
+    size = candidates.count()
+    ids = broadcast_if_small(candidates.select("doc_id"), size)
     shingled = work.keep(
         texts.join(ids, "doc_id", "left_semi")
         .select("doc_id", shingle_set(F.col("text"), width).alias("set"))
@@ -86,7 +87,10 @@ def _distinct_sets(
     firsts = members.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    sets = shingled.dropDuplicates(["doc_id", "digest"]).join(firsts, ["doc_id", "digest"])
+    sets = shingled.join(broadcast_if_small(firsts, size), ["doc_id", "digest"])
+    # Only repeated rows need the sets themselves to be shuffled.
+    if shingled.count() > size:
+        sets = sets.dropDuplicates(["doc_id"])
     sets = work.keep(sets.withColumnRenamed("doc_id", "id"))
     work.release(shingled)
     return members, sets
@@ -117,10 +121,13 @@ def _first_regions(work: Workspace, sets: DataFrame, least: Fraction) -> DataFra
         .filter(F.col("holders") > 1)
     )
     names = F.sort_array(F.collect_set("anchor")).cast("array<string>")
-    regions = rarest.join(anchors, "shingle").groupBy("id").agg(names.alias("regions"))
+    regions = work.keep(rarest.join(anchors, "shingle").groupBy("id").agg(names.alias("regions")))
+    work.release(repeated, rarest, anchors)
+    placed = broadcast_if_small(regions.select("id"), regions.count())
     earlier = F.slice("regions", 1, F.col("place")).alias("earlier")
     return (
-        sets.join(regions, "id")
+        sets.join(placed, "id", "left_semi")
+        .join(regions, "id")
         .select("*", F.posexplode("regions").alias("place", "region"))
         .select("id", "shingles", "copies", "region", earlier)
     )
