@@ -8,7 +8,11 @@ that cell's pivot than from its own. The cells are regions again, and are split
 
 Unrelated texts are all at distance 1 from each other, so they would lie on every border. An extra
 pivot at distance `OUTER` from everything gives them a cell of their own, far from the others.
-Where members are so close together that splitting gains nothing, the region is cut into tiles.
+
+A large group of near copies is so close together that splitting gains nothing. There the triangle
+inequality works the other way: the members within about half the radius of the region's centre,
+its *core*, all link with each other, and are counted instead of compared. Only the pairs with a
+member of the *rim* outside it are compared, in tiles.
 """
 
 from fractions import Fraction
@@ -19,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hayloft.llm.expressions import let
 from hayloft.operators.frames import stack
 from hayloft.scratch import Workspace
 
@@ -28,6 +33,8 @@ OUTER = 0.5
 SHINGLES_PER_WEIGHT = 8192
 # A cell that keeps more than this share of its region's weight is tiled instead of split again.
 STALLED_SHARE = 0.5
+# A region's centre has the shingles that most of this many members have.
+CENTRE_VOTERS = 9
 # Widens the windows beyond any rounding error. Links themselves are decided in integers.
 _TOLERANCE = 1e-9
 _MATRIX_COLUMNS = 8192
@@ -49,13 +56,21 @@ def join_regions(
     members = members.withColumns(
         {"is_resident": F.lit(True), "weight": weight, "parent_load": F.lit(float("inf"))}
     )
-    splits = (F.col("load") > capacity) & (F.col("load") <= STALLED_SHARE * F.col("parent_load"))
+    is_heavy = F.col("load") > capacity
+    shrank = F.col("load") <= STALLED_SHARE * F.col("parent_load")
+    splits, stalls = is_heavy & shrank, is_heavy & ~shrank
     found, level = [], work.keep(members)
     while True:
         regions = work.keep(_regions(level))
+        splitting, stalled = regions.agg(F.count_if(splits), F.count_if(stalls)).first()
         weighed = level.drop("parent_load").join(regions, "region")
-        found.append(work.keep(_join_tiles(weighed.filter(~splits), similarity, capacity)))
-        if regions.filter(splits).isEmpty():
+        compared = weighed.filter(~is_heavy).withColumn("answers", F.lit(True))
+        if stalled:
+            crowds = _with_cores(work, weighed.filter(stalls), similarity)
+            found.append(work.keep(_links_within_cores(crowds)))
+            compared = compared.unionByName(_beyond_cores(crowds).select(compared.columns))
+        found.append(work.keep(_join_tiles(compared, similarity, capacity)))
+        if not splitting:
             work.release(level, regions)
             return stack(found)
         heavy = work.keep(weighed.filter(splits))
@@ -79,13 +94,16 @@ def _regions(members: DataFrame) -> DataFrame:
     )
 
 
-def _pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """A few residents per region, drawn by hash. Each task keeps its own few before the shuffle."""
+def _drawn(members: DataFrame, number: int) -> DataFrame:
+    """A few members per region, drawn by hash. Each task keeps its own few before the shuffle."""
     shuffled = Window.partitionBy("region").orderBy(F.xxhash64("region", "id"), "id")
-    draw = F.row_number().over(shuffled)
-    drawn = members.filter("is_resident").select("region", "shingles", draw.alias("draw"))
+    return members.withColumn("draw", F.row_number().over(shuffled)).filter(F.col("draw") <= number)
+
+
+def _pivots(members: DataFrame, pivots: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("draw", "shingles")))["shingles"]
-    return drawn.filter(F.col("draw") <= pivots).groupBy("region").agg(in_order.alias("pivots"))
+    drawn = _drawn(members.filter("is_resident"), pivots)
+    return drawn.groupBy("region").agg(in_order.alias("pivots"))
 
 
 def _cells(members: DataFrame, radius: float) -> DataFrame:
@@ -119,8 +137,86 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def _with_cores(work: Workspace, members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Add `in_core`, and the totals of each region's core and rim.
+
+    Two sets share at least the centre's shingles that neither lacks. A set is in the core if that
+    bound reaches the similarity with any other that is as close. Where most members have met in
+    an earlier region, the core is all who were there: their links are `counted_earlier`.
+    """
+    centres = work.keep(
+        _drawn(members, CENTRE_VOTERS)
+        .groupBy("region")
+        .agg(F.collect_list(F.struct("shingles", "earlier")).alias("voters"))
+        .select(
+            "region",
+            _majority(F.col("voters.shingles")).alias("centre"),
+            F.get(_majority(F.col("voters.earlier")), 0).alias("met_in"),
+        )
+    )
+    shared, centre, size = (
+        F.size(each).cast("long")
+        for each in (F.array_intersect("shingles", "centre"), "centre", "shingles")
+    )
+    part, whole = similarity.as_integer_ratio()
+    is_close = (part + whole) * (2 * shared - centre) >= 2 * part * size
+    counted_earlier = F.col("met_in").isNotNull()
+    in_core = F.when(counted_earlier, F.array_contains("earlier", F.col("met_in"))).otherwise(
+        (F.size("earlier") == 0) & is_close
+    )
+    marked = members.join(centres, "region").withColumns(
+        {"in_core": in_core, "counted_earlier": counted_earlier}
+    )
+    rim_weight = F.when(F.col("in_core"), 0).otherwise(F.col("weight"))
+    totals = marked.groupBy("region").agg(
+        F.min(F.when(F.col("in_core"), F.col("id"))).alias("leader"),
+        F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
+        F.sum(rim_weight).alias("rim_load"),
+        F.sum(rim_weight * F.col("is_resident").cast("int")).alias("rim_resident_load"),
+    )
+    return marked.join(work.keep(totals), "region")
+
+
+def _majority(sets: Column) -> Column:
+    """The sorted elements that more than half of the sets hold."""
+    half = F.shiftright(F.size(sets), 1)
+
+    def frequent(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: F.get(ordered, at + half) == value)
+
+    return F.array_distinct(let(F.sort_array(F.flatten(sets)), frequent))
+
+
+def _links_within_cores(crowds: DataFrame) -> DataFrame:
+    links = (F.col("core_copies") - F.col("copies")).alias("links")
+    residents = crowds.filter(F.col("is_resident") & F.col("in_core") & ~F.col("counted_earlier"))
+    return residents.select("id", "leader", links).filter(F.col("links") > 0)
+
+
+def _beyond_cores(crowds: DataFrame) -> DataFrame:
+    """Each region as two: in one the rim asks everybody, in the other the core asks the rim."""
+    on_rim = ~F.col("in_core")
+    rim_asks = F.col("rim_asks")
+    core_resident_load = F.col("resident_load") - F.col("rim_resident_load")
+    sides = crowds.withColumn("rim_asks", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "region": F.concat_ws("/", "region", F.when(rim_asks, "rim").otherwise("core")),
+            "is_resident": F.col("is_resident") & (on_rim == rim_asks),
+            "answers": rim_asks | on_rim,
+            "resident_load": F.when(~rim_asks, core_resident_load).otherwise(
+                F.col("rim_resident_load")
+            ),
+            "load": F.when(rim_asks, F.col("load")).otherwise(F.col("rim_load")),
+        }
+    )
+    return sides.filter(F.least("resident_load", "load") > 0)
+
+
 def _join_tiles(members: DataFrame, similarity: Fraction, capacity: int) -> DataFrame:
-    """Compare residents with members in tiles of about `capacity` a side. Most regions are one."""
+    """Compare residents with each member that `answers`, in tiles of about `capacity` a side.
+
+    Most regions are a single tile.
+    """
     rows, columns = F.ceil(F.col("resident_load") / capacity), F.ceil(F.col("load") / capacity)
     own_row, own_column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
 
@@ -129,7 +225,10 @@ def _join_tiles(members: DataFrame, similarity: Fraction, capacity: int) -> Data
 
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, own_column))
     across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(own_row, column))
-    tiles = F.when(F.col("is_resident"), F.array_union(down, across)).otherwise(down)
+    tiles = F.array_union(
+        F.when(F.col("answers"), down).otherwise(F.array()),
+        F.when(F.col("is_resident"), across).otherwise(F.array()),
+    )
     placed = members.select("*", F.inline(tiles)).select(
         *_TILE,
         "id",
@@ -137,7 +236,7 @@ def _join_tiles(members: DataFrame, similarity: Fraction, capacity: int) -> Data
         "copies",
         "earlier",
         (F.col("is_resident") & (F.col("row") == own_row)).alias("asks"),
-        (F.col("column") == own_column).alias("answers"),
+        (F.col("answers") & (F.col("column") == own_column)).alias("answers"),
     )
 
     def compare(table: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from hayloft.llm.shingles import screen
 from hayloft.llm.workers import supply_library
 from hayloft.scratch import Workspace
 from tests.comparison import assert_same_table
+from tests.events import recorded
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose
 
 RESULT = ("n_shingles", "component_id", "n_links")
@@ -89,6 +90,29 @@ def test_one_region_of_everything_is_split_again_and_again(spark, monkeypatch):
     assert len(splits) >= 2
 
 
+@pytest.mark.parametrize("words", [93, 94, 200])
+def test_a_core_and_its_rim_lose_and_repeat_no_link(spark, words):
+    # With 94 words, two copies with one changed word each are exactly at the threshold.
+    base = counting(0, words).split()
+    texts = [" ".join([*base[:at], f"x{at}", *base[at + 1 :]]) for at in range(0, words, 2)]
+    texts += [*texts[:9], *(edited(texts[seed], seed, 1 + seed % 3) for seed in range(12))]
+    groups = near_duplicate_groups(documents(spark, texts), region_capacity=8)
+    assert by_id(groups, *RESULT) == brute_force(texts)
+
+
+def test_the_work_on_a_group_of_near_copies_follows_its_size(spark):
+    base = prose(5, 120)
+
+    def rows_shuffled(copies: int) -> int:
+        docs = documents(spark, [f"{edited(base, n, 1)} page{n}" for n in range(copies)])
+        with recorded(spark) as work:
+            groups = near_duplicate_groups(docs, region_capacity=2)
+        assert set(by_id(groups, "component_id", "n_links")) == {(0, copies - 1)}
+        return work.rows_shuffled
+
+    assert rows_shuffled(2000) < 12 * rows_shuffled(200)
+
+
 def test_the_screen_passes_copies_and_not_mere_boilerplate(spark):
     footer = prose(0, 30)
     texts = [f"{prose(seed, 600)} {footer}" for seed in range(1, 30)]
