@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayloft.llm.expressions import let, packed_row, unpacked, whole_text
+from hayloft.operators.skew import shuffle_width
 from hayloft.scratch import Workspace, materialize
 
 
@@ -64,12 +65,24 @@ def with_secret_spans(docs: DataFrame, reach: int = 256) -> DataFrame:
     UTF-8. A span is a whole match, an assignment's name included. Spans are ordered by start, then
     as in `KINDS`. Parts link if one is a secret, the other is not, and at most `reach` characters
     and no blank line lie between them. A null text has no spans. Ids play no part.
+
+    Documents without a secret are never shuffled. The copies of a text with one are salted by
+    their other columns, so that its spans reach them in many tasks.
     """
+    is_suspect = whole_text().rlike(_MAY_HAVE_FINDING) & whole_text().rlike(_HAS_FINDING)
+    salt = F.pmod(F.xxhash64(F.to_json("row")), F.lit(shuffle_width(docs)))
+    suspects = materialize(
+        docs.filter(is_suspect)
+        .select(packed_row(), F.unhex(F.sha2("text", 256)).alias("digest"))
+        .withColumn("salt", salt)
+    )
     with Workspace(docs.sparkSession) as work:
-        parts = work.keep(_parts(docs))
-        spans = materialize(_reported(parts, reach))
-    rows = docs.select(packed_row(), _digest(whole_text()).alias("digest"))
-    return rows.join(spans, "digest", "left").select(
+        parts = work.keep(_parts(suspects.select("digest", "row.text")))
+        salts = suspects.select("digest", "salt").distinct()
+        spans = materialize(_reported(parts, reach).join(salts, "digest"))
+    found = suspects.join(spans, ["digest", "salt"], "left")
+    clean = docs.filter(~is_suspect).select(packed_row())
+    return found.unionByName(clean, allowMissingColumns=True).select(
         *unpacked(docs, ["secret_spans"]), F.coalesce("spans", F.array()).alias("secret_spans")
     )
 
@@ -94,22 +107,12 @@ def redact_secrets(docs: DataFrame, marker: str = MARKER, reach: int = 256) -> D
     return wrapped.select(redacted.alias("redacted")).select("redacted.*")
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
-def _parts(docs: DataFrame) -> DataFrame:
-    """The candidate parts of each distinct text, with their offsets and paragraph (`scope`)."""
+def _parts(texts: DataFrame) -> DataFrame:
+    """The candidate parts of each `digest`'s text, with their offsets and paragraph (`scope`)."""
     patterns = [*(kind.pattern for kind in KINDS), _PARAGRAPH_BREAK]
     tests = [*(kind.test for kind in KINDS), ""]
     matches = [_matches(rank, *each) for rank, each in enumerate(zip(patterns, tests))]
-    measured = (
-        docs.select("text")
-        .filter(F.col("text").rlike(_MAY_HAVE_FINDING) & F.col("text").rlike(_HAS_FINDING))
-        .select(_digest(F.col("text")).alias("digest"), "text")
-        .select("digest", F.inline_outer(F.concat(*matches)))
-        .distinct()
-    )
+    measured = texts.select("digest", F.inline_outer(F.concat(*matches))).distinct()
     of_kind = Window.partitionBy("digest", "rank").orderBy("number")
     in_text = Window.partitionBy("digest").orderBy("start")
     end = F.sum(F.col("gap") + F.col("length")).over(of_kind).cast("int")

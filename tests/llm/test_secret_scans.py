@@ -1,10 +1,15 @@
 """Telling parts are always reported, and weak ones only beside a complementary part."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from hayloft.llm import queries
 from hayloft.llm.secret_scans import redact_secrets, with_secret_spans
+from hayloft.scratch import materialize
+from tests.events import recorded
 from tests.llm.texts import ODD_TEXTS, by_id, documents, jumbles
 
 # All credentials in this file are made up for the tests.
@@ -80,6 +85,24 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_all_else(spark):
     assert sorted(map(tuple, redacted.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_without_broadcasts_clean_texts_stay_put_and_copies_are_spread(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    texts = [*[f"key {ACCESS}"] * 300, *(f"note: {n}" for n in range(5000))]
+    docs = materialize(documents(spark, texts))
+    with recorded(spark) as work:
+        rows = redact_secrets(docs).select("text", F.spark_partition_id().alias("task")).collect()
+    per_task = Counter(row["task"] for row in rows if row["text"] == "key [REDACTED]")
+
+    assert len(rows) == 5300 and per_task.total() == 300
+    assert max(per_task.values()) < 300
+    assert work.rows_shuffled < 1000
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert spans_of(spark, []) == []
 
