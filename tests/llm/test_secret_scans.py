@@ -103,6 +103,14 @@ def test_without_broadcasts_clean_texts_stay_put_and_copies_are_spread(spark, co
     assert work.rows_shuffled < 1000
 
 
+def test_columns_of_any_type_and_name_come_back(spark):
+    extras = {"salt": F.lit(None), "a, b": F.create_map(F.lit("k"), "doc_id"), "spans": F.lit(1)}
+    docs = documents(spark, [ACCESS, "clean"]).withColumns(extras)
+    redacted = redact_secrets(docs)
+    assert by_id(redacted, "text") == ["[REDACTED]", "clean"]
+    assert by_id(redacted, *extras) == by_id(docs, *extras)
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert spans_of(spark, []) == []
 
