@@ -33,8 +33,8 @@ PIECE = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# These keep a worker's memos at about 80 MB.
-MEMO_PAIRS = 1 << 17
+# These keep a worker's memos at about 30 MB.
+MEMO_PAIRS = 1 << 16
 MEMO_WORDS = 340_000
 MEMO_WORD_BYTES = 32
 
@@ -97,14 +97,12 @@ class Codec:
         self.ranks = ranks
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of non-null texts. Python sees each distinct word of the column once."""
+        """The ids of non-null texts. Python sees only the words that the memo lacks."""
         data, text_offsets = utf8_bytes(texts)
         cuts = _piece_borders(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._packed_ids.__getitem__, distinct)), pa.binary())
-        ids, word_offsets = utf8_bytes(packed.take(words.indices))
+        ids, word_offsets = utf8_bytes(self._memo.packed_ids(words.dictionary).take(words.indices))
         offsets = word_offsets[cuts.searchsorted(text_offsets)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
@@ -123,7 +121,7 @@ class Codec:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     @cached_property
-    def _packed_ids(self) -> "_WordMemo":
+    def _memo(self) -> "_WordMemo":
         return _WordMemo(BacktrackingEncoder(self.ranks))
 
 
@@ -141,23 +139,39 @@ def _piece_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
-class _WordMemo(dict):
-    """The ids of words seen before, packed as 32-bit integers."""
+class _WordMemo:
+    """The ids of words seen before. Arrow arrays hold them in a quarter of a dict's memory."""
 
     def __init__(self, encoder: "BacktrackingEncoder"):
         self.encoder = encoder
-
-    def __missing__(self, word: bytes) -> bytes:
+        self.words = self.ids = pa.array([], pa.large_binary())
+
+    def packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of the distinct words, packed as 32-bit integers."""
+        # Looking the memo up in the words, and not the reverse, needs the smaller hash table.
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        sources = np.full(len(distinct), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(sources < 0)
+        sources[sources < 0] = len(self.words) + np.arange(len(new))
+        new_ids = pa.array(map(self._encode, new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        packed = pa.concat_arrays([self.ids, new_ids]).take(sources)
+        self._remember(new, new_ids)
+        return packed
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # The words that came first are mostly the frequent ones, so a full memo loses the later.
+        kept = MEMO_WORDS * 3 // 4 if len(self.words) >= MEMO_WORDS else len(self.words)
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= MEMO_WORD_BYTES)
+        added = short[: MEMO_WORDS - kept]
+        self.words = pa.concat_arrays([self.words[:kept], words.take(added)])
+        self.ids = pa.concat_arrays([self.ids[:kept], ids.take(added)])
+
+    def _encode(self, word: bytes) -> bytes:
         ids = array("i")
         for piece in PIECE.findall(word.decode(errors="replace")):
             ids.extend(self.encoder.encode(piece.encode().decode("latin-1")))
-        if len(word) > MEMO_WORD_BYTES:
-            return ids.tobytes()
-        if len(self) >= MEMO_WORDS:
-            # The words that came first are mostly the frequent ones, so the later half goes.
-            for _ in range(MEMO_WORDS // 2):
-                self.popitem()
-        return self.setdefault(word, ids.tobytes())
+        return ids.tobytes()
 
 
 class BacktrackingEncoder:

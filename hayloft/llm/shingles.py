@@ -10,7 +10,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.llm.workers import by_slices, hash_strings, offsets_of, slices, split_words
+from hayloft.llm.workers import (
+    by_slices,
+    hash_strings,
+    offsets_of,
+    release_memory,
+    slices,
+    split_words,
+)
 from hayloft.scratch import Workspace
 
 # The screen reads one in this many shingles beyond those that a partner may lack.
@@ -62,6 +69,7 @@ def screen(work: Workspace, texts: DataFrame, width: int, similarity: Fraction)
             for rows in slices(batch["text"]):
                 sets = shingle_sets(batch["text"][rows], width)
                 yield _postings(batch["doc_id"][rows], sets, similarity)
+        release_memory()
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles long, needed long, posted array<long>"

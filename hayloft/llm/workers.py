@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -47,29 +48,38 @@ def share[Model](spark: SparkSession, model: Model) -> "Broadcast[Model]":
     return spark.sparkContext.broadcast(model)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows, so that working memory does not depend on the batch size.
 
-    A run has at most `SLICE_ROWS` rows and `SLICE_BYTES` bytes, unless it is one longer text.
+    A run has at most `SLICE_ROWS` rows and `size` bytes, unless it is one longer text.
     """
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_slices(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """Apply `compute` to a non-null text column, sending each slice's results back at once."""
 
+    def results(texts: pa.Array) -> Iterator[pa.Array]:
+        for rows in slices(texts, SLICE_BYTES // 2):
+            yield compute(texts[rows])
+        release_memory()
+
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts):
-                yield compute(texts[rows])
-            pa.default_memory_pool().release_unused()
+        yield from chain.from_iterable(map(results, batches))
+        release_memory()
 
     return apply(text)
 
