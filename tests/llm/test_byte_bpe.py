@@ -88,3 +88,13 @@ def test_the_query_digests_ids_and_bytes_in_one_pass(spark, sample_dir, sample_d
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected
     assert plan_of(result).count("ArrowEvalPython") == 1
     assert "Exchange" not in plan_of(result)
+
+
+def test_a_full_memo_forgets_words_and_changes_no_id(rank_file, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MEMO_WORDS", 20)
+    ranks = read_ranks(rank_file)
+    codec = Codec(ranks)
+    library = tiktoken.Encoding("", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    for text in ["", *(f"{prose(seed % 7, 60)} {'x' * 40}" for seed in range(20)), ""]:
+        assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+        assert len(codec._memo.words) <= 20
