@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,23 @@ def score_cancellations(rentals: DataFrame, split: date) -> DataFrame:
     probability = F.lit(base_rate)
     if 0 < base_rate < 1:
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(history)
-        upcoming, probability = model.transform(upcoming), vector_to_array("probability")[1]
+        probability = _probability(model)
     return upcoming.select(
         "rental_code", (~is_live()).alias("cancelled"), probability.alias("cancel_probability")
     )
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """What the model predicts from the `features`, as an expression of its coefficients.
+
+    `model.transform` would send the model to the executors with its training summary, and so with
+    the session, which cannot be serialised once it has run an `Observation`.
+    """
+    values, weights = vector_to_array("features"), model.coefficients.toArray().tolist()
+    margin = sum(values[index] * weight for index, weight in enumerate(weights)) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def _features() -> dict[str, Column]:
     """What is known about a booking when it is made."""
     notice = F.greatest(F.datediff("rental_date", "loaded_on"), F.lit(0))

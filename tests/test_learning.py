@@ -15,6 +15,7 @@ from hayloft.learning.recommendations import recommend_products
 from hayloft.learning.segments import MEASURES, segment_customers
 from hayloft.model.periods import FORECAST_START, HOLDOUT_START
 from hayloft.model.sql import TRANSACTIONS
+from hayloft.scratch import materialize_measured
 from hayloft.sources.dataset import read_table, read_tables
 from tests.comparison import assert_same_table, run_sql, tuples
 from tests.rows import DAY, listed, shop
@@ -57,6 +58,14 @@ def test_cancellation_scores_ignore_the_status_of_scored_rentals(spark, awkward_
     assert informed == pytest.approx(honest)
 
 
+def test_cancellations_are_scored_in_a_session_that_has_observed_metrics(spark):
+    statuses = [{"status": status} for status in ("cancelled", "booked", "booked", "booked")]
+    rentals = shop(spark, rental=[{"rental_date": date(2026, 1, 1)}, *statuses])["rental"]
+    stored, _ = materialize_measured(rentals, size=F.count("*"))
+    scored = score_cancellations(stored, HOLDOUT_START)
+    assert tuples(scored) == [("R1", False, pytest.approx(0.25, abs=1e-3))]
+
+
 @pytest.mark.parametrize(("history", "expected"), [([], 0), (["booked"], 0), (["cancelled"], 1)])
 def test_a_history_with_one_outcome_predicts_that_outcome(spark, history, expected):
     rows = [{"rental_date": date(2026, 1, 1)}, *[{"status": status} for status in history]]
