@@ -2,7 +2,8 @@
 
 Adaptive execution splits a hot key in a join whose sides both come straight from a shuffle,
 which covers lookups in stored tables. It cannot split a window, nor a join against an
-aggregate on the same key. Those two cases are handled here.
+aggregate on the same key. Those two cases are handled here, and so are the lookups of the largest
+tables, where a partition just too small to be split takes several times its size to sort.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# This many rows sort in about 100 MB, so it does no harm if one task gets them all.
+FEW_ROWS = 500_000
+# A million keys with their codes make a broadcast table of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+HOT_SHARE = 0.01
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that a shuffle spreads over, and so a useful number of salts."""
@@ -69,5 +76,35 @@ def optional_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by:
     return rows.join(dimension.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
 
 
+def balanced_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Left or inner join with a narrow dimension that gathers no hot or null key in one task.
+
+    The dimension is counted, and broadcast if it is small. Otherwise the keys that hold over
+    `HOT_SHARE` of the rows are salted by `spread_by`, and their dimension rows are repeated for
+    each salt. If `rows` are costly to compute, name the table that their keys come from as
+    `origin`, which is then measured in their place. The result is that of a plain join either way.
+    """
+    keys = (rows if origin is None else origin).select(key)
+    if keys.count() <= FEW_ROWS:
+        return rows.join(dimension, key, how)
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, how)
+    # At most 1 / HOT_SHARE keys.
+    frequent = [value for value in keys.freqItems([key], HOT_SHARE).first()[0] if value is not None]
+    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    salt = F.when(is_hot, F.col("_salt")).otherwise(0)
+    spread = _salted(rows, spread_by).withColumn("_salt", salt)
+    last_salt = F.when(is_hot, shuffle_width(rows) - 1).otherwise(0).cast("long")
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))

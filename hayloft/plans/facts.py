@@ -14,7 +14,7 @@ from hayloft.model.sales import line_type
 from hayloft.operators.constraints import with_generated
 from hayloft.operators.dimensional import with_equal_weights
 from hayloft.operators.incremental import unseen
-from hayloft.operators.skew import optional_lookup, sparse_lookup
+from hayloft.operators.skew import balanced_lookup, sparse_lookup
 
 
 def sales_facts(
@@ -29,7 +29,8 @@ def sales_facts(
     The customer is looked up once per order, and the lines meet their orders last, so that
     the item lookups move narrow rows. Without a dimension, its lookup is skipped.
     """
-    orders = headers.join(_customer_keys(dim_customer), "customer_code").select(
+    customers = _customer_keys(dim_customer)
+    orders = balanced_lookup(headers, customers, "customer_code", "order_code", "inner").select(
         "order_code",
         date_key("order_date").alias("date_key"),
         "customer_key",
@@ -45,7 +46,7 @@ def sales_facts(
         items = items.withColumn("product_key", no_key)
     else:
         products = dim_product.select("product_code", "product_key")
-        items = optional_lookup(items, products, "product_code", spread_by="order_line_code")
+        items = balanced_lookup(items, products, "product_code", "order_line_code", origin=lines)
     sales = items.join(orders, "order_code").withColumn("line_type", line_type())
     return with_generated(sales, ORDER_LINE)
 

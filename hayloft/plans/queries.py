@@ -17,7 +17,7 @@ from hayloft.model import operational as model
 from hayloft.model.periods import DORMANCY_CUTOFF, LOAD_DATE, REPORTING_DATE
 from hayloft.model.sales import is_live
 from hayloft.operators.frames import stack
-from hayloft.operators.skew import optional_lookup, sparse_lookup
+from hayloft.operators.skew import balanced_lookup, sparse_lookup
 from hayloft.plans.audit import record_row_counts
 from hayloft.plans.erasure import erase_dormant
 from hayloft.plans.load import Batch, import_tables, load_feeds
@@ -204,11 +204,11 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """The sales fact, showing the codes that its dimension keys lead to."""
     names = ("fact_sales", "dim_customer", "dim_product", "dim_goat")
     sales, customers, products, goats = build_tables(spark, data_dir, *names, output_dir=output_dir)
+    lookup = partial(balanced_lookup, spread_by="sales_key", origin=sales)
     sales = sparse_lookup(sales, goats.select("goat_key", "goat_code"), "goat_key")
-    sales = optional_lookup(
-        sales, products.select("product_key", "product_code"), "product_key", spread_by="sales_key"
-    )
-    return sales.join(customers, "customer_key").select(
+    sales = lookup(sales, products.select("product_key", "product_code"), "product_key")
+    customers = customers.select("customer_key", "customer_code")
+    return lookup(sales, customers, "customer_key", how="inner").select(
         "sales_key",
         "order_line_code",
         "order_code",

@@ -8,6 +8,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from hayloft.operators import skew
 from hayloft.operators.baskets import frequent_pairs
 from hayloft.operators.intervals import count_overlaps
 from hayloft.operators.ranking import rank_by_counts
@@ -16,7 +17,14 @@ from hayloft.operators.skew import optional_lookup, sparse_lookup, unseen_salted
 from hayloft.plans.facts import rental_facts, sales_facts
 from hayloft.reports.dimensional import customer_lifetime_value
 from tests.comparison import plan_of, tuples
-from tests.rows import DAY, frame, listed
+from tests.events import recorded
+from tests.rows import DAY, frame, listed, shop
+
+UNSPLIT_JOINS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def generated(spark, count: int, **columns: str):
@@ -202,3 +210,40 @@ def test_spark_splits_every_hot_key_of_the_sales_fact(spark, large_joins):
 
     assert facts.toArrow().num_rows == count
     assert plan_of(facts).count("skew=true") == 4
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def large_lookups(request, configure, monkeypatch):
+    """Makes small tables look up as huge ones do, where Spark splits no partition."""
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    configure(UNSPLIT_JOINS)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_balanced_lookup_spreads_hot_keys_and_matches_a_plain_join(spark, large_lookups, how):
+    rows = generated(spark, 3000, id="id", code=f"if(id % 4 = 0, null, {hot(1)})")
+    dimension = generated(spark, 2100, code="nullif(string(id % 2000), '7')", key="id")
+    found = skew.balanced_lookup(rows, dimension, "code", "id", how)
+    per_task = Counter(tuples(found.select(F.spark_partition_id())))
+
+    assert listed(found) == listed(rows.join(dimension, "code", how))
+    assert max(per_task.values()) < per_task.total() / 5
+
+
+def test_the_lines_of_a_best_seller_are_not_gathered_to_look_it_up(spark, configure):
+    configure(UNSPLIT_JOINS)
+    count, tables = 600_000, shop(spark)
+    codes = generated(spark, count, order_line_code="string(id)", order_code="string(id % 5000)")
+    ordinary = tables["order_line"].drop(*codes.columns)
+    facts = sales_facts(
+        codes.crossJoin(F.broadcast(ordinary)),
+        tables["order_header"].replace("O1", "1"),
+        frame(spark, "customer_code string, customer_key long", [("C1", 1)]),
+        frame(spark, "product_code string, product_key long", [("P1", 2)]),
+        None,
+    )
+    with recorded(spark) as work:
+        assert listed(facts, "customer_key", "product_key") == [(1, 2)] * (count // 5000)
+    assert work.rows_shuffled < 1.1 * count
