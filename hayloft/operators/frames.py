@@ -23,6 +23,17 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Col
     return rows.select(*keep, F.inline(F.array(values)))
 
 
+def checksum(columns: Sequence[str]) -> dict[str, Column]:
+    """Two aggregates that sum up a 64-bit hash of these columns, whatever the order of the rows.
+
+    Halves add up without overflow, and unlike in an exclusive or, copies do not cancel out.
+    """
+    # A hash skips nulls, so their places are hashed too.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    halves = {"high": digest, "low": F.shiftleft(digest, 32)}
+    return {name: F.sum(F.shiftright(half, 32)) for name, half in halves.items()}
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones too: its label `tbl` and its number of `rows`."""
     spark = next(iter(tables.values())).sparkSession

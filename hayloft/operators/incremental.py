@@ -54,7 +54,7 @@ def unseen_by_day(rows: DataFrame, stored: DataFrame, key: str, day: str) -> Dat
     Both sides carry the `day` on which a row arrived. A day that has the same number of keys
     with the same checksum on both is complete, and finding those days takes a scan of two
     columns. Unlike a high-water mark this keeps no state, and it still picks up an old row
-    that could not be stored earlier.
+    that could not be stored earlier. Days of which nothing is stored pass without a shuffle.
     """
 
     def fingerprints(side: DataFrame, sign: int) -> DataFrame:
@@ -64,12 +64,17 @@ def unseen_by_day(rows: DataFrame, stored: DataFrame, key: str, day: str) -> Dat
         fingerprints(rows, 1)
         .unionByName(fingerprints(stored, -1))
         .groupBy(day)
-        .agg(((F.sum("count") != 0) | (F.bit_xor("checksum") != 0)).alias("differs"))
+        .agg(
+            ((F.sum("count") != 0) | (F.bit_xor("checksum") != 0)).alias("differs"),
+            (F.min("count") < 0).alias("begun"),
+        )
     )
     # At most one row per calendar day.
-    open_days = [row[day] for row in differences.filter("differs").collect()]
-    is_open = on_days(day, open_days)
-    return unseen(rows.filter(is_open), stored.filter(is_open), [key])
+    open_days = differences.filter("differs").collect()
+    is_begun = on_days(day, [row[day] for row in open_days if row["begun"]])
+    is_new = on_days(day, [row[day] for row in open_days if not row["begun"]])
+    late = unseen(rows.filter(is_begun), stored.filter(is_begun), [key])
+    return late.unionByName(rows.filter(is_new))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:

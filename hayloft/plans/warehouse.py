@@ -253,8 +253,11 @@ class Refresh:
                 if touched := dict(facts.groupBy(DAY).count().collect()):
                     # A stopped run may have loaded rows that are still listed as waiting.
                     loaded = stored.filter(on_days(DAY, touched))
-                    loaded = narrowed_to(loaded, facts, spec.key, sum(touched.values()))
-                    self._append(name, unseen(facts, loaded, [spec.key]))
+                    if loaded.select(spec.key).isEmpty():
+                        self._append(name, facts)
+                    else:
+                        loaded = narrowed_to(loaded, facts, spec.key, sum(touched.values()))
+                        self._append(name, unseen(facts, loaded, [spec.key]))
             held_back = waiting.replace(unseen(offered, facts, [spec.key]))
         report = outside_calendar(self.warehouse, name)
         listing = partial(report.replace, undated(held_back).toDF(*report.schema.names))

@@ -1,14 +1,16 @@
 """Comparing two warehouses row by row, although their surrogate keys differ."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hayloft.model.dimensional import BRIDGE_ORDER_GOAT, DIM_GOAT, TABLES
-from hayloft.operators.frames import stack
+from hayloft.model.dimensional import BRIDGE_ORDER_GOAT, DIM_GOAT, FACT_RENTAL, FACT_SALES, TABLES
+from hayloft.operators.frames import checksum, stack
+from hayloft.operators.incremental import MAX_BROADCAST_KEYS
 from hayloft.operators.skew import optional_lookup, with_group_totals
-from hayloft.specs import TableSpec
+from hayloft.scratch import Workspace, materialize
+from hayloft.specs import Parent, TableSpec
 
 # The column by which the rows of each table pair up, and by which other tables refer to them.
 CODES = {
@@ -33,8 +35,11 @@ def differing_values(old: Tables, new: Tables) -> DataFrame:
 
     `change` is 'changed', 'only_old' or 'only_new'. A reference compares as the code that it leads
     to in its own warehouse. Of goats the current versions are compared, and of the bridge each
-    order's `goats`: how often it has each goat with each weight.
+    order's `goats`: how often it has each goat with each weight. Facts that 64-bit checksums show
+    to be alike on both sides are only scanned; all other rows are paired and compared by value.
     """
+    for fact in (FACT_SALES, FACT_RENTAL):
+        old, new = _without_equal_facts(old, new, fact)
     parts = []
     for spec in TABLES:
         compare = _differing_goats if spec is BRIDGE_ORDER_GOAT else _differing_columns
@@ -50,14 +55,76 @@ def differing_rows(values: DataFrame) -> DataFrame:
     return rows.agg(F.sort_array(changed).alias("changed_columns"))
 
 
+def _without_equal_facts(old: Tables, new: Tables, spec: TableSpec) -> list[Tables]:
+    """Both warehouses, with just those codes left in the fact whose rows may differ.
+
+    Facts are summed up per member of each dimension, so that keys are resolved once per member and
+    not once per fact. Every checksum covers the codes of a member's facts. That of the first
+    reference, the customer, also covers their values, and so must take in facts without that key.
+    """
+    sides, code, references = (old, new), CODES[spec.name], _references(spec)
+    ignored = {spec.key, *UNCOMPARED, *(key for _, key in references)}
+    values = [name for name in old[spec.name].columns if name not in ignored]
+    # A checksum cannot tell rows of one code apart. Repeats on one side only do change it.
+    suspects = [new[spec.name].groupBy(code).count().filter("count > 1").select(code)]
+    suspects.append(new[spec.name].select(code).filter(F.col(code).isNull()))
+    with Workspace(old[spec.name].sparkSession) as work:
+        for reference in references:
+            key, is_first = reference.column, reference == references[0]
+            facts = [side[spec.name].filter(F.col(key).isNotNull() | is_first) for side in sides]
+            keys = work.keep(_unequal_keys(sides, facts, reference, values if is_first else [code]))
+            if size := keys.count():
+                suspects += [
+                    _among(rows, keys.filter(F.col("side") == side), key, size).select(code)
+                    for side, rows in enumerate(facts)
+                ]
+        codes = materialize(stack(suspects).distinct())
+    size = codes.count()
+    return [{**side, spec.name: _among(side[spec.name], codes, code, size)} for side in sides]
+
+
+def _unequal_keys(
+    sides: Sequence[Tables], facts: Sequence[DataFrame], reference: Parent, columns: Sequence[str]
+) -> DataFrame:
+    """The keys of each `side` that lead to no code, or to one whose facts differ in `columns`."""
+    table, key = reference
+    halves = checksum(columns)
+    checksums = stack(
+        rows.groupBy(key)
+        .agg(*[(half * sign).alias(name) for name, half in halves.items()])
+        .join(tables[table].select(key, F.col(CODES[table]).alias("code")), key, "left")
+        .withColumn("side", F.lit(side))
+        for side, (tables, rows, sign) in enumerate(zip(sides, facts, (1, -1)))
+    )
+    # Keys without a code would all meet in one task.
+    member = Window.partitionBy("code", F.when(F.isnull("code"), F.col(key)))
+    high, low = (F.sum(name).over(member) for name in halves)
+    differs = F.isnull("code") | (high != 0) | (low != 0)
+    return checksums.withColumn("differs", differs).filter("differs").select("side", key)
+
+
+def _among(rows: DataFrame, listed: DataFrame, column: str, size: int) -> DataFrame:
+    """The rows whose `column` hashes like that of one of at most `size` listed rows, nulls too."""
+    if not size:
+        return rows.limit(0)
+    hashes = listed.select(F.xxhash64(column).alias("_hash"))
+    if size <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
+    return rows.join(hashes, F.xxhash64(column) == F.col("_hash"), "left_semi")
+
+
+def _references(spec: TableSpec) -> list[Parent]:
+    """The surrogate keys that the table refers to."""
+    parents = [field.parent for field in spec.foreign_keys]
+    return [parent for parent in parents if CODES[parent.table] != parent.column]
+
+
 def _with_codes(tables: Tables, spec: TableSpec) -> DataFrame:
     """The table with `code` in place of its key, and with codes in place of its references."""
     rows = tables[spec.name].filter("is_current") if spec is DIM_GOAT else tables[spec.name]
-    for field in spec.foreign_keys:
-        table, key = field.parent
-        if CODES[table] != key:
-            codes = tables[table].select(key, CODES[table])
-            rows = optional_lookup(rows.drop(CODES[table]), codes, key, spec.key).drop(key)
+    for table, key in _references(spec):
+        codes = tables[table].select(key, CODES[table])
+        rows = optional_lookup(rows.drop(CODES[table]), codes, key, spec.key).drop(key)
     coded = rows.withColumn("code", F.col(CODES[spec.name]).cast("string"))
     return coded.drop(spec.key, CODES[spec.name], *UNCOMPARED)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hayloft.cli import ready_made_queries
+from hayloft.operators.incremental import unseen_by_day
 from hayloft.plans.audit import verify
 from hayloft.plans.store import Store
 from hayloft.plans.warehouse import Refresh
@@ -73,6 +74,17 @@ def test_a_row_added_to_an_old_day_and_a_line_whose_order_comes_later_both_load(
     assert loaded(order_line=[{}, early, {}], order_header=[{}, {}]) == ["L1", "L2", "L3"]
 
 
+def test_rows_of_new_days_are_not_shuffled_to_be_found_unseen(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    day = F.date_add(F.lit(DAY), (F.col("id") / 10).cast("int"))
+    rows = materialize(spark.range(1000).withColumn("day", day))
+    with recorded(spark) as work:
+        found = listed(unseen_by_day(rows, rows.filter("id < 15"), "id", "day"), "id")
+
+    assert found == [(number,) for number in range(15, 1000)]
+    assert work.rows_shuffled < 200
+
+
 def code(prefix: str):
     return F.format_string(f"{prefix}%07d", "id")
 
