@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayloft.concurrency import run_together
-from hayloft.operators.frames import stack
+from hayloft.operators.frames import checksum, stack
 from hayloft.sources.filesystem import size_in_bytes
 from hayloft.sources.tables import Layer
 from hayloft.specs import TableSpec
@@ -56,7 +56,15 @@ def _compact_table(layer: Layer, spec: TableSpec, file_bytes: int) -> DataFrame:
 
 
 def _compare(before: DataFrame, after: DataFrame) -> dict[str, int]:
-    """Both sizes, and the number of rows on one side only, with repeats counted."""
+    """Both sizes, and the number of rows on one side only, with repeats counted.
+
+    Sides of one size and one checksum over all columns are equal. Only others need a shuffle.
+    """
+    summary = [F.count("*"), *checksum(before.columns).values()]
+    scans = [side.agg(*summary).first for side in (before, after)]
+    old, new = run_together(before.sparkSession, scans)
+    if old == new:
+        return {"rows_before": old[0], "rows_after": new[0], "changed_rows": 0}
     sides = stack([before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))])
     copies = sides.groupBy(*before.columns).agg(
         F.count("_old").alias("_old"), F.count("_new").alias("_new")

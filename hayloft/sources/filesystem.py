@@ -17,6 +17,12 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of all that a folder holds."""
+    path, filesystem = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
+
+
 class OwnFolder:
     """A folder that did not exist before this run. No other folder can be removed."""
 

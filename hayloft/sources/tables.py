@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from hayloft.sources.filesystem import (
     OwnFolder,
     finished_writes,
     literal_path,
+    move,
+    names_in,
     read_file,
     write_file,
 )
@@ -29,6 +31,10 @@ from hayloft.specs import TableSpec
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A row group is the least that a task can read or a filter can skip, so large files get several.
+ROW_GROUP_BYTES = 8 << 20
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _written_in_this_run: dict[str, OwnFolder] = {}
 
 
@@ -69,6 +75,23 @@ class ParquetTable:
         """
         return self._write(rows, "append", batch_id)
 
+    def append_each(self, rows: DataFrame, period: Column) -> None:
+        """Make one append per value of `period`, an expression of the table's columns.
+
+        The rows are computed and written once, however many periods they have. The appends then
+        count one by one, in the order of the periods as text.
+        """
+        draft = OwnFolder(self.spark, self.path, f"draft-{uuid.uuid4().hex}")
+        dealt = rows.select(*self.schema.names).to(self.schema).withColumn("_period", period)
+        dealt.write.option(_MARK_SUCCESS, False).partitionBy("_period").parquet(draft.path)
+        for name in names_in(self.spark, draft.path):
+            folder = self._next_folder(self._parts(), "append", _tag(None))
+            own = OwnFolder(self.spark, self.path, _name(folder))
+            move(self.spark, f"{draft.path}/{name}", folder)
+            write_file(self.spark, f"{folder}/_SUCCESS", b"")
+            _written_in_this_run[folder] = own
+        draft.remove()
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Like `append`, but the rows take the place of the table's contents."""
         return self._write(rows, "replace", batch_id)
@@ -155,11 +178,12 @@ class ParquetTable:
         earlier = [self._folder(part) for part in parts if part.tag == tag]
         if batch_id is not None and earlier:
             return self.scan(earlier)
-        number = int(parts[-1].number) + 1 if parts else 1
-        folder = self._folder(_Part(f"{number:010d}", mode, tag, uuid.uuid4().hex[:8]))
+        folder = self._next_folder(parts, mode, tag)
         own = OwnFolder(self.spark, self.path, _name(folder))
         writer = rows.select(*self.schema.names).to(self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        if mode == "reorganise":
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.option(_MARK_SUCCESS, False).parquet(folder)
         written = self.scan([folder])
         if mode == "rewrite":
             write_file(self.spark, f"{folder}/_replaced", "\n".join(map(_name, replaced)).encode())
@@ -178,6 +202,10 @@ class ParquetTable:
     def _parts(self) -> list[_Part]:
         return [_Part(*name.split("-")) for name in finished_writes(self.spark, self.path)]
 
+    def _next_folder(self, parts: Sequence[_Part], mode: str, tag: str) -> str:
+        number = int(parts[-1].number) + 1 if parts else 1
+        return self._folder(_Part(f"{number:010d}", mode, tag, uuid.uuid4().hex[:8]))
+
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{'-'.join(part)}"
 
